@@ -1,0 +1,157 @@
+"""Fitting a few tree ensembles on any number of rows, as repeated Spark aggregations of split histograms.
+
+MLlib has no three-class boosting, fits one model at a time, and gives results that change with the partitioning.
+Here all folds share each pass over the data. Inputs are expected on a standardised scale.
+"""
+
+import math
+import pickle
+from collections.abc import Iterator, Mapping, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.kernels.trees import BLOCK_ROWS, Block, Ensemble, Fit, add_tallies, fit_blocks, make_blocks, start_fit
+from tidemark.session import task_count
+from tidemark.settings import Learner
+from tidemark.sources.workspace import checkpoint
+
+# Up to this many rows, about 3 MB, a model is fitted faster in one task than by passes over the cluster.
+IN_TASK_ROWS = 100_000
+# How many partial tallies meet in one place, and after how many passes the blocks' scores are written down.
+_FAN_IN = 32
+_PASSES_PER_CHECKPOINT = 12
+
+_PAYLOADS = "model string, payload binary"
+
+
+def fit_pooled(
+    rows: DataFrame, inputs: Sequence[str], model: Column, learner: Learner, in_task_rows: int = IN_TASK_ROWS
+) -> dict[str, Ensemble]:
+    """Fit one ensemble on ``target`` for each of the few values of the text ``model``, such as the folds.
+
+    Every row is used, and the result is the same whichever way the work is spread.
+    """
+    inputs = list(inputs)
+    examples = rows.select(model.alias("model"), *inputs, "target", F.xxhash64("symbol", "ts").alias("seed"))
+    sizes = dict(examples.groupBy("model").count().collect())
+    if max(sizes.values(), default=0) > in_task_rows:
+        return _fit_by_passes(examples, inputs, {name: start_fit(learner, len(inputs)) for name in sizes})
+
+    def fit(key: tuple, own: pa.Table) -> pa.Table:
+        ensemble = fit_blocks(learner, _to_blocks(own, inputs))
+        return pa.Table.from_batches([_payload(key[0].as_py(), ensemble.to_bytes())])
+
+    # Many more partitions than models keep two models from sharing a task.
+    fitted = examples.repartition(4 * len(sizes) + 1, "model").groupBy("model").applyInArrow(fit, _PAYLOADS)
+    return {name: Ensemble.from_bytes(payload) for name, payload in fitted.collect()}
+
+
+def prediction(ensembles: Mapping[str, Ensemble], inputs: Sequence[str], model: Column) -> Column:
+    """The class, -1, 0 or 1, that the row's ``model`` predicts; null without such a model or with a null input."""
+
+    @F.pandas_udf("int")
+    def predict(names: pd.Series, values: pd.DataFrame) -> pd.Series:
+        matrix = values.to_numpy(float)
+        complete = np.isfinite(matrix).all(axis=1)
+        signals = pd.Series(pd.NA, index=names.index, dtype="Int32")
+        for name in ensembles.keys() & set(names.unique()):
+            own = complete & (names == name).to_numpy()
+            signals[own] = ensembles[name].predict(matrix[own])
+        return signals
+
+    return predict(model, F.struct(*inputs))
+
+
+def _fit_by_passes(examples: DataFrame, inputs: list[str], fits: dict[str, Fit]) -> dict[str, Ensemble]:
+    """Each pass sums the histograms of all blocks, whose size does not depend on the number of rows."""
+    blocks = checkpoint(_pack(examples, inputs))
+    pacemaker = next(iter(fits.values()))
+    while not pacemaker.done:
+        for name, total in _sum_tallies(blocks, fits).items():
+            fits[name].advance(total)
+        if pacemaker.step and pacemaker.step % _PASSES_PER_CHECKPOINT == 0 and not pacemaker.done:
+            blocks = checkpoint(_catch_up(blocks, fits))
+    return {name: fit.ensemble for name, fit in fits.items()}
+
+
+def _pack(examples: DataFrame, inputs: list[str]) -> DataFrame:
+    """Compact blocks of examples, in equally large partitions that each serve as few models as possible."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[str, pa.Table] = {}
+        for batch in batches:
+            for name in batch["model"].unique().to_pylist():
+                own = pa.table(batch.filter(pc.equal(batch["model"], name)))
+                own = pa.concat_tables([waiting[name], own]) if name in waiting else own
+                n_packed = len(own) - len(own) % BLOCK_ROWS
+                yield from (_payload(name, _dump(vars(block))) for block in _to_blocks(own[:n_packed], inputs))
+                waiting[name] = own[n_packed:]
+        for name, own in waiting.items():
+            yield from (_payload(name, _dump(vars(block))) for block in _to_blocks(own, inputs))
+
+    return examples.repartitionByRange(task_count(examples.sparkSession), "model", "seed").mapInArrow(pack, _PAYLOADS)
+
+
+def _catch_up(blocks: DataFrame, fits: Mapping[str, Fit]) -> DataFrame:
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, fields in _contents(batches):
+            block = Block(**fields)
+            fits[name].catch_up(block)
+            yield _payload(name, _dump(vars(block)))
+
+    return blocks.mapInArrow(update, _PAYLOADS)
+
+
+def _sum_tallies(blocks: DataFrame, fits: Mapping[str, Fit]) -> dict[str, np.ndarray]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies = ((name, fits[name].tally(Block(**fields))) for name, fields in _contents(batches))
+        yield from (_payload(name, _dump(total)) for name, total in _sum_by_model(tallies).items())
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_payload(name, _dump(total)) for name, total in _sum_by_model(_contents(batches)).items())
+
+    partials, n_partitions = blocks.mapInArrow(tally, _PAYLOADS), task_count(blocks.sparkSession)
+    while n_partitions > _FAN_IN:
+        # Neighbouring partitions serve the same models, so merging them shrinks the tallies most.
+        n_partitions = math.ceil(n_partitions / _FAN_IN)
+        grouped = partials.withColumn("group", (F.spark_partition_id() / _FAN_IN).cast("int"))
+        partials = grouped.repartitionById(n_partitions, "group").mapInArrow(combine, _PAYLOADS)
+    return _sum_by_model((name, _load(payload)) for name, payload in partials.collect())
+
+
+def _sum_by_model(tallies: Iterator[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:
+    totals = {}
+    for name, tally in tallies:
+        totals[name] = add_tallies(totals.get(name), tally)
+    return totals
+
+
+def _to_blocks(examples: pa.Table, inputs: list[str]) -> list[Block]:
+    matrix = np.column_stack([examples[name].to_numpy() for name in inputs])
+    return make_blocks(matrix, examples["target"].to_numpy(), examples["seed"].to_numpy())
+
+
+def _payload(name: str, content: bytes) -> pa.RecordBatch:
+    return pa.record_batch({"model": [name], "payload": [content]})
+
+
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for batch in batches:
+        for name, payload in zip(batch["model"].to_pylist(), batch["payload"]):
+            yield name, _load(payload.as_buffer())
+
+
+def _dump(value) -> bytes:
+    """Arrays on their way between the tasks of one fit. Histograms are mostly zeros, so they are compressed."""
+    raw = pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
+    return len(raw).to_bytes(8) + pa.compress(raw, "lz4", asbytes=True)
+
+
+def _load(content):
+    view = memoryview(content)
+    return pickle.loads(pa.decompress(view[8:], int.from_bytes(view[:8]), "lz4"))

@@ -1,0 +1,67 @@
+"""Means and deviations over the last N rows. They are null unless all N values are there.
+
+Spark adds up a sliding frame anew for every row. A span that is a multiple of a shorter one is therefore put
+together from a few lagged results of the shorter one: 200 rows cost three more steps than 50, not 200 more.
+"""
+
+import operator
+from collections.abc import Collection, Iterable, Mapping
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions.series import Series
+
+_MAX_TILES = 16
+
+
+def add_rolling_means(rows: DataFrame, series: Series, value: str, spans: Mapping[str, int]) -> DataFrame:
+    """Add a column for each entry of ``spans``: the mean of that many values, the current one included."""
+    tiles = _tile_lengths(spans.values(), shortest=1)
+    parts = {f"_mean_{tile}": _full_mean(series, value, tile) for tile in sorted(set(tiles.values()))}
+    means = {name: _mean(_tiles(series, "_mean", tiles[span], span)) for name, span in spans.items()}
+    return rows.withColumns(parts).withColumns(means).drop(*parts)
+
+
+def add_rolling_deviations(rows: DataFrame, series: Series, value: str, spans: Mapping[str, int]) -> DataFrame:
+    """Like ``add_rolling_means`` for the sample standard deviation, which is exactly 0 for equal values."""
+    tiles = _tile_lengths(spans.values(), shortest=2)
+    parts = {}
+    for tile in sorted(set(tiles.values())):
+        parts[f"_mean_{tile}"] = _full_mean(series, value, tile)
+        parts[f"_variance_{tile}"] = F.var_pop(value).over(series.last(tile))
+
+    deviations = {}
+    for name, span in spans.items():
+        # The variance is that within the tiles plus that between their means. Measuring the means from one of
+        # them keeps the second part accurate, and exactly 0 when they agree.
+        means = _tiles(series, "_mean", tiles[span], span)
+        offsets = [mean - means[0] for mean in means]
+        shift = _mean(offsets)
+        between = _mean([offset * offset for offset in offsets]) - shift * shift
+        within = _mean(_tiles(series, "_variance", tiles[span], span))
+        deviations[name] = F.sqrt((within + between) * (span / (span - 1)))
+    return rows.withColumns(parts).withColumns(deviations).drop(*parts)
+
+
+def _tile_lengths(spans: Collection[int], shortest: int) -> dict[int, int]:
+    """For each span, the shortest of ``spans`` that a few copies of cover it exactly."""
+    if min(spans) < shortest:
+        raise ValueError(f"A span must cover at least {shortest} rows, not {min(spans)}.")
+    return {span: min(tile for tile in spans if span % tile == 0 and span <= tile * _MAX_TILES) for span in spans}
+
+
+def _full_mean(series: Series, value: str, n_rows: int) -> Column:
+    frame = series.last(n_rows)
+    return F.when(F.count(value).over(frame) == n_rows, F.sum(F.col(value).cast("double")).over(frame) / n_rows)
+
+
+def _tiles(series: Series, part: str, tile: int, span: int) -> list[Column]:
+    column = F.col(f"{part}_{tile}")
+    return [column, *(series.lag(column, distance) for distance in range(tile, span, tile))]
+
+
+def _mean(values: Iterable[Column]) -> Column:
+    values = list(values)
+    return reduce(operator.add, values) / len(values)

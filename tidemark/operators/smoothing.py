@@ -1,0 +1,93 @@
+"""Exponential smoothing with Spark's own window functions.
+
+The recurrence ``s[t] = decay * s[t-1] + x[t]`` equals ``decay**t * cumsum(x[i] / decay**i)``, a running sum. The
+weights would overflow on a long series, so they start over every few thousand rows, and each such stretch takes
+over what the earlier ones have added up. No row leaves the JVM and the table keeps its partitioning.
+"""
+
+import math
+import operator
+from collections.abc import Mapping
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tidemark.functions.series import BY_SYMBOL, Series
+
+# Natural logarithms of the largest weight used within a stretch, and of the smallest positive double.
+_LOG_LARGEST_WEIGHT = math.log(1e250)
+_LOG_SMALLEST_DOUBLE = math.log(math.ulp(0.0))
+
+
+def span_weight(span: float) -> float:
+    """The weight of the newest value in an exponential average with the given span."""
+    return 2 / (span + 1)
+
+
+def reach(weight: float) -> int:
+    """How many rows back an exponential average can feel a value; beyond that, its weight is 0 as a double."""
+    return 1 if weight == 1 else math.ceil(_LOG_SMALLEST_DOUBLE / math.log1p(-weight)) + 1
+
+
+def discount_and_sum(rows: DataFrame, series: Series, decays: Mapping[str, float]) -> DataFrame:
+    """Replace each column named in ``decays`` by its running sum, in which older terms shrink by its decay per row."""
+    if not all(0 <= decay < 1 for decay in decays.values()):
+        raise ValueError(f"A smoothing weight must be above 0 and at most 1; the decays are {dict(decays)}.")
+    rates = {name: -math.log(decay) for name, decay in decays.items() if decay > 0}
+    if not rates:
+        return rows
+    length = int(_LOG_LARGEST_WEIGHT / max(rates.values()))
+
+    index = F.col("_index")
+    rows = rows.withColumn("_index", series.row_number() - 1)
+    rows = rows.withColumns({"_stretch": F.floor(index / length), "_step": index % length})
+
+    step = F.col("_step")
+    in_stretch = series.split_by("_stretch").so_far
+    boosts = {name: F.exp(step * rate) for name, rate in rates.items()}
+    rows = rows.withColumns({name: F.sum(F.col(name) * boost).over(in_stretch) for name, boost in boosts.items()})
+
+    # Ordering by stretch first lets the remaining windows share the sort of the one above.
+    across = series.whole.orderBy("_stretch", series.order)
+    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    ends_stretch = step == length - 1
+    handed_on = {
+        f"_from_{name}": F.last(F.when(ends_stretch, F.col(name) * math.exp(-rate * length)), True).over(earlier)
+        for name, rate in rates.items()
+    }
+    sums = {}
+    for name, rate in rates.items():
+        inherited = [
+            F.zeroifnull(F.lag(f"_from_{name}", distance).over(across)) * math.exp(-rate * distance)
+            for distance in range(0, math.ceil(-_LOG_SMALLEST_DOUBLE / rate), length)
+        ]
+        sums[name] = reduce(operator.add, inherited, F.col(name)) / boosts[name]
+    return rows.withColumns(handed_on).withColumns(sums).drop("_index", "_stretch", "_step", *handed_on)
+
+
+def add_exponential_averages(
+    rows: DataFrame,
+    series: Series = BY_SYMBOL,
+    *,
+    value: str,
+    weights: Mapping[str, float],
+    min_values: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Add a column for each entry of ``weights``: the exponential average with that weight on the newest value.
+
+    An average starts at the first non-null value. A null value repeats the previous result and does not age it.
+    An average named in ``min_values`` is shown as null until it has seen that many values.
+    """
+    min_values = min_values or {}
+    current = F.col(value)
+    present = series.split_by("_missing")
+    rows = rows.withColumn("_missing", current.isNull()).withColumn("_seen", present.row_number())
+
+    seen = F.col("_seen")
+    terms = {name: F.when(seen == 1, current).otherwise(current * weight) for name, weight in weights.items()}
+    rows = discount_and_sum(rows.withColumns(terms), present, {name: 1 - weight for name, weight in weights.items()})
+
+    shown = {name: F.when(current.isNotNull() & (seen >= min_values.get(name, 1)), F.col(name)) for name in weights}
+    filled = {name: series.fill_forward(average) for name, average in shown.items()}
+    return rows.withColumns(filled).drop("_missing", "_seen")
