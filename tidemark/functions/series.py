@@ -1,10 +1,14 @@
 """How the rows of a long table form ordered series."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
+# Columns to be added one group after another. Names that start with an underscore are working columns.
+Steps = list[dict[str, Column]]
+
 
 @dataclass(frozen=True)
 class Series:
@@ -23,15 +27,15 @@ class Series:
     def row_key(self) -> list[str]:
         return [*self.keys, self.order]
 
-    @property
+    @cached_property
     def whole(self) -> WindowSpec:
         return Window.partitionBy(*self.keys)
 
-    @property
+    @cached_property
     def ordered(self) -> WindowSpec:
         return self.whole.orderBy(self.order)
 
-    @property
+    @cached_property
     def so_far(self) -> WindowSpec:
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 

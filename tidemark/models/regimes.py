@@ -40,10 +40,10 @@ class RegimeModel:
     ) -> "RegimeModel":
         """Cluster every daily series by itself, on those of ``features`` that are present, in one shuffle."""
         features = present_columns(rows, features)
-        ranked_by = features.index(_ranking_feature(features))
+        ranked_by, order = features.index(_ranking_feature(features)), series.order
 
         def fit(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
-            values = days.sort_values(series.order)[features].to_numpy(float)
+            values = days.sort_values(order)[features].to_numpy(float)
             mean, scale = mean_and_scale(values)
             centres = k_means((values - mean) / scale, np.ones(len(values)), days["_k"].iloc[0], SEED)
             # A centre is the mean of its days, and scaling keeps their order.

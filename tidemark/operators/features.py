@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.columns import INDICATORS, require_columns
 from tidemark.functions.scalars import all_finite
 from tidemark.functions.series import BY_SYMBOL, Series
-from tidemark.operators.indicators import add_indicators
-from tidemark.operators.labels import add_forward_target
+from tidemark.operators import indicators
 from tidemark.settings import LABEL_HORIZON
 
 # Each event is an indicator moving above (+1) or below (-1) a level.
@@ -22,7 +21,7 @@ EVENTS = {
 def add_features(bars: DataFrame, series: Series = BY_SYMBOL, horizon: int = LABEL_HORIZON) -> DataFrame:
     """Every clean bar with the twelve indicators and the forward target, null where they are not known."""
     require_columns(bars, (*series.row_key, "close", "volume"), "The bar table")
-    rows = add_forward_target(add_indicators(bars, series), series, horizon)
+    rows = indicators.add(bars, series, *indicators.daily_indicators(), indicators.ForwardTarget(horizon))
     return rows.select(*bars.columns, *INDICATORS, "target_return", "target_label")
 
 
@@ -38,7 +37,7 @@ def feature_table(bars: DataFrame, series: Series = BY_SYMBOL, horizon: int = LA
 
 def newest_indicators(bars: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     """The last bar of each series with its indicators, ``n_bars``, and whether the indicators are ``complete``."""
-    rows = add_indicators(bars, series).withColumns(
+    rows = add_features(bars, series).withColumns(
         {"n_bars": series.row_number().cast("bigint"), "_next": series.lead(series.order)}
     )
     return rows.where(F.col("_next").isNull()).drop("_next").withColumn("complete", all_finite(*INDICATORS))

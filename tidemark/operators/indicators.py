@@ -1,145 +1,251 @@
-"""Technical indicators over series of bars whose closes are all present.
+"""Technical indicators over series of bars.
 
-An indicator is null until its series has enough history, and wherever it would divide by zero.
+An indicator is null until its series has enough history, and wherever it would divide by zero. Unless it says
+otherwise, it expects every close to be present.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import zip_longest
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.rolling import rolling_deviations, rolling_means
 from tidemark.functions.scalars import log_ratio
-from tidemark.functions.series import BY_SYMBOL, Series
-from tidemark.operators.rolling import add_rolling_deviations, add_rolling_means
-from tidemark.operators.smoothing import discount_and_sum, reach, span_weight
-from tidemark.settings import PERIODS_PER_YEAR
+from tidemark.functions.series import BY_SYMBOL, Series, Steps
+from tidemark.functions.smoothing import discounted_sums, memory, span_weight
+from tidemark.settings import LABEL_HORIZON, PERIODS_PER_YEAR
 
-# The number of bars, the current one included, under the longest rolling window of ``add_indicators``.
-LONGEST_SPAN = 200
+
+class Indicator(ABC):
+    """Columns computed from a row and at most ``before`` earlier and ``after`` later rows of its series."""
+
+    before = 0
+    after = 0
+    # If set, only rows in which this column is not null count towards those distances.
+    counted: str | None = None
+
+    @abstractmethod
+    def steps(self, series: Series) -> Steps: ...
+
+
+def add(rows: DataFrame, series: Series, *indicators: Indicator) -> DataFrame:
+    """Add the columns of all ``indicators``. Their steps are lined up, so that they share Spark's window passes."""
+    working = []
+    for steps in zip_longest(*(indicator.steps(series) for indicator in indicators), fillvalue={}):
+        columns = {name: value for step in steps for name, value in step.items()}
+        rows = rows.withColumns(columns)
+        working += [name for name in columns if name.startswith("_")]
+    return rows.drop(*working)
 
 
 @dataclass(frozen=True)
-class Oscillators:
-    """The period of the relative strength index and the three spans of MACD."""
+class LogReturns(Indicator):
+    """A column for each entry of ``spans``: the log return over that many bars."""
 
-    rsi_period: int = 14
-    fast_span: int = 12
-    slow_span: int = 26
-    signal_span: int = 9
+    spans: Mapping[str, int]
 
-    def __post_init__(self):
-        if self.signal_span in (self.fast_span, self.slow_span):
-            raise ValueError("The signal span of MACD must differ from its fast and slow spans.")
+    @property
+    def before(self) -> int:
+        return max(self.spans.values())
+
+    def steps(self, series: Series) -> Steps:
+        return [{name: log_ratio("close", series.lag("close", span)) for name, span in self.spans.items()}]
+
+
+@dataclass(frozen=True)
+class Volatility(Indicator):
+    """The annualised deviation of log returns over each of ``spans``, and ``vol_ratio``: shortest over longest."""
+
+    spans: Mapping[str, int]
+    periods_per_year: int = PERIODS_PER_YEAR
+
+    @property
+    def before(self) -> int:
+        return max(self.spans.values())
+
+    def steps(self, series: Series) -> Steps:
+        annualised = {name: F.col(name) * math.sqrt(self.periods_per_year) for name in self.spans}
+        ratio = F.try_divide(min(self.spans, key=self.spans.get), max(self.spans, key=self.spans.get))
+        returns = LogReturns({"_return": 1}).steps(series)
+        return [*returns, *rolling_deviations(series, "_return", self.spans), {**annualised, "vol_ratio": ratio}]
+
+
+@dataclass(frozen=True)
+class RateOfChange(Indicator):
+    """``roc_<span>``: the simple change of the close, in percent."""
+
+    span: int = 10
+
+    @property
+    def before(self) -> int:
+        return self.span
+
+    def steps(self, series: Series) -> Steps:
+        return [{f"roc_{self.span}": (F.try_divide("close", series.lag("close", self.span)) - 1) * 100}]
+
+
+@dataclass(frozen=True)
+class TrendRatios(Indicator):
+    """Two moving averages of the close, their ratio, and the close relative to the shorter one."""
+
+    short: int = 50
+    long: int = 200
 
     @property
-    def decays(self) -> dict[str, float]:
-        """The discounted sums of price changes from which both oscillators follow, with the decay of each."""
-        return {
-            "gain_sum": 1 - 1 / self.rsi_period,
-            "loss_sum": 1 - 1 / self.rsi_period,
-            "fast_sum": 1 - span_weight(self.fast_span),
-            "slow_sum": 1 - span_weight(self.slow_span),
-            "signal_sum": 1 - span_weight(self.signal_span),
+    def before(self) -> int:
+        return max(self.short, self.long) - 1
+
+    def steps(self, series: Series) -> Steps:
+        fast, slow = f"sma_{self.short}", f"sma_{self.long}"
+        ratios = {
+            f"sma_ratio_{self.short}_{self.long}": F.try_divide(fast, slow),
+            f"price_to_sma{self.short}": F.try_divide("close", fast),
         }
+        return [*rolling_means(series, "close", {fast: self.short, slow: self.long}), ratios]
+
+
+@dataclass(frozen=True)
+class VolumeZScore(Indicator):
+    """``volume_zscore``: how many deviations a volume lies from the mean of the last ``span``, its own included."""
+
+    span: int = 21
 
     @property
-    def reach(self) -> int:
-        """How many bars back a price can still influence either oscillator."""
-        return reach(1 - max(self.decays.values())) + 1
+    def before(self) -> int:
+        return self.span - 1
 
+    def steps(self, series: Series) -> Steps:
+        frame = series.last(self.span)
+        score = F.try_divide(F.col("volume") - F.avg("volume").over(frame), F.stddev_samp("volume").over(frame))
+        # In the second step it shares its sliding frame with ``Volatility``.
+        return [{}, {"volume_zscore": F.when(F.count("volume").over(frame) == self.span, score)}]
 
-# All that the oscillators remember of the past; see ``add_oscillators``.
-OSCILLATOR_STATE = ("n_changes", *Oscillators().decays)
 
+@dataclass(frozen=True)
+class ForwardTarget(Indicator):
+    """``target_return``, the log return over the next bars, and ``target_label``: 1 if it is positive, else 0."""
+
+    horizon: int = LABEL_HORIZON
 
-def add_log_returns(bars: DataFrame, series: Series = BY_SYMBOL, *, spans: Mapping[str, int]) -> DataFrame:
-    """Add a column for each entry of ``spans``: the log return over that many bars."""
-    return bars.withColumns({name: log_ratio("close", series.lag("close", span)) for name, span in spans.items()})
+    @property
+    def after(self) -> int:
+        return self.horizon
 
+    def steps(self, series: Series) -> Steps:
+        change = log_ratio(series.lead("close", self.horizon), "close")
+        return [{"target_return": change}, {"target_label": F.when(F.col("target_return") > 0, 1).otherwise(0)}]
 
-def add_volatility(
-    rows: DataFrame,
-    series: Series = BY_SYMBOL,
-    *,
-    returns: str,
-    spans: Mapping[str, int],
-    periods_per_year: int = PERIODS_PER_YEAR,
-) -> DataFrame:
-    """Add the annualised volatility over each of ``spans``, and ``vol_ratio``: the shortest over the longest."""
-    annualised = {name: F.col(name) * math.sqrt(periods_per_year) for name in spans}
-    ratio = F.try_divide(min(spans, key=spans.get), max(spans, key=spans.get))
-    return add_rolling_deviations(rows, series, returns, spans).withColumns({**annualised, "vol_ratio": ratio})
 
+@dataclass(frozen=True)
+class ExponentialAverages(Indicator):
+    """A column for each entry of ``weights``: the exponential average with that weight on the newest ``value``.
 
-def add_rate_of_change(bars: DataFrame, series: Series = BY_SYMBOL, span: int = 10) -> DataFrame:
-    """Add ``roc_<span>``: the simple change of the close, in percent."""
-    return bars.withColumn(f"roc_{span}", (F.try_divide("close", series.lag("close", span)) - 1) * 100)
+    An average starts at the first non-null value. A null value repeats the previous result and does not age it.
+    An average named in ``min_values`` is shown as null until it has seen that many values.
+    """
 
+    weights: Mapping[str, float]
+    min_values: Mapping[str, int] = field(default_factory=dict)
+    value: str = "close"
 
-def add_trend_ratios(bars: DataFrame, series: Series = BY_SYMBOL, short: int = 50, long: int = 200) -> DataFrame:
-    """Add two moving averages of the close, their ratio, and the close relative to the shorter one."""
-    fast, slow = f"sma_{short}", f"sma_{long}"
-    return add_rolling_means(bars, series, "close", {fast: short, slow: long}).withColumns(
-        {f"sma_ratio_{short}_{long}": F.try_divide(fast, slow), f"price_to_sma{short}": F.try_divide("close", fast)}
-    )
+    @property
+    def before(self) -> int:
+        return max([memory(1 - min(self.weights.values())), *self.min_values.values()])
 
+    @property
+    def counted(self) -> str:
+        return self.value
 
-def add_volume_zscore(bars: DataFrame, series: Series = BY_SYMBOL, span: int = 21) -> DataFrame:
-    """Add ``volume_zscore``: how many deviations a volume lies from the mean of the last ``span``, its own included."""
-    frame = series.last(span)
-    score = F.try_divide(F.col("volume") - F.avg("volume").over(frame), F.stddev_samp("volume").over(frame))
-    return bars.withColumn("volume_zscore", F.when(F.count("volume").over(frame) == span, score))
+    def steps(self, series: Series) -> Steps:
+        value, seen, present = F.col(self.value), F.col("_seen"), series.split_by("_missing")
+        terms, shown = {}, {}
+        for name, weight in self.weights.items():
+            terms[name] = F.when(seen == 1, value).otherwise(value * weight), 1 - weight
+            ready = value.isNotNull() & (seen >= self.min_values.get(name, 1))
+            shown[name] = series.fill_forward(F.when(ready, F.col(name)))
+        counting = [{"_missing": value.isNull()}, {"_seen": present.row_number()}]
+        return [*counting, *discounted_sums(present, "_seen", terms), shown]
 
 
-def add_oscillators(bars: DataFrame, series: Series = BY_SYMBOL, spans: Oscillators = Oscillators()) -> DataFrame:
-    """Add ``rsi_<period>``, ``macd_line``, ``macd_signal`` and ``macd_hist``, and the ``OSCILLATOR_STATE`` columns.
+@dataclass(frozen=True)
+class Oscillators(Indicator):
+    """``rsi_<period>``, ``macd_line``, ``macd_signal`` and ``macd_hist``, and the ``STATE`` that they follow from.
 
-    A series whose first row already has that state carries on from it, which is how streams extend a series
-    without its full history. Otherwise the averages start at the first close, and at the first change for RSI.
+    The averages start at the first close, and those of RSI at the first change. With ``resume``, the rows must
+    have the ``STATE`` columns, and a series carries on from the values in its first row unless they are null.
+    That is how a stream extends a series without its full history.
     """
-    absent = [name for name in OSCILLATOR_STATE if name not in bars.columns]
-    rows = bars.withColumns({name: F.lit(None).cast("double") for name in absent})
-    row_number = series.row_number()
-    rows = rows.withColumns(
-        {
-            "_opens": row_number == 1,
+
+    # The number of price changes so far, and five discounted sums of them.
+    STATE = ("n_changes", "gain_sum", "loss_sum", "fast_sum", "slow_sum", "signal_sum")
+
+    rsi_period: int = 14
+    fast_span: int = 12
+    slow_span: int = 26
+    signal_span: int = 9
+    resume: bool = False
+
+    def __post_init__(self):
+        if self.signal_span in (self.fast_span, self.slow_span):
+            raise ValueError("The signal span of MACD must differ from its fast and slow spans.")
+
+    @property
+    def before(self) -> int:
+        return memory(max(1 - 1 / self.rsi_period, *self._macd_decays)) + 2
+
+    @property
+    def _macd_decays(self) -> list[float]:
+        return [1 - span_weight(span) for span in (self.fast_span, self.slow_span, self.signal_span)]
+
+    def steps(self, series: Series) -> Steps:
+        counted = F.zeroifnull(F.first("n_changes").over(series.so_far)) if self.resume else F.lit(0)
+        changes = {
+            "_row": series.row_number(),
             "_change": F.col("close") - series.lag("close"),
-            "n_changes": F.zeroifnull(F.first("n_changes").over(series.so_far)).cast("bigint") + row_number - 1,
+            "n_changes": counted.cast("bigint") + series.row_number() - 1,
         }
-    )
 
-    change, zero = F.col("_change"), F.lit(0.0)
-    # The first change makes up the whole average, so it weighs as much as a full period of later ones.
-    weighted = F.when(F.col("n_changes") == 1, change * spans.rsi_period).otherwise(change)
-    terms = dict.fromkeys(spans.decays, change)
-    terms.update(gain_sum=F.greatest(weighted, zero), loss_sum=F.greatest(-weighted, zero))
-    opens = F.col("_opens")
-    rows = rows.withColumns({name: F.when(opens, F.zeroifnull(name)).otherwise(term) for name, term in terms.items()})
-    rows = discount_and_sum(rows.drop("_opens", "_change"), series, spans.decays)
-
-    gains = F.col("gain_sum")
-    rsi = F.when(F.col("n_changes") >= spans.rsi_period, F.try_divide(gains, gains + F.col("loss_sum")) * 100)
-
-    # An average with decay d trails the close by d times the discounted sum of changes, which gives the line.
-    # Smoothing such a sum again with decay g gives (1 - g) * (d * sum_d - g * sum_g) / (d - g), so the signal
-    # needs no second pass over the series.
-    fast, slow, signal = (spans.decays[name] for name in ("fast_sum", "slow_sum", "signal_sum"))
-    fast_gap, slow_gap, signal_gap = F.col("fast_sum") * fast, F.col("slow_sum") * slow, F.col("signal_sum") * signal
-    line = slow_gap - fast_gap
-    smoothed = ((slow_gap - signal_gap) / (slow - signal) - (fast_gap - signal_gap) / (fast - signal)) * (1 - signal)
-    return rows.withColumns(
-        {f"rsi_{spans.rsi_period}": rsi, "macd_line": line, "macd_signal": smoothed, "macd_hist": line - smoothed}
+        change, zero, wilder = F.col("_change"), F.lit(0.0), 1 - 1 / self.rsi_period
+        # The first change makes up the whole average, so it weighs as much as a full period of later ones.
+        weighted = F.when(F.col("n_changes") == 1, change * self.rsi_period).otherwise(change)
+        inputs = [(F.greatest(weighted, zero), wilder), (F.greatest(-weighted, zero), wilder)]
+        inputs += [(change, decay) for decay in self._macd_decays]
+        opens = F.col("_row") == 1
+        terms = {
+            name: (F.when(opens, F.zeroifnull(name) if self.resume else zero).otherwise(term), decay)
+            for name, (term, decay) in zip(self.STATE[1:], inputs)
+        }
+        return [changes, *discounted_sums(series, "_row", terms), {**self._rsi(), **self._macd()}]
+
+    def _rsi(self) -> dict[str, Column]:
+        gains = F.col("gain_sum")
+        strength = F.try_divide(gains, gains + F.col("loss_sum")) * 100
+        return {f"rsi_{self.rsi_period}": F.when(F.col("n_changes") >= self.rsi_period, strength)}
+
+    def _macd(self) -> dict[str, Column]:
+        # An average with decay d trails the close by a gap of d times the discounted sum of changes, which gives
+        # the line. Smoothing that sum again with decay g gives (1 - g) * (gap_d - gap_g) / (d - g), so the signal
+        # needs no second pass over the series.
+        fast, slow, signal = self._macd_decays
+        fast_gap, slow_gap, signal_gap = F.col("fast_sum") * fast, F.col("slow_sum") * slow, F.col("signal_sum") * signal
+        line = slow_gap - fast_gap
+        smoothed = (1 - signal) * (
+            (slow_gap - signal_gap) * (slow / (slow - signal)) - (fast_gap - signal_gap) * (fast / (fast - signal))
+        )
+        return {"macd_line": line, "macd_signal": smoothed, "macd_hist": line - smoothed}
+
+
+def daily_indicators(resume: bool = False) -> tuple[Indicator, ...]:
+    """The indicators behind the twelve ``INDICATORS`` columns. Spark skips those that are not used afterwards."""
+    return (
+        LogReturns({"return_1d": 1, "return_5d": 5, "return_21d": 21}),
+        Volatility({"vol_21d": 21, "vol_63d": 63}),
+        RateOfChange(),
+        TrendRatios(),
+        VolumeZScore(),
+        Oscillators(resume=resume),
     )
-
-
-def add_indicators(bars: DataFrame, series: Series = BY_SYMBOL, keep_state: bool = False) -> DataFrame:
-    """Add the twelve ``INDICATORS`` to every bar, in one shuffle. Spark skips those that are not used afterwards."""
-    rows = add_oscillators(bars, series)
-    rows = add_log_returns(rows, series, spans={"return_1d": 1, "return_5d": 5, "return_21d": 21})
-    rows = add_rate_of_change(rows, series)
-    rows = add_volume_zscore(rows, series)
-    rows = add_volatility(rows, series, returns="return_1d", spans={"vol_21d": 21, "vol_63d": 63})
-    rows = add_trend_ratios(rows, series).drop("macd_line", "macd_signal", "sma_50", "sma_200")
-    return rows if keep_state else rows.drop(*OSCILLATOR_STATE)

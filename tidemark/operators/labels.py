@@ -6,17 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.columns import CLASS_NAMES, present_columns
-from tidemark.functions.scalars import log_ratio
 from tidemark.functions.series import BY_SYMBOL, Series
 from tidemark.settings import DEAD_BAND, LABEL_HORIZON
 
 
-def add_forward_target(bars: DataFrame, series: Series = BY_SYMBOL, horizon: int = LABEL_HORIZON) -> DataFrame:
-    """Add ``target_return``, the log return over the next bars, and ``target_label``: 1 if it is positive, else 0."""
-    rows = bars.withColumn("target_return", log_ratio(series.lead("close", horizon), "close"))
-    return rows.withColumn("target_label", F.when(F.col("target_return") > 0, 1).otherwise(0))
-
-
 def forward_return(series: Series, horizon: int) -> Column:
     """The simple return from this close to the one ``horizon`` bars later."""
     return F.try_divide(series.lead("close", horizon), "close") - 1

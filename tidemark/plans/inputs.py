@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.scalars import finite
-from tidemark.functions.series import BY_BOOK
+from tidemark.functions.series import BY_BOOK, BY_SYMBOL
+from tidemark.operators import indicators
 from tidemark.operators.cleaning import clean_deliveries
-from tidemark.operators.indicators import add_log_returns
 from tidemark.operators.versions import latest_versions
 from tidemark.sources.tables import read_table
 
@@ -17,7 +17,8 @@ def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each clean bar's log return ``return_1d``."""
-    return add_log_returns(daily_bars(spark, data_dir), spans={"return_1d": 1}).select("symbol", "ts", "return_1d")
+    rows = indicators.add(daily_bars(spark, data_dir), BY_SYMBOL, indicators.LogReturns({"return_1d": 1}))
+    return rows.select("symbol", "ts", "return_1d")
 
 
 def desk_signals(spark: SparkSession, data_dir: str) -> DataFrame:

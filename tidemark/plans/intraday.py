@@ -1,16 +1,12 @@
 """Indicators over the intraday feed, whose busiest series can be far too long for one task."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.columns import BAR_KEY, BAR_VALUES
 from tidemark.functions.scalars import all_finite, finite
-from tidemark.functions.series import Series
+from tidemark.functions.smoothing import span_weight
 from tidemark.operators import indicators
-from tidemark.operators.labels import add_forward_target
 from tidemark.operators.long_series import LongSeries
-from tidemark.operators.smoothing import add_exponential_averages, reach, span_weight
 from tidemark.settings import LABEL_HORIZON
 from tidemark.sources.tables import read_table, write_table
 from tidemark.sources.workspace import output_folder
@@ -26,77 +22,56 @@ def order_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 def log_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log returns over 1, 5 and 21 bars."""
-    spans = {"return_1": 1, "return_5": 5, "return_21": 21}
-    series, bars = _bars_with(spark, data_dir, "close")
-    rows = series.apply(bars, partial(indicators.add_log_returns, spans=spans), before=max(spans.values()))
-    return rows.select(*BAR_KEY, *spans)
+    returns = indicators.LogReturns({"return_1": 1, "return_5": 5, "return_21": 21})
+    return _on_feed(spark, data_dir, returns).drop("close")
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annualised volatility over 21 and 63 bars, and their ratio."""
-    spans = {"vol_21": 21, "vol_63": 63}
-
-    def volatility(rows: DataFrame, series: Series) -> DataFrame:
-        rows = indicators.add_log_returns(rows, series, spans={"return_1": 1})
-        return indicators.add_volatility(rows, series, returns="return_1", spans=spans)
-
-    series, bars = _bars_with(spark, data_dir, "close")
-    return series.apply(bars, volatility, before=max(spans.values())).select(*BAR_KEY, *spans, "vol_ratio")
+    return _on_feed(spark, data_dir, indicators.Volatility({"vol_21": 21, "vol_63": 63})).drop("close")
 
 
 def rate_of_change(spark: SparkSession, data_dir: str, span: int = 10) -> DataFrame:
     """Price momentum: the change over ``span`` bars, in percent."""
-    series, bars = _bars_with(spark, data_dir, "close")
-    return series.apply(bars, partial(indicators.add_rate_of_change, span=span), before=span).drop("close")
+    return _on_feed(spark, data_dir, indicators.RateOfChange(span)).drop("close")
 
 
 def trend_ratios(spark: SparkSession, data_dir: str, short: int = 50, long: int = 200) -> DataFrame:
     """A short and a long moving average, their ratio, and the close relative to the short one."""
-    series, bars = _bars_with(spark, data_dir, "close")
-    trend = partial(indicators.add_trend_ratios, short=short, long=long)
-    return series.apply(bars, trend, before=max(short, long) - 1).drop("close")
+    return _on_feed(spark, data_dir, indicators.TrendRatios(short, long)).drop("close")
 
 
 def volume_zscore(spark: SparkSession, data_dir: str, span: int = 21) -> DataFrame:
     """How unusual each bar's volume is among the last ``span`` bars."""
-    series, bars = _bars_with(spark, data_dir, "volume")
-    return series.apply(bars, partial(indicators.add_volume_zscore, span=span), before=span - 1)
+    return _on_feed(spark, data_dir, indicators.VolumeZScore(span), value="volume")
 
 
 def ewma(spark: SparkSession, data_dir: str, span: int = 12, period: int = 14) -> DataFrame:
     """Closes smoothed by span and by Wilder's period. Bars without a close repeat the previous averages."""
-    by_period = f"ewma_period_{period}"
-    weights = {f"ewma_span_{span}": span_weight(span), by_period: 1 / period}
-    smooth = partial(add_exponential_averages, value="close", weights=weights, min_values={by_period: period})
-
+    averages = indicators.ExponentialAverages(
+        weights={f"ewma_span_{span}": span_weight(span), f"ewma_period_{period}": 1 / period},
+        min_values={f"ewma_period_{period}": period},
+    )
     feed = read_table(spark, data_dir, "intraday_bars").select(*BAR_KEY, finite("close").alias("close"))
-    bars = feed.dropDuplicates(list(BAR_KEY))
-    rows = LongSeries.of(feed).apply(bars, smooth, before=reach(min(weights.values())), counted=all_finite("close"))
-    return rows.drop("close")
+    return LongSeries.of(feed).add(feed.dropDuplicates(list(BAR_KEY)), averages).drop("close")
 
 
-def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-bar relative strength index over each symbol's entire history."""
-    return _oscillators(spark, data_dir).select(*BAR_KEY, "rsi_14")
+def rsi(spark: SparkSession, data_dir: str, period: int = 14) -> DataFrame:
+    """The relative strength index over each symbol's entire history."""
+    return _on_feed(spark, data_dir, indicators.Oscillators(rsi_period=period)).select(*BAR_KEY, f"rsi_{period}")
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MACD line, signal line and histogram over each symbol's entire history."""
-    return _oscillators(spark, data_dir).select(*BAR_KEY, "macd_line", "macd_signal", "macd_hist")
+    return _on_feed(spark, data_dir, indicators.Oscillators()).select(*BAR_KEY, "macd_line", "macd_signal", "macd_hist")
 
 
 def forward_target(spark: SparkSession, data_dir: str, horizon: int = LABEL_HORIZON) -> DataFrame:
     """The log return over the next ``horizon`` bars, and whether it is a rise."""
-    series, bars = _bars_with(spark, data_dir, "close")
-    return series.apply(bars, partial(add_forward_target, horizon=horizon), after=horizon).drop("close")
-
-
-def _oscillators(spark: SparkSession, data_dir: str) -> DataFrame:
-    series, bars = _bars_with(spark, data_dir, "close")
-    return series.apply(bars, indicators.add_oscillators, before=indicators.Oscillators().reach)
+    return _on_feed(spark, data_dir, indicators.ForwardTarget(horizon)).drop("close")
 
 
-def _bars_with(spark: SparkSession, data_dir: str, value: str) -> tuple[LongSeries, DataFrame]:
-    """The feed's series, and its distinct bars that have a finite ``value``."""
+def _on_feed(spark: SparkSession, data_dir: str, indicator: indicators.Indicator, value: str = "close") -> DataFrame:
+    """The indicator over the distinct bars that have a finite ``value``."""
     feed = read_table(spark, data_dir, "intraday_bars").select(*BAR_KEY, value)
-    return LongSeries.of(feed), feed.where(all_finite(value)).dropDuplicates(list(BAR_KEY))
+    return LongSeries.of(feed).add(feed.where(all_finite(value)).dropDuplicates(list(BAR_KEY)), indicator)

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.columns import BAR_KEY, INDICATORS, REGIME_NAMES
+from tidemark.functions.series import BY_SYMBOL
+from tidemark.operators import indicators
 from tidemark.operators.features import feature_table
-from tidemark.operators.labels import add_forward_target
 from tidemark.plans import inputs
 from tidemark.sources.tables import read_table
 
@@ -47,10 +48,11 @@ def approx_regime_return_tails(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 5, 50, 95, 99)
 ) -> DataFrame:
     """The tails of next-day returns after each regime label. Ranks are right to 0.02% of the rows."""
-    next_days = add_forward_target(inputs.daily_bars(spark, data_dir), horizon=1).dropna(subset="target_return")
+    next_days = indicators.add(inputs.daily_bars(spark, data_dir), BY_SYMBOL, indicators.ForwardTarget(horizon=1))
     labels = inputs.desk_signals(spark, data_dir).where(F.col("regime_label").isin(*REGIME_NAMES))
     tails = (
-        next_days.join(labels, list(BAR_KEY))
+        next_days.dropna(subset="target_return")
+        .join(labels, list(BAR_KEY))
         .groupBy("regime_label")
         .agg(F.count("*").alias("n_rows"), _quantiles("target_return", percents, 5_000))
     )

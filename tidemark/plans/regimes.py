@@ -11,8 +11,7 @@ from tidemark.models import stored_regimes
 from tidemark.models.clustering import add_nearest, fit_clusters, for_each_model
 from tidemark.models.regimes import RegimeModel
 from tidemark.models.scaling import Scaling, scaled_names
-from tidemark.operators.features import feature_table
-from tidemark.operators.indicators import add_indicators
+from tidemark.operators.features import add_features, feature_table
 from tidemark.operators.regime_labels import count_days
 from tidemark.operators.silhouette import estimated_silhouette, exact_silhouette, weighted_score
 from tidemark.plans import inputs
@@ -116,5 +115,5 @@ def _regime_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bars_with_regime_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    bars = add_indicators(inputs.daily_bars(spark, data_dir))
+    bars = add_features(inputs.daily_bars(spark, data_dir))
     return materialize(bars.select(*BAR_KEY, *REGIME_FEATURES), "indicators")
