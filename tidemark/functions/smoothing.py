@@ -38,24 +38,21 @@ def discounted_sums(series: Series, row_number: str, terms: Mapping[str, tuple[C
     rates = {name: -math.log(max(decay, 1e-200)) for name, (_, decay) in terms.items()}
     length = int(_LOG_LARGEST_WEIGHT / max(rates.values()))
 
-    index = F.col(row_number) - 1
-    stretch, step = F.floor(index / length), index % length
+    stretch, step = F.expr(f"({row_number} - 1) div {length}"), F.expr(f"double(({row_number} - 1) % {length})")
     in_stretch = Window.partitionBy(*series.keys, stretch).orderBy(series.order)
     in_stretch = in_stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = series.ordered.rowsBetween(Window.unboundedPreceding, -1)
+    # The last stretch that ends within one of these frames is the previous one, the one before that, and so on.
+    distances = range(0, math.ceil(-_LOG_SMALLEST_DOUBLE / min(rates.values())), length)
+    frames = {distance: series.ordered.rowsBetween(Window.unboundedPreceding, -1 - distance) for distance in distances}
 
-    # Stretches take turns at a few slots, enough to hold the total of every stretch that can still be felt.
-    n_slots = math.ceil(-_LOG_SMALLEST_DOUBLE / min(rates.values()) / length)
-    fills_slot = [(step == length - 1) & (stretch % n_slots == slot) for slot in range(n_slots)]
-    slot_age = [F.pmod(stretch - 1 - slot, n_slots).cast("int") for slot in range(n_slots)]
-
-    own_parts, sums = {}, {}
+    own_parts, sums = {"_step": step}, {}
+    ends_stretch = F.col("_step") == length - 1
     for name, (term, _) in terms.items():
-        boost, total = F.exp(step * rates[name]), F.col(f"_own_{name}")
-        own_parts[f"_own_{name}"] = F.sum(term * boost).over(in_stretch)
-        handed_on = total * math.exp(-rates[name] * length)
-        fading = F.expr(f"array({', '.join(f'{math.exp(-rates[name] * length * age)}D' for age in range(n_slots))})")
-        for fills, age in zip(fills_slot, slot_age):
-            total += F.zeroifnull(F.last(F.when(fills, handed_on), True).over(earlier)) * fading[age]
-        sums[name] = total / boost
+        rate, total = rates[name], F.col(f"_own_{name}")
+        own_parts[f"_own_{name}"] = F.sum(term * F.exp(step * rate)).over(in_stretch)
+        handed_on = F.last(F.when(ends_stretch, total * math.exp(-rate * length)), ignorenulls=True)
+        for distance, frame in frames.items():
+            if fading := math.exp(-rate * distance):
+                total += F.zeroifnull(handed_on.over(frame)) * fading
+        sums[name] = total * F.expr(f"exp(-{rate}D * _step)")
     return [own_parts, sums]

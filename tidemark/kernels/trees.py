@@ -20,8 +20,10 @@ BLOCK_ROWS = 1 << 15
 # Standardised inputs are held as codes: 128 steps per unit, out to 8 units either way. Splits are tried between
 # 32 bins of codes that hold equally many training rows.
 _STEPS_PER_UNIT, _N_CODES, _N_BINS = 128, 2048, 32
-# Trees are handled a few at a time, so that the arrays of tree-row pairs stay in the processor's cache.
-_PAIRS_AT_ONCE = 1 << 16
+_RUNNING_SUM = np.triu(np.ones((_N_BINS, _N_BINS)))
+# Trees and nodes are handled a few at a time, so that the arrays stay in the processor's cache.
+_PAIRS_AT_ONCE, _NODES_AT_ONCE = 1 << 15, 48
+# Each tree deals every row one of this many random tickets.
 _N_TICKETS = 1 << 10
 
 
@@ -33,11 +35,12 @@ def encode(inputs: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Block:
-    """At most ``BLOCK_ROWS`` training rows, and their class scores under the first ``n_scored`` trees."""
+    """At most ``BLOCK_ROWS`` training rows, with their bins and their class scores under the first ``n_scored`` trees."""
 
     codes: np.ndarray
     classes: np.ndarray
     seeds: np.ndarray
+    bins: np.ndarray | None = None
     scores: np.ndarray | None = None
     n_scored: int = 0
 
@@ -134,7 +137,9 @@ class Fit:
         return self.step == self.n_steps
 
     def catch_up(self, block: Block) -> None:
-        """Bring whatever a block remembers about earlier trees up to date."""
+        """Bring what a block remembers of the earlier steps up to date."""
+        if block.bins is None:
+            block.bins = np.stack([lookup.take(codes) for lookup, codes in zip(self.bin_of_code, block.codes)])
 
     def tally(self, block: Block) -> np.ndarray:
         """The block's share of the histograms for the next step."""
@@ -143,10 +148,9 @@ class Fit:
 
         self.catch_up(block)
         first, levels = self._growing()
-        first_node = np.append(0, np.cumsum(1 << levels))
+        first_node = np.append(0, np.cumsum(1 << levels)).astype(np.int32)
         n_channels = N_CLASSES if self.by_class else 1
-        channel = block.classes.astype(np.intp) * _N_BINS if self.by_class else 0
-        bins = np.stack([lookup.take(codes) for lookup, codes in zip(self.bin_of_code, block.codes)])
+        channel = block.classes.astype(np.int32) * _N_BINS if self.by_class else 0
         pairs_of = self._pairs(block)
 
         sums = np.zeros((self.candidates.shape[2], first_node[-1] * n_channels * _N_BINS), "<i8")
@@ -157,7 +161,7 @@ class Fit:
             tickets = (block.seeds * self.multipliers[trees]) // np.uint32((1 << 32) // _N_TICKETS)
             pairs = pairs_of(trees, tickets).ravel()
             for histogram, inputs in zip(sums, self.candidates[np.r_[trees], levels[part]].T):
-                np.add.at(histogram, (cell + bins[inputs]).ravel(), pairs)
+                np.add.at(histogram, (cell + block.bins[inputs]).ravel(), pairs)
         # A pair is the two halves of one 64-bit number, so a single addition sums both.
         return sums.view("<i4").reshape(len(sums), -1, n_channels, _N_BINS, 2)
 
@@ -181,32 +185,40 @@ class Fit:
         tree, level = np.repeat(first + np.arange(len(levels)), widths), np.repeat(levels, widths)
         node = np.arange(len(tree)) - np.repeat(widths.cumsum() - widths, widths)
 
-        # From here on, sums are laid out as (mass or amount, channel, ...).
-        whole = np.einsum("ncbp->pcn", total[0], dtype=np.int64).astype(np.float64)
+        # From here on, sums are laid out as (mass or amount, channel, node, ...).
+        whole = (np.ones(_N_BINS) @ total[0]).T
+        to_left, best, gain = whole.copy(), np.zeros(len(tree), np.intp), np.zeros(len(tree))
         large = np.flatnonzero(whole[0].sum(axis=0) >= 2 * self.least_mass)
-        left = np.ascontiguousarray(total[:, large].transpose(4, 2, 1, 0, 3), np.float64)
-        left = left.cumsum(axis=4, out=left).reshape(*left.shape[:3], len(total) * _N_BINS)
-        right = whole[:, :, large, None] - left
-        merit = self._merit(left) + self._merit(right)
-        merit *= np.minimum(left[0].sum(axis=0), right[0].sum(axis=0)) >= self.least_mass
+        for part in _slices(0, len(large), _NODES_AT_ONCE):
+            nodes = large[part]
+            best[nodes], gain[nodes], to_left[:, :, nodes] = self._best_splits(total[:, nodes], whole[:, :, nodes])
 
-        best, before = merit.argmax(axis=1), self._merit(whole[:, :, large])
-        gain = merit.max(axis=1) - before
-        useful = np.flatnonzero(gain > 1e-12 * before)
-        split, best = large[useful], best[useful]
+        split = np.flatnonzero(gain)
+        best = best[split]
         feature = self.candidates[tree[split], level[split], best // _N_BINS]
         place = tree[split], (1 << level[split]) - 1 + node[split]
         self.ensemble.feature[place] = feature
         self.ensemble.threshold[place] = self.bin_edges[feature, best % _N_BINS]
-        np.add.at(self.ensemble.gains, (tree[split], feature), gain[useful])
+        np.add.at(self.ensemble.gains, (tree[split], feature), gain[split])
 
-        to_left = whole.copy()
-        to_left[:, :, split] = left[:, :, useful, best]
         last = level == self.depth - 1
         for side, sums in enumerate((to_left, whole - to_left)):
             scores = self._leaf_scores(sums[:, :, last], tree[last])
             self.ensemble.leaf_scores[:, tree[last], 2 * node[last] + side] = np.rint(scores / self.SCORE_UNIT)
 
+    def _best_splits(self, histograms: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per node: the best candidate and bin as one index, its gain or else 0, and the sums that go to the left."""
+        left = np.ascontiguousarray(histograms.transpose(4, 2, 1, 0, 3), np.float64)
+        left = (left.reshape(-1, _N_BINS) @ _RUNNING_SUM).reshape(*whole.shape, -1)
+        right = whole[..., None] - left
+        merit = self._merit(left) + self._merit(right)
+        merit *= np.minimum(left[0].sum(axis=0), right[0].sum(axis=0)) >= self.least_mass
+
+        nodes, best, unsplit = np.arange(len(merit)), merit.argmax(axis=1), self._merit(whole)
+        gain = merit[nodes, best] - unsplit
+        useful = gain > 1e-12 * unsplit
+        return best, gain * useful, np.where(useful, left[:, :, nodes, best], whole)
+
     def _growing(self) -> tuple[int, np.ndarray]:
         """The first of the consecutive trees that this step grows, and the level that each has reached."""
         raise NotImplementedError
@@ -276,6 +288,7 @@ class BoostingFit(Fit):
         self.settings = settings
 
     def catch_up(self, block):
+        super().catch_up(block)
         if block.scores is None:
             block.scores = np.zeros((N_CLASSES, len(block.seeds)), np.int64)
         finished, _ = self._growing()

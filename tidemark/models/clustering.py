@@ -57,29 +57,27 @@ def for_each_model(points: DataFrame, model_ids: Iterable[int]) -> DataFrame:
 def add_nearest(points: DataFrame, features: Sequence[str], models: Mapping[int, Clusters]) -> DataFrame:
     """Add the nearest ``cluster_no``, ties to the lowest, and ``squared_distance``; both null if a feature is."""
     # The numbers travel as one literal per model, so Spark compiles the same code for every iteration only once.
+    # Smaller models repeat their clusters to match the largest.
+    n_clusters, width = max((len(model.numbers) for model in models.values()), default=1), len(features)
     entries = []
     for model_id, model in models.items():
-        numbers = np.column_stack([model.numbers, model.mean, model.scale, model.centre]).ravel().tolist()
-        entries.append(f"{model_id}L, split('{' '.join(map(repr, numbers))}', ' ')")
+        per_cluster = np.column_stack([model.numbers, 1 / model.scale, model.mean / model.scale + model.centre])
+        numbers = np.resize(per_cluster, n_clusters * per_cluster.shape[1]).tolist()
+        entries.append(f"{model_id}L, array({', '.join(f'{number}D' for number in numbers)})")
     lookup = f"try_element_at(cast(map({', '.join(entries)}) AS map<bigint, array<double>>), model_id)"
 
-    width = len(features)
-    distances, choices = {}, []
-    for index in range(max((len(model.numbers) for model in models.values()), default=1)):
-        start = index * (1 + 3 * width)
-        gaps = [
-            f"((`{name}` - get(_model, {at})) / get(_model, {at + width}) - get(_model, {at + 2 * width}))"
+    options = []
+    for start in range(0, n_clusters * (1 + 2 * width), 1 + 2 * width):
+        squares = [
+            f"pow(`{name}` * get(_model, {at}) - get(_model, {at + width}), 2)"
             for at, name in enumerate(features, start + 1)
         ]
-        distances[f"_to_{index}"] = F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
-        choices.append(f"WHEN _to_{index} THEN int(get(_model, {start}))")
-    return (
-        points.withColumn("_model", F.expr(lookup))
-        .withColumns(distances)
-        .withColumn("squared_distance", F.least(*distances, F.lit(None)))
-        .withColumn("cluster_no", F.expr(f"CASE squared_distance {' '.join(choices)} END"))
-        .drop("_model", *distances)
-    )
+        options.append(f"struct({' + '.join(squares)} AS squared_distance, get(_model, {start}) AS number)")
+    # Unlike a projection, ``inline`` keeps later filters from getting their own copy of these formulas.
+    nearest = F.expr(f"inline(array(least({', '.join(options)}, NULL)))").alias("squared_distance", "_number")
+    rows = points.drop("squared_distance").withColumn("_model", F.expr(lookup)).select("*", nearest)
+    cluster_no = F.when(F.col("squared_distance").isNotNull(), F.col("_number").cast("int"))
+    return rows.withColumn("cluster_no", cluster_no).drop("_model", "_number")
 
 
 def settle(

@@ -7,6 +7,7 @@ from tidemark.columns import INDICATORS, require_columns
 from tidemark.functions.scalars import all_finite
 from tidemark.functions.series import BY_SYMBOL, Series
 from tidemark.operators import indicators
+from tidemark.session import spread
 from tidemark.settings import LABEL_HORIZON
 
 # Each event is an indicator moving above (+1) or below (-1) a level.
@@ -21,7 +22,10 @@ EVENTS = {
 def add_features(bars: DataFrame, series: Series = BY_SYMBOL, horizon: int = LABEL_HORIZON) -> DataFrame:
     """Every clean bar with the twelve indicators and the forward target, null where they are not known."""
     require_columns(bars, (*series.row_key, "close", "volume"), "The bar table")
-    rows = indicators.add(bars, series, *indicators.daily_indicators(), indicators.ForwardTarget(horizon))
+    rows = indicators.add(spread(bars, *series.keys), series, *indicators.daily_indicators())
+    # The target gets a window pass of its own. That stops Spark from copying every formula into a later filter,
+    # which makes the generated code too long for the JVM to compile.
+    rows = indicators.add(rows, series, indicators.ForwardTarget(horizon))
     return rows.select(*bars.columns, *INDICATORS, "target_return", "target_label")
 
 

@@ -10,12 +10,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from itertools import zip_longest
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.rolling import rolling_deviations, rolling_means
 from tidemark.functions.scalars import log_ratio
-from tidemark.functions.series import BY_SYMBOL, Series, Steps
+from tidemark.functions.series import Series, Steps
 from tidemark.functions.smoothing import discounted_sums, memory, span_weight
 from tidemark.settings import LABEL_HORIZON, PERIODS_PER_YEAR
 
@@ -227,16 +228,17 @@ class Oscillators(Indicator):
         return {f"rsi_{self.rsi_period}": F.when(F.col("n_changes") >= self.rsi_period, strength)}
 
     def _macd(self) -> dict[str, Column]:
-        # An average with decay d trails the close by a gap of d times the discounted sum of changes, which gives
-        # the line. Smoothing that sum again with decay g gives (1 - g) * (gap_d - gap_g) / (d - g), so the signal
-        # needs no second pass over the series.
+        # An average with decay d trails the close by d * sum_d, where sum_d is the discounted sum of changes.
+        # Smoothing sum_d again with decay g gives (1 - g) * (d * sum_d - g * sum_g) / (d - g). So the line and its
+        # signal are both fixed mixes of three sums, and the signal needs no second pass over the series.
         fast, slow, signal = self._macd_decays
-        fast_gap, slow_gap, signal_gap = F.col("fast_sum") * fast, F.col("slow_sum") * slow, F.col("signal_sum") * signal
-        line = slow_gap - fast_gap
-        smoothed = (1 - signal) * (
-            (slow_gap - signal_gap) * (slow / (slow - signal)) - (fast_gap - signal_gap) * (fast / (fast - signal))
-        )
-        return {"macd_line": line, "macd_signal": smoothed, "macd_hist": line - smoothed}
+        of_fast, of_slow = (decay * (1 - signal) / (decay - signal) for decay in (fast, slow))
+        line = np.array([-fast, slow, 0.0])
+        smoothed = np.array([-fast * of_fast, slow * of_slow, signal * (of_fast - of_slow)])
+        mixes = {"macd_line": line, "macd_signal": smoothed, "macd_hist": line - smoothed}
+        return {
+            name: F.expr("{}D * fast_sum + {}D * slow_sum + {}D * signal_sum".format(*mix)) for name, mix in mixes.items()
+        }
 
 
 def daily_indicators(resume: bool = False) -> tuple[Indicator, ...]:

@@ -15,6 +15,10 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
         "spark.ui.showConsoleProgress": "false",
         # Recording the call site of every column expression doubles the time it takes to build wide plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # The feature plan alone fills the default cache of generated classes, and every stream would compile its
+        # own copies of them.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     builder = SparkSession.builder.appName("tidemark").config(map=defaults | (options or {}))
     return (builder.master(master) if master else builder).getOrCreate()
