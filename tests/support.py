@@ -1,15 +1,26 @@
-"""Comparing tables, and running the SQL statements of the jobs in DuckDB."""
+"""Building and comparing tables, and running the SQL statements of the jobs in DuckDB."""
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import specifications
 from tidemark.sources.tables import SCHEMAS
 
 
+def series_of(spark: SparkSession, **columns: list) -> DataFrame:
+    """One symbol with the given columns, at the times 0, 1, 2 and so on."""
+    length = len(next(iter(columns.values())))
+    return spark.createDataFrame(pa.table({"symbol": ["A"] * length, "ts": list(range(length)), **columns}))
+
+
+def column(rows: DataFrame, name: str) -> list:
+    """A column of one series, in time order."""
+    return [value for _, value in sorted(rows.select("ts", name).collect())]
+
+
 def sql_result(name: str, data_dir: str) -> pa.Table:
     """What the SQL statement ``name`` gives on the tables in ``data_dir``."""
     with duckdb.connect() as database:

@@ -39,6 +39,15 @@ class Series:
     def so_far(self) -> WindowSpec:
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
+    @cached_property
+    def earlier(self) -> WindowSpec:
+        return self.ordered.rowsBetween(Window.unboundedPreceding, -1)
+
+    @cached_property
+    def entire(self) -> WindowSpec:
+        """All rows, like ``whole``, but sharing its sort with the ordered windows."""
+        return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
     def last(self, n_rows: int) -> WindowSpec:
         """The frame of ``n_rows`` rows that ends at the current one."""
         return self.ordered.rowsBetween(1 - n_rows, Window.currentRow)

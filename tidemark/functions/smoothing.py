@@ -35,24 +35,26 @@ def discounted_sums(series: Series, row_number: str, terms: Mapping[str, tuple[C
     """
     if not all(0 <= decay < 1 for _, decay in terms.values()):
         raise ValueError("A smoothing weight must be above 0 and at most 1.")
-    rates = {name: -math.log(max(decay, 1e-200)) for name, (_, decay) in terms.items()}
-    length = int(_LOG_LARGEST_WEIGHT / max(rates.values()))
-
-    stretch, step = F.expr(f"({row_number} - 1) div {length}"), F.expr(f"double(({row_number} - 1) % {length})")
-    in_stretch = Window.partitionBy(*series.keys, stretch).orderBy(series.order)
-    in_stretch = in_stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The last stretch that ends within one of these frames is the previous one, the one before that, and so on.
-    distances = range(0, math.ceil(-_LOG_SMALLEST_DOUBLE / min(rates.values())), length)
-    frames = {distance: series.ordered.rowsBetween(Window.unboundedPreceding, -1 - distance) for distance in distances}
-
-    own_parts, sums = {"_step": step}, {}
-    ends_stretch = F.col("_step") == length - 1
-    for name, (term, _) in terms.items():
-        rate, total = rates[name], F.col(f"_own_{name}")
-        own_parts[f"_own_{name}"] = F.sum(term * F.exp(step * rate)).over(in_stretch)
-        handed_on = F.last(F.when(ends_stretch, total * math.exp(-rate * length)), ignorenulls=True)
-        for distance, frame in frames.items():
-            if fading := math.exp(-rate * distance):
-                total += F.zeroifnull(handed_on.over(frame)) * fading
-        sums[name] = total * F.expr(f"exp(-{rate}D * _step)")
+    rates = {name: -math.log(decay) for name, (_, decay) in terms.items() if decay > 0}
+    own_parts, sums = {}, {name: term for name, (term, decay) in terms.items() if decay == 0}
+    for name, rate in rates.items():
+        length = _stretch_length(rate, max(rates.values()))
+        step, step_name, own_name = f"double(({row_number} - 1) % {length})", f"_step_{length}", f"_own_{name}"
+        stretch = Window.partitionBy(*series.keys, F.expr(f"({row_number} - 1) div {length}")).orderBy(series.order)
+        boosted = terms[name][0] * F.expr(f"exp({rate}D * {step})")
+        own_parts[step_name] = F.expr(step)
+        own_parts[own_name] = F.sum(boosted).over(stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+        # Ending the frame one more stretch earlier finds the total of the stretch before, and so on.
+        handed_on = F.expr(f"last(if({step_name} = {length - 1}, {own_name} * {math.exp(-rate * length)}D, NULL), true)")
+        total = F.col(own_name)
+        for distance in range(0, math.ceil(-_LOG_SMALLEST_DOUBLE / rate), length):
+            earlier = series.ordered.rowsBetween(Window.unboundedPreceding, -1 - distance)
+            total += F.zeroifnull(handed_on.over(earlier)) * math.exp(-rate * distance)
+        sums[name] = total * F.expr(f"exp(-{rate}D * {step_name})")
     return [own_parts, sums]
+
+
+def _stretch_length(rate: float, fastest: float) -> int:
+    """A length over which weights stay finite. Similar rates get the same one, so that they share a sort."""
+    return int(_LOG_LARGEST_WEIGHT / fastest) * 8 ** int(math.log(fastest / rate, 8))

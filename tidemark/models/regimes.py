@@ -107,13 +107,13 @@ class RegimeModel:
         n_regimes = F.array_size("centres")
         regime = (F.array_position("_distances", F.array_min("_distances")) - 1).cast("int")
         if neutral_if_unclustered:
-            regime = F.when((n_regimes == 0) & all_finite(*axes), 1).otherwise(regime)
+            regime = F.when(n_regimes == 0, 1).otherwise(regime)
         rank = F.col("regime")
         label = F.when(rank == 0, BEAR).when(rank == n_regimes - 1, BULL).when(rank.isNotNull(), SIDEWAYS)
         return (
             scaling.apply(rows, prefix="_")
             .withColumn("_distances", distances)
-            .withColumn("regime", regime)
+            .withColumn("regime", F.when(all_finite(*axes), regime))
             .withColumn("regime_label", label)
             .drop("centres", "_distances", *axes)
         )

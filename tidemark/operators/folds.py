@@ -8,7 +8,7 @@ stands for the final refit.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.series import BY_SYMBOL, Series
@@ -17,8 +17,7 @@ from tidemark.settings import N_FOLDS
 
 def add_period(rows: DataFrame, series: Series = BY_SYMBOL, n_folds: int = N_FOLDS) -> DataFrame:
     """Add ``period``, cutting each series by its own rows. Series too short to fill every period are left out."""
-    entire = series.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = rows.withColumns({"_rows": F.count("*").over(entire), "_row": series.row_number()})
+    rows = rows.withColumns({"_rows": F.count("*").over(series.entire), "_row": series.row_number()})
     periods_after = F.expr(f"(_rows - _row) div (_rows div {n_folds + 1})")
     period = F.greatest(n_folds - periods_after, F.lit(0)).cast("int")
     return rows.where(F.col("_rows") > n_folds).withColumn("period", period).drop("_rows", "_row")
@@ -55,7 +54,7 @@ def describe_folds(rows: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
     periods = rows.groupBy(*series.keys, F.col("period").alias("fold")).agg(
         F.min(series.order).alias("test_start"), F.max(series.order).alias("test_end"), F.count("*").alias("test_rows")
     )
-    earlier = series.whole.orderBy("fold").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Series(series.keys, "fold").earlier
     return periods.select(
         *series.keys,
         "fold",

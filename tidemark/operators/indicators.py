@@ -190,10 +190,6 @@ class Oscillators(Indicator):
     signal_span: int = 9
     resume: bool = False
 
-    def __post_init__(self):
-        if self.signal_span in (self.fast_span, self.slow_span):
-            raise ValueError("The signal span of MACD must differ from its fast and slow spans.")
-
     @property
     def before(self) -> int:
         return memory(max(1 - 1 / self.rsi_period, *self._macd_decays)) + 2
@@ -213,32 +209,51 @@ class Oscillators(Indicator):
         change, zero, wilder = F.col("_change"), F.lit(0.0), 1 - 1 / self.rsi_period
         # The first change makes up the whole average, so it weighs as much as a full period of later ones.
         weighted = F.when(F.col("n_changes") == 1, change * self.rsi_period).otherwise(change)
-        inputs = [(F.greatest(weighted, zero), wilder), (F.greatest(-weighted, zero), wilder)]
-        inputs += [(change, decay) for decay in self._macd_decays]
-        opens = F.col("_row") == 1
+        fast, slow, signal = self._macd_decays
         terms = {
-            name: (F.when(opens, F.zeroifnull(name) if self.resume else zero).otherwise(term), decay)
-            for name, (term, decay) in zip(self.STATE[1:], inputs)
+            "gain_sum": (F.greatest(weighted, zero), wilder),
+            "loss_sum": (F.greatest(-weighted, zero), wilder),
+            "fast_sum": (change, fast),
+            "slow_sum": (change, slow),
         }
-        return [changes, *discounted_sums(series, "_row", terms), {**self._rsi(), **self._macd()}]
 
-    def _rsi(self) -> dict[str, Column]:
-        gains = F.col("gain_sum")
-        strength = F.try_divide(gains, gains + F.col("loss_sum")) * 100
-        return {f"rsi_{self.rsi_period}": F.when(F.col("n_changes") >= self.rsi_period, strength)}
-
-    def _macd(self) -> dict[str, Column]:
         # An average with decay d trails the close by d * sum_d, where sum_d is the discounted sum of changes.
-        # Smoothing sum_d again with decay g gives (1 - g) * (d * sum_d - g * sum_g) / (d - g). So the line and its
-        # signal are both fixed mixes of three sums, and the signal needs no second pass over the series.
-        fast, slow, signal = self._macd_decays
-        of_fast, of_slow = (decay * (1 - signal) / (decay - signal) for decay in (fast, slow))
         line = np.array([-fast, slow, 0.0])
-        smoothed = np.array([-fast * of_fast, slow * of_slow, signal * (of_fast - of_slow)])
-        mixes = {"macd_line": line, "macd_signal": smoothed, "macd_hist": line - smoothed}
-        return {
-            name: F.expr("{}D * fast_sum + {}D * slow_sum + {}D * signal_sum".format(*mix)) for name, mix in mixes.items()
+        if signal in (fast, slow):
+            sums = self._sums(series, terms) + self._sums(series, {"signal_sum": (_mix(line[:2]), signal)})
+            smoothed = np.array([0.0, 0.0, 1 - signal])
+        else:
+            # Smoothing sum_d with another decay g gives (1 - g) * (d * sum_d - g * sum_g) / (d - g), so the signal
+            # line needs no second pass over the series.
+            sums = self._sums(series, terms | {"signal_sum": (change, signal)})
+            of_fast, of_slow = (decay * (1 - signal) / (decay - signal) for decay in (fast, slow))
+            smoothed = np.array([-fast * of_fast, slow * of_slow, signal * (of_fast - of_slow)])
+
+        strength = F.try_divide("gain_sum", F.col("gain_sum") + F.col("loss_sum")) * 100
+        results = {
+            f"rsi_{self.rsi_period}": F.when(F.col("n_changes") >= self.rsi_period, strength),
+            "macd_line": _mix(line[:2]),
+            "macd_signal": _mix(smoothed),
+            "macd_hist": _mix(line - smoothed),
+        }
+        return [changes, *sums, results]
+
+    def _sums(self, series: Series, terms: Mapping[str, tuple[Column, float]]) -> Steps:
+        """Discounted sums that open with the stored state, or else with 0."""
+        opens = F.col("_row") == 1
+        opened = {
+            name: (F.when(opens, F.zeroifnull(name) if self.resume else 0.0).otherwise(term), decay)
+            for name, (term, decay) in terms.items()
         }
+        return discounted_sums(series, "_row", opened)
+
+
+def _mix(weights: np.ndarray) -> Column:
+    parts = zip(weights, ("fast_sum", "slow_sum", "signal_sum"))
+    return F.expr(" + ".join(f"{weight}D * {name}" for weight, name in parts))
+
+
+DAILY_RETURN = LogReturns({"return_1d": 1})
 
 
 def daily_indicators(resume: bool = False) -> tuple[Indicator, ...]:

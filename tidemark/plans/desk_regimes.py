@@ -1,11 +1,10 @@
 """What the research desk's regime labels look like, and whether they mean anything."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidemark.columns import BAR_KEY, REGIME_FEATURES, REGIME_NAMES
-from tidemark.operators import regime_labels
-from tidemark.operators.features import feature_table
+from tidemark.columns import REGIME_FEATURES
+from tidemark.functions.series import BY_SYMBOL
+from tidemark.operators import indicators, regime_labels
 from tidemark.operators.silhouette import exact_silhouette
 from tidemark.plans import inputs
 
@@ -17,7 +16,7 @@ def regime_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regime_return_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether regimes differ economically: the mean and volatility of same-day returns per symbol and label."""
-    days = inputs.daily_returns(spark, data_dir).join(inputs.desk_signals(spark, data_dir), list(BAR_KEY))
+    days = indicators.add(inputs.bars_with_signals(spark, data_dir), BY_SYMBOL, indicators.DAILY_RETURN)
     return regime_labels.return_stats(days)
 
 
@@ -38,7 +37,4 @@ def smooth_regimes(spark: SparkSession, data_dir: str, min_days: int = 5) -> Dat
 
 def regime_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how well the labels separate each symbol's days in the space of the regime features."""
-    labels = inputs.desk_signals(spark, data_dir).where(F.col("regime_label").isin(*REGIME_NAMES))
-    covered = inputs.daily_bars(spark, data_dir).join(labels.select("symbol").distinct(), "symbol", "left_semi")
-    points = feature_table(covered).join(labels, list(BAR_KEY))
-    return exact_silhouette(points, ["symbol"], REGIME_FEATURES, "regime_label")
+    return exact_silhouette(inputs.features_with_regimes(spark, data_dir), ["symbol"], REGIME_FEATURES, "regime_label")

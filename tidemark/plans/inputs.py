@@ -1,12 +1,15 @@
 """The input tables as the jobs want them: with repeats and corrections resolved."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.functions.scalars import finite
+from tidemark.columns import BAR_KEY, REGIME_NAMES
+from tidemark.functions.scalars import finite, log_ratio
 from tidemark.functions.series import BY_BOOK, BY_SYMBOL
-from tidemark.operators import indicators
 from tidemark.operators.cleaning import clean_deliveries
+from tidemark.operators.features import feature_table
 from tidemark.operators.versions import latest_versions
+from tidemark.session import spread
 from tidemark.sources.tables import read_table
 
 
@@ -15,17 +18,36 @@ def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_deliveries(read_table(spark, data_dir, "daily_bars"))
 
 
-def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each clean bar's log return ``return_1d``."""
-    rows = indicators.add(daily_bars(spark, data_dir), BY_SYMBOL, indicators.LogReturns({"return_1d": 1}))
-    return rows.select("symbol", "ts", "return_1d")
-
-
 def desk_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The research desk's latest call per symbol and day."""
     return latest_versions(read_table(spark, data_dir, "signals"), "issued_at").drop("issued_at")
 
 
+def bars_with_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean bar, with the desk's call for that day if there is one.
+
+    Resolving versions leaves both tables partitioned by symbol and day, so joining them before any window is free.
+    """
+    return daily_bars(spark, data_dir).join(desk_signals(spark, data_dir), list(BAR_KEY), "left")
+
+
+def signals_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every call of the desk, with the ``return_1d`` of that day's clean bar if there is one."""
+    calls = desk_signals(spark, data_dir)
+    days = calls.withColumn("_called", F.lit(True)).join(daily_bars(spark, data_dir), list(BAR_KEY), "full")
+    previous_close = F.last("close", ignorenulls=True).over(BY_SYMBOL.earlier)
+    days = days.withColumn("return_1d", log_ratio("close", previous_close))
+    return days.where("_called").select(*calls.columns, "return_1d")
+
+
+def features_with_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows of the symbols that the desk has labelled; a label other than the three regimes is null."""
+    label = F.col("regime_label")
+    bars = bars_with_signals(spark, data_dir).withColumn("regime_label", F.when(label.isin(*REGIME_NAMES), label))
+    bars = spread(bars, "symbol").withColumn("_labels", F.count(label).over(BY_SYMBOL.entire))
+    return feature_table(bars.where(F.col("_labels") > 0).drop("_labels", "signal"))
+
+
 def book_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest entry per trading book and day."""
     return current_entries(read_table(spark, data_dir, "book_entries"))

@@ -58,12 +58,10 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_accuracy_by_fold(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the desk's signal was right in each test block, with each symbol's mean and spread."""
-    periods = add_period(ternary_labels(spark, data_dir))
-    scores = fold_scores(periods.join(inputs.desk_signals(spark, data_dir), list(BAR_KEY)), ["symbol"])
+    scores = fold_scores(add_period(label_directions(inputs.bars_with_signals(spark, data_dir))), ["symbol"])
     return scores.select("symbol", "fold", "n_scored", "n_correct", "accuracy", "mean_accuracy", "std_accuracy")
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 of the desk's signals per symbol and class."""
-    calls = ternary_labels(spark, data_dir).join(inputs.desk_signals(spark, data_dir), list(BAR_KEY))
-    return class_report(calls, ["symbol"])
+    return class_report(label_directions(inputs.bars_with_signals(spark, data_dir)), ["symbol"])

@@ -48,11 +48,9 @@ def approx_regime_return_tails(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 5, 50, 95, 99)
 ) -> DataFrame:
     """The tails of next-day returns after each regime label. Ranks are right to 0.02% of the rows."""
-    next_days = indicators.add(inputs.daily_bars(spark, data_dir), BY_SYMBOL, indicators.ForwardTarget(horizon=1))
-    labels = inputs.desk_signals(spark, data_dir).where(F.col("regime_label").isin(*REGIME_NAMES))
+    days = indicators.add(inputs.bars_with_signals(spark, data_dir), BY_SYMBOL, indicators.ForwardTarget(horizon=1))
     tails = (
-        next_days.dropna(subset="target_return")
-        .join(labels, list(BAR_KEY))
+        days.where(F.col("target_return").isNotNull() & F.col("regime_label").isin(*REGIME_NAMES))
         .groupBy("regime_label")
         .agg(F.count("*").alias("n_rows"), _quantiles("target_return", percents, 5_000))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.columns import BAR_KEY, BEAR
 from tidemark.functions.risk import sharpe_ratio
 from tidemark.functions.series import BY_SYMBOL
-from tidemark.operators import backtest, performance, positions, regime_labels
+from tidemark.operators import backtest, indicators, performance, positions, regime_labels
 from tidemark.plans import inputs
 from tidemark.session import collect_settings, spread
 from tidemark.settings import Strategy
@@ -94,7 +94,8 @@ def performance_report(spark: SparkSession, data_dir: str, strategy: Strategy =
 
 def buy_and_hold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return, Sharpe ratio and worst drawdown of simply holding each symbol."""
-    figures = performance.risk_figures(inputs.daily_returns(spark, data_dir).dropna(), BY_SYMBOL, "return_1d")
+    days = indicators.add(inputs.daily_bars(spark, data_dir), BY_SYMBOL, indicators.DAILY_RETURN)
+    figures = performance.risk_figures(days.dropna(subset="return_1d"), BY_SYMBOL, "return_1d")
     return figures.select("symbol", "n_days", *performance.BENCHMARK_FIGURES)
 
 
@@ -146,7 +147,7 @@ def strategy_setting_sweep(
         cost_per_trade=F.col("cost_bp") / 10_000,
     )
     # The rows are multiplied by the settings only after the last shuffle.
-    days = positions.add_persistence(spread(_signals_with_returns(spark, data_dir), "symbol"))
+    days = positions.add_persistence(spread(inputs.signals_with_returns(spark, data_dir), "symbol"))
     series = BY_SYMBOL.split_by(*knobs)
     rows = positions.size_positions(days.select("*", F.inline(F.array(*grid))), series, strategy)
     rows = backtest.evaluate(rows.withColumn("turnover", positions.turnover(F.col("position"), series)), series)
@@ -160,12 +161,8 @@ def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.add_positions(inputs.desk_signals(spark, data_dir))
 
 
-def _signals_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.desk_signals(spark, data_dir).join(inputs.daily_returns(spark, data_dir), list(BAR_KEY), "left")
-
-
 def _results(spark: SparkSession, data_dir: str, strategy: Strategy = Strategy()) -> DataFrame:
-    return backtest.evaluate(positions.add_positions(_signals_with_returns(spark, data_dir), strategy=strategy))
+    return backtest.evaluate(positions.add_positions(inputs.signals_with_returns(spark, data_dir), strategy=strategy))
 
 
 def _under_every_plan(rows: DataFrame, data_dir: str) -> DataFrame:

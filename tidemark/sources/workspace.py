@@ -1,6 +1,5 @@
 """The shared folder that holds intermediate tables, and results for which no other place is named."""
 
-import re
 import tempfile
 import uuid
 
@@ -14,7 +13,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not folder and not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tidemark-"))
     return folder or context.getCheckpointDir()
