@@ -14,6 +14,7 @@ from tidemark.operators import indicators
 from tidemark.operators.features import add_features, feature_table
 from tidemark.operators.labels import label_directions
 from tidemark.operators.long_series import LongSeries
+from tidemark.plans import intraday
 
 
 def bars_of(symbol: str, closes) -> pd.DataFrame:
@@ -81,6 +82,14 @@ def test_smoothing_a_split_series_carries_across_a_long_gap(spark):
     assert_same_rows(smoothed, bars.assign(average=bars["close"].ewm(alpha=0.5, adjust=False, ignore_na=True).mean()))
 
 
+def test_intraday_features(spark, odd_tables):
+    bars = pd.read_parquet(f"{odd_tables}/intraday_bars.parquet").drop_duplicates(["symbol", "ts"]).sort_values("ts")
+    usable = bars[np.isfinite(bars["close"]) & bars["volume"].notna()]
+    expected = pd.concat(brute_force.indicators(series) for _, series in usable.groupby("symbol"))
+    wanted = ["symbol", "ts", *INDICATORS]
+    assert_same_rows(intraday.intraday_features(spark, odd_tables).select(*wanted), expected[wanted])
+
+
 def test_short_series_lose_their_warm_up_and_tails(spark):
     chance = random.Random(5)
     bars = spark.createDataFrame(pd.concat(bars_of(str(length), walk(chance, length)) for length in (204, 205, 210)))

@@ -2,7 +2,6 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from tests.brute_force import mean_recall
@@ -12,6 +11,7 @@ from tidemark import Boosting, Forest
 from tidemark.columns import INDICATORS, MODEL_INPUTS, REGIME_NAMES
 from tidemark.kernels.trees import Ensemble
 from tidemark.models import direction, ensembles
+from tidemark.models.ensembles import TreeModels
 from tidemark.models.signals import SignalModel
 from tidemark.plans import training, tuning
 
@@ -52,24 +52,21 @@ def noisy_rule(spark):
 def test_passes_over_the_cluster_give_the_model_of_a_single_task(noisy_rule, monkeypatch, learner):
     monkeypatch.setattr(ensembles, "_FAN_IN", 3)
     model = (F.col("ts") < 4000).cast("string")
-    in_one_task = ensembles.fit_pooled(noisy_rule, list("abcd"), model, learner)
-    in_passes = ensembles.fit_pooled(noisy_rule.repartition(5), list("abcd"), model, learner, in_task_rows=0)
+    in_one_task = TreeModels.fit(noisy_rule, list("abcd"), model, learner).by_name
+    in_passes = TreeModels.fit(noisy_rule.repartition(5), list("abcd"), model, learner, in_task_rows=0).by_name
     assert set(in_passes) == {"true", "false"}
     for name, ensemble in in_passes.items():
         np.testing.assert_equal(vars(ensemble), vars(in_one_task[name]))
 
 
-def test_the_forest_predicts_as_well_as_that_of_mllib(noisy_rule):
+def test_the_forest_agrees_with_that_of_mllib(noisy_rule):
     past, future = noisy_rule.where("ts < 6000"), noisy_rule.where("ts >= 6000")
-    ours = direction.fit(past, Forest(n_trees=50), list("abcd")).predict(future).where("signal = target").count()
+    from_mllib = RandomForestClassifier(numTrees=50, maxDepth=6, minInstancesPerNode=10, weightCol="weight", seed=42)
+    models = [direction.fit(past, learner, list("abcd")) for learner in (Forest(n_trees=50), from_mllib)]
 
-    def assembled(rows):
-        vectors = VectorAssembler(inputCols=list("abcd"), outputCol="features").transform(rows)
-        return vectors.withColumn("label", F.col("target") + 1)
-
-    forest = RandomForestClassifier(numTrees=50, maxDepth=6, minInstancesPerNode=10, seed=42).fit(assembled(past))
-    theirs = forest.transform(assembled(future)).where("prediction = label").count()
-    assert ours / 6000 == pytest.approx(theirs / 6000, abs=0.015)
+    ours, theirs = (model.predict(future).where("signal = target").count() / 6000 for model in models)
+    assert ours == pytest.approx(theirs, abs=0.015)
+    assert_same_rows(*(model.importances().drop("place") for model in models), tolerance=0.03)
 
 
 def test_training_needs_an_input(spark):
@@ -79,7 +76,11 @@ def test_training_needs_an_input(spark):
 
 @pytest.mark.parametrize(
     ("job", "least_accuracy", "least_recall"),
-    [(training.train_direction_model, 0.34, 0.37), (training.train_boosted_model, 0.45, 0.35)],
+    [
+        (training.train_direction_model, 0.34, 0.37),
+        (training.train_boosted_model, 0.45, 0.35),
+        (training.train_baseline_model, 0.34, 0.37),
+    ],
 )
 def test_validation_scores_follow_from_the_written_predictions(
     spark, medium_tables, tmp_path, job, least_accuracy, least_recall
@@ -102,7 +103,7 @@ def test_a_model_per_regime(spark, odd_tables, tmp_path):
     by_label = with_folds(rows).groupby("regime_label")
     expected = pd.concat(expected_scores(own, written).assign(regime_label=label) for label, own in by_label)
     assert_same_rows(scores, expected[scores.columns])
-    assert set(direction.DirectionModel.load(spark, str(tmp_path / "model")).ensembles) == set(REGIME_NAMES)
+    assert set(direction.DirectionModel.load(spark, str(tmp_path / "model")).classifiers.by_name) == set(REGIME_NAMES)
 
 
 def test_a_model_per_symbol(spark, medium_tables, tmp_path):

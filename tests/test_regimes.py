@@ -7,7 +7,7 @@ from tests.support import assert_same_rows, column, series_of, sql_result
 from tidemark.columns import REGIME_FEATURES, REGIME_NAMES
 from tidemark.models.regimes import RegimeModel
 from tidemark.models.scaling import Scaling, scaled_names
-from tidemark.plans import regimes
+from tidemark.plans import desk_regimes, regimes
 from tidemark.sources.tables import read_table
 
 FEATURES = list(REGIME_FEATURES)
@@ -58,6 +58,22 @@ def test_regimes_per_symbol(spark, odd_tables, tmp_path):
     assert_same_rows(RegimeModel.fit_each(rows).assign(rows), alone)
 
 
+def test_reports_on_detected_regimes(spark, odd_tables):
+    days = regimes.detect_regimes(spark, odd_tables).toPandas().sort_values("ts")
+    days["opens"] = days["regime"] != days.groupby("symbol")["regime"].shift()
+    summary = days.groupby(["symbol", "regime_label"], as_index=False).agg(
+        n_days=("ts", "size"), mean_return=("return_1d", "mean"), n_spells=("opens", "sum")
+    )
+    summary["mean_spell_days"] = summary["n_days"] / summary["n_spells"]
+    assert_same_rows(regimes.detected_regime_summary(spark, odd_tables).select(*summary), summary)
+
+    desk = sql_result("current_signals", odd_tables).to_pandas().rename(columns={"regime_label": "desk_label"})
+    both = desk[desk["desk_label"].isin(REGIME_NAMES)].merge(days.rename(columns={"regime_label": "detected_label"}))
+    pairs = both.groupby(["desk_label", "detected_label"], as_index=False).agg(n_days=("ts", "size"))
+    pairs["share"] = pairs["n_days"] / pairs.groupby("desk_label")["n_days"].transform("sum")
+    assert_same_rows(desk_regimes.regime_agreement(spark, odd_tables), pairs)
+
+
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
 def test_pooled_regimes(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

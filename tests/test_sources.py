@@ -25,6 +25,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_only_tables_are_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        write_table(spark.range(1), str(tmp_path))
+    write_table(spark.range(1), str(tmp_path / "table"))
+    assert write_table(spark.range(3), str(tmp_path / "table")).count() == 3
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_csv_tables_keep_odd_text_and_every_digit(spark, tmp_path):
     texts = enumerate(["", None, " padded ", 'a "quote", a comma', "two\nlines"])
     rows = spark.createDataFrame([(n, text, 0.1 / 3**n) for n, text in texts], "n int, text string, x double")

@@ -1,5 +1,7 @@
 """Labels, folds, positions and returns on examples that can be worked out by hand."""
 
+import math
+
 import pytest
 
 from tests.support import column, series_of
@@ -53,6 +55,11 @@ def test_backtest_and_report(spark):
     assert column(free, "strategy_returns") == pytest.approx([0, 0.1, -0.2, 0, 0.02])
 
 
+def test_log_returns_can_be_compounded_exactly(spark):
+    doubling = series_of(spark, position=[1.0, 1.0], return_1d=[math.log(2)] * 2)
+    assert column(backtest.evaluate(doubling, returns_are_log=True), "buy_hold_curve") == pytest.approx([20000, 40000])
+
+
 def test_a_strategy_that_never_invests(spark):
     report = performance.report(backtest.evaluate(series_of(spark, position=[0.0] * 3, return_1d=[0.1] * 3))).first()
     assert (report.sharpe, report.max_drawdown_pct, report.calmar, report.win_rate_pct) == (0, 0, None, None)

@@ -21,7 +21,8 @@ from tidemark.streaming import jobs as backfills
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the job modules that takes ``(spark, data_dir)``, by name."""
-    modules = [importlib.import_module(f"{plans.__name__}.{name}") for _, name, _ in pkgutil.iter_modules(plans.__path__)]
+    found = pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}.")
+    modules = [importlib.import_module(module.name) for module in found]
     return {
         name: function
         for module in (*modules, backfills)

@@ -46,7 +46,8 @@ def discounted_sums(series: Series, row_number: str, terms: Mapping[str, tuple[C
         own_parts[own_name] = F.sum(boosted).over(stretch.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
         # Ending the frame one more stretch earlier finds the total of the stretch before, and so on.
-        handed_on = F.expr(f"last(if({step_name} = {length - 1}, {own_name} * {math.exp(-rate * length)}D, NULL), true)")
+        at_end = F.expr(f"if({step_name} = {length - 1}, {own_name} * {math.exp(-rate * length)}D, NULL)")
+        handed_on = F.last(at_end, ignorenulls=True)
         total = F.col(own_name)
         for distance in range(0, math.ceil(-_LOG_SMALLEST_DOUBLE / rate), length):
             earlier = series.ordered.rowsBetween(Window.unboundedPreceding, -1 - distance)

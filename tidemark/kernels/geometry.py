@@ -41,25 +41,26 @@ def k_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int, n_starts
 def silhouettes(
     points: np.ndarray, labels: np.ndarray, weights: np.ndarray, blur: np.ndarray, scored: np.ndarray
 ) -> np.ndarray:
-    """The Euclidean silhouette of the points at the indices ``scored``; NaN if all points have the same label.
+    """The Euclidean silhouette of the standardised points at the indices ``scored``; NaN for a single label.
 
     A point may stand for ``weights`` rows scattered around it; its ``blur`` is then added to squared distances.
     Distances are summed tile by tile, so memory stays linear in the number of points.
     """
-    points = np.asfortranarray(points)
     _, groups = np.unique(labels, return_inverse=True)
     sizes = np.bincount(groups, weights)
     if len(sizes) < 2:
         return np.full(len(scored), np.nan)
 
-    membership = (np.eye(len(sizes))[groups] * weights[:, None]).astype(points.dtype)
-    totals = np.empty((len(scored), len(sizes)))
-    tile_rows, blurred = max(1, _TILE_CELLS // len(points)), blur.any()
+    membership = np.eye(len(sizes))[groups] * weights[:, None]
+    # |p - q|^2 = |p|^2 + |q|^2 - 2 p.q is a single matrix product, but loses digits for points that are close.
+    lengths, ones = np.square(points).sum(axis=1) + blur, np.ones(len(points))
+    left, right = np.column_stack([points, lengths, ones]), np.vstack([-2 * points.T, ones, lengths])
+    totals, tile_rows = np.empty((len(scored), len(sizes))), max(1, _TILE_CELLS // len(points))
     for start in range(0, len(scored), tile_rows):
         tile = scored[start : start + tile_rows]
-        squares = squared_distances(points[tile], points)
-        if blurred:
-            squares += blur[tile, None] + blur
+        squares = left[tile] @ right
+        row, other = np.divmod(np.flatnonzero(squares < 1e-4), len(points))
+        squares[row, other] = np.square(points[tile[row]] - points[other]).sum(axis=1) + blur[tile[row]] + blur[other]
         totals[start : start + tile_rows] = np.sqrt(squares, out=squares) @ membership
 
     own = np.arange(len(scored)), groups[scored]

@@ -35,7 +35,7 @@ def encode(inputs: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Block:
-    """At most ``BLOCK_ROWS`` training rows, with their bins and their class scores under the first ``n_scored`` trees."""
+    """At most ``BLOCK_ROWS`` training rows, with their bins and their scores under the first ``n_scored`` trees."""
 
     codes: np.ndarray
     classes: np.ndarray
@@ -324,8 +324,11 @@ def start_fit(learner: Learner, n_inputs: int) -> Fit:
 
 
 def add_tallies(total: np.ndarray | None, tally: np.ndarray) -> np.ndarray:
-    """The running sum of tallies, widened so that it cannot overflow."""
-    return tally if total is None else np.add(total, tally, dtype=np.int64)
+    """The running sum of tallies, widened to 64 bits before it could overflow."""
+    if total is None:
+        return tally
+    narrow = all(-(1 << 30) < part.min() and part.max() < 1 << 30 for part in (total, tally))
+    return np.add(total, tally, dtype=np.int32 if narrow else np.int64)
 
 
 def fit_blocks(learner: Learner, blocks: list[Block]) -> Ensemble:

@@ -7,17 +7,21 @@ Here all folds share each pass over the data. Inputs are expected on a standardi
 import math
 import pickle
 from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.scalars import literal_map
 from tidemark.kernels.trees import BLOCK_ROWS, Block, Ensemble, Fit, add_tallies, fit_blocks, make_blocks, start_fit
-from tidemark.session import task_count
+from tidemark.session import collect_bounded, small_table, task_count
 from tidemark.settings import Learner
+from tidemark.sources.tables import write_table
 from tidemark.sources.workspace import checkpoint
 
 # Up to this many rows, about 3 MB, a model is fitted faster in one task than by passes over the cluster.
@@ -26,51 +30,75 @@ IN_TASK_ROWS = 100_000
 _FAN_IN = 32
 _PASSES_PER_CHECKPOINT = 12
 
+# More models than this belong in ``per_series``, which never gathers them.
+_MAX_MODELS = 100
+
 _PAYLOADS = "model string, payload binary"
 
 
-def fit_pooled(
-    rows: DataFrame, inputs: Sequence[str], model: Column, learner: Learner, in_task_rows: int = IN_TASK_ROWS
-) -> dict[str, Ensemble]:
-    """Fit one ensemble on ``target`` for each of the few values of the text ``model``, such as the folds.
+@dataclass(frozen=True)
+class TreeModels:
+    """A few fitted ensembles by name. Their size is fixed by their settings, at a few hundred kilobytes each."""
+
+    by_name: dict[str, Ensemble]
+
+    @classmethod
+    def fit(
+        cls, rows: DataFrame, inputs: Sequence[str], model: Column, learner: Learner, in_task_rows: int = IN_TASK_ROWS
+    ) -> "TreeModels":
+        """Fit one ensemble on ``target`` for each value of the text ``model``, such as the folds.
+
+        Every row is used, and the result is the same whichever way the work is spread.
+        """
+        inputs = list(inputs)
+        examples = rows.select(model.alias("model"), *inputs, "target", F.xxhash64("symbol", "ts").alias("seed"))
+        sizes = dict(collect_bounded(examples.groupBy("model").count(), "The list of pooled models", _MAX_MODELS))
+        if max(sizes.values(), default=0) > in_task_rows:
+            return cls(_fit_by_passes(_pack(examples, inputs, sizes), list(sizes), learner, len(inputs)))
+
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if received := list(batches):
+                own = pa.Table.from_batches(received)
+                yield _payload(own["model"][0].as_py(), fit_blocks(learner, _to_blocks(own, inputs)).to_bytes())
 
-    Every row is used, and the result is the same whichever way the work is spread.
-    """
-    inputs = list(inputs)
-    examples = rows.select(model.alias("model"), *inputs, "target", F.xxhash64("symbol", "ts").alias("seed"))
-    sizes = dict(examples.groupBy("model").count().collect())
-    if max(sizes.values(), default=0) > in_task_rows:
-        return _fit_by_passes(examples, inputs, {name: start_fit(learner, len(inputs)) for name in sizes})
+        task = literal_map({name: index for index, name in enumerate(sizes)})[F.col("model")].cast("int")
+        fitted = examples.repartitionById(max(len(sizes), 1), task).mapInArrow(fit, _PAYLOADS)
+        return cls({name: Ensemble.from_bytes(payload) for name, payload in fitted.collect()})
 
-    def fit(key: tuple, own: pa.Table) -> pa.Table:
-        ensemble = fit_blocks(learner, _to_blocks(own, inputs))
-        return pa.Table.from_batches([_payload(key[0].as_py(), ensemble.to_bytes())])
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, names: Sequence[str]) -> "TreeModels":
+        saved = dict(collect_bounded(spark.read.schema(_PAYLOADS).parquet(path), path, _MAX_MODELS))
+        return cls({name: Ensemble.from_bytes(saved[name]) for name in names})
 
-    # Many more partitions than models keep two models from sharing a task.
-    fitted = examples.repartition(4 * len(sizes) + 1, "model").groupBy("model").applyInArrow(fit, _PAYLOADS)
-    return {name: Ensemble.from_bytes(payload) for name, payload in fitted.collect()}
+    def save(self, spark: SparkSession, path: str) -> None:
+        rows = [(name, ensemble.to_bytes()) for name, ensemble in self.by_name.items()]
+        write_table(small_table(spark, rows, _PAYLOADS), path)
 
+    def importances(self) -> list[np.ndarray]:
+        return [ensemble.importances() for ensemble in self.by_name.values()]
 
-def prediction(ensembles: Mapping[str, Ensemble], inputs: Sequence[str], model: Column) -> Column:
-    """The class, -1, 0 or 1, that the row's ``model`` predicts; null without such a model or with a null input."""
+    def add_signal(self, rows: DataFrame, inputs: Sequence[str], model: Column) -> DataFrame:
+        """Add the class that each row's ``model`` predicts; null without such a model or with a null input."""
+        ensembles = self.by_name
 
-    @F.pandas_udf("int")
-    def predict(names: pd.Series, values: pd.DataFrame) -> pd.Series:
-        matrix = values.to_numpy(float)
-        complete = np.isfinite(matrix).all(axis=1)
-        signals = pd.Series(pd.NA, index=names.index, dtype="Int32")
-        for name in ensembles.keys() & set(names.unique()):
-            own = complete & (names == name).to_numpy()
-            signals[own] = ensembles[name].predict(matrix[own])
-        return signals
+        @F.pandas_udf("int")
+        def predict(names: pd.Series, values: pd.DataFrame) -> pd.Series:
+            matrix = values.to_numpy(float)
+            complete = np.isfinite(matrix).all(axis=1)
+            signals = pd.Series(pd.NA, index=names.index, dtype="Int32")
+            for name in ensembles.keys() & set(names.unique()):
+                own = complete & (names == name).to_numpy()
+                signals[own] = ensembles[name].predict(matrix[own])
+            return signals
 
-    return predict(model, F.struct(*inputs))
+        # Otherwise Spark may copy the call into a later filter on the signal, and predict every row twice.
+        return rows.withColumn("signal", predict.asNondeterministic()(model, F.struct(*inputs)))
 
 
-def _fit_by_passes(examples: DataFrame, inputs: list[str], fits: dict[str, Fit]) -> dict[str, Ensemble]:
+def _fit_by_passes(blocks: DataFrame, names: list[str], learner: Learner, n_inputs: int) -> dict[str, Ensemble]:
     """Each pass sums the histograms of all blocks, whose size does not depend on the number of rows."""
-    blocks = checkpoint(_pack(examples, inputs))
-    pacemaker = next(iter(fits.values()))
+    fits = {name: start_fit(learner, n_inputs) for name in names}
+    blocks, pacemaker = checkpoint(blocks), fits[names[0]]
     while not pacemaker.done:
         for name, total in _sum_tallies(blocks, fits).items():
             fits[name].advance(total)
@@ -79,7 +107,7 @@ def _fit_by_passes(examples: DataFrame, inputs: list[str], fits: dict[str, Fit])
     return {name: fit.ensemble for name, fit in fits.items()}
 
 
-def _pack(examples: DataFrame, inputs: list[str]) -> DataFrame:
+def _pack(examples: DataFrame, inputs: list[str], sizes: Mapping[str, int]) -> DataFrame:
     """Compact blocks of examples, in equally large partitions that each serve as few models as possible."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,7 +122,12 @@ def _pack(examples: DataFrame, inputs: list[str]) -> DataFrame:
         for name, own in waiting.items():
             yield from (_payload(name, _dump(vars(block))) for block in _to_blocks(own, inputs))
 
-    return examples.repartitionByRange(task_count(examples.sparkSession), "model", "seed").mapInArrow(pack, _PAYLOADS)
+    # The models are laid end to end, and a row's seed gives it a place within its model's stretch.
+    model, n_tasks = F.col("model"), task_count(examples.sparkSession)
+    starts = literal_map(dict(zip(sizes, accumulate(sizes.values(), initial=0))))
+    place = starts[model] + F.pmod("seed", literal_map(sizes)[model].cast("bigint"))
+    task = (place * n_tasks / sum(sizes.values())).cast("int")
+    return examples.repartitionById(n_tasks, task).mapInArrow(pack, _PAYLOADS)
 
 
 def _catch_up(blocks: DataFrame, fits: Mapping[str, Fit]) -> DataFrame:

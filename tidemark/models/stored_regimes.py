@@ -11,15 +11,15 @@ from tidemark.columns import REGIME_FEATURES, REGIME_NAMES
 from tidemark.functions.scalars import all_finite
 from tidemark.models.clustering import Clusters, Iteration, add_nearest, for_each_model, settle
 from tidemark.models.regimes import rank_clusters
-from tidemark.session import collect_settings, small_table
+from tidemark.session import collect_bounded, small_table
 from tidemark.sources.tables import SCHEMAS
 
 
 def read_models(table: DataFrame) -> dict[int, Clusters]:
     """The models by id. Rows for unknown features or with non-finite numbers are ignored; a scale of 0 means 1."""
-    usable = table.where(F.col("feature").isin(*REGIME_FEATURES) & all_finite("feature_mean", "feature_scale", "centre"))
+    usable = F.col("feature").isin(*REGIME_FEATURES) & all_finite("feature_mean", "feature_scale", "centre")
     rows_by_model = defaultdict(list)
-    for row in collect_settings(usable, "The table of regime models"):
+    for row in collect_bounded(table.where(usable), "The table of regime models"):
         rows_by_model[row.model_id].append(row)
 
     models = {}

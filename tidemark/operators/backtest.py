@@ -6,10 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.columns import REGIME_NAMES, require_columns
+from tidemark.functions.risk import total_return
 from tidemark.functions.series import BY_SYMBOL, Series
+from tidemark.operators.streaks import add_streak
 from tidemark.settings import PERIODS_PER_YEAR, STARTING_CAPITAL
 
 
+def net_return(returns: str, position: str, cost: Column | str, series: Series) -> Column:
+    """What the previous row's position earns on this row, less the cost of taking it; 0 if that is unknown."""
+    return F.zeroifnull(series.lag(position) * F.col(returns) - F.zeroifnull(series.lag(cost)))
+
+
 def equity_curve(returns: str, series: Series, capital: float = STARTING_CAPITAL) -> Column:
     """The capital after compounding the returns up to this row, an unknown return counting as 0."""
     return F.product(F.zeroifnull(returns) + 1).over(series.so_far) * capital
@@ -29,18 +36,20 @@ def evaluate(
     position: str = "position",
     cost: str = "trade_cost",
     capital: float = STARTING_CAPITAL,
+    returns_are_log: bool = False,
 ) -> DataFrame:
     """Add ``strategy_returns``, ``equity_curve`` and ``buy_hold_curve``.
 
     A position earns the return of the next row, where the cost of taking it is paid too. A row on which either
     is unknown earns and pays nothing, and a table without the ``cost`` column trades for free. Returns are
-    compounded as they are given; pass ``expm1`` of log returns to compound those exactly.
+    compounded as they are given, which understates log returns; ``returns_are_log`` first turns the column into
+    simple returns.
     """
     require_columns(rows, (returns, position), "The position table")
-    earned = series.lag(position) * F.col(returns)
-    if cost in rows.columns:
-        earned = earned - F.zeroifnull(series.lag(cost))
-    return rows.withColumn("strategy_returns", F.zeroifnull(earned)).withColumns(
+    if returns_are_log:
+        rows = rows.withColumn(returns, F.expm1(returns))
+    earned = net_return(returns, position, cost if cost in rows.columns else F.lit(0.0), series)
+    return rows.withColumn("strategy_returns", earned).withColumns(
         {
             "equity_curve": equity_curve("strategy_returns", series, capital),
             "buy_hold_curve": equity_curve(returns, series, capital),
@@ -84,6 +93,25 @@ def attribute_to_regimes(results: DataFrame, series: Series = BY_SYMBOL) -> Data
     )
 
 
+def list_trades(rows: DataFrame, series: Series = BY_SYMBOL) -> DataFrame:
+    """One row per stretch spent long or short, with what it earned before costs. An open trade has no ``exit_ts``."""
+    rows = rows.withColumns(
+        {
+            "side": F.signum("position").cast("int"),
+            "_next": series.lead(series.order),
+            "_earned": F.col("position") * series.lead("return_1d"),
+        }
+    )
+    invested = add_streak(rows, series, "side").where(F.col("side") != 0)
+    return invested.groupBy(*series.keys, F.col("streak_start").alias("entry_ts")).agg(
+        F.max_by("_next", series.order).alias("exit_ts"),
+        F.max("side").alias("side"),
+        F.count("*").alias("n_days"),
+        F.max(F.abs("position")).alias("largest_position"),
+        total_return(F.col("_earned")).alias("gross_return"),
+    )
+
+
 def combine_equally(results: DataFrame, portfolio: Series = Series(())) -> DataFrame:
     """One row per day for a portfolio that spreads its capital evenly over the series with a return that day."""
     days = (

@@ -23,7 +23,8 @@ def evaluate_positions(
     spark: SparkSession, data_dir: str, returns: str = "returns", position: str = "position", cost: str = "trade_cost"
 ) -> DataFrame:
     """Each book's daily strategy return and its equity, next to that of holding its fund outright."""
-    results = backtest.evaluate(inputs.book_days(spark, data_dir), BY_BOOK, returns=returns, position=position, cost=cost)
+    days = inputs.book_days(spark, data_dir)
+    results = backtest.evaluate(days, BY_BOOK, returns=returns, position=position, cost=cost)
     return results.select(*BY_BOOK.row_key, "strategy_returns", "equity_curve", "buy_hold_curve")
 
 

@@ -10,10 +10,10 @@ from tidemark.columns import BAR_KEY
 from tidemark.functions.series import BY_SYMBOL
 from tidemark.operators.cleaning import select_period
 from tidemark.plans import inputs
+from tidemark.settings import DEFAULT_END, DEFAULT_START
 from tidemark.sources import bar_files, text_files
 from tidemark.sources.tables import read_table, write_table
 from tidemark.sources.workspace import output_folder
-from tidemark.settings import DEFAULT_END, DEFAULT_START
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,7 @@ def read_cache_files(
         files = text_files.read_text_files(spark, cache_dir, bar_files.FILE_SUFFIX)
     else:
         files = read_table(spark, data_dir, "cache_files")
-    lines = bar_files.parse_lines(files)
+    lines = bar_files.cached_lines(files)
     write_table(bar_files.bad_lines(lines), f"{output_folder(spark, out_dir, 'cache')}/quarantine")
     return bar_files.good_bars(lines)
 
@@ -41,7 +41,7 @@ def export_bar_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Write the clean bars into ``out_dir`` as one cache file per symbol, and describe the files as read back."""
     folder = output_folder(spark, out_dir, "bar_files")
     written = bar_files.write_bar_files(inputs.daily_bars(spark, data_dir), folder)
-    lines = bar_files.parse_lines(text_files.with_content(written, folder))
+    lines = bar_files.parse_lines(bar_files.cache_entries(text_files.with_content(written, folder)))
     return lines.groupBy("file_name", "symbol").agg(
         F.count("*").alias("n_rows"),
         F.min_by("ts", "line_no").alias("first_ts"),
@@ -74,7 +74,7 @@ def load_bars(
     hits = entries.join(tickers.where("NOT forced"), "symbol", "left_semi")
     misses = tickers.join(hits, "symbol", "left_anti")
 
-    cached = bar_files.good_bars(bar_files.parse_lines(text_files.with_content(hits, cache_dir)))
+    cached = bar_files.good_bars(bar_files.cached_lines(text_files.with_content(hits, cache_dir)))
     fetched = select_period(inputs.daily_bars(spark, data_dir), start, end).join(misses, "symbol", "left_semi")
     both = cached.withColumn("source", F.lit("cache")).unionByName(fetched.withColumn("source", F.lit("provider")))
     bars = write_table(both, f"{folder}/bars")
@@ -90,7 +90,7 @@ def stale_cache_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cache file, whether the provider has newer bars or other prices, so that its download should be forced."""
     files = read_table(spark, data_dir, "cache_files")
     symbols = bar_files.cache_entries(files).select("symbol")
-    cached = bar_files.good_bars(bar_files.parse_lines(files))
+    cached = bar_files.good_bars(bar_files.cached_lines(files))
     cached = cached.select(*BAR_KEY, F.col("ts").alias("cached_ts"), F.col("close").alias("cached_close"))
     provided = inputs.daily_bars(spark, data_dir).join(symbols, "symbol", "left_semi").select(*BAR_KEY, "close")
 

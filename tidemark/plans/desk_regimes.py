@@ -1,12 +1,15 @@
 """What the research desk's regime labels look like, and whether they mean anything."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tidemark.columns import REGIME_FEATURES
+from tidemark.columns import BAR_KEY, REGIME_FEATURES
 from tidemark.functions.series import BY_SYMBOL
+from tidemark.models.regimes import RegimeModel
 from tidemark.operators import indicators, regime_labels
 from tidemark.operators.silhouette import exact_silhouette
 from tidemark.plans import inputs
+from tidemark.sources.workspace import materialize
 
 
 def regime_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +38,15 @@ def smooth_regimes(spark: SparkSession, data_dir: str, min_days: int = 5) -> Dat
     return regime_labels.add_stable_label(inputs.desk_signals(spark, data_dir), min_days=min_days).drop("signal")
 
 
+def regime_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the days under each of the desk's labels divide among the regimes that clustering finds."""
+    features = inputs.features_with_regimes(spark, data_dir).withColumnRenamed("regime_label", "desk_label")
+    features = materialize(features.select(*BAR_KEY, *REGIME_FEATURES, "desk_label"), "features")
+    days = RegimeModel.fit_each(features).assign(features).dropna(subset=["desk_label", "regime_label"])
+    counts = days.groupBy("desk_label", F.col("regime_label").alias("detected_label")).agg(F.count("*").alias("n_days"))
+    return counts.withColumn("share", F.col("n_days") / F.sum("n_days").over(Window.partitionBy("desk_label")))
+
+
 def regime_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly how well the labels separate each symbol's days in the space of the regime features."""
     return exact_silhouette(inputs.features_with_regimes(spark, data_dir), ["symbol"], REGIME_FEATURES, "regime_label")

@@ -36,7 +36,7 @@ def signals_with_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = desk_signals(spark, data_dir)
     days = calls.withColumn("_called", F.lit(True)).join(daily_bars(spark, data_dir), list(BAR_KEY), "full")
     previous_close = F.last("close", ignorenulls=True).over(BY_SYMBOL.earlier)
-    days = days.withColumn("return_1d", log_ratio("close", previous_close))
+    days = spread(days, "symbol").withColumn("return_1d", log_ratio("close", previous_close))
     return days.where("_called").select(*calls.columns, "return_1d")
 
 

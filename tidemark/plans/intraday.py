@@ -1,8 +1,10 @@
 """Indicators over the intraday feed, whose busiest series can be far too long for one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.columns import BAR_KEY, BAR_VALUES
+from tidemark.columns import BAR_KEY, BAR_VALUES, INDICATORS
 from tidemark.functions.scalars import all_finite, finite
 from tidemark.functions.smoothing import span_weight
 from tidemark.operators import indicators
@@ -43,7 +45,7 @@ def trend_ratios(spark: SparkSession, data_dir: str, short: int = 50, long: int
 
 def volume_zscore(spark: SparkSession, data_dir: str, span: int = 21) -> DataFrame:
     """How unusual each bar's volume is among the last ``span`` bars."""
-    return _on_feed(spark, data_dir, indicators.VolumeZScore(span), value="volume")
+    return _on_feed(spark, data_dir, indicators.VolumeZScore(span), values=("volume",))
 
 
 def ewma(spark: SparkSession, data_dir: str, span: int = 12, period: int = 14) -> DataFrame:
@@ -71,7 +73,16 @@ def forward_target(spark: SparkSession, data_dir: str, horizon: int = LABEL_HORI
     return _on_feed(spark, data_dir, indicators.ForwardTarget(horizon)).drop("close")
 
 
-def _on_feed(spark: SparkSession, data_dir: str, indicator: indicators.Indicator, value: str = "close") -> DataFrame:
-    """The indicator over the distinct bars that have a finite ``value``."""
-    feed = read_table(spark, data_dir, "intraday_bars").select(*BAR_KEY, value)
-    return LongSeries.of(feed).add(feed.where(all_finite(value)).dropDuplicates(list(BAR_KEY)), indicator)
+def intraday_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All twelve indicators and the forward target in one pass. They keep their daily names, but count bars."""
+    wanted = (*indicators.daily_indicators(), indicators.ForwardTarget())
+    rows = _on_feed(spark, data_dir, *wanted, values=("close", "volume"))
+    return rows.select(*BAR_KEY, "close", "volume", *INDICATORS, "target_return", "target_label")
+
+
+def _on_feed(
+    spark: SparkSession, data_dir: str, *wanted: indicators.Indicator, values: Sequence[str] = ("close",)
+) -> DataFrame:
+    """The indicators over the distinct bars whose ``values`` are finite."""
+    feed = read_table(spark, data_dir, "intraday_bars").select(*BAR_KEY, *values)
+    return LongSeries.of(feed).add(feed.where(all_finite(*values)).dropDuplicates(list(BAR_KEY)), *wanted)

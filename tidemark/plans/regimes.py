@@ -12,7 +12,7 @@ from tidemark.models.clustering import add_nearest, fit_clusters, for_each_model
 from tidemark.models.regimes import RegimeModel
 from tidemark.models.scaling import Scaling, scaled_names
 from tidemark.operators.features import add_features, feature_table
-from tidemark.operators.regime_labels import count_days
+from tidemark.operators.regime_labels import count_days, return_stats, segments
 from tidemark.operators.silhouette import estimated_silhouette, exact_silhouette, weighted_score
 from tidemark.plans import inputs
 from tidemark.session import small_table
@@ -45,6 +45,15 @@ def write_regime_quality(regimes: DataFrame, model: RegimeModel, folder: str) ->
     write_table(count_days(regimes), f"{folder}/regime_counts")
 
 
+def detected_regime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each symbol's detected regimes are like: their days, their returns, and how long a spell lasts."""
+    features = _regime_features(spark, data_dir)
+    days = materialize(RegimeModel.fit_each(features).assign(features), "regimes")
+    spells = segments(days).groupBy("symbol", "regime_label")
+    spells = spells.agg(F.count("*").alias("n_spells"), F.avg("n_days").alias("mean_spell_days"))
+    return return_stats(days).join(spells, ["symbol", "regime_label"])
+
+
 def detect_regimes_pooled(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_regimes: int = N_REGIMES
 ) -> DataFrame:
@@ -73,9 +82,9 @@ def choose_regime_count(
     write_table(small_table(spark, centres, schema), f"{output_folder(spark, out_dir, 'regime_count')}/centres")
 
     per_cluster = estimated_silhouette(add_nearest(copies, _AXES, models), ["model_id"], _AXES, "cluster_no")
-    silhouettes = dict(per_cluster.groupBy("model_id").agg(weighted_score("silhouette")).collect())
-    best = max(sorted(silhouettes), key=silhouettes.get, default=None)
-    rows = [(k, sum(last.sizes), min(last.sizes), last.inertia, silhouettes[k], k == best) for k, last in fitted.items()]
+    scores = dict(per_cluster.groupBy("model_id").agg(weighted_score("silhouette")).collect())
+    best = max(sorted(scores), key=scores.get, default=None)
+    rows = [(k, sum(last.sizes), min(last.sizes), last.inertia, scores[k], k == best) for k, last in fitted.items()]
     schema = "k int, n_rows bigint, smallest_cluster bigint, inertia double, silhouette double, is_best boolean"
     return small_table(spark, sorted(rows), schema)
 

@@ -4,7 +4,8 @@ WITH sides AS (
     SELECT symbol, ts, 'held', return_1d, buy_hold_curve FROM backtest_signals
 ), figures AS (
     SELECT symbol, side, arg_max(e, ts) / 10000 - 1 AS total,
-           CASE WHEN count(r) = 0 THEN 0 WHEN product(1 + r) >= 0 THEN product(1 + r) ** (252 / count(r)) - 1 END AS annual,
+           CASE WHEN count(r) = 0 THEN 0
+                WHEN product(1 + r) >= 0 THEN product(1 + r) ** (252 / count(r)) - 1 END AS annual,
            CASE WHEN count(r) > 1 THEN if(min(r) = max(r), 0, stddev_samp(r)) END AS s,
            if(s = 0, 0, sqrt(252) * (avg(r) - 0.04 / 252) / s) AS ratio,
            min((e - peak) / nullif(peak, 0)) AS worst,

@@ -1,9 +1,11 @@
 WITH runs AS (
     SELECT run_id, ticker,
            CASE WHEN start_date IS NULL THEN DATE '2015-01-01'
-                WHEN regexp_full_match(start_date, '\d{4}-\d\d-\d\d') THEN try_cast(start_date AS DATE) END AS start_date,
+                WHEN regexp_full_match(start_date, '\d{4}-\d\d-\d\d') THEN try_cast(start_date AS DATE)
+           END AS start_date,
            CASE WHEN end_date IS NULL THEN DATE '2024-01-01'
-                WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\d') THEN try_cast(end_date AS DATE) END AS end_date,
+                WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\d') THEN try_cast(end_date AS DATE)
+           END AS end_date,
            if(model_type = 'xgb', 'xgb', 'rf') AS model_type,
            coalesce(allow_short, false) AS allow_short,
            coalesce(bear_exit, true) AS bear_exit,

@@ -1,6 +1,5 @@
 """Trading the research desk's signals: positions, backtests and reports on them."""
 
-import itertools
 import logging
 from collections.abc import Sequence
 
@@ -12,7 +11,7 @@ from tidemark.functions.risk import sharpe_ratio
 from tidemark.functions.series import BY_SYMBOL
 from tidemark.operators import backtest, indicators, performance, positions, regime_labels
 from tidemark.plans import inputs
-from tidemark.session import collect_settings, spread
+from tidemark.session import collect_bounded
 from tidemark.settings import Strategy
 from tidemark.sources.tables import read_table, write_table
 from tidemark.sources.workspace import output_folder
@@ -104,6 +103,11 @@ def performance_by_regime(spark: SparkSession, data_dir: str, strategy: Strategy
     return backtest.attribute_to_regimes(_results(spark, data_dir, strategy))
 
 
+def trade_ledger(spark: SparkSession, data_dir: str, strategy: Strategy = Strategy()) -> DataFrame:
+    """Every trade from entry to exit. The report's win rate counts days; this shows how whole trades fared."""
+    return backtest.list_trades(_results(spark, data_dir, strategy))
+
+
 def equal_weight_portfolio(spark: SparkSession, data_dir: str, strategy: Strategy = Strategy()) -> DataFrame:
     """All symbols' strategies as one daily rebalanced portfolio, next to holding them all."""
     return backtest.combine_equally(_results(spark, data_dir, strategy))
@@ -136,25 +140,14 @@ def strategy_setting_sweep(
     costs_bp: Sequence[int] = (0, 10, 20),
 ) -> DataFrame:
     """Every symbol under every mix of confirmation length, shorting and cost rate, to see how much costs eat."""
-    knobs = ("confirmation_bars", "allow_short", "cost_bp")
-    grid = [
-        F.struct(*(F.lit(value).alias(name) for name, value in zip(knobs, setting)))
-        for setting in itertools.product(confirmation_bars, (False, True), costs_bp)
-    ]
-    strategy = Strategy(
-        confirmation_bars=F.col("confirmation_bars"),
-        allow_short=F.col("allow_short"),
-        cost_per_trade=F.col("cost_bp") / 10_000,
-    )
-    # The rows are multiplied by the settings only after the last shuffle.
-    days = positions.add_persistence(spread(inputs.signals_with_returns(spark, data_dir), "symbol"))
-    series = BY_SYMBOL.split_by(*knobs)
-    rows = positions.size_positions(days.select("*", F.inline(F.array(*grid))), series, strategy)
-    rows = backtest.evaluate(rows.withColumn("turnover", positions.turnover(F.col("position"), series)), series)
+    # The rows are multiplied by the position settings only after the last shuffle.
+    days = positions.add_persistence(inputs.signals_with_returns(spark, data_dir))
+    days = days.withColumn("confirmation_bars", F.explode(F.lit(list(confirmation_bars))))
+    days = days.withColumn("allow_short", F.explode(F.lit([False, True])))
 
-    trading = F.count_if(F.col("turnover") > 0).alias("n_trades"), F.sum("trade_cost").alias("total_cost")
-    figures = performance.risk_figures(rows, series, "strategy_returns", *trading)
-    return figures.select(*series.keys, "n_trades", "total_cost", "total_return", "sharpe", "max_drawdown")
+    series = BY_SYMBOL.split_by("confirmation_bars", "allow_short")
+    strategy = Strategy(confirmation_bars=F.col("confirmation_bars"), allow_short=F.col("allow_short"))
+    return performance.figures_by_cost(positions.size_positions(days, series, strategy), series, costs_bp)
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +163,7 @@ def _under_every_plan(rows: DataFrame, data_dir: str) -> DataFrame:
     plans = positions.allocations_by_plan(read_table(rows.sparkSession, data_dir, "allocation_plans"))
     options = [
         F.struct(F.lit(plan_id).cast("bigint"), positions.regime_factor(allocation))
-        for plan_id, allocation in collect_settings(plans, "The list of allocation plans")
+        for plan_id, allocation in collect_bounded(plans, "The list of allocation plans")
     ]
     typed = F.array(*options).cast("array<struct<plan_id: bigint, regime_factor: double>>")
     return rows.drop("regime_factor").select("*", F.inline(typed))

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -37,8 +36,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def collect_settings(table: DataFrame, what: str, max_rows: int = 10_000) -> list[Row]:
-    """The rows of a hand-maintained settings table. Refuses one that is too large to be built into a plan."""
+def collect_bounded(table: DataFrame, what: str, max_rows: int = 10_000) -> list[Row]:
+    """All rows of a table that is meant to be small, such as hand-set models. Refuses one that is not."""
     rows = table.limit(max_rows + 1).collect()
     if len(rows) > max_rows:
         raise ValueError(f"{what} has more than {max_rows} rows; pass it in several parts.")
@@ -48,5 +47,5 @@ def collect_settings(table: DataFrame, what: str, max_rows: int = 10_000) -> lis
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as a DataFrame. They go through Arrow, so that reading them later needs no Python worker."""
     columns = StructType.fromDDL(schema)
-    records = [dict(zip(columns.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+    values = {name: [row[index] for row in rows] for index, name in enumerate(columns.names)}
+    return spark.createDataFrame(pa.table(values), columns)

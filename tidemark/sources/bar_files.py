@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidemark.columns import BAR_KEY, BAR_VALUES
 from tidemark.functions.scalars import ISO_DATE
 from tidemark.operators.versions import latest_versions
+from tidemark.session import spread
 from tidemark.sources.text_files import read_text_files, write_text_files
 
 # The file format: what follows the symbol in a file's name, the header, and the fields of a line.
@@ -24,11 +25,14 @@ def cache_entries(files: DataFrame) -> DataFrame:
     return files.where(name.endswith(FILE_SUFFIX)).withColumn("symbol", symbol)
 
 
-def parse_lines(files: DataFrame) -> DataFrame:
-    """One row per data line of the cache files, with its typed fields. ``bad_line`` holds a line that is unusable."""
-    lines = cache_entries(files).select(
-        "file_name", "symbol", F.posexplode(F.split("content", r"\r?\n")).alias("index", "line")
-    )
+def cached_lines(files: DataFrame) -> DataFrame:
+    """``parse_lines`` of a table of files. Shuffling the files by symbol spares shuffling their far more lines."""
+    return parse_lines(spread(cache_entries(files), "symbol"))
+
+
+def parse_lines(entries: DataFrame) -> DataFrame:
+    """One row per data line of ``cache_entries``, with its typed fields. ``bad_line`` holds an unusable line."""
+    lines = entries.select("file_name", "symbol", F.posexplode(F.split("content", r"\r?\n")).alias("index", "line"))
     lines = lines.where(~F.col("line").isin("", HEADER)).withColumn("fields", F.split("line", ","))
     typed = lines.withColumns(
         {name: F.get("fields", index).try_cast(kind) for index, (name, kind) in enumerate(LINE_SCHEMA.items())}
@@ -58,7 +62,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 def read_bar_files(spark: SparkSession, folder: str) -> DataFrame:
     """The bars in a cache folder."""
-    return good_bars(parse_lines(read_text_files(spark, folder, FILE_SUFFIX)))
+    return good_bars(cached_lines(read_text_files(spark, folder, FILE_SUFFIX)))
 
 
 def write_bar_files(bars: DataFrame, folder: str) -> DataFrame:

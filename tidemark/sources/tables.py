@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.columns import require_columns
+from tidemark.sources.folders import Folder
 
 SCHEMAS = {
     "daily_bars": (
@@ -43,8 +44,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Overwrite the table at ``path`` and return it as read back, so that ``rows`` is computed only once.
 
-    CSV files get a header, and their text values keep any padding.
+    A folder that holds anything but an earlier table is refused. CSV files get a header, and their text values
+    keep any padding.
     """
+    target = Folder(rows.sparkSession, path)
+    if not target.has("_SUCCESS") and not all(name.startswith(("part-", "_temporary")) for name in target.names()):
+        raise FileExistsError(f"{path} is not a table, so it is not overwritten.")
+
     writer = rows.write.format(file_format).mode("overwrite")
     reader = rows.sparkSession.read.format(file_format).schema(rows.schema)
     if file_format == "csv":

@@ -60,8 +60,8 @@ def maintain_book_status(entries: DataFrame, folder: str) -> DataStreamWriter:
     """Keep each book's equity and drawdown current in ``folder``; read them with ``stored_book_status``."""
 
     def step(batch: DataFrame, _: int) -> None:
-        spark = batch.sparkSession
-        history, status = (Store(spark, f"{folder}/{name}", by_hash(spark, "book_id")) for name in ("entries", "status"))
+        by_book = by_hash(batch.sparkSession, "book_id")
+        history, status = (Store(batch.sparkSession, f"{folder}/{name}", by_book) for name in ("entries", "status"))
         touched = history.merge(batch, current_entries)
         books = batch.select("book_id").distinct()
         days = history.read(touched).join(books, "book_id", "left_semi")
