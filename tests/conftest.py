@@ -14,6 +14,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any calculation that wrongly depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
+        # On so few rows, the JVM's optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")

@@ -6,7 +6,8 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tidemark import Boosting, Forest
 from tidemark.kernels.geometry import k_means, silhouettes
-from tidemark.kernels.trees import Ensemble, Fit, encode, fit_blocks, make_blocks
+from tidemark.kernels.growing import add_tallies, fit_blocks, make_blocks
+from tidemark.kernels.trees import SCORE_UNIT, Ensemble, encode
 
 LEARNERS = [Forest(n_trees=60), Boosting(n_stages=60)]
 small_points = st.lists(st.tuples(st.integers(-3, 3), st.integers(-3, 3), st.integers(0, 2)), min_size=1, max_size=30)
@@ -44,6 +45,11 @@ def test_only_seen_classes_are_predicted(learner, n_rows):
     assert not ensemble.importances().any()
 
 
+def test_tallies_of_many_blocks_do_not_overflow():
+    tally = np.array([2**30, -(2**30) - 1], np.int32)
+    assert add_tallies(tally, tally).tolist() == [2**31, -(2**31) - 2]
+
+
 def test_forest_leaves_are_large_enough_and_rare_classes_count():
     inputs, _, seeds = planted(3000)
     rare = (inputs[:, 0] > 1) & (seeds % 4 == 0)
@@ -61,7 +67,7 @@ def test_every_boosted_leaf_is_a_newton_step_from_the_earlier_stages():
     for stage in range(12):
         chances = np.exp(scores) / np.exp(scores).sum(axis=0)
         for index, chance in enumerate(chances):
-            leaf, values = leaves[3 * stage + index], ensemble.leaf_scores[index, 3 * stage + index] * Fit.SCORE_UNIT
+            leaf, values = leaves[3 * stage + index], ensemble.leaf_scores[index, 3 * stage + index] * SCORE_UNIT
             residual = np.bincount(leaf, (targets + 1 == index) - chance, 16)
             curvature = np.bincount(leaf, 2 * chance * (1 - chance), 16)
             np.testing.assert_allclose(values, 0.3 * residual / (curvature + 1), atol=1e-3)

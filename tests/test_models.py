@@ -48,7 +48,7 @@ def noisy_rule(spark):
     return spark.createDataFrame(rows.assign(symbol="A", ts=range(len(rows)), target=target))
 
 
-@pytest.mark.parametrize("learner", [Forest(n_trees=20), Boosting(n_stages=14)])
+@pytest.mark.parametrize("learner", [Forest(n_trees=20), Boosting(n_stages=30)])
 def test_passes_over_the_cluster_give_the_model_of_a_single_task(noisy_rule, monkeypatch, learner):
     monkeypatch.setattr(ensembles, "_FAN_IN", 3)
     model = (F.col("ts") < 4000).cast("string")

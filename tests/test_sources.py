@@ -1,5 +1,6 @@
 import logging
 from datetime import date
+from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from tidemark.operators.cleaning import clean
 from tidemark.plans import bars, cache, features, inputs, runs
 from tidemark.sources import bar_files, text_files
 from tidemark.sources.tables import read_table, write_table
-from tidemark.sources.workspace import materialize
+from tidemark.sources.workspace import dropping_intermediates, materialize
 
 
 def test_an_absent_column_is_an_error(spark, tmp_path):
@@ -25,6 +26,15 @@ def test_intermediate_tables_go_to_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in name for name in files)
 
 
+def test_only_the_intermediates_made_inside_are_dropped(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    materialize(spark.range(3), "outside")
+    before = set(shared.iterdir())
+    with dropping_intermediates():
+        write_table(materialize(spark.range(3), "inside"), str(shared / "result"))
+    assert set(shared.iterdir()) == before | {shared / "result"}
+
+
 def test_only_tables_are_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):

@@ -1,91 +1,70 @@
-"""The arithmetic of tree ensembles, arranged so that Spark can spread it over any number of rows.
-
-Fitting alternates between two steps. ``tally`` turns one block of rows into whole-number histograms, and
-``advance`` grows the trees from the sum of all blocks' histograms. Whole numbers add up exactly and every random
-draw depends only on a row's own seed, so a model does not depend on how its rows were partitioned or ordered.
-"""
+"""A fitted ensemble of decision trees over standardised inputs."""
 
 import io
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from tidemark.settings import Boosting, Forest, Learner
-
 N_CLASSES = 3
-BLOCK_ROWS = 1 << 15
-
-# Standardised inputs are held as codes: 128 steps per unit, out to 8 units either way. Splits are tried between
-# 32 bins of codes that hold equally many training rows.
-_STEPS_PER_UNIT, _N_CODES, _N_BINS = 128, 2048, 32
-_RUNNING_SUM = np.triu(np.ones((_N_BINS, _N_BINS)))
-# Trees and nodes are handled a few at a time, so that the arrays stay in the processor's cache.
-_PAIRS_AT_ONCE, _NODES_AT_ONCE = 1 << 15, 48
-# Each tree deals every row one of this many random tickets.
-_N_TICKETS = 1 << 10
+# Inputs are held as whole-number codes: 128 steps per standard deviation, out to 8 deviations either way.
+N_CODES, _CODES_PER_UNIT = 2048, 128
+# Leaf scores are whole multiples of this fraction, so that they add up exactly in any order.
+SCORE_UNIT = 2.0**-24
+# Trees are applied a few at a time, so that arrays of this many tree-row pairs stay in the processor's cache.
+PAIRS_AT_ONCE = 1 << 15
 
 
 def encode(inputs: np.ndarray) -> np.ndarray:
     """The codes of a rows-by-inputs matrix, as inputs by rows."""
-    codes = np.clip(np.rint(inputs * _STEPS_PER_UNIT) + _N_CODES // 2, 0, _N_CODES - 1)
+    codes = np.clip(np.rint(inputs * _CODES_PER_UNIT) + N_CODES // 2, 0, N_CODES - 1)
     return np.ascontiguousarray(codes.T, dtype=np.int16)
 
 
-@dataclass
-class Block:
-    """At most ``BLOCK_ROWS`` training rows, with their bins and their scores under the first ``n_scored`` trees."""
-
-    codes: np.ndarray
-    classes: np.ndarray
-    seeds: np.ndarray
-    bins: np.ndarray | None = None
-    scores: np.ndarray | None = None
-    n_scored: int = 0
-
-
-def make_blocks(inputs: np.ndarray, targets: np.ndarray, seeds: np.ndarray) -> list[Block]:
-    """Blocks of rows whose ``targets`` are -1, 0 or 1, and whose ``seeds`` are hashes of their keys."""
-    return [
-        Block(encode(inputs[rows]), (targets[rows] + 1).astype(np.int8), seeds[rows].astype(np.uint32))
-        for rows in _slices(0, len(targets), BLOCK_ROWS)
-    ]
+def slices(start: int, stop: int, length: int) -> Iterator[slice]:
+    """Consecutive slices of ``length``, or of 1 if that is 0, which cover the range."""
+    length = max(length, 1)
+    return (slice(first, min(first + length, stop)) for first in range(start, stop, length))
 
 
 @dataclass
 class Ensemble:
-    """Complete binary trees in breadth-first order. A node without a split sends all its rows to the left."""
+    """Complete binary trees whose nodes are numbered level by level.
+
+    ``feature`` and ``threshold`` are indexed by tree and node: a row goes right if its code exceeds the threshold,
+    which none does in a node without a split. ``leaf_scores`` is indexed by class, tree and leaf, and ``gains``
+    by tree and input.
+    """
 
     feature: np.ndarray
     threshold: np.ndarray
     leaf_scores: np.ndarray
     gains: np.ndarray
 
-    def locate(self, codes: np.ndarray, trees: slice, level: int) -> np.ndarray:
-        """For each of the trees and rows, the node that the row reaches on that level, counted from the left."""
-        feature, threshold = self.feature[trees], self.threshold[trees]
-        node = np.zeros((len(feature), codes.shape[1]), np.uint8)
-        for width in 1 << np.arange(level):
-            nodes = slice(width - 1, 2 * width - 1)
-            turns_right = codes[feature[:, nodes]] > threshold[:, nodes, None]
-            turns_right &= node[:, None] == np.arange(width, dtype=np.uint8)[:, None]
-            node += node + turns_right.any(axis=1)
-        return node
+    @classmethod
+    def unsplit(cls, n_trees: int, depth: int, n_inputs: int) -> "Ensemble":
+        if not 1 <= depth <= 8:
+            raise ValueError(f"The tree depth must be between 1 and 8, not {depth}.")
+        return cls(
+            feature=np.zeros((n_trees, 2**depth - 1), np.int16),
+            threshold=np.full((n_trees, 2**depth - 1), N_CODES, np.int16),
+            leaf_scores=np.zeros((N_CLASSES, n_trees, 2**depth), np.int32),
+            gains=np.zeros((n_trees, n_inputs)),
+        )
 
-    def add_scores(self, scores: np.ndarray, codes: np.ndarray, first: int, last: int) -> None:
-        """Add the class scores of the trees from ``first`` up to ``last`` to a classes-by-rows matrix."""
-        n_leaves = self.leaf_scores.shape[2]
-        for trees in _slices(first, last, _PAIRS_AT_ONCE // codes.shape[1]):
-            leaves = self.locate(codes, trees, n_leaves.bit_length() - 1)
-            for total, per_leaf in zip(scores, self.leaf_scores[:, trees]):
-                voting = np.flatnonzero(per_leaf.any(axis=1))
-                total += per_leaf.take(leaves[voting] + n_leaves * voting[:, None]).sum(axis=0, dtype=np.int64)
+    @classmethod
+    def from_bytes(cls, content: bytes) -> "Ensemble":
+        return cls(**np.load(io.BytesIO(content)))
+
+    def to_bytes(self) -> bytes:
+        buffer = io.BytesIO()
+        np.savez_compressed(buffer, **vars(self))
+        return buffer.getvalue()
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """The class, -1, 0 or 1, with the highest score for each row."""
         scores = np.zeros((N_CLASSES, len(inputs)), np.int64)
-        for rows in _slices(0, len(inputs), BLOCK_ROWS):
+        for rows in slices(0, len(inputs), PAIRS_AT_ONCE):
             self.add_scores(scores[:, rows], encode(inputs[rows]), 0, len(self.feature))
         return (scores.argmax(axis=0) - 1).astype(np.int32)
 
@@ -94,254 +73,26 @@ class Ensemble:
         gains = self.gains[self.gains.any(axis=1)]
         return (gains / gains.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(gains), 1)
 
-    def to_bytes(self) -> bytes:
-        buffer = io.BytesIO()
-        np.savez_compressed(buffer, **vars(self))
-        return buffer.getvalue()
-
-    @classmethod
-    def from_bytes(cls, content: bytes) -> "Ensemble":
-        return cls(**np.load(io.BytesIO(content)))
-
-
-class Fit:
-    """An ensemble being fitted. The first step finds the bins; each later one adds a level to some trees.
-
-    A row adds a pair of whole numbers, an amount and a mass, to the histogram cell of its node and bin. Subclasses
-    say what the pair is, and what the summed pairs on one side of a split are worth.
-    """
-
-    # Leaf scores are whole multiples of this fraction, so that they too add up exactly.
-    SCORE_UNIT = 2.0**-24
-    # Whether the classes are tallied apart, and the least mass on either side of a split.
-    by_class: bool
-    least_mass: int
-
-    def __init__(self, n_inputs: int, candidates: np.ndarray, n_steps: int, random: np.random.Generator):
-        """``candidates`` lists, for each tree and level, the inputs that may be split on."""
-        n_trees, self.depth, _ = candidates.shape
-        if not 1 <= self.depth <= 8:
-            raise ValueError(f"The tree depth must be between 1 and 8, not {self.depth}.")
-        self.candidates, self.n_steps, self.step = candidates.astype(np.int16), n_steps, -1
-        self.multipliers = random.integers(1 << 32, size=(n_trees, 1), dtype=np.uint32) | 1
-        self.bin_edges = self.bin_of_code = self.class_counts = None
-        self.ensemble = Ensemble(
-            feature=np.zeros((n_trees, 2**self.depth - 1), np.int16),
-            threshold=np.full((n_trees, 2**self.depth - 1), _N_CODES, np.int16),
-            leaf_scores=np.zeros((N_CLASSES, n_trees, 2**self.depth), np.int32),
-            gains=np.zeros((n_trees, n_inputs)),
-        )
-
-    @property
-    def done(self) -> bool:
-        return self.step == self.n_steps
-
-    def catch_up(self, block: Block) -> None:
-        """Bring what a block remembers of the earlier steps up to date."""
-        if block.bins is None:
-            block.bins = np.stack([lookup.take(codes) for lookup, codes in zip(self.bin_of_code, block.codes)])
-
-    def tally(self, block: Block) -> np.ndarray:
-        """The block's share of the histograms for the next step."""
-        if self.step < 0:
-            return np.stack([np.bincount(values, minlength=_N_CODES) for values in (*block.codes, block.classes)])
-
-        self.catch_up(block)
-        first, levels = self._growing()
-        first_node = np.append(0, np.cumsum(1 << levels)).astype(np.int32)
-        n_channels = N_CLASSES if self.by_class else 1
-        channel = block.classes.astype(np.int32) * _N_BINS if self.by_class else 0
-        pairs_of = self._pairs(block)
-
-        sums = np.zeros((self.candidates.shape[2], first_node[-1] * n_channels * _N_BINS), "<i8")
-        for part in _slices(0, len(levels), _PAIRS_AT_ONCE // len(block.seeds)):
-            trees, deepest = slice(first + part.start, first + part.stop), levels[part].max()
-            node = self.ensemble.locate(block.codes, trees, deepest) >> (deepest - levels[part, None]).astype(np.uint8)
-            cell = (node + first_node[part, None]) * (n_channels * _N_BINS) + channel
-            tickets = (block.seeds * self.multipliers[trees]) // np.uint32((1 << 32) // _N_TICKETS)
-            pairs = pairs_of(trees, tickets).ravel()
-            for histogram, inputs in zip(sums, self.candidates[np.r_[trees], levels[part]].T):
-                np.add.at(histogram, (cell + block.bins[inputs]).ravel(), pairs)
-        # A pair is the two halves of one 64-bit number, so a single addition sums both.
-        return sums.view("<i4").reshape(len(sums), -1, n_channels, _N_BINS, 2)
-
-    def advance(self, total: np.ndarray) -> None:
-        """Take the next step, given the sum of all blocks' tallies."""
-        if self.step < 0:
-            self._find_bins(total)
-        else:
-            self._grow(total)
-        self.step += 1
-
-    def _find_bins(self, counts: np.ndarray) -> None:
-        self.class_counts = counts[-1, :N_CLASSES]
-        quantiles = self.class_counts.sum() * np.arange(1, _N_BINS + 1) / _N_BINS
-        self.bin_edges = np.stack([np.searchsorted(rows.cumsum(), quantiles) for rows in counts[:-1]])
-        self.bin_of_code = np.array([np.searchsorted(edges, np.arange(_N_CODES)) for edges in self.bin_edges], np.uint8)
-
-    def _grow(self, total: np.ndarray) -> None:
-        first, levels = self._growing()
-        widths = 1 << levels
-        tree, level = np.repeat(first + np.arange(len(levels)), widths), np.repeat(levels, widths)
-        node = np.arange(len(tree)) - np.repeat(widths.cumsum() - widths, widths)
-
-        # From here on, sums are laid out as (mass or amount, channel, node, ...).
-        whole = (np.ones(_N_BINS) @ total[0]).T
-        to_left, best, gain = whole.copy(), np.zeros(len(tree), np.intp), np.zeros(len(tree))
-        large = np.flatnonzero(whole[0].sum(axis=0) >= 2 * self.least_mass)
-        for part in _slices(0, len(large), _NODES_AT_ONCE):
-            nodes = large[part]
-            best[nodes], gain[nodes], to_left[:, :, nodes] = self._best_splits(total[:, nodes], whole[:, :, nodes])
-
-        split = np.flatnonzero(gain)
-        best = best[split]
-        feature = self.candidates[tree[split], level[split], best // _N_BINS]
-        place = tree[split], (1 << level[split]) - 1 + node[split]
-        self.ensemble.feature[place] = feature
-        self.ensemble.threshold[place] = self.bin_edges[feature, best % _N_BINS]
-        np.add.at(self.ensemble.gains, (tree[split], feature), gain[split])
-
-        last = level == self.depth - 1
-        for side, sums in enumerate((to_left, whole - to_left)):
-            scores = self._leaf_scores(sums[:, :, last], tree[last])
-            self.ensemble.leaf_scores[:, tree[last], 2 * node[last] + side] = np.rint(scores / self.SCORE_UNIT)
-
-    def _best_splits(self, histograms: np.ndarray, whole: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per node: the best candidate and bin as one index, its gain or else 0, and the sums that go to the left."""
-        left = np.ascontiguousarray(histograms.transpose(4, 2, 1, 0, 3), np.float64)
-        left = (left.reshape(-1, _N_BINS) @ _RUNNING_SUM).reshape(*whole.shape, -1)
-        right = whole[..., None] - left
-        merit = self._merit(left) + self._merit(right)
-        merit *= np.minimum(left[0].sum(axis=0), right[0].sum(axis=0)) >= self.least_mass
-
-        nodes, best, unsplit = np.arange(len(merit)), merit.argmax(axis=1), self._merit(whole)
-        gain = merit[nodes, best] - unsplit
-        useful = gain > 1e-12 * unsplit
-        return best, gain * useful, np.where(useful, left[:, :, nodes, best], whole)
-
-    def _growing(self) -> tuple[int, np.ndarray]:
-        """The first of the consecutive trees that this step grows, and the level that each has reached."""
-        raise NotImplementedError
-
-    def _pairs(self, block: Block):
-        """A function from some trees and their random tickets for the block's rows to the rows' packed pairs."""
-        raise NotImplementedError
-
-    def _merit(self, sums: np.ndarray) -> np.ndarray:
-        raise NotImplementedError
-
-    def _leaf_scores(self, sums: np.ndarray, trees: np.ndarray) -> np.ndarray:
-        raise NotImplementedError
-
-
-class ForestFit(Fit):
-    """All trees grow side by side, each on a Poisson bootstrap of the rows, by class-weighted Gini impurity.
-
-    Every level of a tree draws its own candidate inputs, so the nodes along any path get independent draws.
-    """
-
-    by_class = True
-
-    def __init__(self, settings: Forest, n_inputs: int):
-        random = np.random.default_rng(settings.seed)
-        shuffled = random.random((settings.n_trees, settings.max_depth, n_inputs)).argsort()
-        super().__init__(n_inputs, shuffled[..., : math.isqrt(n_inputs)], settings.max_depth, random)
-        self.least_mass = max(settings.min_leaf_rows, 1)
-
-    def _growing(self):
-        return 0, np.full(len(self.candidates), self.step)
-
-    def _pairs(self, block):
-        poisson = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(8)])
-        draws = np.searchsorted(poisson, (np.arange(_N_TICKETS) + 0.5) / _N_TICKETS)
-        pair_of_ticket = (draws << 32) + (draws > 0)
-        return lambda trees, tickets: pair_of_ticket.take(tickets)
-
-    def _weighted(self, sums: np.ndarray) -> np.ndarray:
-        return (sums[1].T / np.maximum(self.class_counts, 1)).T
-
-    def _merit(self, sums):
-        weighted = self._weighted(sums)
-        return np.einsum("c...,c...->...", weighted, weighted) / (weighted.sum(axis=0) + 1e-300)
-
-    def _leaf_scores(self, sums, trees):
-        weighted = self._weighted(sums)
-        return weighted / (weighted.sum(axis=0) + 1e-300)
-
-
-class BoostingFit(Fit):
-    """Newton boosting of the softmax loss with unit L2 regularisation; tree ``i`` serves class ``i % 3``.
-
-    Stages overlap, so that one pass over the rows completes one of them: while a stage gets its last level, the
-    next ones get their upper levels. Leaf scores always rest on the gradients left by all earlier stages.
-    """
-
-    by_class = False
-    # Gradients and curvatures are tallied in this many steps per unit; a split needs one unit on either side.
-    least_mass = 1 << 15
-
-    def __init__(self, settings: Boosting, n_inputs: int):
-        random = np.random.default_rng(settings.seed)
-        shuffled = random.random((settings.n_stages * N_CLASSES, 1, n_inputs)).argsort()
-        candidates = shuffled[..., : max(1, int(settings.input_share * n_inputs))].repeat(settings.max_depth, axis=1)
-        super().__init__(n_inputs, candidates, settings.n_stages + settings.max_depth - 1, random)
-        self.settings = settings
-
-    def catch_up(self, block):
-        super().catch_up(block)
-        if block.scores is None:
-            block.scores = np.zeros((N_CLASSES, len(block.seeds)), np.int64)
-        finished, _ = self._growing()
-        self.ensemble.add_scores(block.scores, block.codes, block.n_scored, finished)
-        block.n_scored = finished
-
-    def _growing(self):
-        oldest = max(0, self.step - self.depth + 1)
-        stages = np.arange(oldest, min(self.step + 1, self.settings.n_stages))
-        return oldest * N_CLASSES, np.repeat(self.step - stages, N_CLASSES)
-
-    def _pairs(self, block):
-        chance = np.exp((block.scores - block.scores.max(axis=0)) * self.SCORE_UNIT)
-        chance /= chance.sum(axis=0)
-        residual = np.rint(((block.classes == np.arange(N_CLASSES)[:, None]) - chance) * self.least_mass)
-        curvature = np.rint(2 * chance * (1 - chance) * self.least_mass)
-        pairs = (residual.astype(np.int64) << 32) + curvature.astype(np.int64)
-        n_drawn = int(self.settings.row_share * _N_TICKETS)
-        return lambda trees, tickets: pairs[np.r_[trees] % N_CLASSES] * (tickets < n_drawn)
-
-    def _merit(self, sums):
-        curvature, residual = sums[:, 0]
-        return residual * residual / (curvature + self.least_mass)
-
-    def _leaf_scores(self, sums, trees):
-        curvature, residual = sums[:, 0]
-        step = self.settings.learning_rate * residual / (curvature + self.least_mass)
-        return step * (trees % N_CLASSES == np.arange(N_CLASSES)[:, None])
-
-
-def start_fit(learner: Learner, n_inputs: int) -> Fit:
-    return ForestFit(learner, n_inputs) if isinstance(learner, Forest) else BoostingFit(learner, n_inputs)
-
-
-def add_tallies(total: np.ndarray | None, tally: np.ndarray) -> np.ndarray:
-    """The running sum of tallies, widened to 64 bits before it could overflow."""
-    if total is None:
-        return tally
-    narrow = all(-(1 << 30) < part.min() and part.max() < 1 << 30 for part in (total, tally))
-    return np.add(total, tally, dtype=np.int32 if narrow else np.int64)
-
-
-def fit_blocks(learner: Learner, blocks: list[Block]) -> Ensemble:
-    """Fit a model whose rows are all at hand."""
-    fit = start_fit(learner, len(blocks[0].codes))
-    while not fit.done:
-        total = None
-        for block in blocks:
-            total = add_tallies(total, fit.tally(block))
-        fit.advance(total)
-    return fit.ensemble
+    def add_scores(self, scores: np.ndarray, codes: np.ndarray, first: int, last: int) -> None:
+        """Add the class scores of the trees from ``first`` up to ``last`` to a classes-by-rows matrix."""
+        n_leaves = self.leaf_scores.shape[2]
+        for trees in slices(first, last, PAIRS_AT_ONCE // codes.shape[1]):
+            leaves = self.locate(codes, trees, level=n_leaves.bit_length() - 1)
+            for total, per_leaf in zip(scores, self.leaf_scores[:, trees]):
+                voting = np.flatnonzero(per_leaf.any(axis=1))
+                if len(voting):
+                    total += per_leaf.take(leaves[voting] + n_leaves * voting[:, None]).sum(axis=0, dtype=np.int64)
 
+    def locate(self, codes: np.ndarray, trees: slice, level: int) -> np.ndarray:
+        """For each of the trees and rows, the node that the row reaches on that level, counted from the left.
 
-def _slices(start: int, stop: int, length: int) -> Iterator[slice]:
-    length = max(length, 1)
-    return (slice(first, min(first + length, stop)) for first in range(start, stop, length))
+        Testing every row against all nodes of a level is faster than looking up each row's own node.
+        """
+        feature, threshold = self.feature[trees], self.threshold[trees]
+        node = np.zeros((len(feature), codes.shape[1]), np.uint8)
+        for width in (2**above for above in range(level)):
+            nodes = slice(width - 1, 2 * width - 1)
+            turns_right = codes[feature[:, nodes]] > threshold[:, nodes, None]
+            turns_right &= node[:, None] == np.arange(width, dtype=np.uint8)[:, None]
+            node += node + turns_right.any(axis=1)
+        return node

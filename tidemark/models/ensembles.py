@@ -8,7 +8,7 @@ import math
 import pickle
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import numpy as np
 import pandas as pd
@@ -18,17 +18,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import literal_map
-from tidemark.kernels.trees import BLOCK_ROWS, Block, Ensemble, Fit, add_tallies, fit_blocks, make_blocks, start_fit
+from tidemark.kernels.growing import BLOCK_ROWS, Block, Fit, add_tallies, fit_blocks, make_blocks, start_fit
+from tidemark.kernels.trees import Ensemble
 from tidemark.session import collect_bounded, small_table, task_count
 from tidemark.settings import Learner
 from tidemark.sources.tables import write_table
-from tidemark.sources.workspace import checkpoint
+from tidemark.sources.workspace import dropping_intermediates, intermediate_folder
 
 # Up to this many rows, about 3 MB, a model is fitted faster in one task than by passes over the cluster.
 IN_TASK_ROWS = 100_000
 # How many partial tallies meet in one place, and after how many passes the blocks' scores are written down.
 _FAN_IN = 32
-_PASSES_PER_CHECKPOINT = 12
+_PASSES_PER_REWRITE = 16
+# Every task sends a full set of histograms, so beyond one per core a task should have this many rows.
+_TASK_ROWS = 1_000_000
 
 # More models than this belong in ``per_series``, which never gathers them.
 _MAX_MODELS = 100
@@ -54,7 +57,7 @@ class TreeModels:
         examples = rows.select(model.alias("model"), *inputs, "target", F.xxhash64("symbol", "ts").alias("seed"))
         sizes = dict(collect_bounded(examples.groupBy("model").count(), "The list of pooled models", _MAX_MODELS))
         if max(sizes.values(), default=0) > in_task_rows:
-            return cls(_fit_by_passes(_pack(examples, inputs, sizes), list(sizes), learner, len(inputs)))
+            return cls(_fit_by_passes(examples, inputs, sizes, learner))
 
         def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if received := list(batches):
@@ -95,19 +98,29 @@ class TreeModels:
         return rows.withColumn("signal", predict.asNondeterministic()(model, F.struct(*inputs)))
 
 
-def _fit_by_passes(blocks: DataFrame, names: list[str], learner: Learner, n_inputs: int) -> dict[str, Ensemble]:
+@dropping_intermediates()
+def _fit_by_passes(
+    examples: DataFrame, inputs: list[str], sizes: Mapping[str, int], learner: Learner
+) -> dict[str, Ensemble]:
     """Each pass sums the histograms of all blocks, whose size does not depend on the number of rows."""
-    fits = {name: start_fit(learner, n_inputs) for name in names}
-    blocks, pacemaker = checkpoint(blocks), fits[names[0]]
-    while not pacemaker.done:
-        for name, total in _sum_tallies(blocks, fits).items():
+    spark = examples.sparkSession
+    n_tasks = min(task_count(spark), max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // _TASK_ROWS))
+    # The blocks are rewritten from one table into the other in turn.
+    folders = cycle([intermediate_folder(spark, "blocks") for _ in range(2)])
+    blocks = write_table(_pack(examples, inputs, sizes, n_tasks), next(folders))
+
+    fits = {name: start_fit(learner, len(inputs)) for name in sizes}
+    n_passes = 0
+    while not all(fit.done for fit in fits.values()):
+        n_passes += 1
+        if n_passes % _PASSES_PER_REWRITE == 0:
+            blocks = write_table(_catch_up(blocks, fits), next(folders))
+        for name, total in _sum_tallies(blocks, fits, n_tasks).items():
             fits[name].advance(total)
-        if pacemaker.step and pacemaker.step % _PASSES_PER_CHECKPOINT == 0 and not pacemaker.done:
-            blocks = checkpoint(_catch_up(blocks, fits))
     return {name: fit.ensemble for name, fit in fits.items()}
 
 
-def _pack(examples: DataFrame, inputs: list[str], sizes: Mapping[str, int]) -> DataFrame:
+def _pack(examples: DataFrame, inputs: list[str], sizes: Mapping[str, int], n_tasks: int) -> DataFrame:
     """Compact blocks of examples, in equally large partitions that each serve as few models as possible."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +136,7 @@ def _pack(examples: DataFrame, inputs: list[str], sizes: Mapping[str, int]) -> D
             yield from (_payload(name, _dump(vars(block))) for block in _to_blocks(own, inputs))
 
     # The models are laid end to end, and a row's seed gives it a place within its model's stretch.
-    model, n_tasks = F.col("model"), task_count(examples.sparkSession)
+    model = F.col("model")
     starts = literal_map(dict(zip(sizes, accumulate(sizes.values(), initial=0))))
     place = starts[model] + F.pmod("seed", literal_map(sizes)[model].cast("bigint"))
     task = (place * n_tasks / sum(sizes.values())).cast("int")
@@ -140,7 +153,9 @@ def _catch_up(blocks: DataFrame, fits: Mapping[str, Fit]) -> DataFrame:
     return blocks.mapInArrow(update, _PAYLOADS)
 
 
-def _sum_tallies(blocks: DataFrame, fits: Mapping[str, Fit]) -> dict[str, np.ndarray]:
+def _sum_tallies(blocks: DataFrame, fits: Mapping[str, Fit], n_tasks: int) -> dict[str, np.ndarray]:
+    """Tally the blocks where they lie, and add the partial sums up in a tree so that no place receives many."""
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = ((name, fits[name].tally(Block(**fields))) for name, fields in _contents(batches))
         yield from (_payload(name, _dump(total)) for name, total in _sum_by_model(tallies).items())
@@ -148,19 +163,18 @@ def _sum_tallies(blocks: DataFrame, fits: Mapping[str, Fit]) -> dict[str, np.nda
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (_payload(name, _dump(total)) for name, total in _sum_by_model(_contents(batches)).items())
 
-    partials, n_partitions = blocks.mapInArrow(tally, _PAYLOADS), task_count(blocks.sparkSession)
-    while n_partitions > _FAN_IN:
-        # Neighbouring partitions serve the same models, so merging them shrinks the tallies most.
-        n_partitions = math.ceil(n_partitions / _FAN_IN)
+    partials = blocks.coalesce(n_tasks).mapInArrow(tally, _PAYLOADS)
+    while n_tasks > _FAN_IN:
+        n_tasks = math.ceil(n_tasks / _FAN_IN)
         grouped = partials.withColumn("group", (F.spark_partition_id() / _FAN_IN).cast("int"))
-        partials = grouped.repartitionById(n_partitions, "group").mapInArrow(combine, _PAYLOADS)
+        partials = grouped.repartitionById(n_tasks, "group").mapInArrow(combine, _PAYLOADS)
     return _sum_by_model((name, _load(payload)) for name, payload in partials.collect())
 
 
 def _sum_by_model(tallies: Iterator[tuple[str, np.ndarray]]) -> dict[str, np.ndarray]:
     totals = {}
     for name, tally in tallies:
-        totals[name] = add_tallies(totals.get(name), tally)
+        totals[name] = add_tallies(totals[name], tally) if name in totals else tally
     return totals
 
 

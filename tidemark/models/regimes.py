@@ -17,7 +17,7 @@ from tidemark.models.scaling import Scaling, scaled_names
 from tidemark.session import spread
 from tidemark.settings import N_REGIMES, SEED
 from tidemark.sources.tables import write_table
-from tidemark.sources.workspace import materialize, output_folder
+from tidemark.sources.workspace import dropping_intermediates, intermediate_folder, materialize
 
 
 @dataclass(frozen=True)
@@ -59,6 +59,7 @@ class RegimeModel:
         return cls(spread(points, *series.keys).groupBy(*series.keys).applyInPandas(fit, schema))
 
     @classmethod
+    @dropping_intermediates()
     def fit_pooled(
         cls, rows: DataFrame, scaling: Scaling, n_regimes: int = N_REGIMES, pool: str | None = None
     ) -> "RegimeModel":
@@ -86,8 +87,8 @@ class RegimeModel:
         return cls(spark.read.parquet(path))
 
     def save(self, path: str | None = None) -> "RegimeModel":
-        """Write the model, by default to the shared folder, and return the one that reads from there."""
-        return RegimeModel(write_table(self.table, output_folder(self.table.sparkSession, path, "regime_model")))
+        """Write the model, by default as an intermediate table, and return the one that reads from there."""
+        return RegimeModel(write_table(self.table, path or intermediate_folder(self.table.sparkSession, "regimes")))
 
     @property
     def scaling(self) -> Scaling:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources.tables import write_table
-from tidemark.sources.workspace import output_folder
+from tidemark.sources.workspace import intermediate_folder
 
 
 @dataclass(frozen=True)
@@ -43,8 +43,8 @@ class Scaling:
         return cls(spark.read.parquet(path))
 
     def save(self, path: str | None = None) -> "Scaling":
-        """Write the table, by default to the shared folder, and return the scaling that reads from there."""
-        return Scaling(write_table(self.table, output_folder(self.table.sparkSession, path, "scaling")))
+        """Write the table, by default as an intermediate one, and return the scaling that reads from there."""
+        return Scaling(write_table(self.table, path or intermediate_folder(self.table.sparkSession, "scaling")))
 
     @property
     def keys(self) -> list[str]:

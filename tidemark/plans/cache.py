@@ -13,7 +13,7 @@ from tidemark.plans import inputs
 from tidemark.settings import DEFAULT_END, DEFAULT_START
 from tidemark.sources import bar_files, text_files
 from tidemark.sources.tables import read_table, write_table
-from tidemark.sources.workspace import output_folder
+from tidemark.sources.workspace import dropping_intermediates, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +51,7 @@ def export_bar_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+@dropping_intermediates()
 def load_bars(
     spark: SparkSession,
     data_dir: str,

@@ -18,11 +18,12 @@ from tidemark.plans import inputs
 from tidemark.session import small_table
 from tidemark.settings import N_REGIMES
 from tidemark.sources.tables import read_table, write_table
-from tidemark.sources.workspace import materialize, output_folder
+from tidemark.sources.workspace import dropping_intermediates, materialize, output_folder
 
 _AXES = scaled_names(REGIME_FEATURES)
 
 
+@dropping_intermediates()
 def detect_regimes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_regimes: int = N_REGIMES
 ) -> DataFrame:
@@ -65,17 +66,18 @@ def detect_regimes_pooled(
     return scaling.apply(model.assign(features)).select(*BAR_KEY, "return_1d", *_AXES, "regime", "regime_label")
 
 
+@dropping_intermediates()
 def choose_regime_count(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, counts: Sequence[int] = (2, 3, 4, 5, 6)
 ) -> DataFrame:
     """Compare market-wide clusterings of different sizes by fit and silhouette. Their ``centres`` are written."""
     features = _regime_features(spark, data_dir)
     points = materialize(Scaling.fit(features, REGIME_FEATURES).apply(features).select(*_AXES), "points")
-    n_distinct = points.distinct().limit(max(counts) + 1).count()
-    counts = [k for k in counts if k < n_distinct]
-
     copies = for_each_model(points, counts)
     fitted = fit_clusters(copies, _AXES, {k: k for k in counts})
+    # With no more distinct points than clusters the fit is perfect, and says nothing.
+    fitted = {k: last for k, last in fitted.items() if last.inertia > 1e-24 * sum(last.sizes)}
+
     models = {k: last.before for k, last in fitted.items()}
     centres = [(k, number, *centre) for k in models for number, centre in enumerate(models[k].centre.tolist())]
     schema = f"k int, cluster_no int, {', '.join(f'{name} double' for name in REGIME_FEATURES)}"
@@ -96,6 +98,7 @@ def assign_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return assigned.select("model_id", *BAR_KEY, "cluster_no", "distance", "regime", "regime_label")
 
 
+@dropping_intermediates()
 def refit_regime_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Let the stored models' centres settle on the current features, and write them as a new ``regime_models``."""
     stored = read_table(spark, data_dir, "regime_models")
@@ -109,7 +112,8 @@ def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     models = stored_regimes.read_models(read_table(spark, data_dir, "regime_models"))
     bars = _bars_with_regime_features(spark, data_dir).where(all_finite(*REGIME_FEATURES))
     scaling = Scaling.fit(for_each_model(bars, models), REGIME_FEATURES, keys=["model_id"])
-    points = scaling.apply(stored_regimes.assign(bars, models))
+    # One row per model, and ``read_models`` has checked how many those are.
+    points = Scaling(F.broadcast(scaling.table)).apply(stored_regimes.assign(bars, models))
     named = {
         axis: F.when(F.col("model_id").isin(stored_regimes.models_using(models, feature)), F.col(axis)).otherwise(0.0)
         for feature, axis in zip(REGIME_FEATURES, _AXES)

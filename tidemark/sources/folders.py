@@ -26,6 +26,9 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
     def read_note(self, name: str) -> dict:
         stream = self._files.open(self._child(name))
         try:

@@ -2,34 +2,62 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.sources.folders import Folder
 from tidemark.sources.tables import write_table
 
+_to_drop: ContextVar[list[Folder] | None] = ContextVar("intermediate_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if context.getCheckpointDir() is None:
-        if not folder and not context.master.startswith("local"):
-            raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tidemark-"))
-    return folder or context.getCheckpointDir()
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+    return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
     """``out_dir`` if it is given, else a path in the shared folder that nothing has used yet."""
-    return out_dir or f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    return out_dir or _unused_path(spark, name)
+
+
+def intermediate_folder(spark: SparkSession, name: str) -> str:
+    """A path in the shared folder that nothing has used yet, for data that is not a result."""
+    path = _unused_path(spark, name)
+    if (folders := _to_drop.get()) is not None:
+        folders.append(Folder(spark, path))
+    return path
 
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor, and read them from there."""
-    return write_table(rows, output_folder(rows.sparkSession, None, name))
+    return write_table(rows, intermediate_folder(rows.sparkSession, name))
+
+
+@contextmanager
+def dropping_intermediates() -> Iterator[None]:
+    """On leaving, remove the intermediate folders that were made inside, and nothing else.
+
+    It also serves as a decorator, for functions whose result does not read from those folders.
+    """
+    folders: list[Folder] = []
+    token = _to_drop.set(folders)
+    try:
+        yield
+    finally:
+        _to_drop.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for rows that must also stay in their present partitions."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def _unused_path(spark: SparkSession, name: str) -> str:
+    return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
