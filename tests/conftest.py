@@ -1,8 +1,11 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.market import write_market
+from tests.support import Run
 from tidemark.session import build_session
 
 
@@ -14,9 +17,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows up any calculation that wrongly depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",
-        # On so few rows, the JVM's optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
+        "spark.driver.memory": "6g",
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
@@ -42,9 +44,27 @@ def odd_tables(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def started_runs(spark, request, tmp_path_factory):
+    """Start the jobs of a module's selected ``running`` tests side by side, as one small job leaves most cores idle."""
+
+    def execute(job, data_dir: str, settings: dict, out_dir) -> Run:
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        folder = {"out_dir": str(out_dir)} if "out_dir" in inspect.signature(job).parameters else {}
+        return Run(job.__name__, data_dir, out_dir, job(session, data_dir, **folder).toArrow())
+
+    tests = [test for test in request.session.items if test.module is request.module and "run" in test.fixturenames]
+    pool, futures = ThreadPoolExecutor(5), {}
+    for test in tests:
+        job, tables, settings = test.callspec.params["run"]
+        out_dir = tmp_path_factory.mktemp(job.__name__)
+        futures[test.nodeid] = pool.submit(execute, job, request.getfixturevalue(tables), settings, out_dir)
+    pool.shutdown()
+    return futures
+
+
 @pytest.fixture
-def short_blocks(spark):
-    """Make even the test series count as too long for one task."""
-    spark.conf.set("spark.tidemark.blockRows", "40")
-    yield
-    spark.conf.unset("spark.tidemark.blockRows")
+def run(started_runs, request) -> Run:
+    return started_runs[request.node.nodeid].result()

@@ -1,15 +1,36 @@
 """Building and comparing tables, and running the SQL statements of the jobs in DuckDB."""
 
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import specifications
 from tidemark.sources.tables import SCHEMAS
 
 
+@dataclass(frozen=True)
+class Run:
+    """A finished job: its name, the folders that it read and wrote, and its result."""
+
+    name: str
+    data_dir: str
+    out_dir: Path
+    result: pa.Table
+
+
+def running(jobs: Iterable[Callable], *tables: str, settings: dict[str, str] | None = None):
+    """Give a test a ``run`` of each job on each of the named fixtures, in a session with the given ``settings``."""
+    cases = [pytest.param((job, name, settings or {}), id=f"{job.__name__}-{name}") for job in jobs for name in tables]
+    return pytest.mark.parametrize("run", cases, indirect=True)
+
+
 def series_of(spark: SparkSession, **columns: list) -> DataFrame:
     """One symbol with the given columns, at the times 0, 1, 2 and so on."""
     length = len(next(iter(columns.values())))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import mean_recall
 from tests.market import market_rows, write_tables
-from tests.support import assert_same_rows, series_of, sql_result
+from tests.support import assert_same_rows, running, series_of, sql_result
 from tidemark import Boosting, Forest
 from tidemark.columns import INDICATORS, MODEL_INPUTS, REGIME_NAMES
 from tidemark.kernels.trees import Ensemble
@@ -74,72 +74,71 @@ def test_training_needs_an_input(spark):
         direction.train(series_of(spark, close=[1.0], target=[1]))
 
 
-@pytest.mark.parametrize(
-    ("job", "least_accuracy", "least_recall"),
-    [
-        (training.train_direction_model, 0.34, 0.37),
-        (training.train_boosted_model, 0.45, 0.35),
-        (training.train_baseline_model, 0.34, 0.37),
-    ],
-)
-def test_validation_scores_follow_from_the_written_predictions(
-    spark, medium_tables, tmp_path, job, least_accuracy, least_recall
-):
-    scores = job(spark, medium_tables, str(tmp_path)).toPandas()
-    rows = with_folds(sql_result("training_rows", medium_tables).to_pandas())
-    assert_same_rows(scores, expected_scores(rows, pd.read_parquet(tmp_path / "test_predictions")))
+@running([training.train_direction_model, training.train_boosted_model, training.train_baseline_model], "medium_tables")
+def test_validation_scores_follow_from_the_written_predictions(spark, run):
+    least_accuracy, least_recall = (0.45, 0.35) if run.name == "train_boosted_model" else (0.34, 0.37)
+    scores = run.result.to_pandas()
+    rows = with_folds(sql_result("training_rows", run.data_dir).to_pandas())
+    assert_same_rows(scores, expected_scores(rows, pd.read_parquet(run.out_dir / "test_predictions")))
     assert scores["accuracy"].mean() > least_accuracy and scores["mean_recall"].mean() > least_recall
 
-    report = pd.read_parquet(tmp_path / "class_report").set_index("row_name")
+    report = pd.read_parquet(run.out_dir / "class_report").set_index("row_name")
     assert report.loc["macro", "support"] == len(rows) and set(report["signal_mode"]) == {"in_sample"}
-    assert SignalModel.load(spark, str(tmp_path / "model")).classifier.inputs == list(MODEL_INPUTS)
+    assert SignalModel.load(spark, str(run.out_dir / "model")).classifier.inputs == list(MODEL_INPUTS)
 
 
-def test_a_model_per_regime(spark, odd_tables, tmp_path):
-    scores = training.train_models_by_regime(spark, odd_tables, str(tmp_path))
-    labels = sql_result("current_signals", odd_tables).to_pandas().drop(columns="signal")
-    rows = sql_result("training_rows", odd_tables).to_pandas().merge(labels[labels["regime_label"].isin(REGIME_NAMES)])
-    written = pd.read_parquet(tmp_path / "test_predictions")
+@running([training.train_models_by_regime], "odd_tables")
+def test_a_model_per_regime(spark, run):
+    scores = run.result.to_pandas()
+    labels = sql_result("current_signals", run.data_dir).to_pandas().drop(columns="signal")
+    labels = labels[labels["regime_label"].isin(REGIME_NAMES)]
+    rows = sql_result("training_rows", run.data_dir).to_pandas().merge(labels)
+    written = pd.read_parquet(run.out_dir / "test_predictions")
     by_label = with_folds(rows).groupby("regime_label")
     expected = pd.concat(expected_scores(own, written).assign(regime_label=label) for label, own in by_label)
     assert_same_rows(scores, expected[scores.columns])
-    assert set(direction.DirectionModel.load(spark, str(tmp_path / "model")).classifiers.by_name) == set(REGIME_NAMES)
+    saved = direction.DirectionModel.load(spark, str(run.out_dir / "model"))
+    assert set(saved.classifiers.by_name) == set(REGIME_NAMES)
 
 
-def test_a_model_per_symbol(spark, medium_tables, tmp_path):
-    scores = training.train_models_by_symbol(spark, medium_tables, str(tmp_path))
-    written = pd.read_parquet(tmp_path / "test_predictions")
-    by_symbol = sql_result("training_rows", medium_tables).to_pandas().groupby("symbol")
+@running([training.train_models_by_symbol], "medium_tables")
+def test_a_model_per_symbol(run):
+    scores = run.result.to_pandas()
+    written = pd.read_parquet(run.out_dir / "test_predictions")
+    by_symbol = sql_result("training_rows", run.data_dir).to_pandas().groupby("symbol")
     expected = pd.concat(
         expected_scores(with_folds(own), written).assign(symbol=symbol) for symbol, own in by_symbol if len(own) >= 6
     )
     assert_same_rows(scores, expected[scores.columns])
     assert mean_recall(written) > 0.34
 
-    models = pd.read_parquet(tmp_path / "models")
+    models = pd.read_parquet(run.out_dir / "models")
     assert sorted(models["symbol"]) == sorted(set(expected["symbol"]))
     assert len(Ensemble.from_bytes(models["ensemble"][0]).feature) == 200 and len(models["scale"][0]) == 13
 
 
-def test_importances(spark, medium_tables):
-    ranking = training.feature_importance(spark, medium_tables).toPandas().sort_values("place")
+@running([training.feature_importance], "medium_tables")
+def test_importances(run):
+    ranking = run.result.to_pandas().sort_values("place")
     assert list(ranking.sort_values("feature_no")["feature"]) == list(MODEL_INPUTS)
     assert list(ranking["place"]) == list(range(1, 14)) and ranking["importance"].is_monotonic_decreasing
     assert ranking["importance"].sum() == pytest.approx(1) and "volume_zscore" not in list(ranking["feature"][:3])
 
 
-def test_every_bar_with_indicators_of_a_trained_symbol_is_scored(spark, odd_tables):
-    result = training.predict_signals(spark, odd_tables).toPandas()
-    trained = sql_result("training_rows", odd_tables).to_pandas()[["symbol", "ts", "target"]]
-    bars = sql_result("daily_indicators", odd_tables).to_pandas().merge(trained, how="left")
+@running([training.predict_signals], "odd_tables")
+def test_every_bar_with_indicators_of_a_trained_symbol_is_scored(run):
+    result = run.result.to_pandas()
+    trained = sql_result("training_rows", run.data_dir).to_pandas()[["symbol", "ts", "target"]]
+    bars = sql_result("daily_indicators", run.data_dir).to_pandas().merge(trained, how="left")
     bars["scored"] = bars[list(INDICATORS)].notna().all(axis=1) & bars["symbol"].isin(trained["symbol"])
     assert_same_rows(result.drop(columns="signal"), bars[["symbol", "ts", "scored", "target"]])
     assert (result["signal"].isin([-1, 0, 1]) == result["scored"]).all() and mean_recall(result) > 0.38
 
 
-def test_walk_forward_signals_beat_chance(spark, medium_tables):
-    result = training.walk_forward_predictions(spark, medium_tables).toPandas()
-    rows = with_folds(sql_result("training_rows", medium_tables).to_pandas())
+@running([training.walk_forward_predictions], "medium_tables")
+def test_walk_forward_signals_beat_chance(run):
+    result = run.result.to_pandas()
+    rows = with_folds(sql_result("training_rows", run.data_dir).to_pandas())
     known = ["symbol", "ts", "fold", "target"]
     assert_same_rows(result[known], rows.loc[rows["fold"] > 0, known])
     assert set(result["regime_label"]) == set(REGIME_NAMES) and set(result["signal"]) == {-1, 0, 1}

@@ -2,16 +2,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import sql_result
+from tests.support import running, sql_result
 from tidemark.columns import INDICATORS, REGIME_NAMES
 from tidemark.plans import monitoring
 
 
-@pytest.fixture(params=["odd_tables", "medium_tables"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def assert_rank_is_close(row, values: pd.Series, error: float) -> None:
     first, last = (values < row.estimate - 1e-9).sum() + 1, (values <= row.estimate + 1e-9).sum()
     slack = error * len(values) + 1
@@ -19,10 +14,11 @@ def assert_rank_is_close(row, values: pd.Series, error: float) -> None:
     assert first - slack <= len(values) * row.pct / 100 <= last + slack
 
 
-def test_monthly_coverage(spark, data_dir):
-    deliveries = pd.read_parquet(f"{data_dir}/daily_bars.parquet")
+@running([monitoring.approx_monthly_coverage], "odd_tables", "medium_tables")
+def test_monthly_coverage(run):
+    deliveries = pd.read_parquet(f"{run.data_dir}/daily_bars.parquet")
     months = dict(list(deliveries.groupby([day.replace(day=1) for day in deliveries["ts"]])))
-    result = monitoring.approx_monthly_coverage(spark, data_dir).collect()
+    result = list(run.result.to_pandas().itertuples())
     assert len(result) == len(months)
     for row in result:
         month = months[row.month_start]
@@ -31,20 +27,22 @@ def test_monthly_coverage(spark, data_dir):
         assert row.approx_bars == pytest.approx(len(month.drop_duplicates(["symbol", "ts"])), rel=0.03)
 
 
-def test_feature_quantiles(spark, data_dir):
-    features = sql_result("build_features", data_dir).to_pandas()
+@running([monitoring.approx_feature_quantiles], "odd_tables", "medium_tables")
+def test_feature_quantiles(run):
+    features = sql_result("build_features", run.data_dir).to_pandas()
     years = dict(list(features.groupby([day.year for day in features["ts"]])))
-    result = monitoring.approx_feature_quantiles(spark, data_dir).collect()
+    result = list(run.result.to_pandas().itertuples())
     assert len(result) == len(years) * len(INDICATORS) * 7
     for row in result:
         assert_rank_is_close(row, years[row.calendar_year][row.feature], 0.002)
 
 
-def test_return_tails(spark, data_dir):
-    bars = sql_result("daily_returns", data_dir).to_pandas().sort_values("ts")
+@running([monitoring.approx_regime_return_tails], "odd_tables", "medium_tables")
+def test_return_tails(run):
+    bars = sql_result("daily_returns", run.data_dir).to_pandas().sort_values("ts")
     bars["next"] = bars.groupby("symbol")["return_1d"].shift(-1)
-    days = bars[np.isfinite(bars["next"])].merge(sql_result("current_signals", data_dir).to_pandas())
-    result = monitoring.approx_regime_return_tails(spark, data_dir).collect()
+    days = bars[np.isfinite(bars["next"])].merge(sql_result("current_signals", run.data_dir).to_pandas())
+    result = list(run.result.to_pandas().itertuples())
     assert len(result) == len(REGIME_NAMES) * 5
     for row in result:
         assert_rank_is_close(row, days.loc[days["regime_label"] == row.regime_label, "next"], 0.0005)

@@ -3,7 +3,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, column, series_of, sql_result
+from tests.support import assert_same_rows, column, running, series_of, sql_result
 from tidemark.columns import REGIME_FEATURES, REGIME_NAMES
 from tidemark.models.regimes import RegimeModel
 from tidemark.models.scaling import Scaling, scaled_names
@@ -40,13 +40,14 @@ def test_clustering_needs_a_feature(spark):
         RegimeModel.fit_each(series_of(spark, close=[1.0]))
 
 
-def test_regimes_per_symbol(spark, odd_tables, tmp_path):
-    result = regimes.detect_regimes(spark, odd_tables, str(tmp_path)).toPandas()
+@running([regimes.detect_regimes], "odd_tables")
+def test_regimes_per_symbol(spark, run):
+    result = run.result.to_pandas()
     keyed = ["symbol", "ts", *FEATURES]
-    assert_same_rows(result[keyed], sql_result("build_features", odd_tables).select(keyed))
+    assert_same_rows(result[keyed], sql_result("build_features", run.data_dir).select(keyed))
     assert (result["regime_label"] == np.array(REGIME_NAMES)[result["regime"]]).all()
 
-    written = pd.read_parquet(tmp_path / "silhouettes").set_index("symbol")["silhouette"]
+    written = pd.read_parquet(run.out_dir / "silhouettes").set_index("symbol")["silhouette"]
     for symbol, days in result.groupby("symbol"):
         points, labels = brute_force.standardize(days[FEATURES].to_numpy()), days["regime"].to_numpy()
         assert set(labels) == {0, 1, 2} and days.groupby("regime")["return_1d"].mean().is_monotonic_increasing
@@ -74,12 +75,11 @@ def test_reports_on_detected_regimes(spark, odd_tables):
     assert_same_rows(desk_regimes.regime_agreement(spark, odd_tables), pairs)
 
 
-@pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
-def test_pooled_regimes(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    result = regimes.detect_regimes_pooled(spark, data_dir).toPandas()
+@running([regimes.detect_regimes_pooled], "odd_tables", "medium_tables")
+def test_pooled_regimes(run):
+    result = run.result.to_pandas()
     scaled = result[["symbol", "ts", *scaled_names(FEATURES)]]
-    expected = sql_result("standardize_features", data_dir).select(["symbol", "ts", *FEATURES])
+    expected = sql_result("standardize_features", run.data_dir).select(["symbol", "ts", *FEATURES])
     assert_same_rows(scaled, expected.rename_columns(list(scaled)), tolerance=1e-6)
 
     points, labels = result[scaled_names(FEATURES)].to_numpy(), result["regime"].to_numpy()
@@ -89,15 +89,14 @@ def test_pooled_regimes(spark, request, tables):
     assert np.square(points - means[labels]).sum() <= 0.7 * np.square(points - points.mean(axis=0)).sum()
 
 
-@pytest.mark.parametrize("tables", ["odd_tables", "small_tables"])
-def test_choosing_the_number_of_regimes(spark, request, tables, tmp_path):
-    data_dir = request.getfixturevalue(tables)
-    result = regimes.choose_regime_count(spark, data_dir, str(tmp_path)).toPandas()
+@running([regimes.choose_regime_count], "odd_tables", "small_tables")
+def test_choosing_the_number_of_regimes(run):
+    result = run.result.to_pandas()
     assert list(result["k"]) == [2, 3, 4, 5, 6] and result["inertia"].is_monotonic_decreasing
     assert list(result.index[result["is_best"]]) == [result["silhouette"].idxmax()]
 
-    points = sql_result("standardize_features", data_dir).to_pandas()[FEATURES].to_numpy()
-    written = pd.read_parquet(tmp_path / "centres")
+    points = sql_result("standardize_features", run.data_dir).to_pandas()[FEATURES].to_numpy()
+    written = pd.read_parquet(run.out_dir / "centres")
     for row in result.itertuples():
         centres = written.loc[written["k"] == row.k, FEATURES].to_numpy()
         labels = brute_force.nearest(points, centres)
@@ -107,11 +106,10 @@ def test_choosing_the_number_of_regimes(spark, request, tables, tmp_path):
         assert row.silhouette == pytest.approx(brute_force.silhouettes(points, labels).mean(), abs=0.005)
 
 
-@pytest.mark.parametrize("tables", ["odd_tables", "small_tables"])
-def test_refitting_stored_models(spark, request, tables, tmp_path):
-    data_dir = request.getfixturevalue(tables)
-    bars, expected = sql_result("build_features", data_dir).to_pandas(), []
-    for model in brute_force.stored_models(data_dir).values():
+@running([regimes.refit_regime_models], "odd_tables", "small_tables")
+def test_refitting_stored_models(spark, run):
+    bars, expected = sql_result("build_features", run.data_dir).to_pandas(), []
+    for model in brute_force.stored_models(run.data_dir).values():
         for iteration in range(1, 301):
             nearest, before = brute_force.nearest_stored(model, bars), model["centre"]
             means = [bars.loc[nearest == row.cluster_no, row.feature].mean() for row in model.itertuples()]
@@ -122,21 +120,20 @@ def test_refitting_stored_models(spark, request, tables, tmp_path):
                 break
         expected.append(model)
 
-    result = regimes.refit_regime_models(spark, data_dir, str(tmp_path))
-    assert_same_rows(result, pd.concat(expected)[result.columns])
-    assert_same_rows(read_table(spark, str(tmp_path), "regime_models")[result.columns[:4]], result[result.columns[:4]])
+    assert_same_rows(run.result, pd.concat(expected)[run.result.column_names])
+    centres = ["model_id", "cluster_no", "feature", "centre"]
+    assert_same_rows(read_table(spark, str(run.out_dir), "regime_models")[centres], run.result.select(centres))
 
 
-@pytest.mark.parametrize("tables", ["odd_tables", "small_tables"])
-def test_the_estimated_silhouette_is_close_to_the_exact_one(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    assigned = sql_result("assign_regimes", data_dir).to_pandas().dropna(subset="regime")
-    assigned = assigned.merge(sql_result("daily_indicators", data_dir).to_pandas())
+@running([regimes.approx_silhouette], "odd_tables", "small_tables")
+def test_the_estimated_silhouette_is_close_to_the_exact_one(run):
+    assigned = sql_result("assign_regimes", run.data_dir).to_pandas().dropna(subset="regime")
+    assigned = assigned.merge(sql_result("daily_indicators", run.data_dir).to_pandas())
     expected = []
-    for model_id, model in brute_force.stored_models(data_dir).items():
+    for model_id, model in brute_force.stored_models(run.data_dir).items():
         rows = assigned[assigned["model_id"] == model_id]
         points, labels = brute_force.standardize(rows[model["feature"].unique()].to_numpy()), rows["regime"].to_numpy()
         rows = rows.assign(score=brute_force.silhouettes(points, labels) if len(set(labels)) > 1 else np.nan)
         per_regime = rows.groupby(["model_id", "regime"])["score"].agg(n_rows="size", silhouette="mean")
         expected.append(per_regime.reset_index().assign(model_silhouette=rows["score"].mean()))
-    assert_same_rows(regimes.approx_silhouette(spark, data_dir), pd.concat(expected), tolerance=0.005)
+    assert_same_rows(run.result, pd.concat(expected), tolerance=0.005)

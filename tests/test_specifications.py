@@ -3,26 +3,25 @@
 import pytest
 
 from tests.market import write_tables
-from tests.support import assert_same_rows, sql_result
+from tests.support import assert_same_rows, running, sql_result
 from tidemark import specifications
 from tidemark.cli import find_jobs
+from tidemark.plans.bars import clean_bars
 
-JOBS = {name: job for name, job in find_jobs().items() if name in specifications.names()}
-INTRADAY = [name for name, job in JOBS.items() if job.__module__.endswith("intraday")] + ["stream_indicators"]
+JOBS = [job for name, job in find_jobs().items() if name in specifications.names()]
+INTRADAY = [job for job in JOBS if job.__module__.endswith("intraday") or job.__name__ == "stream_indicators"]
 
 
-@pytest.mark.parametrize("tables", ["odd_tables", "small_tables"])
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(JOBS[name](spark, data_dir), sql_result(name, data_dir))
+@running(JOBS, "odd_tables", "small_tables")
+def test_job_matches_its_statement(run):
+    assert_same_rows(run.result, sql_result(run.name, run.data_dir))
 
 
-@pytest.mark.parametrize("name", INTRADAY)
-def test_splitting_long_series_changes_nothing(spark, odd_tables, short_blocks, name):
-    assert_same_rows(JOBS[name](spark, odd_tables), sql_result(name, odd_tables))
+@running(INTRADAY, "odd_tables", settings={"spark.tidemark.blockRows": "40"})
+def test_splitting_long_series_changes_nothing(run):
+    assert_same_rows(run.result, sql_result(run.name, run.data_dir))
 
 
 def test_cleaning_refuses_an_empty_feed(spark, tmp_path):
     with pytest.raises(ValueError, match="no daily bars"):
-        JOBS["clean_bars"](spark, write_tables(tmp_path))
+        clean_bars(spark, write_tables(tmp_path))
