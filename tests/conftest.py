@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.market import write_market
+from tests.market import market_rows, write_tables
 from tests.support import Run
 from tidemark.session import build_session
 
@@ -39,9 +39,20 @@ def medium_tables() -> str:
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory) -> str:
     """A small made-up market with every kind of faulty row."""
-    folder = tmp_path_factory.mktemp("odd_tables")
-    write_market(folder)
-    return str(folder)
+    return write_tables(tmp_path_factory.mktemp("odd_tables"), **market_rows())
+
+
+@pytest.fixture(scope="session")
+def short_tables(tmp_path_factory) -> str:
+    """That market with only its shortest daily series, which give six feature rows and one training row."""
+    tables = market_rows()
+    tables["daily_bars"] = [row for row in tables["daily_bars"] if row[0] in ("EDGE", "FLAT", "ONE", "NONE")]
+    return write_tables(tmp_path_factory.mktemp("short_tables"), **tables)
+
+
+@pytest.fixture(scope="session")
+def empty_tables(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty_tables"))
 
 
 @pytest.fixture(scope="module")

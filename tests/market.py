@@ -66,10 +66,6 @@ def market_rows() -> dict[str, list]:
     return tables
 
 
-def write_market(folder: Path) -> str:
-    return write_tables(folder, **market_rows())
-
-
 def walk(chance: random.Random, length: int) -> list[float]:
     """Prices that pass through lasting falling, calm and rising spells."""
     price, prices = 100.0, []

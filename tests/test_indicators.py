@@ -62,7 +62,7 @@ def test_macd_with_other_spans(spark, spans):
 def test_a_series_split_into_blocks_matches_one_pass(spark):
     closes = 100 + np.random.default_rng(3).normal(0, 0.05, 130_000).cumsum()
     # Stuck for longer than a smoothing stretch, and across the first block boundary.
-    closes[46_000:52_000] = closes[45_999]
+    closes[37_000:43_000] = closes[36_999]
     parts = [bars_of("HOT", closes), bars_of("COLD", closes[:300])]
     rows = spark.createDataFrame(pd.concat(parts).sample(frac=1, random_state=0))
 

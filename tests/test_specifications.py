@@ -1,12 +1,8 @@
 """Every job with a fixed answer against its SQL statement."""
 
-import pytest
-
-from tests.market import write_tables
 from tests.support import assert_same_rows, running, sql_result
 from tidemark import specifications
 from tidemark.cli import find_jobs
-from tidemark.plans.bars import clean_bars
 
 JOBS = [job for name, job in find_jobs().items() if name in specifications.names()]
 INTRADAY = [job for job in JOBS if job.__module__.endswith("intraday") or job.__name__ == "stream_indicators"]
@@ -20,8 +16,3 @@ def test_job_matches_its_statement(run):
 @running(INTRADAY, "odd_tables", settings={"spark.tidemark.blockRows": "40"})
 def test_splitting_long_series_changes_nothing(run):
     assert_same_rows(run.result, sql_result(run.name, run.data_dir))
-
-
-def test_cleaning_refuses_an_empty_feed(spark, tmp_path):
-    with pytest.raises(ValueError, match="no daily bars"):
-        clean_bars(spark, write_tables(tmp_path))

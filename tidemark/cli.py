@@ -8,13 +8,15 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import plans
+from tidemark.operators.cleaning import clean
 from tidemark.plans import inputs
 from tidemark.plans.study import run_study
 from tidemark.session import build_session
 from tidemark.settings import LEARNERS, Strategy, Study
+from tidemark.sources.bar_files import read_bar_files
 from tidemark.sources.tables import write_table
 from tidemark.streaming import jobs as backfills
 
@@ -47,17 +49,20 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("jobs", help="list the jobs").set_defaults(command=_list_jobs)
 
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--data", required=True, help="folder with the input tables")
+    shared.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="of the main tables written")
     shared.add_argument("--show", type=int, default=20, metavar="N", help="result rows to print")
 
     run = commands.add_parser("run", parents=[shared], help="run one job with its default settings")
     run.add_argument("job", choices=sorted(find_jobs()), metavar="JOB")
+    run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--out", help="folder for the job's tables and its 'result'")
-    run.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="file format of 'result'")
     run.set_defaults(command=_run_job)
 
     default, switch = Study(), argparse.BooleanOptionalAction
     study = commands.add_parser("study", parents=[shared], help="run the whole study, from bars to performance")
+    source = study.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder with the table daily_bars")
+    source.add_argument("--cache-dir", help="folder of <symbol>_raw.csv files")
     study.add_argument("--symbols", nargs="+", help="default: all")
     study.add_argument("--start", type=date.fromisoformat, default=default.start)
     study.add_argument("--end", type=date.fromisoformat, default=default.end, help="exclusive")
@@ -72,6 +77,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _session() -> SparkSession:
+    spark = build_session()
+    spark.sparkContext.setLogLevel("ERROR")
+    return spark
+
+
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in sorted(find_jobs().items()):
         print(f"{name:28}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
@@ -80,7 +91,7 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _run_job(options: argparse.Namespace) -> None:
     job = find_jobs()[options.job]
     folder = {"out_dir": options.out} if "out_dir" in inspect.signature(job).parameters else {}
-    result = job(build_session(), options.data, **folder)
+    result = job(_session(), options.data, **folder)
     if options.out:
         result = write_table(result, f"{options.out}/result", options.format)
     result.show(options.show, truncate=False)
@@ -95,6 +106,8 @@ def _run_study(options: argparse.Namespace) -> None:
     )
     symbols = tuple(options.symbols) if options.symbols else None
     study = Study(symbols, options.start, options.end, learner=LEARNERS[options.model_type], strategy=strategy)
-    result = run_study(inputs.daily_bars(build_session(), options.data), options.stage_dir, options.results_dir, study)
+    spark = _session()
+    bars = inputs.daily_bars(spark, options.data) if options.data else clean(read_bar_files(spark, options.cache_dir))
+    result = run_study(bars, options.stage_dir, options.results_dir, study, options.format)
     result.fold_scores.orderBy("fold").show(truncate=False)
     result.report.orderBy("symbol").show(options.show, truncate=False)

@@ -8,7 +8,7 @@ import numpy as np
 
 N_CLASSES = 3
 # Inputs are held as whole-number codes: 128 steps per standard deviation, out to 8 deviations either way.
-N_CODES, _CODES_PER_UNIT = 2048, 128
+N_CODES, CODES_PER_UNIT = 2048, 128
 # Leaf scores are whole multiples of this fraction, so that they add up exactly in any order.
 SCORE_UNIT = 2.0**-24
 # Trees are applied a few at a time, so that arrays of this many tree-row pairs stay in the processor's cache.
@@ -17,7 +17,7 @@ PAIRS_AT_ONCE = 1 << 15
 
 def encode(inputs: np.ndarray) -> np.ndarray:
     """The codes of a rows-by-inputs matrix, as inputs by rows."""
-    codes = np.clip(np.rint(inputs * _CODES_PER_UNIT) + N_CODES // 2, 0, N_CODES - 1)
+    codes = np.clip(np.rint(inputs * CODES_PER_UNIT) + N_CODES // 2, 0, N_CODES - 1)
     return np.ascontiguousarray(codes.T, dtype=np.int16)
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.scalars import literal_map
 from tidemark.kernels.growing import BLOCK_ROWS, Block, Fit, add_tallies, fit_blocks, make_blocks, start_fit
-from tidemark.kernels.trees import Ensemble
+from tidemark.kernels.trees import CODES_PER_UNIT, Ensemble
 from tidemark.session import collect_bounded, small_table, task_count
 from tidemark.settings import Learner
 from tidemark.sources.tables import write_table
@@ -54,7 +54,9 @@ class TreeModels:
         Every row is used, and the result is the same whichever way the work is spread.
         """
         inputs = list(inputs)
-        examples = rows.select(model.alias("model"), *inputs, "target", F.xxhash64("symbol", "ts").alias("seed"))
+        # Trees see inputs only to the nearest code, and without the further digits the shuffle compresses well.
+        coarse = [F.expr(f"rint(`{name}` * {CODES_PER_UNIT}) * {1 / CODES_PER_UNIT}D AS `{name}`") for name in inputs]
+        examples = rows.select(model.alias("model"), *coarse, "target", F.xxhash64("symbol", "ts").alias("seed"))
         sizes = dict(collect_bounded(examples.groupBy("model").count(), "The list of pooled models", _MAX_MODELS))
         if max(sizes.values(), default=0) > in_task_rows:
             return cls(_fit_by_passes(examples, inputs, sizes, learner))

@@ -16,29 +16,39 @@ def is_usable() -> Column:
     return all_finite(*DELIVERED_VALUES) & (F.col("close") != 0)
 
 
-def adjust_prices(bars: DataFrame) -> DataFrame:
+def adjust(bars: DataFrame) -> DataFrame:
     """Correct prices for splits and dividends, and pull a close outside the day's range back to its edge.
 
-    The range is tested on the raw prices, so that scaling noise never moves a close that lies on the edge.
+    The close of an unusable bar becomes null. Without ``adj_close``, prices count as corrected already. The range
+    is tested on the raw prices, so that scaling noise never moves a close that lies on the edge.
     """
+    require_columns(bars, BAR_VALUES, "The bar table")
+    if "adj_close" not in bars.columns:
+        bars = bars.withColumn("adj_close", F.col("close"))
+
     close, high, low = F.col("close"), F.col("high"), F.col("low")
     factor = F.try_divide("adj_close", close)
-    adjusted_close = F.when(close > high, high * factor).when(close < low, low * factor).otherwise(F.col("adj_close"))
+    clamped = F.when(close > high, high * factor).when(close < low, low * factor).otherwise(F.col("adj_close"))
     scaled = {name: F.col(name) * factor for name in ("open", "high", "low")}
-    return bars.withColumns({**scaled, "close": adjusted_close}).drop("adj_close")
+    return bars.withColumns({**scaled, "close": F.when(is_usable(), clamped)}).drop("adj_close")
 
 
 def clean(bars: DataFrame) -> DataFrame:
-    """Drop unusable bars and adjust the others. Without ``adj_close``, prices count as adjusted already."""
-    require_columns(bars, BAR_VALUES, "The bar table")
-    if "adj_close" not in bars.columns:
-        bars = bars.withColumn("adj_close", F.col("close"))
-    return adjust_prices(bars.where(is_usable()))
+    """Adjust the usable bars and drop the others."""
+    return adjust(bars).where(F.col("close").isNotNull())
+
+
+def current_bars(deliveries: DataFrame) -> DataFrame:
+    """The latest delivery per symbol and day, adjusted, with a null close if it is unusable.
+
+    Adjusting comes first so that a job which needs only the close shuffles one value per bar instead of six.
+    """
+    return latest_versions(adjust(deliveries), "fetched_at").select(*BAR_KEY, *BAR_VALUES)
 
 
 def clean_deliveries(deliveries: DataFrame) -> DataFrame:
     """One clean bar per symbol and day, from its latest delivery. If that one is unusable, there is no bar."""
-    return clean(latest_versions(deliveries, "fetched_at")).select(*BAR_KEY, *BAR_VALUES)
+    return current_bars(deliveries).where(F.col("close").isNotNull())
 
 
 def find_issues(bars: DataFrame) -> DataFrame:

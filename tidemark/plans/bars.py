@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.columns import BAR_KEY, BAR_VALUES
-from tidemark.operators.cleaning import clean, find_issues, is_usable
+from tidemark.columns import BAR_KEY
+from tidemark.operators.cleaning import current_bars, find_issues
 from tidemark.operators.features import add_features, is_feature_row
 from tidemark.operators.versions import latest_versions
 from tidemark.plans import inputs
@@ -22,9 +22,10 @@ def clean_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     if deliveries.isEmpty():
         raise ValueError(f"There are no daily bars to clean in {data_dir}.")
 
-    tally = Observation()
-    current = latest_versions(deliveries, "fetched_at").observe(tally, F.count_if(~is_usable()).alias("dropped"))
-    bars = clean(current).select(*BAR_KEY, *BAR_VALUES).repartition("symbol").sortWithinPartitions(*BAR_KEY)
+    tally, usable = Observation(), F.col("close").isNotNull()
+    # Counting in the last stage keeps the figure right when earlier stages are retried or turn out empty.
+    current = current_bars(deliveries).repartition("symbol").observe(tally, F.count_if(~usable).alias("dropped"))
+    bars = current.where(usable).sortWithinPartitions(*BAR_KEY)
     table = write_table(bars, f"{output_folder(spark, out_dir, 'bars')}/clean_bars")
     log.info("Dropped %s unusable bars.", tally.get.get("dropped"))
     return table

@@ -13,7 +13,7 @@ from tidemark.plans import inputs
 from tidemark.settings import DEFAULT_END, DEFAULT_START
 from tidemark.sources import bar_files, text_files
 from tidemark.sources.tables import read_table, write_table
-from tidemark.sources.workspace import dropping_intermediates, output_folder
+from tidemark.sources.workspace import dropping_intermediates, materialize, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -71,11 +71,11 @@ def load_bars(
         text_files.write_text_files(read_table(spark, data_dir, "cache_files"), cache_dir)
 
     tickers = requested_tickers(read_table(spark, data_dir, "run_configs"))
-    entries = bar_files.cache_entries(text_files.list_files(spark, cache_dir))
-    hits = entries.join(tickers.where("NOT forced"), "symbol", "left_semi")
-    misses = tickers.join(hits, "symbol", "left_anti")
+    wanted = tickers.where("NOT forced").select(bar_files.file_name())
+    hits = materialize(text_files.with_content(wanted, cache_dir), "cache_hits")
+    misses = tickers.join(bar_files.cache_entries(hits), "symbol", "left_anti")
 
-    cached = bar_files.good_bars(bar_files.cached_lines(text_files.with_content(hits, cache_dir)))
+    cached = bar_files.good_bars(bar_files.cached_lines(hits))
     fetched = select_period(inputs.daily_bars(spark, data_dir), start, end).join(misses, "symbol", "left_semi")
     both = cached.withColumn("source", F.lit("cache")).unionByName(fetched.withColumn("source", F.lit("provider")))
     bars = write_table(both, f"{folder}/bars")

@@ -25,7 +25,7 @@ def ternary_labels(
 def labels_from_returns(
     spark: SparkSession, data_dir: str, horizon: int = LABEL_HORIZON, dead_band: float = DEAD_BAND
 ) -> DataFrame:
-    """The same labels for the funds in the trading books, which report returns but no prices."""
+    """Buy, hold and sell labels for the funds in the trading books, which report returns but no prices."""
     labelled = label_directions(inputs.book_days(spark, data_dir), BY_BOOK, horizon, dead_band)
     return labelled.select(*BY_BOOK.row_key, "fwd_return", "target")
 
@@ -52,7 +52,7 @@ def walk_forward_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights that balance the classes within each of those training sets."""
+    """The weights that balance the classes within each walk-forward training set."""
     return balancing_weights(add_period(ternary_labels(spark, data_dir)))
 
 

@@ -73,8 +73,7 @@ def choose_regime_count(
     """Compare market-wide clusterings of different sizes by fit and silhouette. Their ``centres`` are written."""
     features = _regime_features(spark, data_dir)
     points = materialize(Scaling.fit(features, REGIME_FEATURES).apply(features).select(*_AXES), "points")
-    copies = for_each_model(points, counts)
-    fitted = fit_clusters(copies, _AXES, {k: k for k in counts})
+    fitted = fit_clusters(for_each_model(points, counts), _AXES, {k: k for k in counts})
     # With no more distinct points than clusters the fit is perfect, and says nothing.
     fitted = {k: last for k, last in fitted.items() if last.inertia > 1e-24 * sum(last.sizes)}
 
@@ -83,7 +82,8 @@ def choose_regime_count(
     schema = f"k int, cluster_no int, {', '.join(f'{name} double' for name in REGIME_FEATURES)}"
     write_table(small_table(spark, centres, schema), f"{output_folder(spark, out_dir, 'regime_count')}/centres")
 
-    per_cluster = estimated_silhouette(add_nearest(copies, _AXES, models), ["model_id"], _AXES, "cluster_no")
+    assigned = add_nearest(for_each_model(points, models), _AXES, models)
+    per_cluster = estimated_silhouette(assigned, ["model_id"], _AXES, "cluster_no")
     scores = dict(per_cluster.groupBy("model_id").agg(weighted_score("silhouette")).collect())
     best = max(sorted(scores), key=scores.get, default=None)
     rows = [(k, sum(last.sizes), min(last.sizes), last.inertia, scores[k], k == best) for k, last in fitted.items()]

@@ -1,6 +1,6 @@
 """The per-symbol CSV cache: turning files into bars and bars into files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.columns import BAR_KEY, BAR_VALUES
@@ -18,6 +18,11 @@ _DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 _WELL_FORMED = rf"\A{ISO_DATE}(?:,(?:{_DECIMAL})?){{4}},(?:[+-]?\d+)?\z"
 
 
+def file_name() -> Column:
+    """The name of the file for a row's ``symbol``."""
+    return F.concat("symbol", F.lit(FILE_SUFFIX)).alias("file_name")
+
+
 def cache_entries(files: DataFrame) -> DataFrame:
     """The files that belong to the cache, each with its ``symbol``. Stray copies with other endings are left out."""
     name = F.col("file_name")
@@ -71,4 +76,4 @@ def write_bar_files(bars: DataFrame, folder: str) -> DataFrame:
     # A line starts with its ISO date, so sorting the text sorts the dates. The calendar bounds a file's length.
     body = F.array_join(F.sort_array(F.collect_list(F.concat_ws(",", *fields))), "\n")
     files = bars.groupBy("symbol").agg(F.concat(F.lit(f"{HEADER}\n"), body, F.lit("\n")).alias("content"))
-    return write_text_files(files.withColumn("file_name", F.concat("symbol", F.lit(FILE_SUFFIX))), folder)
+    return write_text_files(files.select(file_name(), "content"), folder)

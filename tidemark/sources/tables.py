@@ -29,6 +29,11 @@ SCHEMAS = {
     ),
 }
 
+_CSV = {"header": True, "escape": '"'}
+_CSV_WRITING = {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# With the default null marker, a quoted empty text would be read back as null.
+_CSV_READING = {**_CSV, "multiLine": True, "nullValue": "\0"}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with its declared schema.
@@ -51,12 +56,12 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Dat
     if not target.has("_SUCCESS") and not all(name.startswith(("part-", "_temporary")) for name in target.names()):
         raise FileExistsError(f"{path} is not a table, so it is not overwritten.")
 
-    writer = rows.write.format(file_format).mode("overwrite")
-    reader = rows.sparkSession.read.format(file_format).schema(rows.schema)
-    if file_format == "csv":
-        dialect = {"header": True, "escape": '"'}
-        writer = writer.options(**dialect, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        # With the default null marker, a quoted empty text would be read back as null.
-        reader = reader.options(**dialect, multiLine=True, nullValue="\0")
-    writer.save(path)
-    return reader.load(path)
+    options = _CSV_WRITING if file_format == "csv" else {}
+    rows.write.save(path, file_format, mode="overwrite", **options)
+    return read_back(rows, path, file_format)
+
+
+def read_back(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+    """The table that ``write_table`` has made of ``rows``, which only lend their schema and are not computed."""
+    options = _CSV_READING if file_format == "csv" else {}
+    return rows.sparkSession.read.load(path, file_format, rows.schema, **options)

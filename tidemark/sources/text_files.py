@@ -19,28 +19,24 @@ from tidemark.sources.workspace import materialize
 
 def read_text_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """One row per file in ``folder`` whose name ends in ``suffix``. An absent folder has no files."""
-    return with_content(list_files(spark, folder, suffix), folder)
-
-
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
-    """The ``file_name`` of each file that is in ``folder`` now and ends in ``suffix``."""
     files, root = fs.FileSystem.from_uri(_arrow_uri(spark, folder))
     listing = files.get_file_info(fs.FileSelector(root, allow_not_found=True))
     names = [entry.base_name for entry in listing if entry.is_file and entry.base_name.endswith(suffix)]
-    return spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())}))
+    return with_content(spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())})), folder)
 
 
 def with_content(names: DataFrame, folder: str) -> DataFrame:
-    """The ``file_name`` and ``content`` of the named files of ``folder``."""
+    """The ``file_name`` and ``content`` of those named files that ``folder`` has."""
     uri = _arrow_uri(names.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for name in batch["file_name"].to_pylist():
-                with files.open_input_stream(f"{root}/{name}", compression=None) as stream:
-                    content = stream.read().decode(errors="replace")
-                yield pa.record_batch({"file_name": [name], "content": [content]})
+                if _is_plain(name) and files.get_file_info(f"{root}/{name}").is_file:
+                    with files.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                        content = stream.read().decode(errors="replace")
+                    yield pa.record_batch({"file_name": [name], "content": [content]})
 
     return spread(names.select("file_name"), "file_name").mapInArrow(read, "file_name string, content string")
 
@@ -59,7 +55,7 @@ def write_text_files(rows: DataFrame, folder: str) -> DataFrame:
         files, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                if "/" in name or name in ("", ".", ".."):
+                if not _is_plain(name):
                     raise ValueError(f"{name!r} cannot be the name of a file in {uri}.")
                 draft = f"{root}/.{uuid.uuid4().hex}.draft"
                 with files.open_output_stream(draft) as stream:
@@ -70,6 +66,11 @@ def write_text_files(rows: DataFrame, folder: str) -> DataFrame:
     return materialize(rows.select("file_name", "content").mapInArrow(write, "file_name string"), "file_names")
 
 
+def _is_plain(name: str) -> bool:
+    """Whether a name that came from the data can only mean a file directly inside the folder."""
+    return not re.search(r"[/\0]|\A\.*\Z", name) and len(name.encode()) <= 255
+
+
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
     """The folder as the session resolves it, under the scheme by which Arrow knows that file system."""
     return re.sub(r"^s3[an]:", "s3:", Folder(spark, folder).uri)

@@ -14,7 +14,7 @@ from tidemark.columns import BAR_KEY, BAR_VALUES
 from tidemark.functions.scalars import all_finite
 from tidemark.functions.series import BY_BOOK
 from tidemark.operators.backtest import evaluate
-from tidemark.operators.cleaning import adjust_prices, is_usable, roll_up_days
+from tidemark.operators.cleaning import adjust, roll_up_days
 from tidemark.operators.performance import equity_status
 from tidemark.operators.versions import latest_versions
 from tidemark.plans.inputs import current_entries
@@ -25,20 +25,19 @@ from tidemark.streaming.feeds import for_each_batch
 def maintain_clean_bars(deliveries: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the clean daily bars in ``folder`` current; read them with ``stored_clean_bars``.
 
-    A bar whose latest delivery is unusable stays behind as a deletion marker, so that an older delivery that
+    A bar whose latest delivery is unusable stays behind with a null close, so that an older delivery that
     arrives afterwards cannot bring it back.
     """
 
     def step(batch: DataFrame, _: int) -> None:
-        changes = adjust_prices(batch.withColumn("deleted", ~is_usable()))
         store = Store(batch.sparkSession, f"{folder}/bars", BY_MONTH)
-        store.merge(changes, partial(latest_versions, version="fetched_at"))
+        store.merge(adjust(batch), partial(latest_versions, version="fetched_at"))
 
     return for_each_batch(deliveries, step, folder)
 
 
 def stored_clean_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return Store(spark, f"{folder}/bars").read().where(~F.col("deleted")).drop("deleted")
+    return Store(spark, f"{folder}/bars").read().where(F.col("close").isNotNull())
 
 
 def maintain_daily_rollup(bars: DataFrame, folder: str) -> DataStreamWriter:
@@ -62,9 +61,9 @@ def maintain_book_status(entries: DataFrame, folder: str) -> DataStreamWriter:
     def step(batch: DataFrame, _: int) -> None:
         by_book = by_hash(batch.sparkSession, "book_id")
         history, status = (Store(batch.sparkSession, f"{folder}/{name}", by_book) for name in ("entries", "status"))
-        touched = history.merge(batch, current_entries)
+        touched = history.commit(batch)
         books = batch.select("book_id").distinct()
-        days = history.read(touched).join(books, "book_id", "left_semi")
+        days = current_entries(history.read(touched)).join(books, "book_id", "left_semi")
         status.replace_series(books, equity_status(evaluate(days, BY_BOOK, returns="returns"), BY_BOOK))
 
     return for_each_batch(entries, step, folder)
