@@ -19,6 +19,9 @@ from tidemark.settings import N_REGIMES, SEED
 from tidemark.sources.tables import write_table
 from tidemark.sources.workspace import dropping_intermediates, intermediate_folder, materialize
 
+# What a direction model is told about the days of a series that could not be clustered.
+NEUTRAL = {"regime": 1, "regime_label": SIDEWAYS}
+
 
 @dataclass(frozen=True)
 class RegimeModel:
@@ -108,7 +111,7 @@ class RegimeModel:
         n_regimes = F.array_size("centres")
         regime = (F.array_position("_distances", F.array_min("_distances")) - 1).cast("int")
         if neutral_if_unclustered:
-            regime = F.when(n_regimes == 0, 1).otherwise(regime)
+            regime = F.when(n_regimes == 0, NEUTRAL["regime"]).otherwise(regime)
         rank = F.col("regime")
         label = F.when(rank == 0, BEAR).when(rank == n_regimes - 1, BULL).when(rank.isNotNull(), SIDEWAYS)
         return (

@@ -17,7 +17,7 @@ from tidemark.operators.silhouette import estimated_silhouette, exact_silhouette
 from tidemark.plans import inputs
 from tidemark.session import small_table
 from tidemark.settings import N_REGIMES
-from tidemark.sources.tables import read_table, write_table
+from tidemark.sources.tables import read_table, write_table, write_tables
 from tidemark.sources.workspace import dropping_intermediates, materialize, output_folder
 
 _AXES = scaled_names(REGIME_FEATURES)
@@ -36,14 +36,14 @@ def detect_regimes(
     features = materialize(feature_table(inputs.daily_bars(spark, data_dir)), "features")
     model = RegimeModel.fit_each(features, n_regimes=n_regimes).save(f"{folder}/regime_model")
     regimes = write_table(model.assign(features), f"{folder}/regimes")
-    write_regime_quality(regimes, model, folder)
+    write_tables(folder, **regime_quality(regimes, model))
     return regimes.select(*BAR_KEY, *REGIME_FEATURES, "regime", "regime_label")
 
 
-def write_regime_quality(regimes: DataFrame, model: RegimeModel, folder: str) -> None:
-    """Write each symbol's exact silhouette and its rows per regime."""
-    write_table(exact_silhouette(regimes, ["symbol"], model.scaling.features, "regime"), f"{folder}/silhouettes")
-    write_table(count_days(regimes), f"{folder}/regime_counts")
+def regime_quality(regimes: DataFrame, model: RegimeModel) -> dict[str, DataFrame]:
+    """Each symbol's exact silhouette and its rows per regime, by the names of their tables."""
+    silhouettes = exact_silhouette(regimes, ["symbol"], model.scaling.features, "regime")
+    return {"silhouettes": silhouettes, "regime_counts": count_days(regimes)}
 
 
 def detected_regime_summary(spark: SparkSession, data_dir: str) -> DataFrame:

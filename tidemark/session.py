@@ -1,11 +1,19 @@
 """The Spark session and what jobs need to know about it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_ACTIONS_AT_ONCE = 6
+
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings that suit these jobs. Any other session gives the same results."""
@@ -36,6 +44,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run independent Spark actions a few at a time, so that one's short or narrow stages leave no cores idle."""
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
+        # Each action gets its own copy of the caller's job group and other thread-local properties.
+        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in started]
+
+
 def collect_bounded(table: DataFrame, what: str, max_rows: int = 10_000) -> list[Row]:
     """All rows of a table that is meant to be small, such as hand-set models. Refuses one that is not."""
     rows = table.limit(max_rows + 1).collect()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.columns import require_columns
+from tidemark.session import side_by_side
 from tidemark.sources.folders import Folder
 
 SCHEMAS = {
@@ -61,6 +62,12 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> Dat
     return read_back(rows, path, file_format)
 
 
+def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """``write_table`` for several independent tables at once, each under its name in ``folder``."""
+    spark = next(iter(tables.values())).sparkSession
+    return dict(zip(tables, side_by_side(spark, lambda name: write_table(tables[name], f"{folder}/{name}"), tables)))
+
+
 def read_back(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """The table that ``write_table`` has made of ``rows``, which only lend their schema and are not computed."""
     options = _CSV_READING if file_format == "csv" else {}
