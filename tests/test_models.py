@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from tests.brute_force import mean_recall
 from tests.market import market_rows, write_tables
 from tests.support import assert_same_rows, running, series_of, sql_result
-from tidemark import Boosting, Forest
+from tidemark import BY_SYMBOL, Boosting, Forest
 from tidemark.columns import INDICATORS, MODEL_INPUTS, REGIME_NAMES
 from tidemark.kernels.trees import Ensemble
-from tidemark.models import direction, ensembles
+from tidemark.models import direction, ensembles, per_series
 from tidemark.models.ensembles import TreeModels
 from tidemark.models.signals import SignalModel
 from tidemark.plans import training, tuning
+from tidemark.sources.workspace import materialize
 
 
 def with_folds(rows: pd.DataFrame) -> pd.DataFrame:
@@ -69,6 +70,17 @@ def test_the_forest_agrees_with_that_of_mllib(noisy_rule):
     assert_same_rows(*(model.importances().drop("place") for model in models), tolerance=0.03)
 
 
+def test_kept_models_of_single_series_score_like_the_fits(noisy_rule):
+    rows = noisy_rule.where("ts < 900").withColumn("symbol", F.expr("string(ts div 300)"))
+    fits = per_series.fit_and_predict(
+        per_series.in_sample(rows), BY_SYMBOL, lambda _: Forest(n_trees=10), inputs=list("abcd"), keep_model=True
+    )
+    models = fits.where("model IS NOT NULL AND symbol <> '2'").select("symbol", "model.*")
+    with_gaps = rows.withColumn("a", F.when(F.col("ts") > 4, F.col("a")))
+    expected = fits.select("symbol", "ts", F.when(F.col("ts").between(5, 599), F.col("signal")).alias("signal"))
+    assert_same_rows(per_series.predict(with_gaps, materialize(models, "models")), expected)
+
+
 def test_training_needs_an_input(spark):
     with pytest.raises(ValueError, match="none of the columns"):
         direction.train(series_of(spark, close=[1.0], target=[1]))

@@ -92,10 +92,14 @@ def test_extreme_numbers_survive_a_file(spark, tmp_path):
 
 
 def test_a_name_cannot_leave_the_folder(spark, tmp_path):
-    files = spark.createDataFrame([("../escape", "")], "file_name string, content string")
+    folder, schema = str(tmp_path / "cache"), "file_name string, content string"
     with pytest.raises(Exception, match="cannot be the name"):
-        text_files.write_text_files(files, str(tmp_path / "cache"))
-    assert not (tmp_path / "escape").exists()
+        text_files.write_text_files(spark.createDataFrame([("..", "")], schema), folder)
+
+    files = spark.createDataFrame([("../escape", "a"), ("/ABC/B", "b")], schema)
+    text_files.write_text_files(files, folder)
+    assert [path.name for path in tmp_path.iterdir()] == ["cache"]
+    assert_same_rows(text_files.read_text_files(spark, folder), files)
 
 
 def test_a_folder_reads_like_the_table_and_bad_lines_are_set_aside(spark, odd_tables, tmp_path):

@@ -1,7 +1,6 @@
 """How the rows of a long table form ordered series."""
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -27,23 +26,23 @@ class Series:
     def row_key(self) -> list[str]:
         return [*self.keys, self.order]
 
-    @cached_property
+    @property
     def whole(self) -> WindowSpec:
         return Window.partitionBy(*self.keys)
 
-    @cached_property
+    @property
     def ordered(self) -> WindowSpec:
         return self.whole.orderBy(self.order)
 
-    @cached_property
+    @property
     def so_far(self) -> WindowSpec:
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    @cached_property
+    @property
     def earlier(self) -> WindowSpec:
         return self.ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-    @cached_property
+    @property
     def entire(self) -> WindowSpec:
         """All rows, like ``whole``, but sharing its sort with the ordered windows."""
         return self.ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

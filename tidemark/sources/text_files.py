@@ -16,12 +16,15 @@ from tidemark.session import spread
 from tidemark.sources.folders import Folder
 from tidemark.sources.workspace import materialize
 
+# A file name cannot hold the slash of a ticker such as "ABC/B", so on disk this character stands in for it.
+_SLASH = "\N{FULLWIDTH SOLIDUS}"
+
 
 def read_text_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """One row per file in ``folder`` whose name ends in ``suffix``. An absent folder has no files."""
     files, root = fs.FileSystem.from_uri(_arrow_uri(spark, folder))
     listing = files.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    names = [entry.base_name for entry in listing if entry.is_file and entry.base_name.endswith(suffix)]
+    names = [entry.base_name.replace(_SLASH, "/") for entry in listing if entry.base_name.endswith(suffix)]
     return with_content(spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())})), folder)
 
 
@@ -33,8 +36,8 @@ def with_content(names: DataFrame, folder: str) -> DataFrame:
         files, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for name in batch["file_name"].to_pylist():
-                if _is_plain(name) and files.get_file_info(f"{root}/{name}").is_file:
-                    with files.open_input_stream(f"{root}/{name}", compression=None) as stream:
+                if (path := _path(root, name)) and files.get_file_info(path).is_file:
+                    with files.open_input_stream(path, compression=None) as stream:
                         content = stream.read().decode(errors="replace")
                     yield pa.record_batch({"file_name": [name], "content": [content]})
 
@@ -48,27 +51,28 @@ def write_text_files(rows: DataFrame, folder: str) -> DataFrame:
     cannot leave half of one behind.
     """
     uri = _arrow_uri(rows.sparkSession, folder)
-    file_system, path = fs.FileSystem.from_uri(uri)
-    file_system.create_dir(path)
+    file_system, location = fs.FileSystem.from_uri(uri)
+    file_system.create_dir(location)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                if not _is_plain(name):
+                if not (path := _path(root, name)):
                     raise ValueError(f"{name!r} cannot be the name of a file in {uri}.")
                 draft = f"{root}/.{uuid.uuid4().hex}.draft"
                 with files.open_output_stream(draft) as stream:
                     stream.write(content.as_buffer())
-                files.move(draft, f"{root}/{name}")
+                files.move(draft, path)
             yield batch.select(["file_name"])
 
     return materialize(rows.select("file_name", "content").mapInArrow(write, "file_name string"), "file_names")
 
 
-def _is_plain(name: str) -> bool:
-    """Whether a name that came from the data can only mean a file directly inside the folder."""
-    return not re.search(r"[/\0]|\A\.*\Z", name) and len(name.encode()) <= 255
+def _path(root: str, name: str) -> str | None:
+    """Where a name that came from the data lies directly inside ``root``; None if no file can have it."""
+    name = name.replace("/", _SLASH)
+    return None if re.search(r"\0|\A\.*\Z", name) or len(name.encode()) > 255 else f"{root}/{name}"
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
