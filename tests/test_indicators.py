@@ -77,7 +77,10 @@ def test_smoothing_a_split_series_carries_across_a_long_gap(spark):
     closes = 100 + np.random.default_rng(4).normal(0, 0.05, 30_000).cumsum()
     closes[:500] = closes[4_000:20_000] = np.nan
     bars = bars_of("HOT", closes)
-    rows = spark.createDataFrame(bars).replace(float("nan"), None)
+    # Without merging of small partitions, the gap spans several slices of the sorted series.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.createDataFrame(bars).replace(float("nan"), None)
     smoothed = LongSeries(("HOT",), block_rows=100).add(rows, indicators.ExponentialAverages({"average": 0.5}))
     assert_same_rows(smoothed, bars.assign(average=bars["close"].ewm(alpha=0.5, adjust=False, ignore_na=True).mean()))
 

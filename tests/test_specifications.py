@@ -6,6 +6,7 @@ from tidemark.cli import find_jobs
 
 JOBS = [job for name, job in find_jobs().items() if name in specifications.names()]
 INTRADAY = [job for job in JOBS if job.__module__.endswith("intraday") or job.__name__ == "stream_indicators"]
+MANY_PIECES = {"spark.tidemark.blockRows": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @running(JOBS, "odd_tables", "small_tables")
@@ -13,6 +14,6 @@ def test_job_matches_its_statement(run):
     assert_same_rows(run.result, sql_result(run.name, run.data_dir))
 
 
-@running(INTRADAY, "odd_tables", settings={"spark.tidemark.blockRows": "40"})
+@running(INTRADAY, "odd_tables", settings=MANY_PIECES)
 def test_splitting_long_series_changes_nothing(run):
     assert_same_rows(run.result, sql_result(run.name, run.data_dir))

@@ -45,7 +45,8 @@ def maintain_daily_rollup(bars: DataFrame, folder: str) -> DataStreamWriter:
 
     def step(batch: DataFrame, _: int) -> None:
         received, days = (Store(batch.sparkSession, f"{folder}/{name}", BY_DAY) for name in ("received", "days"))
-        touched = received.commit(batch.where(all_finite(*BAR_VALUES)).select(*BAR_KEY, *BAR_VALUES))
+        complete = batch.where(all_finite(*BAR_VALUES)).select(*BAR_KEY, *BAR_VALUES)
+        touched = received.commit(complete.dropDuplicates(list(BAR_KEY)))
         days.commit(roll_up_days(received.read(touched).dropDuplicates(list(BAR_KEY))), replacing=touched)
 
     return for_each_batch(bars, step, folder)
@@ -61,7 +62,7 @@ def maintain_book_status(entries: DataFrame, folder: str) -> DataStreamWriter:
     def step(batch: DataFrame, _: int) -> None:
         by_book = by_hash(batch.sparkSession, "book_id")
         history, status = (Store(batch.sparkSession, f"{folder}/{name}", by_book) for name in ("entries", "status"))
-        touched = history.commit(batch)
+        touched = history.commit(current_entries(batch))
         books = batch.select("book_id").distinct()
         days = current_entries(history.read(touched)).join(books, "book_id", "left_semi")
         status.replace_series(books, equity_status(evaluate(days, BY_BOOK, returns="returns"), BY_BOOK))
