@@ -3,9 +3,9 @@
 1. One hash function orders all shingles, and a document's sketch is its k smallest. Equal sets are merged at once.
 2. Similar documents share most of their sketches, so they meet in the inverted list of one of their rarest values.
    Only those are posted, which keeps common phrases and boilerplate out of the lists.
-3. An entry stays in its list if the sketch of its union with some other entry estimates a high enough similarity.
-4. Lists with the same most typical member, the hub, form a block. Blocks are verified on full sets in tiles of
-   bounded size, and a tile returns one link per document, not pairs.
+3. Lists with the same most typical member, the hub, form a block. A member stays if the sketch of its union with
+   some other member estimates a high enough similarity.
+4. Blocks are verified on full sets in tiles of bounded size. A tile returns one link per document, not pairs.
 
 A block too large for one tile is cut into parts that each get a copy of the hub. That links a true group of copies
 in linear time. Only the members that do not reach the hub are then compared with all the other parts.
@@ -73,7 +73,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     with dropping_intermediates():
         summaries = materialize(_summaries(docs, similarity), "sketches")
         sets = materialize(_distinct_sets(summaries), "distinct-sets")
-        members = _blocks(_inverted_lists(sets, similarity), similarity)
+        candidates = materialize(_candidates(sets, similarity), "candidates")
+        members = _merged_blocks(_with_likely_partner(_blocks(candidates), candidates, similarity), similarity)
         components = connected_components(_verified_links(members, docs, similarity))
 
         by_set = sets.join(components, sets["doc_id"] == components["node"], "left")
@@ -118,62 +119,70 @@ def _distinct_sets(summaries: DataFrame) -> DataFrame:
     return alike.agg(F.min("doc_id").alias("doc_id"), *shared)
 
 
-def _inverted_lists(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries ``(value, doc_id, n_shingles, oddity)`` of the lists in which linked sets are bound to meet.
+def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that share enough of their sketch, with the ``posted`` values in whose lists linked sets must meet.
 
     If two sketches share r values, the rarest of those is among all but the r - 1 commonest of each. ``oddity``
     counts a sketch's values that no other has.
     """
     postings = sets.select("doc_id", F.explode("sketch").alias("value"))
     lengths = postings.groupBy("value").agg(F.count("*").alias("length")).filter("length > 1")
-    rarest_first = F.sort_array(F.collect_list(F.struct("length", "value")))
+    rarest_first = F.sort_array(F.collect_list(F.struct("length", "value")))["value"]
     shared = postings.join(lengths, "value").groupBy("doc_id").agg(rarest_first.alias("shared"))
 
     required = similarity.required_overlap(F.col("n_shingles"))
     candidates = sets.join(shared, "doc_id").filter(F.size("shared") >= required)
-    candidates = candidates.select(
+    return candidates.select(
         "doc_id",
         "n_shingles",
         (F.size("sketch") - F.size("shared")).alias("oddity"),
-        required.alias("required"),
-        # The upper halves of the values are enough to compare two sketches, and halve what every entry carries.
+        # The upper halves of the values are enough to compare two sketches.
         F.transform("sketch", lambda value: F.shiftright(value, 32).cast("int")).alias("sketch"),
         F.slice("shared", 1, F.size("shared") - required + 1).alias("posted"),
     )
-    entries = materialize(candidates, "candidates").select("*", F.inline("posted")).drop("posted")
 
-    # A long list is not brought together in one task to be filtered; the tiles deal with all of it.
-    is_short = F.col("length") <= similarity.tile_size
-    kept = _with_likely_partner(entries.filter(is_short), similarity).union(entries.filter(~is_short))
-    return materialize(kept.select("value", "doc_id", "n_shingles", "oddity"), "lists")
+
+def _blocks(candidates: DataFrame) -> DataFrame:
+    """The distinct ``(hub, doc_id)`` of the inverted lists that have several entries."""
+    entries = candidates.select("doc_id", "oddity", F.explode("posted").alias("value"))
+    typical = F.min(F.struct("oddity", "doc_id")).alias("hub")
+    hubs = entries.groupBy("value").agg(typical, F.count("*").alias("length")).filter("length > 1")
+    members = entries.join(hubs, "value").select(F.col("hub.doc_id").alias("hub"), "hub.oddity", "doc_id")
+    return materialize(members.distinct(), "blocks")
 
 
-def _with_likely_partner(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """The entries for which the sketch of the union with some other entry of the list holds enough common values."""
+def _with_likely_partner(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members for which the sketch of the union with some other member holds enough common values.
+
+    A large block is not brought together in one task to be filtered; the tiles deal with all of it.
+    """
+    sized = members.join(members.groupBy("hub").count(), "hub")
+    sketched = materialize(sized.join(candidates.select("doc_id", "n_shingles", "sketch"), "doc_id"), "members")
+    small, large = (sketched.filter((F.col("count") <= similarity.tile_size) == wanted) for wanted in (True, False))
+
     common = F.array_intersect("own.sketch", "other.sketch")
     union_sketch = F.slice(F.sort_array(F.array_union("own.sketch", "other.sketch")), 1, similarity.sketch_size)
-    required = F.greatest("own.required", "other.required")
-    sizes = ("own.n_shingles", "other.n_shingles")
+    smaller, larger = (extreme("own.n_shingles", "other.n_shingles") for extreme in (F.least, F.greatest))
     likely = (
-        (F.col("own.value") == F.col("other.value"))
+        (F.col("own.hub") == F.col("other.hub"))
         & (F.col("own.doc_id") != F.col("other.doc_id"))
-        & (100 * F.least(*sizes) >= similarity.percent * F.greatest(*sizes))
-        & (F.size(F.array_intersect(common, union_sketch)) >= required)
+        & (100 * smaller >= similarity.percent * larger)
+        & (F.size(F.array_intersect(common, union_sketch)) >= similarity.required_overlap(larger))
     )
-    return entries.alias("own").join(entries.alias("other"), likely, "left_semi")
+    kept = small.alias("own").join(small.alias("other"), likely, "left_semi").union(large)
+    return materialize(kept.drop("sketch", "count"), "likely-members")
 
 
-def _blocks(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(hub, doc_id, n_shingles, parts)`` for the members of blocks, such that every list lies within one block."""
-    typical = F.min(F.struct("oddity", "doc_id")).alias("hub")
-    hubs = entries.groupBy("value").agg(typical, F.count("*").alias("length")).filter("length > 1")
-    members = materialize(entries.join(hubs, "value").select("hub", "doc_id", "n_shingles").distinct(), "hubs")
+def _merged_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """``(hub, doc_id, n_shingles, parts)``, after each hub has handed its block on to the best hub that it belongs to.
 
-    # The lists of one group of copies have several hubs. Each hands its block on to the best hub that it belongs to.
-    heirs = members.groupBy(F.col("doc_id").alias("giver")).agg(F.min("hub")["doc_id"].alias("heir"))
-    merged = members.join(heirs, F.col("hub.doc_id") == F.col("giver"))
-    merged = merged.select(F.col("heir").alias("hub"), "doc_id", "n_shingles").distinct()
-    return materialize(merged.join(_part_counts(merged, "parts", similarity), "hub"), "blocks")
+    The lists of one group of copies have several hubs, and the group would otherwise be verified for each of them.
+    """
+    best = F.min(F.struct("oddity", "hub"))["hub"]
+    heirs = members.groupBy("doc_id").agg(best.alias("heir")).withColumnRenamed("doc_id", "hub")
+    merged = members.join(heirs, "hub", "left").select(F.coalesce("heir", "hub").alias("hub"), "doc_id", "n_shingles")
+    merged = materialize(merged.distinct(), "merged-blocks")
+    return materialize(merged.join(_part_counts(merged, "parts", similarity), "hub"), "parts")
 
 
 def _part_counts(members: DataFrame, name: str, similarity: Similarity) -> DataFrame:
