@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.frames import splittable
 from tidemark.sources.workspace import materialize
 
 
@@ -21,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _lowest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("lowest"))
+    return splittable(edges.groupBy("node").agg(F.min("parent").alias("lowest")))
 
 
 def _skip_parents(edges: DataFrame) -> DataFrame:

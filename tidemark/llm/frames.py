@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import task_count
 from tidemark.sources.workspace import materialize
 
 
@@ -21,6 +22,15 @@ def broadcast_if_small(table: DataFrame, max_rows: int = 1_000_000) -> DataFrame
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+def splittable(summary: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined back onto rows in which one of its keys may be hot.
+
+    Spark splits a hot key over many tasks only if it shuffles both sides for that very join. This makes the aggregate
+    give up the partitioning that it already has.
+    """
+    return summary.coalesce(task_count(summary.sparkSession))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
     """``doc_id``, ``text`` and boolean ``label`` of at most ``max_examples`` labelled documents.
 

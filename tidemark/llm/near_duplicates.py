@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.frames import broadcast_if_small
+from tidemark.llm.frames import broadcast_if_small, splittable
 from tidemark.llm.shingles import link_sets, shingle_sets, summarise
 from tidemark.llm.texts import worker_text
 from tidemark.session import spread
@@ -128,7 +128,7 @@ def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
     postings = sets.select("doc_id", F.explode("sketch").alias("value"))
     lengths = postings.groupBy("value").agg(F.count("*").alias("length")).filter("length > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("length", "value")))["value"]
-    shared = postings.join(lengths, "value").groupBy("doc_id").agg(rarest_first.alias("shared"))
+    shared = postings.join(splittable(lengths), "value").groupBy("doc_id").agg(rarest_first.alias("shared"))
 
     required = similarity.required_overlap(F.col("n_shingles"))
     candidates = sets.join(shared, "doc_id").filter(F.size("shared") >= required)
@@ -147,7 +147,7 @@ def _blocks(candidates: DataFrame) -> DataFrame:
     entries = candidates.select("doc_id", "oddity", F.explode("posted").alias("value"))
     typical = F.min(F.struct("oddity", "doc_id")).alias("hub")
     hubs = entries.groupBy("value").agg(typical, F.count("*").alias("length")).filter("length > 1")
-    members = entries.join(hubs, "value").select(F.col("hub.doc_id").alias("hub"), "hub.oddity", "doc_id")
+    members = entries.join(splittable(hubs), "value").select(F.col("hub.doc_id").alias("hub"), "hub.oddity", "doc_id")
     return materialize(members.distinct(), "blocks")
 
 
@@ -156,7 +156,7 @@ def _with_likely_partner(members: DataFrame, candidates: DataFrame, similarity:
 
     A large block is not brought together in one task to be filtered; the tiles deal with all of it.
     """
-    sized = members.join(members.groupBy("hub").count(), "hub")
+    sized = members.join(splittable(members.groupBy("hub").count()), "hub")
     sketched = materialize(sized.join(candidates.select("doc_id", "n_shingles", "sketch"), "doc_id"), "members")
     small, large = (sketched.filter((F.col("count") <= similarity.tile_size) == wanted) for wanted in (True, False))
 
@@ -179,7 +179,7 @@ def _merged_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
     The lists of one group of copies have several hubs, and the group would otherwise be verified for each of them.
     """
     best = F.min(F.struct("oddity", "hub"))["hub"]
-    heirs = members.groupBy("doc_id").agg(best.alias("heir")).withColumnRenamed("doc_id", "hub")
+    heirs = splittable(members.groupBy("doc_id").agg(best.alias("heir"))).withColumnRenamed("doc_id", "hub")
     merged = members.join(heirs, "hub", "left").select(F.coalesce("heir", "hub").alias("hub"), "doc_id", "n_shingles")
     merged = materialize(merged.distinct(), "merged-blocks")
     return materialize(merged.join(_part_counts(merged, "parts", similarity), "hub"), "parts")
@@ -188,7 +188,8 @@ def _merged_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
 def _part_counts(members: DataFrame, name: str, similarity: Similarity) -> DataFrame:
     """Into how many parts each hub's members are cut. A long document takes the seats of several."""
     seats = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_SEAT))
-    return members.groupBy("hub").agg(F.least(F.ceil(seats / similarity.tile_size), F.count("*")).alias(name))
+    parts = F.least(F.ceil(seats / similarity.tile_size), F.count("*"))
+    return splittable(members.groupBy("hub").agg(parts.alias(name)))
 
 
 def _verified_links(members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:

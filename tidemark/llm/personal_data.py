@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import add_finds, bounded_blocks, scratch_name
+from tidemark.llm.frames import add_finds, bounded_blocks, scratch_name, splittable
 from tidemark.llm.identifiers import CLUE, Span, candidate_spans, known_spans, mask, mentions
 from tidemark.llm.texts import per_worker, worker_text
 from tidemark.sources.tables import write_table
@@ -116,7 +116,7 @@ def _graph(docs: DataFrame) -> DataFrame:
 
 def _trusted_patterns(edges: DataFrame, beliefs: DataFrame, settings: Bootstrapping) -> DataFrame:
     """Score every pattern by the most confident belief ``(instance, kind, confidence)`` about each of its instances."""
-    best = beliefs.groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("belief"))
+    best = splittable(beliefs.groupBy("instance").agg(F.max(F.struct("confidence", "kind")).alias("belief")))
     by_kind = edges.join(best, "instance").groupBy("context", "form", F.col("belief.kind").alias("kind"))
     # Decimals add up to the same total in any order, so a pattern on the threshold does not come and go.
     support = by_kind.agg(F.sum(F.col("belief.confidence").cast("decimal(7, 6)")).cast("double").alias("support"))

@@ -12,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import broadcast_if_small, scratch_name
+from tidemark.llm.frames import broadcast_if_small, scratch_name, splittable
 from tidemark.sources.workspace import materialize
 
 RULE_SCHEMA = "host string, path string, verdict string, priority int"
@@ -42,7 +42,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     address, best = scratch_name("address"), scratch_name("best")
     winners = fitting.groupBy(F.concat("host", "resource").alias(address)).agg(F.max(rank).alias(best))
 
-    judged = pages.join(winners, F.concat(_host(), _url_part(2)) == F.col(address), "left")
+    judged = pages.join(splittable(winners), F.concat(_host(), _url_part(2)) == F.col(address), "left")
     columns = {
         "host": _host(),
         "path": _url_part(3),
