@@ -82,20 +82,23 @@ def _meets(rule: Rule) -> Column:
 
 
 def _grow(rows: DataFrame, features: Sequence[str], max_conditions: int) -> Rule:
-    """Add the condition with the highest information gain while there is any; ties go to the widest margin."""
+    """Add the condition with the highest score for as long as one gains anything."""
     rule: Rule = ()
     while len(rule) < max_conditions:
         values = rows.filter(_meets(rule)).unpivot("_target", list(features), "feature", "level")
         histogram = values.groupBy("feature", "level").agg(F.count_if("_target"), F.count("*")).collect()
-        gain, _, condition = max(_scored_conditions(sorted(histogram)), default=(0, 0, None))
-        if gain <= 0:
+        score, condition = max(_scored_conditions(sorted(histogram)), default=(0, None))
+        if score <= 0:
             break
         rule += (condition,)
     return rule
 
 
-def _scored_conditions(histogram: list[tuple]) -> Iterator[tuple[float, float, Condition]]:
-    """The FOIL gain and the relative margin of both conditions half-way between any two neighbouring levels."""
+def _scored_conditions(histogram: list[tuple]) -> Iterator[tuple[float, Condition]]:
+    """Both conditions half-way between any two neighbouring levels, scored by their FOIL information gain.
+
+    The share of the feature's range that lies empty around the threshold is a bonus, as such a cut carries over best.
+    """
     for feature, cells in groupby(histogram, itemgetter(0)):
         _, levels, hits, counts = zip(*cells)
         all_hits, all_rows, hits_below, rows_below = sum(hits), sum(counts), 0, 0
@@ -106,7 +109,7 @@ def _scored_conditions(histogram: list[tuple]) -> Iterator[tuple[float, float, C
                 if side_hits:
                     gain = side_hits * math.log(side_hits * all_rows / (side_rows * all_hits))
                     threshold = float(f"{(low + high) / 2:.3g}")
-                    yield gain, (high - low) / (abs(high) + abs(low)), Condition(feature, above, threshold)
+                    yield gain * (1 + (high - low) / (levels[-1] - levels[0])), Condition(feature, above, threshold)
 
 
 def _prune(rule: Rule, rows: DataFrame, min_precision: float) -> Rule:

@@ -15,6 +15,8 @@ from tidemark.llm.texts import WORD
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WINDOW = 8
+# Distinct words are counted within runs of this length, since their share of a whole text falls as it grows.
+VARIETY_RUN = 50
 
 COUNTS = (
     "n_words",
@@ -58,7 +60,7 @@ def add_statistics(docs: DataFrame) -> DataFrame:
             "n_dup_lines": F.size(own_lines) - F.size(F.array_distinct(own_lines)),
             "n_repeat_words": _repeated_words(own_words),
             "n_lines": F.size(own_lines),
-            "n_distinct_words": F.size(F.array_distinct(own_words)),
+            "n_distinct_words": _distinct_words(own_words),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\s\p{M}]")),
         }
@@ -92,6 +94,13 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _distinct_words(words: Column) -> Column:
+    def add_run(total: Column, start: Column) -> Column:
+        return total + F.size(F.array_distinct(F.slice(words, start, VARIETY_RUN)))
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(words) + 1, F.lit(VARIETY_RUN)), F.lit(0), add_run)
+
+
 def _repeated_words(words: Column) -> Column:
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
     windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)))
