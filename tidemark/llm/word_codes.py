@@ -15,7 +15,7 @@ ID_LISTS = pa.list_(pa.int32())
 
 _DEFAULT_FILE = "word_bpe_49k.json"
 _SLOT_BITS = 23
-_MEMO_BYTES = 48 << 20
+_MEMO_BYTES = 96 << 20
 _WORDS_AT_ONCE = 10_000
 
 
