@@ -103,11 +103,13 @@ def test_quality_verdicts(run):
 
 
 @running([jobs.cross_entropy_scores], "medium_tables")
-def test_unlabelled_junk_scores_worse_than_prose(run):
+def test_unlabelled_junk_scores_worse_than_prose_without_copies(run):
     texts, rows = texts_and_rows(run)
     unlabelled = texts.keys() - stored(run.data_dir, "labels", "quality").keys()
     junk = {n for n in unlabelled if any(texts[n].count(mark) > 10 for mark in ("|", "!!", "%%%"))}
-    wins = [rows[bad]["score"] > rows[other]["score"] for bad in junk for other in unlabelled - junk]
+    groups = brute_force.duplicate_groups(texts, 2, percent=60)
+    copied = {member for n, (_, first) in groups.items() if n != first for member in (n, first)}
+    wins = [rows[bad]["score"] > rows[other]["score"] for bad in junk for other in unlabelled - junk - copied]
     assert sum(wins) > 0.9 * len(wins)
 
 

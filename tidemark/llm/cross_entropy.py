@@ -7,7 +7,8 @@ wins by having seen more text. Each is
     P(w | v) = (c(v, w) + spare(v) * P(w)) / (c(v) + prior)
 
 where ``spare(v)`` is the prior plus the counts of v's bigrams that are too rare to be stored, and P(w) is the add-one
-unigram distribution.
+unigram distribution. The background learns a text that has copies by heart, which worsens its score, so a corpus
+should be deduplicated first.
 """
 
 import math
