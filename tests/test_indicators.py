@@ -73,6 +73,25 @@ def test_a_series_split_into_blocks_matches_one_pass(spark):
     assert_same_rows(layout.add(rows, *indicators.daily_indicators()).select(*wanted), expected)
 
 
+@pytest.mark.parametrize("layout", [LongSeries(), LongSeries(("HOT",), block_rows=100)])
+def test_rsi_holds_however_long_the_price_stands_still(spark, layout):
+    closes = 100 + np.random.default_rng(7).normal(0, 0.05, 90_000).cumsum()
+    closes[300:85_000] = closes[299]
+    rows = layout.add(spark.createDataFrame(bars_of("HOT", closes)), indicators.Oscillators())
+    expected = brute_force.oscillators(pd.Series(closes))["rsi_14"].to_numpy(copy=True)
+    expected[300:85_000] = expected[299]
+    assert_same_rows(rows.select("ts", "rsi_14"), pd.DataFrame({"ts": range(len(closes)), "rsi_14": expected}))
+
+
+def test_a_constant_added_to_the_volumes_changes_no_score(spark):
+    volumes = np.random.default_rng(8).integers(0, 100, 200)
+    scores = [
+        column(indicators.add(series_of(spark, volume=own), BY_SYMBOL, indicators.VolumeZScore()), "volume_zscore")
+        for own in (volumes, volumes + 10**12, volumes + 2**62)
+    ]
+    assert scores[0] == scores[1] == scores[2] and None not in scores[0][20:]
+
+
 def test_smoothing_a_split_series_carries_across_a_long_gap(spark):
     closes = 100 + np.random.default_rng(4).normal(0, 0.05, 30_000).cumsum()
     closes[:500] = closes[4_000:20_000] = np.nan

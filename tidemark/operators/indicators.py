@@ -28,19 +28,26 @@ class Indicator(ABC):
     after = 0
     # If set, only rows in which this column is not null count towards those distances.
     counted: str | None = None
+    # Columns that the steps fill only where they change. A value then holds until the next, however far off that is.
+    held: tuple[str, ...] = ()
 
     @abstractmethod
     def steps(self, series: Series) -> Steps: ...
 
 
-def add(rows: DataFrame, series: Series, *indicators: Indicator) -> DataFrame:
-    """Add the columns of all ``indicators``. Their steps are lined up, so that they share Spark's window passes."""
+def add(rows: DataFrame, series: Series, *indicators: Indicator, only: Column | None = None) -> DataFrame:
+    """Add the columns of all ``indicators``. Their steps are lined up, so that they share Spark's window passes.
+
+    Rows that do not meet ``only`` serve as history and are then dropped, without handing on any held value.
+    """
     working = []
     for steps in zip_longest(*(indicator.steps(series) for indicator in indicators), fillvalue={}):
         columns = {name: value for step in steps for name, value in step.items()}
         rows = rows.withColumns(columns)
         working += [name for name in columns if name.startswith("_")]
-    return rows.drop(*working)
+    rows = rows if only is None else rows.where(only)
+    held = {name: series.fill_forward(name) for indicator in indicators for name in indicator.held}
+    return rows.drop(*working).withColumns(held)
 
 
 @dataclass(frozen=True)
@@ -120,10 +127,12 @@ class VolumeZScore(Indicator):
         return self.span - 1
 
     def steps(self, series: Series) -> Steps:
-        frame = series.last(self.span)
-        score = F.try_divide(F.col("volume") - F.avg("volume").over(frame), F.stddev_samp("volume").over(frame))
-        # In the second step it shares its sliding frame with ``Volatility``.
-        return [{}, {"volume_zscore": F.when(F.count("volume").over(frame) == self.span, score)}]
+        # The volumes are measured from the row's own while they are whole numbers, so their size costs no digits.
+        earlier = {f"_volume_{back}": series.lag("volume", back) for back in range(1, self.span)}
+        offsets = [f"double({name} - volume)" for name in earlier]
+        total, squares = F.expr(" + ".join(offsets)), F.expr(" + ".join(f"{gap} * {gap}" for gap in offsets))
+        deviation = F.sqrt((squares - F.pow(total, 2) / self.span) / (self.span - 1))
+        return [earlier, {"volume_zscore": F.try_divide(-total / self.span, deviation)}]
 
 
 @dataclass(frozen=True)
@@ -181,8 +190,8 @@ class Oscillators(Indicator):
     That is how a stream extends a series without its full history.
     """
 
-    # The number of price changes so far, and five discounted sums of them.
-    STATE = ("n_changes", "gain_sum", "loss_sum", "fast_sum", "slow_sum", "signal_sum")
+    # The number of price changes so far, five discounted sums of them, and the index, under its default name.
+    STATE = ("n_changes", "gain_sum", "loss_sum", "fast_sum", "slow_sum", "signal_sum", "rsi_14")
 
     rsi_period: int = 14
     fast_span: int = 12
@@ -194,6 +203,10 @@ class Oscillators(Indicator):
     def before(self) -> int:
         return memory(max(1 - 1 / self.rsi_period, *self._macd_decays)) + 2
 
+    @property
+    def held(self) -> tuple[str]:
+        return (f"rsi_{self.rsi_period}",)
+
     @property
     def _macd_decays(self) -> list[float]:
         return [1 - span_weight(span) for span in (self.fast_span, self.slow_span, self.signal_span)]
@@ -229,9 +242,12 @@ class Oscillators(Indicator):
             of_fast, of_slow = (decay * (1 - signal) / (decay - signal) for decay in (fast, slow))
             smoothed = np.array([-fast * of_fast, slow * of_slow, signal * (of_fast - of_slow)])
 
-        strength = F.try_divide("gain_sum", F.col("gain_sum") + F.col("loss_sum")) * 100
+        # While the price stands still both sums shrink alike, until they underflow. The index is held instead.
+        (rsi,), seen = self.held, F.col("n_changes")
+        moves = (seen == self.rsi_period) | ((seen > self.rsi_period) & (change != 0))
+        strength = F.when(moves, F.try_divide("gain_sum", F.col("gain_sum") + F.col("loss_sum")) * 100)
         results = {
-            f"rsi_{self.rsi_period}": F.when(F.col("n_changes") >= self.rsi_period, strength),
+            rsi: F.coalesce(strength, rsi) if self.resume else strength,
             "macd_line": _mix(line[:2]),
             "macd_signal": _mix(smoothed),
             "macd_hist": _mix(line - smoothed),
