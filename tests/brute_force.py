@@ -122,3 +122,16 @@ def headline_figures(returns: pd.Series) -> list[float]:
 
 def mean_recall(rows: pd.DataFrame) -> float:
     return (rows["signal"] == rows["target"]).groupby(rows["target"]).mean().mean()
+
+
+def newton_leaves(rows: np.ndarray, sides: list, residual: np.ndarray, curvature: np.ndarray, depth: int) -> list:
+    """The rows in each leaf of a boosted tree, found by trying every one of the splits ``sides`` in every node."""
+
+    def merit(parts: list) -> float:
+        return sum(residual[part].sum() ** 2 / (curvature[part].sum() + 1) for part in parts)
+
+    halves = [[rows & side, rows & ~side] for side in sides] if depth else []
+    best = max([[rows], *(two for two in halves if min(curvature[part].sum() for part in two) >= 1)], key=merit)
+    if len(best) == 1:
+        return best
+    return [leaf for part in best for leaf in newton_leaves(part, sides, residual, curvature, depth - 1)]

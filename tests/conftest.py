@@ -1,6 +1,7 @@
 import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -27,13 +28,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_folder() -> str:
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR does not name the sample tables.")
 
 
 @pytest.fixture(scope="session")
-def medium_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_tables(sample_folder) -> str:
+    return f"{sample_folder}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_tables(sample_folder) -> str:
+    return f"{sample_folder}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -71,11 +77,13 @@ def started_runs(spark, request, tmp_path_factory):
     for test in tests:
         job, tables, settings = test.callspec.params["run"]
         out_dir = tmp_path_factory.mktemp(job.__name__)
-        futures[test.nodeid] = pool.submit(execute, job, request.getfixturevalue(tables), settings, out_dir)
+        with suppress(pytest.skip.Exception):
+            futures[test.nodeid] = pool.submit(execute, job, request.getfixturevalue(tables), settings, out_dir)
     pool.shutdown()
     return futures
 
 
 @pytest.fixture
 def run(started_runs, request) -> Run:
+    request.getfixturevalue(request.param[1])
     return started_runs[request.node.nodeid].result()

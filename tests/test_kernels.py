@@ -6,72 +6,69 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tidemark import Boosting, Forest
 from tidemark.kernels.geometry import k_means, silhouettes
-from tidemark.kernels.growing import add_tallies, fit_blocks, make_blocks
-from tidemark.kernels.trees import SCORE_UNIT, Ensemble, encode
+from tidemark.kernels.growing import fit_ensemble
+from tidemark.kernels.trees import Ensemble
 
 LEARNERS = [Forest(n_trees=60), Boosting(n_stages=60)]
 small_points = st.lists(st.tuples(st.integers(-3, 3), st.integers(-3, 3), st.integers(0, 2)), min_size=1, max_size=30)
 
 
-def planted(n_rows: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Inputs, a target that follows from the second input alone, and row seeds."""
-    random = np.random.default_rng(seed)
-    inputs = random.normal(size=(n_rows, 5))
-    return inputs, np.digitize(inputs[:, 1], [-0.8, 0.3]) - 1, random.integers(2**62, size=n_rows)
+def planted(n_rows: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Inputs, and a target that follows from the second input alone."""
+    inputs = np.random.default_rng(seed).normal(size=(n_rows, 5))
+    return inputs, np.digitize(inputs[:, 1], [-0.8, 0.3]) - 1
 
 
 @pytest.mark.parametrize("learner", LEARNERS)
-def test_a_planted_rule_is_learnt(learner):
-    ensemble = Ensemble.from_bytes(fit_blocks(learner, make_blocks(*planted(2000))).to_bytes())
-    inputs, targets, _ = planted(2000, seed=1)
-    assert (ensemble.predict(inputs) == targets).mean() > 0.95
-    assert ensemble.importances().argmax() == 1 and ensemble.importances().sum() == pytest.approx(1)
-
-
-@pytest.mark.parametrize("learner", LEARNERS)
-def test_the_model_ignores_how_rows_are_ordered_and_divided(learner):
-    arrays = planted(900)
-    parts = np.array_split(np.random.default_rng(2).permutation(900), [1, 500])
-    blocks = [block for part in parts for block in make_blocks(*(array[part] for array in arrays))]
-    np.testing.assert_equal(vars(fit_blocks(learner, blocks)), vars(fit_blocks(learner, make_blocks(*arrays))))
+@pytest.mark.parametrize("unit", [1e-6, 1, 1e6])
+def test_a_planted_rule_is_learnt_on_any_scale(learner, unit):
+    inputs, targets = planted(2000)
+    ensemble = Ensemble.from_bytes(fit_ensemble(learner, inputs * unit, targets).to_bytes())
+    inputs, targets = planted(2000, seed=1)
+    assert (ensemble.predict(inputs * unit) == targets).mean() > 0.95
 
 
 @pytest.mark.parametrize("learner", LEARNERS)
 @pytest.mark.parametrize("n_rows", [1, 200])
 def test_only_seen_classes_are_predicted(learner, n_rows):
-    inputs, _, seeds = planted(n_rows)
-    ensemble = fit_blocks(learner, make_blocks(inputs, np.zeros(n_rows, int), seeds))
+    ensemble = fit_ensemble(learner, planted(n_rows)[0], np.zeros(n_rows, int))
     assert set(ensemble.predict(planted(100)[0] * 1e6)) == {0}
-    assert not ensemble.importances().any()
-
-
-def test_tallies_of_many_blocks_do_not_overflow():
-    tally = np.array([2**30, -(2**30) - 1], np.int32)
-    assert add_tallies(tally, tally).tolist() == [2**31, -(2**31) - 2]
+    assert np.isinf(ensemble.threshold).all()
 
 
 def test_forest_leaves_are_large_enough_and_rare_classes_count():
-    inputs, _, seeds = planted(3000)
-    rare = (inputs[:, 0] > 1) & (seeds % 4 == 0)
-    forest = fit_blocks(Forest(n_trees=40, min_leaf_rows=25), make_blocks(inputs, rare.astype(int), seeds))
-    for leaves in forest.locate(encode(inputs), slice(0, 40), 6):
-        assert np.unique(leaves, return_counts=True)[1].min() >= 25
+    inputs, _ = planted(3000)
+    rare = (inputs[:, 0] > 1) & (np.arange(3000) % 4 == 0)
+    forest = fit_ensemble(Forest(n_trees=40, min_leaf_rows=25), inputs, rare.astype(int))
+    assert np.unique(forest.leaves(inputs), return_counts=True)[1].min() >= 25
     assert forest.predict(inputs[inputs[:, 0] > 1.2]).mean() > 0.9
 
 
-def test_every_boosted_leaf_is_a_newton_step_from_the_earlier_stages():
-    inputs, targets, seeds = planted(400)
-    learner = Boosting(n_stages=12, learning_rate=0.3, row_share=1.0)
-    ensemble = fit_blocks(learner, make_blocks(inputs, targets, seeds))
-    leaves, scores = ensemble.locate(encode(inputs), slice(0, 36), 4), np.zeros((3, 400))
-    for stage in range(12):
-        chances = np.exp(scores) / np.exp(scores).sum(axis=0)
-        for index, chance in enumerate(chances):
-            leaf, values = leaves[3 * stage + index], ensemble.leaf_scores[index, 3 * stage + index] * SCORE_UNIT
-            residual = np.bincount(leaf, (targets + 1 == index) - chance, 16)
-            curvature = np.bincount(leaf, 2 * chance * (1 - chance), 16)
-            np.testing.assert_allclose(values, 0.3 * residual / (curvature + 1), atol=1e-3)
-            scores[index] += values[leaf]
+def test_a_tree_may_be_deep_and_each_of_its_nodes_draws_its_own_inputs():
+    inputs, noise = planted(3000)[0][:, :3], planted(3000, seed=1)[1]
+    tree = fit_ensemble(Forest(n_trees=1, max_depth=11, min_leaf_rows=1), inputs, noise)
+    nodes, inputs_by_level = tree.roots, []
+    while len(nodes := nodes[np.isfinite(tree.threshold[nodes])]):
+        inputs_by_level.append(set(tree.feature[nodes]))
+        nodes = np.concatenate([tree.left[nodes], tree.left[nodes] + 1])
+    assert len(inputs_by_level) == 11 and inputs_by_level[5] == {0, 1, 2}
+
+
+def test_boosting_makes_the_splits_and_leaves_of_a_plain_sequential_booster():
+    inputs, targets = planted(300)
+    targets = np.where(inputs[:, 2] * inputs[:, 3] > 0.3, planted(300, seed=2)[1], targets)
+    learner = Boosting(n_stages=8, max_depth=3, learning_rate=0.3, row_share=1.0, input_share=1.0, n_bins=8)
+    ensemble = fit_ensemble(learner, inputs, targets)
+    sides = [values <= edge for values in inputs.T for edge in np.quantile(values, np.arange(1, 8) / 8)]
+
+    leaves, scores = iter(ensemble.leaves(inputs)), np.zeros((3, 300))
+    for _ in range(8):
+        for index, chance in enumerate(np.exp(scores) / np.exp(scores).sum(axis=0)):
+            residual, curvature, reached = (targets + 1 == index) - chance, 2 * chance * (1 - chance), next(leaves)
+            for rows in brute_force.newton_leaves(np.ones(300, bool), sides, residual, curvature, depth=3):
+                np.testing.assert_array_equal(reached == reached[rows][0], rows)
+                scores[index, rows] += 0.3 * residual[rows].sum() / (curvature[rows].sum() + 1)
+    np.testing.assert_allclose(ensemble.class_scores(inputs), scores, atol=1e-9)
 
 
 @settings(deadline=None, database=None)

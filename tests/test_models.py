@@ -1,19 +1,19 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from tests.brute_force import mean_recall
 from tests.market import market_rows, write_tables
 from tests.support import assert_same_rows, running, series_of, sql_result
-from tidemark import BY_SYMBOL, Boosting, Forest
+from tidemark import BY_SYMBOL, Boosting, Forest, cli
 from tidemark.columns import INDICATORS, MODEL_INPUTS, REGIME_NAMES
 from tidemark.kernels.trees import Ensemble
-from tidemark.models import direction, ensembles, per_series
-from tidemark.models.ensembles import TreeModels
+from tidemark.models import direction, per_series
+from tidemark.models.mllib import MLlibModels
+from tidemark.models.scaling import Scaling
 from tidemark.models.signals import SignalModel
-from tidemark.plans import training, tuning
+from tidemark.plans import study, training, tuning
 from tidemark.sources.workspace import materialize
 
 
@@ -49,25 +49,38 @@ def noisy_rule(spark):
     return spark.createDataFrame(rows.assign(symbol="A", ts=range(len(rows)), target=target))
 
 
-@pytest.mark.parametrize("learner", [Forest(n_trees=20), Boosting(n_stages=30)])
-def test_passes_over_the_cluster_give_the_model_of_a_single_task(noisy_rule, monkeypatch, learner):
-    monkeypatch.setattr(ensembles, "_FAN_IN", 3)
-    model = (F.col("ts") < 4000).cast("string")
-    in_one_task = TreeModels.fit(noisy_rule, list("abcd"), model, learner).by_name
-    in_passes = TreeModels.fit(noisy_rule.repartition(5), list("abcd"), model, learner, in_task_rows=0).by_name
-    assert set(in_passes) == {"true", "false"}
-    for name, ensemble in in_passes.items():
-        np.testing.assert_equal(vars(ensemble), vars(in_one_task[name]))
+@pytest.mark.parametrize("learner", [Forest(n_trees=10), Boosting(n_stages=3, max_pooled_rows=500)])
+def test_a_pooled_model_does_not_depend_on_how_its_rows_lie(noisy_rule, learner):
+    def signals(rows):
+        return direction.fit(rows, learner, list("abcd")).predict(noisy_rule).select("ts", "signal")
 
+    assert_same_rows(signals(noisy_rule), signals(noisy_rule.repartition(5).sortWithinPartitions("b")))
 
-def test_the_forest_agrees_with_that_of_mllib(noisy_rule):
-    past, future = noisy_rule.where("ts < 6000"), noisy_rule.where("ts >= 6000")
-    from_mllib = RandomForestClassifier(numTrees=50, maxDepth=6, minInstancesPerNode=10, weightCol="weight", seed=42)
-    models = [direction.fit(past, learner, list("abcd")) for learner in (Forest(n_trees=50), from_mllib)]
 
-    ours, theirs = (model.predict(future).where("signal = target").count() / 6000 for model in models)
+def test_the_bound_limits_the_rows_fitted_on_but_not_those_scored(noisy_rule):
+    sets = {"few": F.col("ts") < 40, "many": F.col("ts") >= 40, "none": F.lit(False)}
+    for bound, expected in ((300, [40, 300]), (None, [40, 11_960])):
+        models = MLlibModels.fit(noisy_rule, list("abcd"), sets, Forest(n_trees=2, max_pooled_rows=bound))
+        assert [model.stages[0].summary.predictions.count() for model in models.by_name.values()] == expected
+    scored = models.add_signal(noisy_rule, list("abcd"), F.when(F.col("ts") > 9, "many").when(F.col("ts") > 4, "none"))
+    assert tuple(scored.agg(F.count("*"), F.count("signal")).first()) == (12_000, 11_990)
+
+
+def test_the_forest_of_a_single_series_agrees_with_that_of_mllib(noisy_rule):
+    is_past, learner = F.col("ts") < 6000, Forest(n_trees=50)
+    rows = noisy_rule.withColumns({"is_train": is_past, "is_test": ~is_past})
+    in_task = per_series.fit_and_predict(rows, BY_SYMBOL, lambda _: learner, inputs=list("abcd"))
+    pooled = direction.fit(noisy_rule.where(is_past), learner, list("abcd")).predict(noisy_rule.where(~is_past))
+    ours, theirs = (signals.where("signal = target").count() / 6000 for signals in (in_task, pooled))
     assert ours == pytest.approx(theirs, abs=0.015)
-    assert_same_rows(*(model.importances().drop("place") for model in models), tolerance=0.03)
+
+
+def test_only_a_symbol_without_earlier_rows_gets_the_scaling_of_the_market(spark):
+    rows = [(1, "SHORT", float(n)) for n in range(10)] + [(1, "LONG", 100.0)] * 90
+    past, later = spark.createDataFrame(rows, "fold int, symbol string, x double"), [(1, "SHORT"), (1, "NEW")]
+    scaling = Scaling.fit(past, ["x"], keys=("fold", "symbol"))
+    table = scaling.with_peer_fallback(spark.createDataFrame(later, "fold int, symbol string"), peers=["fold"]).table
+    assert {row.symbol: row.mean.x for row in table.collect()} == pytest.approx({"SHORT": 4.5, "LONG": 100, "NEW": 90.45})
 
 
 def test_kept_models_of_single_series_score_like_the_fits(noisy_rule):
@@ -81,9 +94,10 @@ def test_kept_models_of_single_series_score_like_the_fits(noisy_rule):
     assert_same_rows(per_series.predict(with_gaps, materialize(models, "models")), expected)
 
 
-def test_training_needs_an_input(spark):
-    with pytest.raises(ValueError, match="none of the columns"):
-        direction.train(series_of(spark, close=[1.0], target=[1]))
+@pytest.mark.parametrize(("inputs", "complaint"), [(None, "none of the"), ([], "none of the"), (["close", "x"], "lacks")])
+def test_training_needs_its_inputs(spark, inputs, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        direction.train(series_of(spark, close=[1.0], target=[1]), inputs=inputs)
 
 
 @running([training.train_direction_model, training.train_boosted_model, training.train_baseline_model], "medium_tables")
@@ -126,7 +140,7 @@ def test_a_model_per_symbol(run):
 
     models = pd.read_parquet(run.out_dir / "models")
     assert sorted(models["symbol"]) == sorted(set(expected["symbol"]))
-    assert len(Ensemble.from_bytes(models["ensemble"][0]).feature) == 200 and len(models["scale"][0]) == 13
+    assert len(Ensemble.from_bytes(models["ensemble"][0]).roots) == 200 and len(models["scale"][0]) == 13
 
 
 @running([training.feature_importance], "medium_tables")
@@ -147,6 +161,43 @@ def test_every_bar_with_indicators_of_a_trained_symbol_is_scored(run):
     assert (result["signal"].isin([-1, 0, 1]) == result["scored"]).all() and mean_recall(result) > 0.38
 
 
+@running([training.score_with_saved_models], "odd_tables")
+def test_saved_models_score_any_part_of_the_bars_alike(spark, run, tmp_path):
+    result, model_dir = run.result.to_pandas(), run.out_dir / "model"
+    earlier = write_tables(tmp_path / "earlier", daily_bars=[r for r in market_rows()["daily_bars"] if r[-1].year < 2024])
+    targets = sql_result("training_rows", run.data_dir).to_pandas()[["symbol", "ts", "target"]]
+    bars = sql_result("daily_indicators", run.data_dir).to_pandas().merge(targets, how="left")
+    trained = bars["symbol"].isin(sql_result("training_rows", earlier)["symbol"].to_pylist())
+    bars["scored"] = bars[list(INDICATORS)].notna().all(axis=1) & trained
+    assert_same_rows(result.drop(columns=["regime_label", "signal"]), bars[["symbol", "ts", "scored", "target"]])
+    assert result[["regime_label", "signal"]].notna().eq(result["scored"], axis=0).all(axis=None)
+
+    saved = {file: file.stat().st_mtime_ns for file in model_dir.rglob("*")}
+    alone = write_tables(tmp_path / "alone", daily_bars=[r for r in market_rows()["daily_bars"] if r[0] == "AAA"])
+    cli.main(["score", "--data", alone, "--model", str(model_dir), "--out", str(tmp_path)])
+    assert_same_rows(pd.read_parquet(tmp_path / "signals"), result[result["symbol"] == "AAA"])
+    assert {file: file.stat().st_mtime_ns for file in model_dir.rglob("*")} == saved
+    with pytest.raises(FileNotFoundError):
+        training.score_with_saved_models(spark, alone, model_dir=str(tmp_path / "absent"))
+
+
+def test_feature_sets_are_compared_on_the_folds_of_the_usual_model(spark, odd_tables, tmp_path):
+    learner, omissions = Forest(n_trees=10), {name: training.OMISSIONS[name] for name in ("no_returns", "no_regime")}
+    scores = training.compare_feature_sets(spark, odd_tables, str(tmp_path), learner, omissions).toPandas()
+    figures = ["fold", "train_rows", "test_rows", "accuracy", "mean_recall"]
+    usual = training.train_direction_model(spark, odd_tables, learner=learner).toPandas().sort_values("fold")
+    assert_same_rows(scores.loc[scores["feature_set"] == "all", figures], usual[figures])
+
+    rows, written = with_folds(sql_result("training_rows", odd_tables).to_pandas()), tmp_path / "test_predictions"
+    for name, own in scores.sort_values("fold").groupby("feature_set"):
+        predictions = pd.read_parquet(written, filters=[("feature_set", "==", name)])
+        assert_same_rows(own[figures], expected_scores(rows, predictions)[figures])
+        assert list(own["mean_recall"] - own["recall_change"]) == pytest.approx(list(usual["mean_recall"]))
+        assert set(own["n_inputs"]) == {13 - len(omissions.get(name, ()))}
+    lists = pd.read_parquet(tmp_path / "feature_lists").set_index("feature_set")
+    assert list(lists.loc["no_returns", "regime_features"]) == ["vol_21d", "rsi_14", "macd_hist"]
+
+
 @running([training.walk_forward_predictions], "medium_tables")
 def test_walk_forward_signals_beat_chance(run):
     result = run.result.to_pandas()
@@ -171,13 +222,19 @@ def test_walk_forward_signals_ignore_later_prices(spark, odd_tables, tmp_path):
     assert len(other) == len(result) > len(other.merge(result))
 
 
-def test_tuning_moves_on_from_the_best_trial(spark, odd_tables):
-    trials = tuning.tune_study_settings(spark, odd_tables, n_generations=2).toPandas().sort_values("trial")
+def test_tuning_moves_on_from_the_best_trial_which_a_study_can_repeat(spark, odd_tables, tmp_path):
+    table = tuning.tune_study_settings(spark, odd_tables, str(tmp_path), n_generations=2)
+    trials = table.toPandas().sort_values("trial")
     settings = trials[list(tuning.SEARCH_SPACE)]
     assert len(settings.drop_duplicates()) == 6 and settings.iloc[0].tolist() == [3, 5, 0.002, 200, 6, 10]
     assert list(trials.index[trials["is_best"]]) == [trials["sharpe"].idxmax()]
 
     leader = settings.loc[trials.loc[trials["generation"] == 1, "sharpe"].idxmax()]
     assert ((settings[trials["generation"] == 2] != leader).sum(axis=1) == 2).all()
-    lengths = sql_result("training_rows", odd_tables).to_pandas().groupby("symbol").size()
-    assert trials["test_rows"].iloc[0] == (lengths // 4 * 3).sum() and trials["accuracy"].iloc[0] > 1 / 3
+    n_tested = (with_folds(sql_result("training_rows", odd_tables).to_pandas())["fold"] > 0).sum()
+    assert set(trials["test_rows"]) == {n_tested} and trials["accuracy"].iloc[0] > 1 / 3
+
+    best = tuning.Trial(**table.where("is_best").select(*tuning.SEARCH_SPACE).first().asDict())
+    study.out_of_sample_run(spark, odd_tables, str(tmp_path), best.study)
+    tuned = pd.read_parquet(tmp_path / "best_signals")
+    assert_same_rows(pd.read_parquet(tmp_path / "results" / "backtest_results")[list(tuned)], tuned)

@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from tests import brute_force
+from tests.market import market_rows, write_tables
 from tests.support import assert_same_rows, column, running, series_of, sql_result
 from tidemark.columns import REGIME_FEATURES, REGIME_NAMES
 from tidemark.models.regimes import RegimeModel
@@ -40,6 +41,12 @@ def test_clustering_needs_a_feature(spark):
         RegimeModel.fit_each(series_of(spark, close=[1.0]))
 
 
+@pytest.mark.parametrize("features", [[], ["rsi_14", "absent"]])
+def test_a_given_feature_list_must_be_usable(spark, odd_tables, features):
+    with pytest.raises(ValueError, match="columns"):
+        regimes.detect_regimes(spark, odd_tables, regime_features=features)
+
+
 @running([regimes.detect_regimes], "odd_tables")
 def test_regimes_per_symbol(spark, run):
     result = run.result.to_pandas()
@@ -125,7 +132,18 @@ def test_refitting_stored_models(spark, run):
     assert_same_rows(read_table(spark, str(run.out_dir), "regime_models")[centres], run.result.select(centres))
 
 
-@running([regimes.approx_silhouette], "odd_tables", "small_tables")
+@pytest.fixture(scope="module")
+def outlier_tables(tmp_path_factory) -> str:
+    """A market in which one made-up bar is a thousand times too dear, with models of one and of two features."""
+    bars = market_rows()["daily_bars"]
+    bad = sorted(row for row in bars if row[0] == "UP")[-3]
+    bad[2:7] = [price * 1000 for price in bad[2:7]]
+    models = [(model, number, "macd_hist", 0.0, 0.3, number - 1.0) for model in (1, 2) for number in range(3)]
+    models += [(2, number, "return_1d", 0.0, 0.01, number - 1.0) for number in range(3)]
+    return write_tables(tmp_path_factory.mktemp("outlier_tables"), daily_bars=bars, regime_models=models)
+
+
+@running([regimes.approx_silhouette], "odd_tables", "small_tables", "outlier_tables")
 def test_the_estimated_silhouette_is_close_to_the_exact_one(run):
     assigned = sql_result("assign_regimes", run.data_dir).to_pandas().dropna(subset="regime")
     assigned = assigned.merge(sql_result("daily_indicators", run.data_dir).to_pandas())

@@ -1,15 +1,16 @@
 import logging
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from tests.market import HEADER, as_table
+from tests.market import HEADER, as_table, market_rows, write_tables
 from tests.support import assert_same_rows, sql_result
 from tidemark.operators.cleaning import clean
-from tidemark.plans import bars, cache, features, inputs, runs
+from tidemark.plans import bars, cache, features, inputs, intraday, runs, strategy
 from tidemark.sources import bar_files, text_files
 from tidemark.sources.tables import read_table, write_table
 from tidemark.sources.workspace import dropping_intermediates, materialize
@@ -44,6 +45,31 @@ def test_only_tables_are_overwritten(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_failed_write_leaves_the_earlier_table_and_a_replaced_one_is_kept(spark, tmp_path):
+    path = str(tmp_path / "table")
+    write_table(spark.range(3), path)
+    with pytest.raises(Exception, match="lost"):
+        write_table(spark.range(9).select(F.when(F.col("id") < 8, 0).otherwise(F.raise_error("lost"))), path)
+    assert spark.read.parquet(path).count() == 3 and [entry.name for entry in tmp_path.iterdir()] == ["table"]
+
+    assert write_table(spark.read.parquet(path).where("id > 0"), path).count() == 2
+    assert [len(pd.read_parquet(old)) for old in tmp_path.glob("_replaced/*/table")] == [3]
+
+
+def test_the_position_report_covers_every_row(spark, odd_tables, tmp_path):
+    strategy.generate_positions(spark, odd_tables, str(tmp_path))
+    rows = sql_result("generate_positions", odd_tables).to_pandas()
+    by_size = rows.assign(size=rows["position"], bear=rows["regime_label"] == "Bear").groupby(["symbol", "size"])
+    expected = by_size.agg(n_rows=("ts", "size"), n_bear_rows=("bear", "sum"), total_cost=("trade_cost", "sum"))
+    assert_same_rows(pd.read_parquet(tmp_path / "position_report"), expected.reset_index())
+
+
+def test_ordered_bars_are_stored_in_order(spark, odd_tables, tmp_path):
+    n_bars = intraday.order_bars(spark, odd_tables, str(tmp_path)).count()
+    files = [pd.read_parquet(file).set_index(["symbol", "ts"]) for file in tmp_path.glob("*/*.parquet")]
+    assert sum(map(len, files)) == n_bars and all(rows.index.is_monotonic_increasing for rows in files)
+
+
 def test_csv_tables_keep_odd_text_and_every_digit(spark, tmp_path):
     texts = enumerate(["", None, " padded ", 'a "quote", a comma', "two\nlines"])
     rows = spark.createDataFrame([(n, text, 0.1 / 3**n) for n, text in texts], "n int, text string, x double")
@@ -111,8 +137,20 @@ def test_a_folder_reads_like_the_table_and_bad_lines_are_set_aside(spark, odd_ta
 
 
 def test_loading_caches_what_it_fetched_and_touches_nothing_else(spark, odd_tables, tmp_path):
-    loaded = cache.load_bars(spark, odd_tables, str(tmp_path))
-    assert loaded.drop("source").subtract(bar_files.read_bar_files(spark, str(tmp_path / "cache"))).isEmpty()
+    folder = str(tmp_path / "cache")
+    text_files.write_text_files(read_table(spark, odd_tables, "cache_files"), folder)
+    loaded = cache.load_bars(spark, odd_tables, cache_dir=folder)
+    assert_same_rows(loaded, sql_result("load_bars", odd_tables))
+    assert loaded.drop("source").subtract(bar_files.read_bar_files(spark, folder)).isEmpty()
     for file in pd.read_parquet(f"{odd_tables}/cache_files.parquet").itertuples():
         unchanged = (tmp_path / "cache" / file.file_name).read_bytes() == file.content.encode()
         assert unchanged == (file.file_name != "^B=X_raw.csv")
+
+
+def test_a_stray_file_cannot_fail_a_load_and_only_fetched_files_are_written(spark, odd_tables, tmp_path):
+    tables = market_rows()
+    tables["cache_files"].append(("x" * 300 + ".bak", datetime(2024, 1, 1), ""))
+    loaded = cache.load_bars(spark, write_tables(tmp_path / "tables", **tables), str(tmp_path))
+    assert_same_rows(loaded, sql_result("load_bars", odd_tables))
+    fetched = {f"{row.symbol}_raw.csv" for row in loaded.where("source = 'provider'").collect()}
+    assert {file.name for file in (tmp_path / "cache").iterdir()} == fetched

@@ -1,6 +1,7 @@
 from contextlib import contextmanager
 from datetime import datetime
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,6 +51,32 @@ def test_many_appends_are_gathered(spark, tmp_path, monkeypatch):
     assert len(store.folders()) == 1 and sorted(row.id for row in store.read().collect()) == list(range(5))
 
 
+def test_replacing_series_writes_no_others_until_the_store_is_compacted(spark, tmp_path):
+    def generation(number: int, step: int):
+        return spark.range(0, 400, step).withColumn("generation", F.lit(number))
+
+    store = Store(spark, str(tmp_path))
+    store.commit(generation(0, 1))
+    for number, step in ((1, 4), (2, 8)):
+        before = store.folders()
+        store.commit(generation(number, step).where("id > 0"), retiring=generation(number, step).select("id"))
+        assert store.folders()[:-1] == before and len(pd.read_parquet(store.folders()[-1])) == 400 // step - 1
+
+    expected = {key: (key % 4 == 0) + (key % 8 == 0) for key in range(1, 400)}
+    assert sorted(store.read().collect()) == list(expected.items()) and not store.superseded()
+    store.compact()
+    assert sorted(store.read().collect()) == list(expected.items()) and len(store.superseded()) == 3
+    assert not any(old in file for old in store.superseded() for file in store.read().inputFiles())
+
+
+def test_gathering_folders_does_not_revive_a_replaced_series(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidemark.sources.store._MAX_FOLDERS", 2)
+    store = Store(spark, str(tmp_path))
+    for number in range(4):
+        store.commit(spark.range(4 - number).withColumn("generation", F.lit(number)), retiring=spark.range(4 - number))
+    assert sorted(store.read().collect()) == [(0, 3), (1, 2), (2, 1), (3, 0)]
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = Store(spark, str(tmp_path), "id"), Store(spark, str(tmp_path), "id")
     first.commit(spark.range(1))
@@ -98,7 +125,7 @@ def test_the_updated_feature_store_equals_a_rebuild(spark, tmp_path):
     with stopped_before_commit(2):
         stores.update_feature_store(spark, data_dir, folder)
     first_version, rebuilt = sql_result("build_features", earlier), sql_result("build_features", data_dir).to_pandas()
-    assert_same_rows(Store(spark, folder).read(), first_version)
+    assert_same_rows(Store(spark, folder).read().where("NOT is_new").drop("is_new"), first_version)
 
     known = set(zip(first_version["symbol"].to_pylist(), first_version["ts"].to_pylist()))
     is_new = [key not in known for key in zip(rebuilt["symbol"], rebuilt["ts"])]
@@ -106,4 +133,4 @@ def test_the_updated_feature_store_equals_a_rebuild(spark, tmp_path):
 
     # Without its deliveries, the retired symbol would lose its rows if it were recomputed.
     without = write_tables(tmp_path / "without", daily_bars=[row for row in deliveries if row[0] != "OLD"])
-    assert_same_rows(stores.update_feature_store(spark, without, folder).drop("is_new"), rebuilt)
+    assert_same_rows(stores.update_feature_store(spark, without, folder), rebuilt.assign(is_new=is_new))

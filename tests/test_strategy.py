@@ -1,12 +1,16 @@
 """Labels, folds, positions and returns on examples that can be worked out by hand."""
 
 import math
+from itertools import product
 
+import numpy as np
+import pandas as pd
 import pytest
 
+from tests import brute_force
 from tests.support import column, series_of
 from tidemark import BY_SYMBOL, Strategy
-from tidemark.operators import backtest, folds, performance, regime_labels
+from tidemark.operators import backtest, confidence, evaluation, folds, performance, regime_labels
 from tidemark.operators.labels import label_directions
 from tidemark.operators.positions import add_positions
 
@@ -85,6 +89,72 @@ def test_unlabelled_rows_split_segments(spark):
     assert sorted(row[1:] for row in rows.collect()) == [(0, 2, "Bull", 2), (2, 3, "Bear", 1), (4, 5, "Bear", 2)]
 
 
+def test_class_report(spark):
+    rows = series_of(spark, target=[-1, -1, 0, 1, 1, 1], signal=[-1, 1, 1, 1, 1, None])
+    assert {row[0]: pytest.approx(row[1:]) for row in evaluation.class_report(rows).collect()} == {
+        "sell": (1, 0.5, 2 / 3, 2, 0.6),
+        "hold": (0, 0, 0, 1, 0.6),
+        "buy": (0.5, 1, 2 / 3, 2, 0.6),
+        "macro": (0.5, 0.5, 4 / 9, 5, 0.6),
+        "weighted": (0.6, 0.6, 8 / 15, 5, 0.6),
+    }
+
+
+def test_class_weights_balance_each_training_set(spark):
+    rows = folds.add_period(series_of(spark, target=[1, 1, 1, -1, 0, 0]), n_folds=2)
+    weights = folds.balancing_weights(rows, n_folds=2).collect()
+    assert {(row.fold, row.target): row.weight for row in weights} == {(1, 1): 1, (2, 1): 4 / 6, (2, -1): 2}
+
+
+def test_rolling_sharpe_and_annualised_return(spark):
+    results = backtest.evaluate(series_of(spark, position=[1.0] * 4, return_1d=[0.0, 0.01, 0.02, 0.03]))
+    ratios = column(backtest.add_risk_series(results, span=3), "rolling_sharpe")
+    assert ratios == pytest.approx([None, None, 252**0.5, 2 * 252**0.5])
+    half_a_year = backtest.evaluate(series_of(spark, position=[0.5] * 126, return_1d=[0.0] * 125 + [0.2]))
+    assert tuple(performance.report(half_a_year)[["ann_return_pct", "bh_ann_return_pct"]].first()) == (21, 44)
+
+
+def test_drawdown_episodes(spark):
+    equity = series_of(spark, equity_curve=[100.0, 90.0, 80.0, 100.0, 120.0, 90.0, 90.0])
+    spells = performance.underwater_spells(equity, BY_SYMBOL).collect()
+    assert sorted(row[1:] for row in spells) == [(1, 2, 3, 2, -0.2), (5, 5, None, 2, -0.25)]
+
+
+def test_stable_labels_and_transitions(spark):
+    labels = series_of(spark, regime_label=["Bull", "Bull", "Bear", "Bull", "Bear", "Bear", None, "Bull"])
+    stable = regime_labels.add_stable_label(labels, min_days=2)
+    assert column(stable, "stable_label") == [None, *["Bull"] * 4, *["Bear"] * 3]
+    assert column(stable, "switched") == [day == 5 for day in range(8)]
+    assert {row[1:3]: row[3:] for row in regime_labels.transitions(labels).collect()} == {
+        ("Bull", "Bull"): (1, 1 / 3),
+        ("Bull", "Bear"): (2, 2 / 3),
+        ("Bear", "Bull"): (1, 0.5),
+        ("Bear", "Bear"): (1, 0.5),
+    }
+
+
+def test_trades_run_from_entry_to_exit(spark):
+    rows = series_of(spark, position=[0.0, 1.0, 0.5, -1.0, 0.0, 1.0], return_1d=[0.3, 0.3, 0.1, 0.2, -0.05, 0.3])
+    trades = sorted(row[1:] for row in backtest.list_trades(rows).collect())
+    assert list(map(pytest.approx, trades)) == [(1, 3, 1, 2, 1, 0.21), (3, 4, -1, 1, 1, 0.05), (5, None, 1, 1, 1, 0)]
+
+
+def test_the_sharpe_gain_interval_is_that_of_all_possible_resamples(spark):
+    held = np.random.default_rng(0).normal(0, 0.01, 11)
+    days = pd.DataFrame({"strategy_returns": np.where(np.arange(11) < 3, held, 0.0), "return_1d": held})
+
+    def gain(starts) -> float:
+        drawn = days.iloc[[(start + step) % 11 for start in starts for step in range(4)][:11]]
+        return np.subtract(*(brute_force.headline_figures(drawn[name])[1] for name in days))
+
+    gains, results = np.array([gain(starts) for starts in product(range(11), repeat=3)]), series_of(spark, **days)
+    row = confidence.sharpe_gain_intervals(results, block_rows=4).first()
+    assert (row.n_days, row.sharpe_gain) == (11, pytest.approx(gain([0, 4, 8])))
+    assert [(gains < bound).mean() for bound in (row.gain_low, row.gain_high)] == pytest.approx([0.025, 0.975], abs=0.015)
+    assert row.share_better == pytest.approx((gains > 1e-9).mean(), abs=0.04)
+    assert confidence.sharpe_gain_intervals(results, block_rows=11).isEmpty()
+
+
 @pytest.mark.parametrize(
     "operator", [label_directions, add_positions, backtest.evaluate, regime_labels.segments, regime_labels.return_stats]
 )

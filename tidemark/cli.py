@@ -1,4 +1,4 @@
-"""The command line: ``tidemark study``, ``tidemark run`` and ``tidemark jobs``."""
+"""The command line: ``tidemark study``, ``tidemark score``, ``tidemark run`` and ``tidemark jobs``."""
 
 import argparse
 import importlib
@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark import plans
 from tidemark.operators.cleaning import clean
 from tidemark.plans import inputs
-from tidemark.plans.study import run_study
+from tidemark.plans.cache import load_bars
+from tidemark.plans.study import run_study, study_loaded_bars
+from tidemark.plans.training import score_with_saved_models
 from tidemark.session import build_session
 from tidemark.settings import LEARNERS, Strategy, Study
 from tidemark.sources.bar_files import read_bar_files
@@ -58,12 +60,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="folder for the job's tables and its 'result'")
     run.set_defaults(command=_run_job)
 
+    score = commands.add_parser("score", help="score bars with saved models, without fitting anything")
+    score.add_argument("--data", required=True, help="folder with the table daily_bars")
+    score.add_argument("--model", required=True, help="the 'model' folder of a study or a training job")
+    score.add_argument("--out", required=True, help="folder for the table 'signals'")
+    score.set_defaults(command=_score)
+
     default, switch = Study(), argparse.BooleanOptionalAction
     study = commands.add_parser("study", parents=[shared], help="run the whole study, from bars to performance")
-    source = study.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help="folder with the table daily_bars")
-    source.add_argument("--cache-dir", help="folder of <symbol>_raw.csv files")
-    study.add_argument("--symbols", nargs="+", help="default: all")
+    study.add_argument("--data", help="folder with the provider's table daily_bars")
+    study.add_argument("--cache-dir", help="folder of <symbol>_raw.csv files; with --data, missing ones are fetched")
+    study.add_argument("--force-download", action=switch, help="fetch symbols even if they are cached")
+    study.add_argument("--symbols", nargs="+", help="default: all, or with both sources those in run_configs")
     study.add_argument("--start", type=date.fromisoformat, default=default.start)
     study.add_argument("--end", type=date.fromisoformat, default=default.end, help="exclusive")
     study.add_argument("--model-type", choices=sorted(LEARNERS), default="rf", help="forest or boosted trees")
@@ -97,7 +105,14 @@ def _run_job(options: argparse.Namespace) -> None:
     result.show(options.show, truncate=False)
 
 
+def _score(options: argparse.Namespace) -> None:
+    score_with_saved_models(_session(), options.data, options.out, options.model).show(truncate=False)
+
+
 def _run_study(options: argparse.Namespace) -> None:
+    data, cache_dir = options.data, options.cache_dir
+    if not data and (not cache_dir or options.force_download):
+        raise SystemExit("A study needs --data or --cache-dir, and --force-download needs --data.")
     strategy = Strategy(
         allow_short=options.allow_short,
         confirmation_bars=options.confirmation_bars,
@@ -106,8 +121,13 @@ def _run_study(options: argparse.Namespace) -> None:
     )
     symbols = tuple(options.symbols) if options.symbols else None
     study = Study(symbols, options.start, options.end, learner=LEARNERS[options.model_type], strategy=strategy)
-    spark = _session()
-    bars = inputs.daily_bars(spark, options.data) if options.data else clean(read_bar_files(spark, options.cache_dir))
-    result = run_study(bars, options.stage_dir, options.results_dir, study, options.format)
+    spark, folders = _session(), (options.stage_dir, options.results_dir)
+    if data and cache_dir:
+        selection = (study.start, study.end, symbols, options.force_download)
+        loaded = load_bars(spark, data, f"{options.stage_dir}/loaded", cache_dir, *selection)
+        result = study_loaded_bars(loaded, *folders, study, options.format)
+    else:
+        bars = inputs.daily_bars(spark, data) if data else clean(read_bar_files(spark, cache_dir))
+        result = run_study(bars, *folders, study, options.format)
     result.fold_scores.orderBy("fold").show(truncate=False)
     result.report.orderBy("symbol").show(options.show, truncate=False)

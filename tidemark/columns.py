@@ -53,6 +53,12 @@ def present_columns(rows: DataFrame, wanted: Sequence[str]) -> list[str]:
     return present
 
 
+def chosen_columns(rows: DataFrame, chosen: Sequence[str] | None, default: Sequence[str]) -> list[str]:
+    """The ``chosen`` columns, which must all exist, or without a choice those of ``default`` that are present."""
+    require_columns(rows, chosen or ())
+    return present_columns(rows, default if chosen is None else chosen)
+
+
 def input_columns(rows: DataFrame, keys: Sequence[str] = BAR_KEY) -> list[str]:
     """The columns that a model may learn from: all but keys, bar values and anything taken from the future."""
     withheld = {*keys, *DELIVERED_VALUES, *FUTURE_COLUMNS}

@@ -72,6 +72,11 @@ def silhouettes(
     return np.divide(outside - inside, larger, out=np.zeros(len(scored)), where=(peers > 0) & (larger > 0))
 
 
+def mean_silhouette(points: np.ndarray, labels: np.ndarray) -> float:
+    """The mean of all the points' exact silhouettes."""
+    return silhouettes(points, labels, np.ones(len(points)), np.zeros(len(points)), np.arange(len(points))).mean()
+
+
 def _spread_out_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator):
     """Greedy k-means++: each centre is the best of a few points drawn by their distance from the earlier ones."""
     centres = points[[random.choice(len(points), p=weights / weights.sum())]]

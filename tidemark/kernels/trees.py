@@ -1,56 +1,30 @@
-"""A fitted ensemble of decision trees over standardised inputs."""
+"""A fitted ensemble of decision trees for one series."""
 
 import io
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-N_CLASSES = 3
-# Inputs are held as whole-number codes: 128 steps per standard deviation, out to 8 deviations either way.
-N_CODES, CODES_PER_UNIT = 2048, 128
-# Leaf scores are whole multiples of this fraction, so that they add up exactly in any order.
-SCORE_UNIT = 2.0**-24
-# Trees are applied a few at a time, so that arrays of this many tree-row pairs stay in the processor's cache.
-PAIRS_AT_ONCE = 1 << 15
-
-
-def encode(inputs: np.ndarray) -> np.ndarray:
-    """The codes of a rows-by-inputs matrix, as inputs by rows."""
-    codes = np.clip(np.rint(inputs * CODES_PER_UNIT) + N_CODES // 2, 0, N_CODES - 1)
-    return np.ascontiguousarray(codes.T, dtype=np.int16)
-
-
-def slices(start: int, stop: int, length: int) -> Iterator[slice]:
-    """Consecutive slices of ``length``, or of 1 if that is 0, which cover the range."""
-    length = max(length, 1)
-    return (slice(first, min(first + length, stop)) for first in range(start, stop, length))
-
 
 @dataclass
 class Ensemble:
-    """Complete binary trees whose nodes are numbered level by level.
+    """The nodes of all trees in flat arrays, and where each tree has its root.
 
-    ``feature`` and ``threshold`` are indexed by tree and node: a row goes right if its code exceeds the threshold,
-    which none does in a node without a split. ``leaf_scores`` is indexed by class, tree and leaf, and ``gains``
-    by tree and input.
+    A row moves on to node ``left``, or to the one after it if its ``feature`` exceeds the ``threshold``. A leaf has
+    an infinite threshold and leads to itself. ``scores`` has a row per class and a column per node.
     """
 
+    roots: np.ndarray
+    left: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
-    leaf_scores: np.ndarray
-    gains: np.ndarray
+    scores: np.ndarray
 
     @classmethod
-    def unsplit(cls, n_trees: int, depth: int, n_inputs: int) -> "Ensemble":
-        if not 1 <= depth <= 8:
-            raise ValueError(f"The tree depth must be between 1 and 8, not {depth}.")
-        return cls(
-            feature=np.zeros((n_trees, 2**depth - 1), np.int16),
-            threshold=np.full((n_trees, 2**depth - 1), N_CODES, np.int16),
-            leaf_scores=np.zeros((N_CLASSES, n_trees, 2**depth), np.int32),
-            gains=np.zeros((n_trees, n_inputs)),
-        )
+    def of(cls, parts: list["Ensemble"]) -> "Ensemble":
+        starts = np.cumsum([0, *(len(part.left) for part in parts)])
+        fields = [(p.roots + start, p.left + start, p.feature, p.threshold, p.scores) for p, start in zip(parts, starts)]
+        return cls(*(np.concatenate(arrays, axis=-1) for arrays in zip(*fields)))
 
     @classmethod
     def from_bytes(cls, content: bytes) -> "Ensemble":
@@ -61,38 +35,18 @@ class Ensemble:
         np.savez_compressed(buffer, **vars(self))
         return buffer.getvalue()
 
-    def predict(self, inputs: np.ndarray) -> np.ndarray:
-        """The class, -1, 0 or 1, with the highest score for each row."""
-        scores = np.zeros((N_CLASSES, len(inputs)), np.int64)
-        for rows in slices(0, len(inputs), PAIRS_AT_ONCE):
-            self.add_scores(scores[:, rows], encode(inputs[rows]), 0, len(self.feature))
-        return (scores.argmax(axis=0) - 1).astype(np.int32)
-
-    def importances(self) -> np.ndarray:
-        """Each input's share of a tree's gain, averaged over the trees that split; all 0 if none does."""
-        gains = self.gains[self.gains.any(axis=1)]
-        return (gains / gains.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(gains), 1)
-
-    def add_scores(self, scores: np.ndarray, codes: np.ndarray, first: int, last: int) -> None:
-        """Add the class scores of the trees from ``first`` up to ``last`` to a classes-by-rows matrix."""
-        n_leaves = self.leaf_scores.shape[2]
-        for trees in slices(first, last, PAIRS_AT_ONCE // codes.shape[1]):
-            leaves = self.locate(codes, trees, level=n_leaves.bit_length() - 1)
-            for total, per_leaf in zip(scores, self.leaf_scores[:, trees]):
-                voting = np.flatnonzero(per_leaf.any(axis=1))
-                if len(voting):
-                    total += per_leaf.take(leaves[voting] + n_leaves * voting[:, None]).sum(axis=0, dtype=np.int64)
+    def leaves(self, inputs: np.ndarray) -> np.ndarray:
+        """The leaf that each row reaches, by tree and row."""
+        nodes, row_starts = np.repeat(self.roots[:, None], len(inputs), axis=1), np.arange(len(inputs)) * inputs.shape[1]
+        values = inputs.ravel()
+        while np.isfinite(thresholds := self.threshold[nodes]).any():
+            nodes = self.left[nodes] + (values[row_starts + self.feature[nodes]] > thresholds)
+        return nodes
 
-    def locate(self, codes: np.ndarray, trees: slice, level: int) -> np.ndarray:
-        """For each of the trees and rows, the node that the row reaches on that level, counted from the left.
+    def class_scores(self, inputs: np.ndarray) -> np.ndarray:
+        """The sum of all trees' scores, by class and row."""
+        return self.scores.take(self.leaves(inputs), axis=1).sum(axis=1)
 
-        Testing every row against all nodes of a level is faster than looking up each row's own node.
-        """
-        feature, threshold = self.feature[trees], self.threshold[trees]
-        node = np.zeros((len(feature), codes.shape[1]), np.uint8)
-        for width in (2**above for above in range(level)):
-            nodes = slice(width - 1, 2 * width - 1)
-            turns_right = codes[feature[:, nodes]] > threshold[:, nodes, None]
-            turns_right &= node[:, None] == np.arange(width, dtype=np.uint8)[:, None]
-            node += node + turns_right.any(axis=1)
-        return node
+    def predict(self, inputs: np.ndarray) -> np.ndarray:
+        """The class, -1, 0 or 1, with the highest score for each row."""
+        return (self.class_scores(inputs).argmax(axis=0) - 1).astype(np.int32)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.kernels.geometry import MAX_ITERATIONS, k_means
-from tidemark.operators.grid import summarise_on_grid
+from tidemark.operators.grid import summarise_on_fixed_grid
 from tidemark.session import spread
 from tidemark.settings import SEED
 
@@ -124,7 +124,7 @@ def fit_clusters(points: DataFrame, axes: Sequence[str], sizes: Mapping[int, int
         centres = k_means(cells[axes].to_numpy(), cells["n_rows"].to_numpy(float), sizes[key[0]], SEED, n_starts=3)
         return pd.DataFrame({"model_id": key, "centres": [None if centres is None else centres.tolist()]})
 
-    summary = spread(summarise_on_grid(points, ["model_id"], axes), "model_id").groupBy("model_id")
+    summary = spread(summarise_on_fixed_grid(points, ["model_id"], axes), "model_id").groupBy("model_id")
     starts = {}
     for model_id, centres in summary.applyInPandas(search, "model_id bigint, centres array<array<double>>").collect():
         if centres is None:

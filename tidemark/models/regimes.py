@@ -5,13 +5,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.columns import BEAR, BULL, REGIME_FEATURES, SIDEWAYS, present_columns
+from tidemark.columns import BEAR, BULL, REGIME_FEATURES, SIDEWAYS, chosen_columns
 from tidemark.functions.scalars import all_finite
 from tidemark.functions.series import BY_SYMBOL, Series
-from tidemark.kernels.geometry import k_means, mean_and_scale
+from tidemark.kernels.geometry import k_means, mean_and_scale, mean_silhouette, squared_distances
 from tidemark.models.clustering import add_nearest, fit_clusters
 from tidemark.models.scaling import Scaling, scaled_names
 from tidemark.session import spread
@@ -38,27 +38,35 @@ class RegimeModel:
         cls,
         rows: DataFrame,
         series: Series = BY_SYMBOL,
-        features: Sequence[str] = REGIME_FEATURES,
-        n_regimes: int | Column = N_REGIMES,
+        features: Sequence[str] | None = None,
+        n_regimes: int = N_REGIMES,
+        with_silhouette: bool = False,
     ) -> "RegimeModel":
-        """Cluster every daily series by itself, on those of ``features`` that are present, in one shuffle."""
-        features = present_columns(rows, features)
+        """Cluster every daily series by itself, on ``features`` or the usual ones that are present, in one shuffle.
+
+        ``with_silhouette`` also measures each clustering while its days are at hand; see ``silhouettes``.
+        """
+        features = chosen_columns(rows, features, REGIME_FEATURES)
         ranked_by, order = features.index(_ranking_feature(features)), series.order
 
         def fit(key: tuple, days: pd.DataFrame) -> pd.DataFrame:
             values = days.sort_values(order)[features].to_numpy(float)
             mean, scale = mean_and_scale(values)
-            centres = k_means((values - mean) / scale, np.ones(len(values)), days["_k"].iloc[0], SEED)
-            # A centre is the mean of its days, and scaling keeps their order.
-            ranked = [] if centres is None else centres[centres[:, ranked_by].argsort(kind="stable")].tolist()
-            return pd.DataFrame([(*key, len(values), dict(zip(features, mean)), dict(zip(features, scale)), ranked)])
+            points, ranked, silhouette = (values - mean) / scale, [], None
+            if (centres := k_means(points, np.ones(len(points)), n_regimes, SEED)) is not None:
+                # A centre is the mean of its days, and scaling keeps their order.
+                ranked = centres[centres[:, ranked_by].argsort(kind="stable")].tolist()
+                if with_silhouette:
+                    silhouette = mean_silhouette(points, squared_distances(centres, points).argmin(axis=0))
+            scaling = dict(zip(features, mean)), dict(zip(features, scale))
+            return pd.DataFrame([(*key, len(values), *scaling, ranked, silhouette)])
 
         per_feature = f"struct<{', '.join(f'`{name}`: double' for name in features)}>"
         schema = (
             f"{rows.select(*series.keys).schema.toDDL()}, n_rows bigint, mean {per_feature}, scale {per_feature}, "
-            "centres array<array<double>>"
+            "centres array<array<double>>, silhouette double"
         )
-        points = rows.where(all_finite(*features)).select(*series.row_key, *features, F.lit(n_regimes).alias("_k"))
+        points = rows.where(all_finite(*features)).select(*series.row_key, *features)
         return cls(spread(points, *series.keys).groupBy(*series.keys).applyInPandas(fit, schema))
 
     @classmethod
@@ -95,7 +103,12 @@ class RegimeModel:
 
     @property
     def scaling(self) -> Scaling:
-        return Scaling(self.table.drop("centres"))
+        return Scaling(self.table.drop("centres", "silhouette"))
+
+    def silhouettes(self) -> DataFrame:
+        """Each series' ``n_rows``, ``n_regimes`` and exact ``silhouette``, for a model that was fitted with it."""
+        n_regimes = F.array_size("centres").alias("n_regimes")
+        return self.table.select(*self.scaling.keys, "n_rows", n_regimes, "silhouette").where("n_regimes > 0")
 
     def assign(self, rows: DataFrame, neutral_if_unclustered: bool = False) -> DataFrame:
         """Add ``regime`` and ``regime_label`` by the nearest centre; null for incomplete rows and unknown series.
@@ -103,7 +116,7 @@ class RegimeModel:
         Regimes between the lowest and the highest are all called Sideways. So is, on request, every day of a
         series that could not be clustered.
         """
-        scaling = Scaling(self.table)
+        scaling = Scaling(self.table.drop("silhouette"))
         axes = [f"_{name}" for name in scaling.features]
         gaps = [f"(`{axis}` - centre[{index}])" for index, axis in enumerate(axes)]
         distances = F.expr(f"transform(centres, centre -> {' + '.join(f'{gap} * {gap}' for gap in gaps)})")

@@ -68,8 +68,8 @@ class Scaling:
         parts = {part: F.struct(*(f"{part}.`{name}`" for name in features)) for part in ("mean", "scale")}
         return Scaling(self.table.withColumns(parts))
 
-    def with_peer_fallback(self, wanted: DataFrame, peers: Sequence[str], min_rows: int) -> "Scaling":
-        """Cover every series in ``wanted``; one with fewer than ``min_rows`` rows gets its peers' average scaling.
+    def with_peer_fallback(self, wanted: DataFrame, peers: Sequence[str]) -> "Scaling":
+        """Cover every series in ``wanted``; one that was not fitted gets its peers' average scaling.
 
         Peers are the series that agree in the key columns ``peers``.
         """
@@ -77,7 +77,7 @@ class Scaling:
         for part in ("mean", "scale"):
             averages = ", ".join(f"sum({part}.`{name}` * n_rows) / sum(n_rows) AS `{name}`" for name in self.features)
             typical.append(F.expr(f"struct({averages})").alias(f"peer_{part}"))
-            chosen.append(F.when(F.col("n_rows") >= min_rows, F.col(part)).otherwise(F.col(f"peer_{part}")).alias(part))
+            chosen.append(F.coalesce(part, f"peer_{part}").alias(part))
         series = self.table.join(wanted.select(*self.keys).distinct(), self.keys, "full")
         table = series.join(self.table.groupBy(*peers).agg(*typical), list(peers))
         return Scaling(table.select(*self.keys, F.zeroifnull("n_rows").alias("n_rows"), *chosen))

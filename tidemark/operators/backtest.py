@@ -17,7 +17,7 @@ def net_return(returns: str, position: str, cost: Column | str, series: Series)
     return F.zeroifnull(series.lag(position) * F.col(returns) - F.zeroifnull(series.lag(cost)))
 
 
-def equity_curve(returns: str, series: Series, capital: float = STARTING_CAPITAL) -> Column:
+def equity_curve(returns: str, series: Series, capital: float | Column = STARTING_CAPITAL) -> Column:
     """The capital after compounding the returns up to this row, an unknown return counting as 0."""
     return F.product(F.zeroifnull(returns) + 1).over(series.so_far) * capital
 

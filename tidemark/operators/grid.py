@@ -1,26 +1,53 @@
-"""A summary of any number of standardised points that never exceeds a fixed size."""
+"""Summarising any number of points by the occupied cells of a grid that grows coarser towards the tails."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_CELLS = 28**4
-# Cells are equally wide in asinh units, so they grow towards the tails. The grid ends near 27 deviations.
+# Cells are equally wide in asinh units, and ``MAX_CELLS`` of them reach this far, to about 27 deviations.
 _EXTENT = 4.0
+_MOST_PER_AXIS = 1024
+# About this many points of a group decide where its cells lie. All points are then counted into those cells.
+_QUARTILE_POINTS = 4000
 
 
-def summarise_on_grid(points: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
-    """Per group, one row for each occupied ``cell``: its ``n_rows``, mean coordinates and total ``variance``.
-
-    Every point counts, and a group has at most ``MAX_CELLS`` cells.
-    """
-    per_axis = min(int(MAX_CELLS ** (1 / len(axes)) + 1e-9), 1024)
+def summarise_on_fixed_grid(points: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
+    """Per group of standardised points, at most ``MAX_CELLS`` rows: ``cell``, ``n_rows``, means and ``variance``."""
+    per_axis = min(int(MAX_CELLS ** (1 / len(axes)) + 1e-9), _MOST_PER_AXIS)
     steps = [f"floor((asinh(`{axis}`) + {_EXTENT}D) * {per_axis / (2 * _EXTENT)}D)" for axis in axes]
     cell = " + ".join(
         f"greatest(0, least({per_axis - 1}, {step})) * {per_axis**index}" for index, step in enumerate(steps)
     )
-    return points.groupBy(*keys, F.expr(cell).alias("cell")).agg(
+    return _summarise(points, keys, axes, F.expr(cell))
+
+
+def summarise_on_own_grid(points: DataFrame, keys: Sequence[str], axes: Sequence[str]) -> DataFrame:
+    """Like ``summarise_on_fixed_grid``, for a few groups that each get a grid from their medians and quartiles.
+
+    An outlier then cannot crowd the other points into a few cells. Nor does it share one with them, as the grid has
+    no end; the cells per axis grow with the logarithm of the range. ``points`` are read three times.
+    """
+    keys = list(keys)
+    # Single precision keeps noise in the last digits from changing which points are drawn.
+    draw = F.pmod(F.xxhash64(*(F.col(axis).cast("float") for axis in axes)), F.col("count"))
+    quartiles = [F.percentile(F.when(draw < _QUARTILE_POINTS, F.col(axis)), [0.25, 0.5, 0.75]) for axis in axes]
+    n_varying = sum((F.max(axis) > F.min(axis)).cast("int") for axis in axes)
+    counted = points.join(F.broadcast(points.groupBy(*keys).count()), keys)
+    grids = counted.groupBy(*keys).agg(F.array(*quartiles).alias("_quartiles"), n_varying.alias("_n_axes"))
+
+    per_axis = F.least(F.pow(F.lit(MAX_CELLS), 1 / F.greatest("_n_axes", F.lit(1))), F.lit(_MOST_PER_AXIS))
+    steps = []
+    for index, axis in enumerate(axes):
+        low, median, high = (F.zeroifnull(F.col("_quartiles")[index][quarter]) for quarter in range(3))
+        spread = F.when(high > low, high - low).otherwise(0.01)
+        steps.append(F.floor(F.asinh((F.col(axis) - median) / spread) * per_axis / (2 * _EXTENT) + 0.5))
+    return _summarise(points.join(F.broadcast(grids), keys), keys, axes, F.xxhash64(*steps))
+
+
+def _summarise(points: DataFrame, keys: Sequence[str], axes: Sequence[str], cell: Column) -> DataFrame:
+    return points.groupBy(*keys, cell.alias("cell")).agg(
         F.count("*").alias("n_rows"),
         *(F.avg(axis).alias(axis) for axis in axes),
         sum(F.var_pop(axis) for axis in axes).alias("variance"),

@@ -64,6 +64,16 @@ def add_positions(signals: DataFrame, series: Series = BY_SYMBOL, strategy: Stra
     return size_positions(add_persistence(signals, series), series, strategy).drop("filled_signal", "streak")
 
 
+def summarise_positions(rows: DataFrame, series: Series = BY_SYMBOL, strategy: Strategy = Strategy()) -> DataFrame:
+    """Per series and position ``size`` before the Bear exit: its ``n_rows``, ``n_bear_rows`` and ``total_cost``."""
+    size = sized_position(F.col("confirmed_signal"), F.col("regime_factor"), strategy.allow_short)
+    return rows.groupBy(*series.keys, size.alias("size")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("regime_label") == BEAR).alias("n_bear_rows"),
+        F.sum("trade_cost").alias("total_cost"),
+    )
+
+
 def allocations_by_plan(plans: DataFrame) -> DataFrame:
     """One row per ``plan_id`` with its ``allocation`` as a map. A fraction that is not finite counts as 0."""
     entry = F.struct("regime_label", F.zeroifnull(finite("fraction")))

@@ -7,12 +7,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tidemark.kernels.geometry import mean_and_scale, silhouettes
-from tidemark.operators.grid import summarise_on_grid
+from tidemark.kernels.geometry import mean_and_scale, mean_silhouette, silhouettes
+from tidemark.operators.grid import summarise_on_own_grid
 from tidemark.session import spread
 
-_PARTS_PER_SUMMARY = 8
-
 
 def exact_silhouette(points: DataFrame, keys: Sequence[str], axes: Sequence[str], label: str) -> DataFrame:
     """Per daily series: ``n_rows``, ``n_regimes``, and ``silhouette``, which is null for a single label.
@@ -24,10 +22,9 @@ def exact_silhouette(points: DataFrame, keys: Sequence[str], axes: Sequence[str]
 
     def score(key: tuple, series: pd.DataFrame) -> pd.DataFrame:
         labels, names = pd.factorize(series[label])
-        values, n_rows = series[axes].to_numpy(float), len(series)
+        values = series[axes].to_numpy(float)
         mean, scale = mean_and_scale(values)
-        scores = silhouettes((values - mean) / scale, labels, np.ones(n_rows), np.zeros(n_rows), np.arange(n_rows))
-        return pd.DataFrame([(*key, n_rows, len(names), scores.mean())])
+        return pd.DataFrame([(*key, len(values), len(names), mean_silhouette((values - mean) / scale, labels))])
 
     schema = f"{points.select(*keys).schema.toDDL()}, n_rows bigint, n_regimes int, silhouette double"
     labelled = points.select(*keys, label, *axes).dropna(subset=[label, *axes])
@@ -37,23 +34,24 @@ def exact_silhouette(points: DataFrame, keys: Sequence[str], axes: Sequence[str]
 def estimated_silhouette(points: DataFrame, keys: Sequence[str], axes: Sequence[str], label: str) -> DataFrame:
     """Per group and label of standardised points: the exact ``n_rows`` and an estimate of the mean ``silhouette``.
 
-    One aggregation reduces each label to a bounded grid, and cells are then compared instead of points. Nothing
-    is sampled, so rare outliers weigh what they should; the error stays within a few thousandths.
+    Each of the few labels is reduced to a grid, and cells are then compared instead of points, a share of them by
+    every core. All points count, so rare outliers weigh what they should; the error stays within a few thousandths.
     """
-    keys, axes = list(keys), list(axes)
+    keys, axes, n_parts = list(keys), list(axes), points.sparkSession.sparkContext.defaultParallelism
 
     def score(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values([label, "cell"])
-        mine = np.arange(key[-1], len(cells), _PARTS_PER_SUMMARY)
-        # Scatter along the line between two cells averages out; only that across it lengthens the distance.
-        blur = cells["variance"].to_numpy(np.float32) * np.float32(1 - 1 / len(axes))
+        mine = np.arange(key[-1], len(cells), n_parts)
         centres, weights = cells[axes].to_numpy(np.float32), cells["n_rows"].to_numpy(np.float64)
+        n_varying = max(np.count_nonzero(np.ptp(centres, axis=0)), 1)
+        # Scatter along the line between two cells averages out; only that across it lengthens the distance.
+        blur = cells["variance"].to_numpy(np.float32) * np.float32(1 - 1 / n_varying)
         scores = silhouettes(centres, cells[label].to_numpy(), weights, blur, mine)
         return cells.iloc[mine][[*keys, label, "n_rows"]].assign(score=scores)
 
-    summary = summarise_on_grid(points, [*keys, label], axes)
+    summary = summarise_on_own_grid(points, [*keys, label], axes)
     schema = f"{summary.select(*keys, label, 'n_rows').schema.toDDL()}, score double"
-    shared = summary.withColumn("part", F.explode(F.lit(list(range(_PARTS_PER_SUMMARY)))))
+    shared = summary.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1))))
     scored = spread(shared, *keys, "part").groupBy(*keys, "part").applyInPandas(score, schema)
     per_label = scored.groupBy(*keys, label)
     return per_label.agg(F.sum("n_rows").alias("n_rows"), weighted_score("score").alias("silhouette"))

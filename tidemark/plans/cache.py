@@ -1,6 +1,7 @@
 """Jobs around the shared folder of per-symbol CSV files."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from tidemark.columns import BAR_KEY
 from tidemark.functions.series import BY_SYMBOL
 from tidemark.operators.cleaning import select_period
 from tidemark.plans import inputs
+from tidemark.session import small_table
 from tidemark.settings import DEFAULT_END, DEFAULT_START
 from tidemark.sources import bar_files, text_files
 from tidemark.sources.tables import read_table, write_table
@@ -51,39 +53,57 @@ def export_bar_files(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
-@dropping_intermediates()
 def load_bars(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     cache_dir: str | None = None,
-    start: date = DEFAULT_START,
-    end: date = DEFAULT_END,
+    start: date | None = DEFAULT_START,
+    end: date | None = DEFAULT_END,
+    symbols: Sequence[str] | None = None,
+    force: bool | None = None,
 ) -> DataFrame:
-    """Serve each requested ticker from the cache, or from the provider if it has no file or a run forces that.
+    """Serve each ticker from the cache, or from the provider if it has no file or is forced; see ``load_tickers``.
 
-    Bars from the provider are cut to the period and cached. Tickers that give no bars are listed in ``no_data``.
-    Without a ``cache_dir``, the cache is first unpacked from the table ``cache_files`` into ``<out_dir>/cache``.
+    The tickers are ``symbols``, or else those of ``run_configs``, whose runs also force them unless ``force`` is given.
+    Without a ``cache_dir``, the cache is the table ``cache_files``, overridden by the files in ``<out_dir>/cache``.
     """
     folder = output_folder(spark, out_dir, "loaded")
-    if cache_dir is None:
-        cache_dir = f"{folder}/cache"
-        text_files.write_text_files(read_table(spark, data_dir, "cache_files"), cache_dir)
+    if symbols is None:
+        tickers = requested_tickers(read_table(spark, data_dir, "run_configs"))
+    else:
+        tickers = small_table(spark, [(symbol, False) for symbol in set(symbols)], "symbol string, forced boolean")
+    if force is not None:
+        tickers = tickers.withColumn("forced", F.lit(force))
+    archive = None if cache_dir else read_table(spark, data_dir, "cache_files")
+    provider = select_period(inputs.daily_bars(spark, data_dir), start, end)
+    return load_tickers(tickers, provider, cache_dir or f"{folder}/cache", folder, archive)
 
-    tickers = requested_tickers(read_table(spark, data_dir, "run_configs"))
+
+@dropping_intermediates()
+def load_tickers(
+    tickers: DataFrame, provider: DataFrame, cache_dir: str, out_dir: str, archive: DataFrame | None = None
+) -> DataFrame:
+    """Write the ``bars`` of ``tickers(symbol, forced)`` with their ``source``, and those without any to ``no_data``.
+
+    A ticker's file is looked for in ``cache_dir`` and then in the table ``archive``. Only the files of tickers that
+    are taken from ``provider`` are written, and no other file is touched.
+    """
     wanted = tickers.where("NOT forced").select(bar_files.file_name())
     hits = materialize(text_files.with_content(wanted, cache_dir), "cache_hits")
+    if archive is not None:
+        missing = wanted.join(hits, "file_name", "left_anti")
+        hits = hits.unionByName(archive.select(*hits.columns).join(missing, "file_name", "left_semi"))
     misses = tickers.join(bar_files.cache_entries(hits), "symbol", "left_anti")
 
-    cached = bar_files.good_bars(bar_files.cached_lines(hits))
-    fetched = select_period(inputs.daily_bars(spark, data_dir), start, end).join(misses, "symbol", "left_semi")
-    both = cached.withColumn("source", F.lit("cache")).unionByName(fetched.withColumn("source", F.lit("provider")))
-    bars = write_table(both, f"{folder}/bars")
+    cached = bar_files.good_bars(bar_files.cached_lines(hits)).withColumn("source", F.lit("cache"))
+    fetched = provider.join(misses, "symbol", "left_semi").withColumn("source", F.lit("provider"))
+    bars = write_table(cached.unionByName(fetched), f"{out_dir}/bars")
 
     bar_files.write_bar_files(bars.where(F.col("source") == "provider"), cache_dir)
     without = tickers.select("symbol").join(bars.select("symbol").distinct(), "symbol", "left_anti")
-    if n_without := write_table(without, f"{folder}/no_data").count():
-        log.warning("%d tickers gave no data; see %s/no_data.", n_without, folder)
+    if n_without := write_table(without, f"{out_dir}/no_data").count():
+        log.warning("%d tickers gave no data; see %s/no_data.", n_without, out_dir)
     return bars
 
 

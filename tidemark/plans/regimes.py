@@ -13,57 +13,61 @@ from tidemark.models.regimes import RegimeModel
 from tidemark.models.scaling import Scaling, scaled_names
 from tidemark.operators.features import add_features, feature_table
 from tidemark.operators.regime_labels import count_days, return_stats, segments
-from tidemark.operators.silhouette import estimated_silhouette, exact_silhouette, weighted_score
+from tidemark.operators.silhouette import estimated_silhouette, weighted_score
 from tidemark.plans import inputs
 from tidemark.session import small_table
 from tidemark.settings import N_REGIMES
 from tidemark.sources.tables import read_table, write_table, write_tables
-from tidemark.sources.workspace import dropping_intermediates, materialize, output_folder
+from tidemark.sources.workspace import dropping_intermediates, materialize, output_folder, persisted
 
 _AXES = scaled_names(REGIME_FEATURES)
 
 
-@dropping_intermediates()
 def detect_regimes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_regimes: int = N_REGIMES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    n_regimes: int = N_REGIMES,
+    regime_features: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Cluster each symbol's days with a model of its own.
+    """Cluster each symbol's days with a model of its own, on ``regime_features`` or else the usual four.
 
     Writes the labelled feature rows to ``regimes``, the models to ``regime_model``, and per symbol the
     ``silhouettes`` and ``regime_counts`` that show how distinct and how common its regimes are.
     """
     folder = output_folder(spark, out_dir, "regimes")
-    features = materialize(feature_table(inputs.daily_bars(spark, data_dir)), "features")
-    model = RegimeModel.fit_each(features, n_regimes=n_regimes).save(f"{folder}/regime_model")
-    regimes = write_table(model.assign(features), f"{folder}/regimes")
-    write_tables(folder, **regime_quality(regimes, model))
-    return regimes.select(*BAR_KEY, *REGIME_FEATURES, "regime", "regime_label")
-
+    with persisted(feature_table(inputs.daily_bars(spark, data_dir))) as features:
+        model = RegimeModel.fit_each(features, features=regime_features, n_regimes=n_regimes, with_silhouette=True)
+        model = model.save(f"{folder}/regime_model")
+        regimes = model.assign(features)
+        tables = write_tables(folder, regimes=regimes, silhouettes=model.silhouettes(), regime_counts=count_days(regimes))
+    return tables["regimes"].select(*BAR_KEY, *model.scaling.features, "regime", "regime_label")
 
-def regime_quality(regimes: DataFrame, model: RegimeModel) -> dict[str, DataFrame]:
-    """Each symbol's exact silhouette and its rows per regime, by the names of their tables."""
-    silhouettes = exact_silhouette(regimes, ["symbol"], model.scaling.features, "regime")
-    return {"silhouettes": silhouettes, "regime_counts": count_days(regimes)}
 
-
-def detected_regime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each symbol's detected regimes are like: their days, their returns, and how long a spell lasts."""
+@dropping_intermediates()
+def detected_regime_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a ``summary`` of each symbol's detected regimes: their days, their returns, and how long a spell lasts."""
     features = _regime_features(spark, data_dir)
     days = materialize(RegimeModel.fit_each(features).assign(features), "regimes")
     spells = segments(days).groupBy("symbol", "regime_label")
     spells = spells.agg(F.count("*").alias("n_spells"), F.avg("n_days").alias("mean_spell_days"))
-    return return_stats(days).join(spells, ["symbol", "regime_label"])
+    summary = return_stats(days).join(spells, ["symbol", "regime_label"])
+    return write_table(summary, f"{output_folder(spark, out_dir, 'regimes')}/summary")
 
 
+@dropping_intermediates()
 def detect_regimes_pooled(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_regimes: int = N_REGIMES
 ) -> DataFrame:
-    """Cluster the days of all symbols together, so that a label means the same across the market."""
-    features = _regime_features(spark, data_dir)
+    """Cluster the days of all symbols together, so that a label means the same across the market.
+
+    Writes the labelled rows to ``regimes`` and the model to ``regime_model``.
+    """
+    folder, features = output_folder(spark, out_dir, "regimes"), _regime_features(spark, data_dir)
     scaling = Scaling.fit(features, REGIME_FEATURES).save()
-    model = RegimeModel.fit_pooled(features, scaling, n_regimes)
-    model = model.save(f"{output_folder(spark, out_dir, 'regimes')}/regime_model")
-    return scaling.apply(model.assign(features)).select(*BAR_KEY, "return_1d", *_AXES, "regime", "regime_label")
+    model = RegimeModel.fit_pooled(features, scaling, n_regimes).save(f"{folder}/regime_model")
+    regimes = scaling.apply(model.assign(features)).select(*BAR_KEY, "return_1d", *_AXES, "regime", "regime_label")
+    return write_table(regimes, f"{folder}/regimes")
 
 
 @dropping_intermediates()
@@ -107,7 +111,8 @@ def refit_regime_models(spark: SparkSession, data_dir: str, out_dir: str | None
     return refitted.select("model_id", "cluster_no", "feature", "centre", "n_rows", F.col("iterations").alias("rounds"))
 
 
-def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+@dropping_intermediates()
+def approx_silhouette(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Estimate, over the whole market, how well each stored model's regimes separate the features it names."""
     models = stored_regimes.read_models(read_table(spark, data_dir, "regime_models"))
     bars = _bars_with_regime_features(spark, data_dir).where(all_finite(*REGIME_FEATURES))
@@ -118,8 +123,10 @@ def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
         axis: F.when(F.col("model_id").isin(stored_regimes.models_using(models, feature)), F.col(axis)).otherwise(0.0)
         for feature, axis in zip(REGIME_FEATURES, _AXES)
     }
-    per_regime = estimated_silhouette(points.withColumns(named), ["model_id"], _AXES, "regime")
-    return per_regime.withColumn("model_silhouette", weighted_score("silhouette", Window.partitionBy("model_id")))
+    points = materialize(points.withColumns(named).select("model_id", "regime", *_AXES), "points")
+    per_regime = estimated_silhouette(points, ["model_id"], _AXES, "regime")
+    scores = per_regime.withColumn("model_silhouette", weighted_score("silhouette", Window.partitionBy("model_id")))
+    return write_table(scores, f"{output_folder(spark, out_dir, 'regimes')}/silhouettes")
 
 
 def _regime_features(spark: SparkSession, data_dir: str) -> DataFrame:

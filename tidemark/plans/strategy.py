@@ -1,6 +1,6 @@
 """Trading the research desk's signals: positions, backtests and reports on them."""
 
-import logging
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,30 +8,27 @@ from pyspark.sql import functions as F
 
 from tidemark.columns import BAR_KEY, BEAR
 from tidemark.functions.risk import sharpe_ratio
+from tidemark.functions.scalars import finite
 from tidemark.functions.series import BY_SYMBOL
-from tidemark.operators import backtest, indicators, performance, positions, regime_labels
+from tidemark.operators import backtest, confidence, indicators, performance, positions, regime_labels
 from tidemark.plans import inputs
 from tidemark.session import collect_bounded
 from tidemark.settings import Strategy
 from tidemark.sources.tables import read_table, write_table
 from tidemark.sources.workspace import output_folder
 
-log = logging.getLogger(__name__)
-
 
 def generate_positions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, strategy: Strategy = Strategy()
 ) -> DataFrame:
-    """Write the table ``positions``: confirmed signals sized by regime, with the cost of every change."""
-    rows = positions.add_positions(inputs.desk_signals(spark, data_dir), strategy=strategy)
-    table = write_table(rows, f"{output_folder(spark, out_dir, 'strategy')}/positions")
+    """Write the table ``positions``: confirmed signals sized by regime, with the cost of every change.
 
-    by_size = table.rollup("position").agg(
-        F.count("*").alias("n_rows"), F.count_if(F.col("regime_label") == BEAR), F.sum("trade_cost")
-    )
-    for size, n_rows, n_bear, cost in by_size.orderBy(F.desc("n_rows")).take(100):
-        name = "any" if size is None else size
-        log.info("Position %s: %d rows, %d of them in Bear, total cost %.4f.", name, n_rows, n_bear, cost)
+    ``position_report`` has each symbol's rows, Bear rows and costs by position size.
+    """
+    folder = output_folder(spark, out_dir, "strategy")
+    rows = positions.add_positions(inputs.desk_signals(spark, data_dir), strategy=strategy)
+    table = write_table(rows, f"{folder}/positions")
+    write_table(positions.summarise_positions(table, strategy=strategy), f"{folder}/position_report")
     return table
 
 
@@ -133,6 +130,11 @@ def top_symbols_by_sharpe_gain(spark: SparkSession, data_dir: str, top_n: int =
     return leaders.select("calendar_year", "place", "symbol", "n_days", "sharpe", "bh_sharpe", "sharpe_gain")
 
 
+def sharpe_gain_confidence(spark: SparkSession, data_dir: str, strategy: Strategy = Strategy()) -> DataFrame:
+    """Per symbol, whether the Sharpe gain over buy-and-hold could be luck, by a resampled 95% interval."""
+    return confidence.sharpe_gain_intervals(_results(spark, data_dir, strategy))
+
+
 def strategy_setting_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -160,10 +162,9 @@ def _results(spark: SparkSession, data_dir: str, strategy: Strategy = Strategy()
 
 def _under_every_plan(rows: DataFrame, data_dir: str) -> DataFrame:
     """A copy of each row per allocation plan, with the ``plan_id`` and that plan's ``regime_factor``."""
-    plans = positions.allocations_by_plan(read_table(rows.sparkSession, data_dir, "allocation_plans"))
-    options = [
-        F.struct(F.lit(plan_id).cast("bigint"), positions.regime_factor(allocation))
-        for plan_id, allocation in collect_bounded(plans, "The list of allocation plans")
-    ]
-    typed = F.array(*options).cast("array<struct<plan_id: bigint, regime_factor: double>>")
-    return rows.drop("regime_factor").select("*", F.inline(typed))
+    plans = read_table(rows.sparkSession, data_dir, "allocation_plans")
+    ids = sorted({plan_id for (plan_id,) in collect_bounded(plans.select("plan_id"), "The table of allocation plans")})
+    copies = rows.withColumn("plan_id", F.explode(F.from_json(F.lit(json.dumps(ids)), "array<bigint>")))
+    # The size of the plans has just been checked.
+    planned = copies.join(F.broadcast(plans), ["plan_id", "regime_label"], "left")
+    return planned.withColumn("regime_factor", F.zeroifnull(finite("fraction"))).drop("fraction")

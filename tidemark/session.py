@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -47,8 +48,8 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark actions a few at a time, so that one's short or narrow stages leave no cores idle."""
     with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
-        # Each action gets its own copy of the caller's job group and other thread-local properties.
-        started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Each action gets its own copy of the caller's context, job group and other thread-local properties.
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in started]
 
 

@@ -40,17 +40,24 @@ class Strategy:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest whose classes are weighted inversely to their training counts."""
+    """A random forest whose classes are weighted inversely to their training counts.
+
+    Splits are tried between ``n_bins`` quantiles of each input. ``max_pooled_rows`` bounds the labelled rows on which a
+    market-wide model is fitted, by default to about 300 for each leaf of a tree; None uses them all. Every row is
+    scored either way, and models of a single series always learn from all its rows.
+    """
 
     n_trees: int = 200
     max_depth: int = 6
     min_leaf_rows: int = 10
     seed: int = SEED
+    n_bins: int = 32
+    max_pooled_rows: int | None = 20_000
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees with multi-class logarithmic loss; each stage adds one tree per class."""
+    """Gradient-boosted trees with logarithmic loss; each stage adds one tree per class. See also ``Forest``."""
 
     n_stages: int = 200
     max_depth: int = 4
@@ -58,6 +65,8 @@ class Boosting:
     row_share: float = 0.8
     input_share: float = 0.8
     seed: int = SEED
+    n_bins: int = 32
+    max_pooled_rows: int | None = 5_000
 
 
 Learner = Forest | Boosting
@@ -68,7 +77,10 @@ LEARNERS: dict[str, Learner] = {"rf": Forest(), "xgb": Boosting()}
 
 @dataclass(frozen=True)
 class Study:
-    """What an end-to-end study covers and how it models and trades. None sets no limit on symbols or dates."""
+    """What an end-to-end study covers and how it models and trades.
+
+    None sets no limit on symbols or dates, and stands for the usual features and inputs.
+    """
 
     symbols: tuple[str, ...] | None = None
     start: date | None = DEFAULT_START
@@ -78,6 +90,8 @@ class Study:
     dead_band: float = DEAD_BAND
     learner: Learner = field(default_factory=Forest)
     strategy: Strategy = field(default_factory=Strategy)
+    regime_features: tuple[str, ...] | None = None
+    model_inputs: tuple[str, ...] | None = None
 
 
 WHOLE_HISTORY = Study(start=None, end=None)

@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,12 +13,12 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
-        self._path = self._path_type(path)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = self._path_type(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = self._files.makeQualified(self._path_type(path))
 
     @property
     def uri(self) -> str:
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        return self._path.toUri().toASCIIString()
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
@@ -29,6 +31,27 @@ class Folder:
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
+    def take_in(self, path: str, name: str) -> None:
+        """Move ``path``, on the same file system, into this folder under a ``name`` that is not in use."""
+        self._rename(self._path_type(path), self._child(name))
+
+    @contextmanager
+    def replacement(self) -> Iterator[str]:
+        """A path beside this folder, which takes the folder's name once the caller has filled it without an error.
+
+        What had the name before is kept in ``_replaced`` beside it.
+        """
+        parent, suffix = self._path.getParent(), uuid.uuid4().hex
+        draft = self._path_type(parent, f"draft-{suffix}")
+        try:
+            yield draft.toString()
+        except BaseException:
+            self._files.delete(draft, True)
+            raise
+        if self._files.exists(self._path):
+            self._rename(self._path, self._path_type(parent, f"_replaced/{suffix}/{self._path.getName()}"))
+        self._rename(draft, self._path)
+
     def read_note(self, name: str) -> dict:
         stream = self._files.open(self._child(name))
         try:
@@ -47,6 +70,11 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"Another writer has created {name} in {self.uri}.")
 
+    def _rename(self, source, target) -> None:
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise FileExistsError(f"{source.toString()} could not be renamed to {target.toString()}.")
+
     def _child(self, name: str):
         return self._path_type(self._path, name)
 

@@ -1,5 +1,7 @@
 """Input tables with their declared schemas, and plain result tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.columns import require_columns
@@ -47,18 +49,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table
 
 
-def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Overwrite the table at ``path`` and return it as read back, so that ``rows`` is computed only once.
+def write_table(
+    rows: DataFrame, path: str, file_format: str = "parquet", check: Callable[[DataFrame], None] | None = None
+) -> DataFrame:
+    """Make ``rows`` the table at ``path`` and return it as read back, so that they are computed only once.
 
-    A folder that holds anything but an earlier table is refused. CSV files get a header, and their text values
+    The table takes its name only when it is complete and ``check`` has not raised, so a failure leaves an earlier
+    one as it was. A folder that holds anything but a table is refused. CSV files get a header, and their text values
     keep any padding.
     """
     target = Folder(rows.sparkSession, path)
     if not target.has("_SUCCESS") and not all(name.startswith(("part-", "_temporary")) for name in target.names()):
         raise FileExistsError(f"{path} is not a table, so it is not overwritten.")
 
-    options = _CSV_WRITING if file_format == "csv" else {}
-    rows.write.save(path, file_format, mode="overwrite", **options)
+    with target.replacement() as draft:
+        rows.write.save(draft, file_format, **_CSV_WRITING if file_format == "csv" else {})
+        if check:
+            check(read_back(rows, draft, file_format))
+    # Rows that were persisted from an earlier table at this path must not be taken for the new ones.
+    rows.sparkSession.catalog.refreshByPath(path)
     return read_back(rows, path, file_format)
 
 

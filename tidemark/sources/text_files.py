@@ -22,10 +22,17 @@ _SLASH = "\N{FULLWIDTH SOLIDUS}"
 
 def read_text_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """One row per file in ``folder`` whose name ends in ``suffix``. An absent folder has no files."""
-    files, root = fs.FileSystem.from_uri(_arrow_uri(spark, folder))
-    listing = files.get_file_info(fs.FileSelector(root, allow_not_found=True))
-    names = [entry.base_name.replace(_SLASH, "/") for entry in listing if entry.base_name.endswith(suffix)]
-    return with_content(spark.createDataFrame(pa.table({"file_name": pa.array(names, pa.string())})), folder)
+    uri = _arrow_uri(spark, folder)
+
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = fs.FileSystem.from_uri(uri)
+        listing = files.get_file_info(fs.FileSelector(root, allow_not_found=True))
+        names = pa.array((entry.base_name.replace(_SLASH, "/") for entry in listing), pa.string())
+        yield from pa.table({"file_name": names}).to_batches(10_000)
+
+    # A folder can only be listed from end to end. One task does that, and all of them then read the files.
+    names = spark.range(1, numPartitions=1).mapInArrow(list_names, "file_name string")
+    return with_content(names.where(names["file_name"].endswith(suffix)), folder)
 
 
 def with_content(names: DataFrame, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.sources.folders import Folder
-from tidemark.sources.tables import write_table
+from tidemark.sources.tables import read_back
 
 _to_drop: ContextVar[list[Folder] | None] = ContextVar("intermediate_tables", default=None)
 
@@ -40,7 +40,18 @@ def intermediate_folder(spark: SparkSession, name: str) -> str:
 
 def materialize(rows: DataFrame, name: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor, and read them from there."""
-    return write_table(rows, intermediate_folder(rows.sparkSession, name))
+    path = intermediate_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return read_back(rows, path)
+
+
+@contextmanager
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for a while. Unlike a written table, they keep their partitioning."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
 
 
 @contextmanager

@@ -4,6 +4,7 @@ No watermark could ever release state here, so the state is a partitioned table
 a batch reads and rewrites only the partitions that it touches. Applying a batch twice changes nothing.
 """
 
+import sys
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidemark.columns import BAR_KEY, BAR_VALUES
 from tidemark.functions.scalars import all_finite
 from tidemark.functions.series import BY_BOOK
-from tidemark.operators.backtest import evaluate
 from tidemark.operators.cleaning import adjust, roll_up_days
 from tidemark.operators.performance import equity_status
 from tidemark.operators.versions import latest_versions
 from tidemark.plans.inputs import current_entries
-from tidemark.sources.store import BY_DAY, BY_MONTH, Store, by_hash
+from tidemark.sources.store import BY_DAY, BY_MONTH, Store
+from tidemark.sources.workspace import dropping_intermediates, materialize
 from tidemark.streaming.feeds import for_each_batch
 
 
@@ -57,18 +58,38 @@ def stored_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def maintain_book_status(entries: DataFrame, folder: str) -> DataStreamWriter:
-    """Keep each book's equity and drawdown current in ``folder``; read them with ``stored_book_status``."""
+    """Keep each book's equity and drawdown current in ``folder``; read them with ``stored_book_status``.
 
+    Every book's state is kept for the end of each month, so a batch recomputes a book only from the first month that
+    it changes, and reads no entries of the months before.
+    """
+
+    @dropping_intermediates()
     def step(batch: DataFrame, _: int) -> None:
-        by_book = by_hash(batch.sparkSession, "book_id")
-        history, status = (Store(batch.sparkSession, f"{folder}/{name}", by_book) for name in ("entries", "status"))
+        spark, month = batch.sparkSession, F.expr(BY_MONTH)
+        history = Store(spark, f"{folder}/entries", BY_MONTH)
+        month_ends, status = (Store(spark, f"{folder}/{name}") for name in ("month_ends", "status"))
+
         touched = history.commit(current_entries(batch))
-        books = batch.select("book_id").distinct()
-        days = current_entries(history.read(touched)).join(books, "book_id", "left_semi")
-        status.replace_series(books, equity_status(evaluate(days, BY_BOOK, returns="returns"), BY_BOOK))
+        changes = batch.groupBy("book_id").agg(F.min(month).alias("_since"))
+        recent = history.read(range(min(touched, default=sys.maxsize), sys.maxsize)).join(changes, "book_id")
+        days = current_entries(recent.where(month >= F.col("_since"))).drop("_since", "booked_at")
+        opening = None
+        if month_ends.exists:
+            opening = _last_rows(month_ends.read().join(changes, "book_id").where(month < F.col("_since")), "book_id")
+
+        states = equity_status(days, BY_BOOK, opening).withColumn("month", month)
+        states = materialize(_last_rows(states, "book_id", "month"), "month_ends")
+        month_ends.commit(states, retiring=states.select("book_id", "month"))
+        figures = ("n_days", F.col("ts").alias("last_ts"), "equity", "peak", "drawdown", "max_drawdown")
+        status.commit(_last_rows(states, "book_id").select("book_id", *figures), retiring=changes.select("book_id"))
 
     return for_each_batch(entries, step, folder)
 
 
 def stored_book_status(spark: SparkSession, folder: str) -> DataFrame:
     return Store(spark, f"{folder}/status").read()
+
+
+def _last_rows(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.max_by(name, "ts").alias(name) for name in rows.drop(*keys).columns))
