@@ -80,7 +80,8 @@ def test_only_a_symbol_without_earlier_rows_gets_the_scaling_of_the_market(spark
     past, later = spark.createDataFrame(rows, "fold int, symbol string, x double"), [(1, "SHORT"), (1, "NEW")]
     scaling = Scaling.fit(past, ["x"], keys=("fold", "symbol"))
     table = scaling.with_peer_fallback(spark.createDataFrame(later, "fold int, symbol string"), peers=["fold"]).table
-    assert {row.symbol: row.mean.x for row in table.collect()} == pytest.approx({"SHORT": 4.5, "LONG": 100, "NEW": 90.45})
+    means = {row.symbol: row.mean.x for row in table.collect()}
+    assert means == pytest.approx({"SHORT": 4.5, "LONG": 100, "NEW": 90.45})
 
 
 def test_kept_models_of_single_series_score_like_the_fits(noisy_rule):
@@ -94,7 +95,7 @@ def test_kept_models_of_single_series_score_like_the_fits(noisy_rule):
     assert_same_rows(per_series.predict(with_gaps, materialize(models, "models")), expected)
 
 
-@pytest.mark.parametrize(("inputs", "complaint"), [(None, "none of the"), ([], "none of the"), (["close", "x"], "lacks")])
+@pytest.mark.parametrize(("inputs", "complaint"), [(None, "none of"), ([], "none of"), (["close", "x"], "lacks")])
 def test_training_needs_its_inputs(spark, inputs, complaint):
     with pytest.raises(ValueError, match=complaint):
         direction.train(series_of(spark, close=[1.0], target=[1]), inputs=inputs)
@@ -164,7 +165,8 @@ def test_every_bar_with_indicators_of_a_trained_symbol_is_scored(run):
 @running([training.score_with_saved_models], "odd_tables")
 def test_saved_models_score_any_part_of_the_bars_alike(spark, run, tmp_path):
     result, model_dir = run.result.to_pandas(), run.out_dir / "model"
-    earlier = write_tables(tmp_path / "earlier", daily_bars=[r for r in market_rows()["daily_bars"] if r[-1].year < 2024])
+    deliveries = market_rows()["daily_bars"]
+    earlier = write_tables(tmp_path / "earlier", daily_bars=[row for row in deliveries if row[-1].year < 2024])
     targets = sql_result("training_rows", run.data_dir).to_pandas()[["symbol", "ts", "target"]]
     bars = sql_result("daily_indicators", run.data_dir).to_pandas().merge(targets, how="left")
     trained = bars["symbol"].isin(sql_result("training_rows", earlier)["symbol"].to_pylist())
@@ -173,7 +175,7 @@ def test_saved_models_score_any_part_of_the_bars_alike(spark, run, tmp_path):
     assert result[["regime_label", "signal"]].notna().eq(result["scored"], axis=0).all(axis=None)
 
     saved = {file: file.stat().st_mtime_ns for file in model_dir.rglob("*")}
-    alone = write_tables(tmp_path / "alone", daily_bars=[r for r in market_rows()["daily_bars"] if r[0] == "AAA"])
+    alone = write_tables(tmp_path / "alone", daily_bars=[row for row in deliveries if row[0] == "AAA"])
     cli.main(["score", "--data", alone, "--model", str(model_dir), "--out", str(tmp_path)])
     assert_same_rows(pd.read_parquet(tmp_path / "signals"), result[result["symbol"] == "AAA"])
     assert {file: file.stat().st_mtime_ns for file in model_dir.rglob("*")} == saved

@@ -139,6 +139,15 @@ def test_trades_run_from_entry_to_exit(spark):
     assert list(map(pytest.approx, trades)) == [(1, 3, 1, 2, 1, 0.21), (3, 4, -1, 1, 1, 0.05), (5, None, 1, 1, 1, 0)]
 
 
+def test_returns_belong_to_the_regime_of_the_day_before(spark):
+    days = {"position": [1.0, 0.0, 0.5, 0.5], "trade_cost": [0.0, 0.01, 0.005, 0.0], "return_1d": [0.3, 0.1, 0.2, -0.1]}
+    results = backtest.evaluate(series_of(spark, regime_label=["Bull", None, "Bull", "Bear"], **days))
+    assert {row.regime_group: pytest.approx(row[2:]) for row in backtest.attribute_to_regimes(results).collect()} == {
+        "Bull": (2, 2, 0, 0.05, 0.005, 0.045),
+        "Other": (1, 0, 0.2, 0, 0.01, -0.01),
+    }
+
+
 def test_the_sharpe_gain_interval_is_that_of_all_possible_resamples(spark):
     held = np.random.default_rng(0).normal(0, 0.01, 11)
     days = pd.DataFrame({"strategy_returns": np.where(np.arange(11) < 3, held, 0.0), "return_1d": held})
@@ -150,7 +159,8 @@ def test_the_sharpe_gain_interval_is_that_of_all_possible_resamples(spark):
     gains, results = np.array([gain(starts) for starts in product(range(11), repeat=3)]), series_of(spark, **days)
     row = confidence.sharpe_gain_intervals(results, block_rows=4).first()
     assert (row.n_days, row.sharpe_gain) == (11, pytest.approx(gain([0, 4, 8])))
-    assert [(gains < bound).mean() for bound in (row.gain_low, row.gain_high)] == pytest.approx([0.025, 0.975], abs=0.015)
+    ranks = [(gains < bound).mean() for bound in (row.gain_low, row.gain_high)]
+    assert ranks == pytest.approx([0.025, 0.975], abs=0.015)
     assert row.share_better == pytest.approx((gains > 1e-9).mean(), abs=0.04)
     assert confidence.sharpe_gain_intervals(results, block_rows=11).isEmpty()
 

@@ -23,7 +23,10 @@ class Ensemble:
     @classmethod
     def of(cls, parts: list["Ensemble"]) -> "Ensemble":
         starts = np.cumsum([0, *(len(part.left) for part in parts)])
-        fields = [(p.roots + start, p.left + start, p.feature, p.threshold, p.scores) for p, start in zip(parts, starts)]
+        fields = [
+            (part.roots + start, part.left + start, part.feature, part.threshold, part.scores)
+            for part, start in zip(parts, starts)
+        ]
         return cls(*(np.concatenate(arrays, axis=-1) for arrays in zip(*fields)))
 
     @classmethod
@@ -37,8 +40,8 @@ class Ensemble:
 
     def leaves(self, inputs: np.ndarray) -> np.ndarray:
         """The leaf that each row reaches, by tree and row."""
-        nodes, row_starts = np.repeat(self.roots[:, None], len(inputs), axis=1), np.arange(len(inputs)) * inputs.shape[1]
-        values = inputs.ravel()
+        nodes = np.repeat(self.roots[:, None], len(inputs), axis=1)
+        values, row_starts = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
         while np.isfinite(thresholds := self.threshold[nodes]).any():
             nodes = self.left[nodes] + (values[row_starts + self.feature[nodes]] > thresholds)
         return nodes

@@ -12,7 +12,7 @@ from tidemark.operators.labels import label_directions
 from tidemark.plans import inputs
 from tidemark.settings import LABEL_HORIZON
 from tidemark.sources.tables import write_table
-from tidemark.sources.workspace import materialize, output_folder
+from tidemark.sources.workspace import output_folder, persisted
 
 log = logging.getLogger(__name__)
 
@@ -50,8 +50,8 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The indicators at mean 0 and deviation 1 per symbol. The table ``scaling`` lets new rows be scaled alike."""
-    features = feature_table(inputs.daily_bars(spark, data_dir)).select(*BAR_KEY, *INDICATORS)
-    features = materialize(features, "features")
-    scaling = Scaling.fit(features, INDICATORS).save(f"{output_folder(spark, out_dir, 'standardized')}/scaling")
-    return scaling.apply(features, prefix="")
+    """Write the ``features`` at mean 0 and deviation 1 per symbol, and the ``scaling`` for later rows."""
+    folder = output_folder(spark, out_dir, "standardized")
+    with persisted(feature_table(inputs.daily_bars(spark, data_dir)).select(*BAR_KEY, *INDICATORS)) as features:
+        scaling = Scaling.fit(features, INDICATORS).save(f"{folder}/scaling")
+        return write_table(scaling.apply(features, prefix=""), f"{folder}/features")

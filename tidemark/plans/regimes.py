@@ -40,7 +40,8 @@ def detect_regimes(
         model = RegimeModel.fit_each(features, features=regime_features, n_regimes=n_regimes, with_silhouette=True)
         model = model.save(f"{folder}/regime_model")
         regimes = model.assign(features)
-        tables = write_tables(folder, regimes=regimes, silhouettes=model.silhouettes(), regime_counts=count_days(regimes))
+        reports = {"silhouettes": model.silhouettes(), "regime_counts": count_days(regimes)}
+        tables = write_tables(folder, regimes=regimes, **reports)
     return tables["regimes"].select(*BAR_KEY, *model.scaling.features, "regime", "regime_label")
 
 
@@ -95,11 +96,13 @@ def choose_regime_count(
     return small_table(spark, sorted(rows), schema)
 
 
-def assign_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every clean bar with each stored model. Bars that lack a feature are kept, unlabelled."""
+@dropping_intermediates()
+def assign_regimes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``regimes``: every clean bar labelled by each stored model. Bars that lack a feature are kept, unlabelled."""
     models = stored_regimes.read_models(read_table(spark, data_dir, "regime_models"))
     assigned = stored_regimes.assign(_bars_with_regime_features(spark, data_dir), models)
-    return assigned.select("model_id", *BAR_KEY, "cluster_no", "distance", "regime", "regime_label")
+    assigned = assigned.select("model_id", *BAR_KEY, "cluster_no", "distance", "regime", "regime_label")
+    return write_table(assigned, f"{output_folder(spark, out_dir, 'regimes')}/regimes")
 
 
 @dropping_intermediates()

@@ -1,6 +1,7 @@
 """Listing folders and keeping small JSON notes beside tables, on any file system that the session can reach."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,11 @@ class Folder:
     def uri(self) -> str:
         return self._path.toUri().toASCIIString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The ``uri`` under the scheme by which Arrow knows that file system."""
+        return re.sub(r"^s3[an]:", "s3:", self.uri)
+
     def has(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
@@ -41,16 +47,17 @@ class Folder:
 
         What had the name before is kept in ``_replaced`` beside it.
         """
-        parent, suffix = self._path.getParent(), uuid.uuid4().hex
-        draft = self._path_type(parent, f"draft-{suffix}")
+        parent, name, suffix = self._path.getParent(), self._path.getName(), uuid.uuid4().hex
+        # Readers of the parent folder pass over names that start with an underscore.
+        hidden = self._path_type(parent, f"_draft-{suffix}")
+        draft = self._path_type(hidden, "table")
         try:
             yield draft.toString()
-        except BaseException:
-            self._files.delete(draft, True)
-            raise
-        if self._files.exists(self._path):
-            self._rename(self._path, self._path_type(parent, f"_replaced/{suffix}/{self._path.getName()}"))
-        self._rename(draft, self._path)
+            if self._files.exists(self._path):
+                self._rename(self._path, self._path_type(parent, f"_replaced/{suffix}/{name}"))
+            self._rename(draft, self._path)
+        finally:
+            self._files.delete(hidden, True)
 
     def read_note(self, name: str) -> dict:
         stream = self._files.open(self._child(name))

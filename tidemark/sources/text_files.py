@@ -22,7 +22,7 @@ _SLASH = "\N{FULLWIDTH SOLIDUS}"
 
 def read_text_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
     """One row per file in ``folder`` whose name ends in ``suffix``. An absent folder has no files."""
-    uri = _arrow_uri(spark, folder)
+    uri = Folder(spark, folder).arrow_uri
 
     def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(uri)
@@ -37,7 +37,7 @@ def read_text_files(spark: SparkSession, folder: str, suffix: str = "") -> DataF
 
 def with_content(names: DataFrame, folder: str) -> DataFrame:
     """The ``file_name`` and ``content`` of those named files that ``folder`` has."""
-    uri = _arrow_uri(names.sparkSession, folder)
+    uri = Folder(names.sparkSession, folder).arrow_uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = fs.FileSystem.from_uri(uri)
@@ -57,7 +57,7 @@ def write_text_files(rows: DataFrame, folder: str) -> DataFrame:
     Other files in the folder stay. A file takes its name only once it is complete, so a lost or repeated task
     cannot leave half of one behind.
     """
-    uri = _arrow_uri(rows.sparkSession, folder)
+    uri = Folder(rows.sparkSession, folder).arrow_uri
     file_system, location = fs.FileSystem.from_uri(uri)
     file_system.create_dir(location)
 
@@ -80,8 +80,3 @@ def _path(root: str, name: str) -> str | None:
     """Where a name that came from the data lies directly inside ``root``; None if no file can have it."""
     name = name.replace("/", _SLASH)
     return None if re.search(r"\0|\A\.*\Z", name) or len(name.encode()) > 255 else f"{root}/{name}"
-
-
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    """The folder as the session resolves it, under the scheme by which Arrow knows that file system."""
-    return re.sub(r"^s3[an]:", "s3:", Folder(spark, folder).uri)
