@@ -59,7 +59,7 @@ def test_passages_are_located_whatever_their_case_and_spacing(spark, block_chars
     docs = cluttered(documents(spark, texts), "matches", "item_id")
     found = by_id(add_benchmark_matches(docs, benchmark, block_chars=block_chars), "matches")
 
-    assert {n: {match.item_id for match in own} for n, own in found.items() if own} == {20: {0}, 21: {1}, 22: {2}, 23: {3}}
+    assert {(n, match.item_id) for n, own in found.items() for match in own} == {(20, 0), (21, 1), (22, 2), (23, 3)}
     assert [texts[n][match.start : match.end] for n in (20, 21) for match in found[n]] == [items[0][1], shouted]
 
 
@@ -67,7 +67,8 @@ def test_only_contaminated_rows_are_dropped(spark):
     item = prose("item", 30)
     docs = cluttered(documents(spark, [(1, item), (1, item), (2, None), (None, "fine"), (None, "fine")]), "matches")
     kept = drop_contaminated(docs, small_table(spark, [(None, item)], "item_id bigint, text string"))
-    assert kept.columns == docs.columns and sorted((row.text for row in kept.collect()), key=str) == [None, "fine", "fine"]
+    assert kept.columns == docs.columns
+    assert sorted((row.text for row in kept.collect()), key=str) == [None, "fine", "fine"]
     assert drop_contaminated(docs, small_table(spark, [], "item_id bigint, text string")).count() == 5
 
 

@@ -116,7 +116,8 @@ def test_unlabelled_junk_scores_worse_than_prose_without_copies(run):
 @running([jobs.benchmark_contamination], "medium_tables", "odd_corpus")
 def test_contamination(run):
     texts, rows = texts_and_rows(run)
-    passages = set().union(*(brute_force.shingles(item, 10) for item in stored(run.data_dir, "benchmark", "text").values()))
+    items = stored(run.data_dir, "benchmark", "text").values()
+    passages = set().union(*(brute_force.shingles(item, 10) for item in items))
     leaks = {doc_id for doc_id, text in texts.items() if brute_force.shingles(text, 10) & passages}
     assert leaks and leaks == {doc_id for doc_id, row in rows.items() if row["contaminated"] and row["matches"]}
 

@@ -50,8 +50,8 @@ def test_cross_entropy_equals_that_of_plain_models(spark):
             stored[pair[0]] += kept.get(pair, 0)
 
         def chance(before: str, token: str) -> float:
-            spare = 500 + totals[before] - stored[before]
-            return (kept.get((before, token), 0) + spare * (totals[token] + 1) / (size + n_tokens)) / (500 + totals[before])
+            spare, alone = 500 + totals[before] - stored[before], (totals[token] + 1) / (size + n_tokens)
+            return (kept.get((before, token), 0) + spare * alone) / (500 + totals[before])
 
         assert sum(chance("alpha", token) for token in totals) == pytest.approx(1)
         return chance
@@ -119,7 +119,8 @@ def test_toxic_words_and_phrases_are_caught_in_unseen_texts(spark):
     texts = {n: text(n) for n in range(100, 700)} | dict.fromkeys(range(1000, 1200), text(100))
     marks = {n: int(n % 4 == 0 or n >= 1000) for n in texts if not 500 <= n < 700}
     docs = cluttered(documents(spark, texts | ODD_TEXTS), "toxic", "score")
-    scored = by_id(fit_toxicity_model(docs, labels(spark, "toxic", marks)).score(docs), "log_ratio", "score", "predicted")
+    model = fit_toxicity_model(docs, labels(spark, "toxic", marks))
+    scored = by_id(model.score(docs), "log_ratio", "score", "predicted")
 
     assert sum(scored[n][2] == (n % 4 == 0) for n in range(500, 700)) >= 198
     assert all(0 <= score <= 1 and predicted == (score >= 0.5) for _, score, predicted in scored.values())
@@ -133,4 +134,5 @@ def test_toxic_words_and_phrases_are_caught_in_unseen_texts(spark):
 @pytest.mark.parametrize(("marks", "verdict"), [([(1, 1), (1, 1), (2, None)], 1), ([(1, 0), (None, 1)], 0)])
 def test_examples_of_one_class_give_that_class(spark, marks, verdict):
     docs = documents(spark, {1: prose(1, 30), 2: prose(2, 30)})
-    assert by_id(fit_toxicity_model(docs, labels(spark, "toxic", marks)).score(docs), "predicted") == {1: verdict, 2: verdict}
+    model = fit_toxicity_model(docs, labels(spark, "toxic", marks))
+    assert by_id(model.score(docs), "predicted") == {1: verdict, 2: verdict}

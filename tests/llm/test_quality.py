@@ -27,7 +27,8 @@ def test_planted_conjunctions_are_recovered_from_noisy_labels(spark):
         rows.append((number, x, y, z, noise, truth, truth != (chance.random() < 0.03)))
     table = small_table(spark, rows, "n int, x double, y double, z double, noise double, truth boolean, seen boolean")
 
-    learned = learn_decision_list(table.filter("n < 4000"), ["x", "y", "z", "noise"], F.col("seen"), F.col("n") % 3 == 0)
+    features = ["x", "y", "z", "noise"]
+    learned = learn_decision_list(table.filter("n < 4000"), features, F.col("seen"), F.col("n") % 3 == 0)
     errors = table.filter("n >= 4000").filter(learned.first_match().isNotNull() != F.col("truth")).count()
     assert errors < 30 and len(learned.rules) <= 4
     assert [{condition.feature for condition in rule} for rule in learned.rules[:2]] in (

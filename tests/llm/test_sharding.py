@@ -2,7 +2,6 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import cluttered, documents
 from tidemark.llm.sharding import Shard, assign_shards, even_layout, place, write_shards

@@ -30,7 +30,8 @@ class Level(NamedTuple):
 
     def chunk(self, places: np.ndarray) -> np.ndarray:
         word, lane = np.divmod(places, 64 // self.width)
-        return (self.chunks[word] >> _lane_shifts(self.width)[lane]).astype(np.uint32) & np.uint32((1 << self.width) - 1)
+        lanes = self.chunks[word] >> _lane_shifts(self.width)[lane]
+        return lanes.astype(np.uint32) & np.uint32((1 << self.width) - 1)
 
     def continues(self, places: np.ndarray) -> np.ndarray:
         return (self.marks[places // 64] >> (places % 64).astype(np.uint64)) & np.uint64(1) > 0
@@ -63,8 +64,11 @@ class AddressableCodes(NamedTuple):
 
     @classmethod
     def from_arrays(cls, arrays: Sequence[np.ndarray]) -> "AddressableCodes":
-        fours = zip(arrays[0::4], arrays[1::4], arrays[2::4], arrays[3::4])
-        return cls([Level(*size.tolist(), bits.view("<u8"), marks.view("<u8"), ranks) for size, bits, marks, ranks in fours])
+        levels = [
+            Level(*size.tolist(), chunks.view("<u8"), marks.view("<u8"), ranks)
+            for size, chunks, marks, ranks in zip(arrays[0::4], arrays[1::4], arrays[2::4], arrays[3::4])
+        ]
+        return cls(levels)
 
     def to_arrays(self) -> list:
         return [array for level in self.levels for array in (level[:2], level.chunks, level.marks, level.ranks)]

@@ -62,12 +62,12 @@ def compile_lexicon(docs: DataFrame, tokenizer_file: str | None = None, max_word
     transducer = Transducer.compile(dict(zip(words, merger.encode_words(words))))
 
     # Executors that join later fetch every added file, so this one has to outlast the job.
-    uri, name = Folder(spark, output_folder(spark, None, "lexicon")).uri, f"lexicon-{uuid.uuid4().hex}.fst"
-    files, folder = fs.FileSystem.from_uri(uri)
+    target, name = Folder(spark, output_folder(spark, None, "lexicon")), f"lexicon-{uuid.uuid4().hex}.fst"
+    files, folder = fs.FileSystem.from_uri(target.arrow_uri)
     files.create_dir(folder)
     with files.open_output_stream(f"{folder}/{name}") as stream:
         stream.write(pack_arrays(transducer))
-    spark.sparkContext.addFile(f"{uri}/{name}")
+    spark.sparkContext.addFile(f"{target.uri}/{name}")
     return Lexicon(definition, name)
 
 

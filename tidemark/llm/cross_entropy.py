@@ -35,7 +35,8 @@ def fit_matched_models(
     counts = materialize(counts.filter(is_unigram | (F.col("count") >= min_count)), "ngrams")
 
     corpus_size, size = (total or 0 for total in counts.filter(is_unigram).agg(F.sum("count"), F.sum("marked")).first())
-    counts = counts.withColumns({"target": F.col("marked"), "background": F.col("count") * (size / max(corpus_size, 1))})
+    scale = size / max(corpus_size, 1)
+    counts = counts.withColumns({"target": F.col("marked"), "background": F.col("count") * scale})
     bigrams = counts.filter(~is_unigram)
 
     stored = bigrams.groupBy(context("ngram").alias("ngram")).agg(*(F.sum(m).alias(f"{m}_stored") for m in _MODELS))

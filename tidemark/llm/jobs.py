@@ -1,4 +1,4 @@
-"""Ready-made corpus jobs. Each applies one operator to a whole table of a data folder and returns a row per input row."""
+"""Ready-made corpus jobs. Each applies one operator to a whole table and returns a row per input row."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -52,7 +52,7 @@ def fit_vocabulary(docs: DataFrame, size: int, min_count: int = 2) -> pa.Array:
 
 
 def count_ngrams(docs: DataFrame, vocabulary: pa.Array, marked: Column, orders: tuple[int, ...]) -> DataFrame:
-    """How often each ``ngram`` of the given orders occurs: ``count`` in all documents, ``marked`` in the marked ones."""
+    """How often each ``ngram`` of the given orders occurs: ``count`` in all documents, ``marked`` in marked ones."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -58,7 +58,9 @@ def learn_patterns(
         return write_table(patterns, result_folder)
 
 
-def add_personal_spans(docs: DataFrame, patterns: DataFrame, block_rows: int = 500_000, name: str = "spans") -> DataFrame:
+def add_personal_spans(
+    docs: DataFrame, patterns: DataFrame, block_rows: int = 500_000, name: str = "spans"
+) -> DataFrame:
     """Add the array ``name`` of each row's spans: ``kind``, ``start`` and exclusive ``end`` in code points.
 
     Spans of known formats have the kinds email, ip, card, phone and secret. Those that only a pattern reveals have

@@ -48,7 +48,7 @@ def write_token_files(docs: DataFrame, folder: str, end_id: int, tokenizer_file:
     target = Folder(spark, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty.")
-    uri, encoder = target.uri, per_worker(spark, _text_encoder, read_tokenizer(tokenizer_file))
+    uri, encoder = target.arrow_uri, per_worker(spark, _text_encoder, read_tokenizer(tokenizer_file))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments = (_encode_segment(batch["doc_id"], encoder()(batch["text"]), end_id) for batch in batches)
@@ -72,7 +72,7 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 
     The ids are an array, or with ``as_bytes`` a string of little-endian unsigned 32-bit integers.
     """
-    uri = Folder(spark, folder).uri
+    uri = Folder(spark, folder).arrow_uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
@@ -92,12 +92,13 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
 def fetch_tokens(positions: DataFrame, folder: str) -> DataFrame:
     """``position`` and ``token_id`` for each distinct ``position`` that lies in the store. No segment is decoded."""
     spark = positions.sparkSession
-    uri = Folder(spark, folder).uri
+    uri = Folder(spark, folder).arrow_uri
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             firsts = np.flatnonzero(np.diff(batch["start"].to_numpy(), prepend=-1))
-            for entry, places in zip(batch.take(firsts).to_pylist(), np.split(batch["position"].to_numpy(), firsts[1:])):
+            by_segment = np.split(batch["position"].to_numpy(), firsts[1:])
+            for entry, places in zip(batch.take(firsts).to_pylist(), by_segment):
                 ids = _open_segment(uri, entry).codes.take(places - entry["start"])
                 yield pa.record_batch([places, ids.astype(np.int32)], ["position", "token_id"])
 
