@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, running, series_of, sql_result
 from tidemark import BY_SYMBOL, Boosting, Forest, cli
 from tidemark.columns import INDICATORS, MODEL_INPUTS, REGIME_NAMES
 from tidemark.kernels.trees import Ensemble
-from tidemark.models import direction, per_series
+from tidemark.models import direction, mllib, per_series
 from tidemark.models.mllib import MLlibModels
 from tidemark.models.scaling import Scaling
 from tidemark.models.signals import SignalModel
@@ -57,11 +57,18 @@ def test_a_pooled_model_does_not_depend_on_how_its_rows_lie(noisy_rule, learner)
     assert_same_rows(signals(noisy_rule), signals(noisy_rule.repartition(5).sortWithinPartitions("b")))
 
 
-def test_the_bound_limits_the_rows_fitted_on_but_not_those_scored(noisy_rule):
+def test_the_bound_limits_the_rows_fitted_on_but_not_those_scored(noisy_rule, monkeypatch):
+    fit_stages, sizes = mllib._fit_stages, []
+
+    def counting(examples, *settings):
+        sizes.append(examples.count())
+        return fit_stages(examples, *settings)
+
+    monkeypatch.setattr(mllib, "_fit_stages", counting)
     sets = {"few": F.col("ts") < 40, "many": F.col("ts") >= 40, "none": F.lit(False)}
     for bound, expected in ((300, [40, 300]), (None, [40, 11_960])):
         models = MLlibModels.fit(noisy_rule, list("abcd"), sets, Forest(n_trees=2, max_pooled_rows=bound))
-        assert [model.stages[0].summary.predictions.count() for model in models.by_name.values()] == expected
+        assert list(models.by_name) == ["few", "many"] and sorted(sizes[-2:]) == expected
     scored = models.add_signal(noisy_rule, list("abcd"), F.when(F.col("ts") > 9, "many").when(F.col("ts") > 4, "none"))
     assert tuple(scored.agg(F.count("*"), F.count("signal")).first()) == (12_000, 11_990)
 
@@ -224,19 +231,24 @@ def test_walk_forward_signals_ignore_later_prices(spark, odd_tables, tmp_path):
     assert len(other) == len(result) > len(other.merge(result))
 
 
-def test_tuning_moves_on_from_the_best_trial_which_a_study_can_repeat(spark, odd_tables, tmp_path):
-    table = tuning.tune_study_settings(spark, odd_tables, str(tmp_path), n_generations=2)
-    trials = table.toPandas().sort_values("trial")
+def tune_and_repeat_the_best(spark, data_dir: str, out_dir: str):
+    trials = tuning.tune_study_settings(spark, data_dir, out_dir, n_generations=2)
+    best = tuning.Trial(**trials.where("is_best").select(*tuning.SEARCH_SPACE).first().asDict())
+    study.out_of_sample_run(spark, data_dir, out_dir, best.study)
+    return trials
+
+
+@running([tune_and_repeat_the_best], "odd_tables")
+def test_tuning_moves_on_from_the_best_trial_which_a_study_can_repeat(run):
+    trials = run.result.to_pandas().sort_values("trial")
     settings = trials[list(tuning.SEARCH_SPACE)]
     assert len(settings.drop_duplicates()) == 6 and settings.iloc[0].tolist() == [3, 5, 0.002, 200, 6, 10]
     assert list(trials.index[trials["is_best"]]) == [trials["sharpe"].idxmax()]
 
     leader = settings.loc[trials.loc[trials["generation"] == 1, "sharpe"].idxmax()]
     assert ((settings[trials["generation"] == 2] != leader).sum(axis=1) == 2).all()
-    n_tested = (with_folds(sql_result("training_rows", odd_tables).to_pandas())["fold"] > 0).sum()
+    n_tested = (with_folds(sql_result("training_rows", run.data_dir).to_pandas())["fold"] > 0).sum()
     assert set(trials["test_rows"]) == {n_tested} and trials["accuracy"].iloc[0] > 1 / 3
 
-    best = tuning.Trial(**table.where("is_best").select(*tuning.SEARCH_SPACE).first().asDict())
-    study.out_of_sample_run(spark, odd_tables, str(tmp_path), best.study)
-    tuned = pd.read_parquet(tmp_path / "best_signals")
-    assert_same_rows(pd.read_parquet(tmp_path / "results" / "backtest_results")[list(tuned)], tuned)
+    tuned = pd.read_parquet(run.out_dir / "best_signals")
+    assert_same_rows(pd.read_parquet(run.out_dir / "results" / "backtest_results")[list(tuned)], tuned)
