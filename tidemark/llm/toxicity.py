@@ -22,7 +22,8 @@ from tidemark.llm.ngrams import LikelihoodRatio, context, count_ngrams, fit_voca
 from tidemark.sources.tables import write_table
 from tidemark.sources.workspace import dropping_intermediates, intermediate_folder, materialize
 
-_TYPICAL_TOXIC_SCORE = 0.99
+# The odds of its own class that a typical training text gets.
+_TYPICAL_ODDS = 99
 
 
 @dataclass(frozen=True)
@@ -48,11 +49,12 @@ class Smoothing:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two models' ratio, the ratio per token at which a text counts as toxic, and how fast scores rise with it."""
+    """The two models' ratio, the ``threshold`` per token for a toxic text, and the scores' slopes on either side."""
 
     ratio: LikelihoodRatio
     threshold: float
-    slope: float
+    slope_below: float
+    slope_above: float
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``log_ratio`` per token, ``score`` from 0 to 1, and ``predicted`` (0 or 1).
@@ -60,7 +62,8 @@ class ToxicityModel:
         Only the text enters a score, and one without words scores 0. Rows that share a ``doc_id``, or have none, are
         scored together as one document.
         """
-        logistic = 1 / (1 + F.exp(self.slope * (self.threshold - F.col("log_ratio"))))
+        excess = F.col("log_ratio") - self.threshold
+        logistic = 1 / (1 + F.exp(-excess * F.when(excess < 0, self.slope_below).otherwise(self.slope_above)))
         scored = self.ratio.per_token(docs).withColumn("score", F.when(F.col("n_tokens") > 1, logistic).otherwise(0.0))
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -122,13 +125,13 @@ def _fit_ratio(examples: DataFrame, smoothing: Smoothing, folder: str) -> Likeli
     return LikelihoodRatio(vocabulary, tokens.select("token", "weight"), lifts)
 
 
-def _calibrate(ratios: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
-    """The threshold with the fewest training errors, and the slope that gives a typical toxic text a high score."""
-    if not is_toxic.any():
-        return 1.0, 1.0
+def _calibrate(ratios: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float, float]:
+    """The threshold with the fewest training errors, and the slopes that give each class its typical odds."""
+    if len(set(is_toxic)) < 2:
+        return -1.0 if is_toxic.any() else 1.0, 1.0, 1.0
     levels, level = np.unique(ratios, return_inverse=True)
     extra_errors = np.cumsum([0, *np.bincount(level, np.where(is_toxic, 1, -1))])
     thresholds = [levels[0] - 1, *(levels[:-1] + levels[1:]) / 2, levels[-1] + 1]
     threshold = float(thresholds[extra_errors.argmin()])
-    margin = float(np.median(np.abs(ratios[is_toxic] - threshold)))
-    return threshold, math.log(_TYPICAL_TOXIC_SCORE / (1 - _TYPICAL_TOXIC_SCORE)) / margin
+    margins = (float(np.median(np.abs(ratios[own] - threshold))) for own in (~is_toxic, is_toxic))
+    return threshold, *(math.log(_TYPICAL_ODDS) / max(margin, 1e-9) for margin in margins)
