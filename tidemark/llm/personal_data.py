@@ -9,9 +9,10 @@ confidence to further patterns. The graph holds hashes of the identifiers, never
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import add_finds, bounded_blocks, scratch_name, splittable
@@ -21,6 +22,8 @@ from tidemark.sources.tables import write_table
 from tidemark.sources.workspace import dropping_intermediates, intermediate_folder, materialize
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SPANS_DDL = "array<struct<kind: string, start: bigint, end: bigint>>"
+_BLOCK_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -59,40 +62,50 @@ def learn_patterns(
 
 
 def add_personal_spans(
-    docs: DataFrame, patterns: DataFrame, block_rows: int = 500_000, name: str = "spans"
+    docs: DataFrame, patterns: DataFrame, block_rows: int = _BLOCK_ROWS, name: str = "spans"
 ) -> DataFrame:
     """Add the array ``name`` of each row's spans: ``kind``, ``start`` and exclusive ``end`` in code points.
 
     Spans of known formats have the kinds email, ip, card, phone and secret. Those that only a pattern reveals have
     "likely_" before their kind. The patterns are broadcast in blocks of at most ``block_rows``.
     """
-    spark = docs.sparkSession
+    return add_finds(docs, name, _pattern_blocks(patterns, block_rows), partial(_find_spans, docs.sparkSession))
 
-    def find(block: pa.Table) -> Column:
-        kinds = per_worker(spark, _kinds_by_pattern, block)
 
-        @F.arrow_udf("array<struct<kind: string, start: bigint, end: bigint>>")
-        def spans(texts: pa.Array) -> pa.Array:
-            return pa.array([_all_spans(text, kinds()) if text else [] for text in texts.to_pylist()], _SPANS)
+def redact(docs: DataFrame, patterns: DataFrame, block_rows: int = _BLOCK_ROWS) -> DataFrame:
+    """Replace every span in ``text`` by its kind, such as "[EMAIL]". Other texts, and null ones, stay as they are."""
+    spark, blocks, name = docs.sparkSession, _pattern_blocks(patterns, block_rows), scratch_name("spans")
+    # One block is applied while masking, so that a task needs a single Python worker.
+    kinds = per_worker(spark, _kinds_by_pattern, next(blocks))
+    docs = add_finds(docs.withColumn(name, F.array().cast(_SPANS_DDL)), name, blocks, partial(_find_spans, spark))
 
-        return spans(F.when(F.col("text").rlike(CLUE), worker_text(spark)))
+    @F.arrow_udf("string")
+    def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        results = [
+            text and mask(text, [*_all_spans(text, kinds()), *(Span(**span) for span in earlier)])
+            for text, earlier in zip(texts.to_pylist(), spans.to_pylist())
+        ]
+        return pa.array(results, pa.string())
 
-    distinct = patterns.select("context", "form", "kind").distinct()
-    return add_finds(docs, name, bounded_blocks(distinct, F.lit(1), block_rows), find)
+    return docs.withColumn("text", F.coalesce(masked(_suspect_text(spark), name), "text")).drop(name)
 
 
-def redact(docs: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Replace every span in ``text`` by its kind, such as "[EMAIL]". Other texts, and null ones, stay as they are."""
+def _pattern_blocks(patterns: DataFrame, block_rows: int) -> Iterator[pa.Table]:
+    return bounded_blocks(patterns.select("context", "form", "kind").distinct(), F.lit(1), block_rows)
 
-    @F.arrow_udf("string")
-    def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), spans.to_pylist())
-        return pa.array([text and mask(text, (Span(**span) for span in own)) for text, own in pairs], pa.string())
 
-    name = scratch_name("spans")
-    affected = F.when(F.size(name) > 0, worker_text(docs.sparkSession))
-    found = add_personal_spans(docs, patterns, name=name)
-    return found.withColumn("text", F.coalesce(masked(affected, name), "text")).drop(name)
+def _suspect_text(spark: SparkSession) -> Column:
+    return F.when(F.col("text").rlike(CLUE), worker_text(spark))
+
+
+def _find_spans(spark: SparkSession, patterns: pa.Table) -> Column:
+    kinds = per_worker(spark, _kinds_by_pattern, patterns)
+
+    @F.arrow_udf(_SPANS_DDL)
+    def spans(texts: pa.Array) -> pa.Array:
+        return pa.array([_all_spans(text, kinds()) if text else [] for text in texts.to_pylist()], _SPANS)
+
+    return spans(_suspect_text(spark))
 
 
 def _graph(docs: DataFrame) -> DataFrame:
