@@ -67,6 +67,8 @@ class WordMemo:
         parts = (new[start : start + _WORDS_AT_ONCE].to_pylist() for start in range(0, len(new), _WORDS_AT_ONCE))
         self._ids = pa.concat_arrays([self._ids, *(pa.array(self._encode(part), ID_LISTS) for part in parts)])
         self._words = pa.concat_arrays([self._words, new])
+        # The outgrown arrays are too small to be used again, and Arrow would otherwise hold on to them.
+        pa.default_memory_pool().release_unused()
         return self._ids.take(entries)
 
     def _forget(self) -> None:
