@@ -156,21 +156,24 @@ def _with_likely_partner(members: DataFrame, candidates: DataFrame, similarity:
 
     A large block is not brought together in one task to be filtered; the tiles deal with all of it.
     """
+
+    def likely(own: Column, other: Column) -> Column:
+        common = F.array_intersect(own["sketch"], other["sketch"])
+        union_sketch = F.slice(F.sort_array(F.array_union(own["sketch"], other["sketch"])), 1, similarity.sketch_size)
+        smaller, larger = (extreme(own["n_shingles"], other["n_shingles"]) for extreme in (F.least, F.greatest))
+        return (
+            (own["doc_id"] != other["doc_id"])
+            & (100 * smaller >= similarity.percent * larger)
+            & (F.size(F.array_intersect(common, union_sketch)) >= similarity.required_overlap(larger))
+        )
+
     sized = members.join(splittable(members.groupBy("hub").count()), "hub")
-    sketched = materialize(sized.join(candidates.select("doc_id", "n_shingles", "sketch"), "doc_id"), "members")
-    small, large = (sketched.filter((F.col("count") <= similarity.tile_size) == wanted) for wanted in (True, False))
-
-    common = F.array_intersect("own.sketch", "other.sketch")
-    union_sketch = F.slice(F.sort_array(F.array_union("own.sketch", "other.sketch")), 1, similarity.sketch_size)
-    smaller, larger = (extreme("own.n_shingles", "other.n_shingles") for extreme in (F.least, F.greatest))
-    likely = (
-        (F.col("own.hub") == F.col("other.hub"))
-        & (F.col("own.doc_id") != F.col("other.doc_id"))
-        & (100 * smaller >= similarity.percent * larger)
-        & (F.size(F.array_intersect(common, union_sketch)) >= similarity.required_overlap(larger))
-    )
-    kept = small.alias("own").join(small.alias("other"), likely, "left_semi").union(large)
-    return materialize(kept.drop("sketch", "count"), "likely-members")
+    sketched = sized.join(candidates.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    is_small, member = F.col("count") <= similarity.tile_size, F.struct("doc_id", "n_shingles", "sketch")
+    small = sketched.filter(is_small).groupBy("hub", "oddity").agg(F.collect_list(member).alias("block"))
+    with_partner = F.filter("block", lambda own: F.exists("block", lambda other: likely(own, other)))
+    kept = small.select("hub", "oddity", F.inline(with_partner)).drop("sketch")
+    return materialize(kept.union(sketched.filter(~is_small).select(*kept.columns)), "likely-members")
 
 
 def _merged_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
