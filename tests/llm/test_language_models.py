@@ -69,6 +69,19 @@ def test_cross_entropy_equals_that_of_plain_models(spark):
     assert joined == pytest.approx({doc_id: -score * math.log(2) for doc_id, score in scores.items()}, abs=1e-12)
 
 
+@pytest.mark.parametrize("max_broadcast_bigrams", [5, 1_000_000])
+def test_rows_with_repeated_or_null_ids_are_scored_on_their_own_texts(spark, max_broadcast_bigrams):
+    texts = {n: prose(n, 20 + n) * 2 for n in range(4)} | {4: None}
+    docs = documents(spark, texts)
+    models = fit_matched_models(docs, F.col("doc_id") < 2)
+    alone = by_id(models.per_token(docs), "n_tokens", "log_ratio")
+
+    rows = [(7, 0), (7, 0), (7, 2), (None, 1), (None, 3), (None, 4), (None, 4)]
+    mixed = cluttered(documents(spark, [(doc_id, texts[n]) for doc_id, n in rows]), "text_hash", "row")
+    scored = models.per_token(mixed, max_broadcast_bigrams).collect()
+    assert Counter(map(tuple, scored)) == Counter((doc_id, *alone[n]) for doc_id, n in rows)
+
+
 def test_without_a_target_nothing_stands_out(spark):
     docs = documents(spark, {1: "a b a b", None: "c", 3: None})
     assert by_id(score_cross_entropy(docs, fit_matched_models(docs, F.lit(False))), "score") == {1: 0, None: 0, 3: 0}

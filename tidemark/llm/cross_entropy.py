@@ -70,6 +70,6 @@ def score_cross_entropy(docs: DataFrame, models: LikelihoodRatio) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``score``: the target's loss less the background's, in bits per token.
 
     The lower the score, the more a text is like the target. An empty text is scored on its closing boundary alone.
-    Rows that share a ``doc_id``, or have none, are scored together as one document.
+    Every row gets the score of its own text, even if its ``doc_id`` is repeated or null.
     """
     return models.per_token(docs).select("doc_id", "n_tokens", (-F.col("log_ratio") / math.log(2)).alias("score"))

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.frames import frequency_cut
+from tidemark.llm.frames import frequency_cut, splittable
 from tidemark.llm.texts import bounds, split_words, worker_text
 from tidemark.sources.workspace import dropping_intermediates, materialize
 
@@ -84,10 +84,10 @@ class LikelihoodRatio:
     bigrams: DataFrame
 
     def per_token(self, docs: DataFrame, max_broadcast_bigrams: int = 1_000_000) -> DataFrame:
-        """``doc_id``, ``n_tokens`` (with the closing boundary) and ``log_ratio`` in nats per token.
+        """For each row: ``doc_id``, ``n_tokens`` (with the closing boundary) and ``log_ratio`` in nats per token.
 
         The commonest bigrams are looked up where the text is, which also keeps every hot key out of the join that
-        finds the others. Rows that share a ``doc_id``, or have none, are scored together as one document.
+        finds the others. A row is scored on its own text, even if its ``doc_id`` is repeated or null.
         """
         units = F.bround(F.col("weight") / _UNIT).cast("long").alias("units")
         is_common = F.col("count") > (cut := frequency_cut(self.bigrams, max_broadcast_bigrams))
@@ -101,19 +101,24 @@ class LikelihoodRatio:
         def look_up(texts: pa.Array) -> pa.Array:
             return _sum_known_weights(texts, *shared.value)
 
-        begun = docs.select("doc_id", look_up(worker_text(docs.sparkSession)).alias("sums")).select("doc_id", "sums.*")
-        opened = begun.select("doc_id", "n_tokens", "units", F.posexplode_outer("others").alias("place", "ngram"))
+        identity = ("doc_id", "text_hash")
+        docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+        begun = docs.select(*identity, look_up(worker_text(docs.sparkSession)).alias("sums"))
+        opened = begun.select(*identity, "sums.*").select("*", F.posexplode_outer("others").alias("place", "ngram"))
         is_first = F.coalesce("place", F.lit(0)) == 0
         once = [F.when(is_first, F.col(name)).alias(name) for name in ("n_tokens", "units")]
         # A text without open bigrams gets a negative key of its own, which fits nothing and is not hot.
         key = F.coalesce("ngram", F.xxhash64("doc_id").bitwiseOR(F.lit(-(1 << 62)))).alias("ngram")
         others = self.bigrams.filter(~is_common & F.lit(cut > 0)).select("ngram", units.alias("more"))
-        terms = opened.select("doc_id", key, *once).join(others, "ngram", "left")
+        terms = opened.select(*identity, key, *once).join(others, "ngram", "left")
 
         total = F.sum("units") + F.coalesce(F.sum("more"), F.lit(0))
-        by_document = terms.filter("units IS NOT NULL OR more IS NOT NULL").groupBy("doc_id")
-        n_tokens = F.sum("n_tokens")
-        return by_document.agg(n_tokens.alias("n_tokens"), (total * _UNIT / n_tokens).alias("log_ratio"))
+        alike = terms.filter("units IS NOT NULL OR more IS NOT NULL").groupBy(*identity)
+        scores = alike.agg(F.max("n_tokens").alias("n_tokens"), (total / F.sum("n_tokens") * _UNIT).alias("log_ratio"))
+        # Inside a struct, a null id equals another.
+        row = F.struct(*identity).alias("row")
+        scores = splittable(scores.select(row, "n_tokens", "log_ratio"))
+        return docs.select("doc_id", row).join(scores, "row").drop("row")
 
 
 def _tokens(words: pa.Array) -> pa.ListArray:

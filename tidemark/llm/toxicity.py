@@ -59,8 +59,8 @@ class ToxicityModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``n_tokens``, ``log_ratio`` per token, ``score`` from 0 to 1, and ``predicted`` (0 or 1).
 
-        Only the text enters a score, and one without words scores 0. Rows that share a ``doc_id``, or have none, are
-        scored together as one document.
+        Only the text enters a score, and one without words scores 0. Every row gets its own, even if its ``doc_id`` is
+        repeated or null.
         """
         excess = F.col("log_ratio") - self.threshold
         logistic = 1 / (1 + F.exp(-excess * F.when(excess < 0, self.slope_below).otherwise(self.slope_above)))
@@ -79,7 +79,9 @@ def fit_toxicity_model(
     with dropping_intermediates():
         examples = materialize(labelled_sample(docs, labels, "toxic", max_examples), "examples")
         ratio = _fit_ratio(examples, smoothing, folder)
-        fitted = ratio.per_token(examples).join(examples.select("doc_id", "label").distinct(), "doc_id").toArrow()
+        # One ratio per id, so that repeated rows cannot take what is gathered beyond ``max_examples``.
+        ratios = ratio.per_token(examples).groupBy("doc_id").agg(F.max("log_ratio").alias("log_ratio"))
+        fitted = ratios.join(examples.select("doc_id", "label").distinct(), "doc_id").toArrow()
     return ToxicityModel(ratio, *_calibrate(fitted["log_ratio"].to_numpy(), fitted["label"].to_numpy()))
 
 
