@@ -90,10 +90,13 @@ def test_dropped_rows_are_reported(spark, odd_tables, tmp_path, caplog):
     assert len(quarantine) == n_unusable and {"adj_close", "issue"} <= set(quarantine)
 
 
-def test_runs_without_bars_are_reported(spark, odd_tables, tmp_path):
-    served = runs.select_bars(spark, odd_tables, str(tmp_path)).select("run_id").distinct().toPandas()["run_id"]
-    empty = pd.read_parquet(tmp_path / "empty_runs")["run_id"]
-    assert sorted([*served, *empty]) == sorted(pd.read_parquet(f"{odd_tables}/run_configs.parquet")["run_id"])
+@pytest.mark.parametrize("job", [runs.select_bars, runs.backtest_run_configs])
+def test_runs_without_days_are_reported(spark, odd_tables, tmp_path, job):
+    served = job(spark, odd_tables, str(tmp_path)).select("run_id").distinct().toPandas()["run_id"]
+    empty = pd.read_parquet(tmp_path / "empty_runs")
+    assert sorted([*served, *empty["run_id"]]) == sorted(pd.read_parquet(f"{odd_tables}/run_configs.parquet")["run_id"])
+    undated = empty[["start_date", "end_date"]].isna().any(axis=1)
+    assert list(empty["status"]) == list(undated.map({True: "bad_date", False: "no_data"}))
 
 
 def test_exported_files_read_back_exactly(spark, odd_tables, tmp_path):
