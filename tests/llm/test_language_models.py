@@ -35,7 +35,8 @@ def mean_log_ratio(read, text, one, other) -> float:
     return sum(math.log(one(*pair) / other(*pair)) for pair in pairs) / len(pairs)
 
 
-def test_cross_entropy_equals_that_of_plain_models(spark):
+@pytest.mark.parametrize("options", [{}, {"max_broadcast_tokens": 12}, {"max_broadcast_tokens": 0}])
+def test_cross_entropy_equals_that_of_plain_models(spark, options):
     texts = ODD_TEXTS | {n: prose(n, 60) + (" alpha beta" if n % 2 else " gamma, delta") * 3 for n in range(10, 70)}
     target = [text for doc_id, text in texts.items() if 10 < doc_id < 50 and doc_id % 2]
     read, n_tokens = reader(target)
@@ -60,7 +61,7 @@ def test_cross_entropy_equals_that_of_plain_models(spark):
     expected = {doc_id: mean_log_ratio(read, text, *plain) / math.log(2) for doc_id, text in texts.items()}
 
     docs = cluttered(documents(spark, texts), "ngram", "marked", "score")
-    models = fit_matched_models(docs, F.when(F.col("doc_id").between(11, 49), F.col("doc_id") % 2 == 1))
+    models = fit_matched_models(docs, F.when(F.col("doc_id").between(11, 49), F.col("doc_id") % 2 == 1), **options)
     scores = by_id(score_cross_entropy(docs, models), "score")
     assert scores == pytest.approx(expected, abs=1e-6)
     assert sum(scores[n] for n in range(51, 70, 2)) < sum(scores[n] for n in range(50, 70, 2))
@@ -82,6 +83,23 @@ def test_rows_with_repeated_or_null_ids_are_scored_on_their_own_texts(spark, max
     assert Counter(map(tuple, scored)) == Counter((doc_id, *alone[n]) for doc_id, n in rows)
 
 
+def test_every_repeated_token_of_a_large_target_has_its_own_counts(spark):
+    words = " ".join(f"w{n}" for n in range(60_000))
+    docs = documents(spark, {1: words, 2: words, 3: "w1 " * 500, 4: "w0", 5: "w1", 6: "unseen"})
+    models = fit_matched_models(docs, F.col("doc_id") < 3)
+    scores = by_id(score_cross_entropy(docs, models), "score")
+    assert models.tokens.count() == 60_002
+    assert scores[4] < scores[6] < scores[5]
+
+
+def test_joined_tokens_score_like_broadcast_ones_in_unseen_and_repeated_rows(spark):
+    docs = documents(spark, {n: prose(n, 200) for n in range(6)})
+    unseen = documents(spark, [(7, prose(7, 90)), (7, prose(7, 90)), (7, prose(8, 90)), (None, "ba"), (None, None)])
+    joined, broadcast = (fit_matched_models(docs, F.col("doc_id") < 3, bound) for bound in (5, 1000))
+    assert len(joined.vocabulary) <= 5 and len(joined.vocabulary) + joined.rare.count() == len(broadcast.vocabulary)
+    assert Counter(joined.per_token(unseen).collect()) == Counter(broadcast.per_token(unseen).collect())
+
+
 def test_without_a_target_nothing_stands_out(spark):
     docs = documents(spark, {1: "a b a b", None: "c", 3: None})
     assert by_id(score_cross_entropy(docs, fit_matched_models(docs, F.lit(False))), "score") == {1: 0, None: 0, 3: 0}

@@ -13,56 +13,74 @@ should be deduplicated first.
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.ngrams import NO_TOKEN, LikelihoodRatio, context, count_ngrams, fit_vocabulary, last_tokens
+from tidemark.llm.frames import broadcast_if_small
+from tidemark.llm.ngrams import (
+    NO_TOKEN,
+    LikelihoodRatio,
+    context,
+    count_ngrams,
+    last_tokens,
+    ngram_key,
+    rare_token_changes,
+    split_vocabulary,
+)
 from tidemark.sources.workspace import materialize
 
 _MODELS = ("target", "background")
 
 
 def fit_matched_models(
-    docs: DataFrame, is_target: Column, vocabulary_size: int = 50_000, prior: float = 500.0, min_count: int = 2
+    docs: DataFrame, is_target: Column, max_broadcast_tokens: int = 1_000_000, prior: float = 500.0, min_count: int = 2
 ) -> LikelihoodRatio:
     """Count both models over all rows of ``docs``. A bigram is stored if the corpus has it ``min_count`` times.
 
+    The vocabulary is every token that the target has ``min_count`` times. Those beyond the ``max_broadcast_tokens``
+    commonest are joined by shuffle, with the same result.
+
     A null ``is_target`` is false. Without any target document the two models are equal, and every score is 0.
     """
-    vocabulary = fit_vocabulary(docs.filter(is_target), vocabulary_size)
-    counts = count_ngrams(docs, vocabulary, is_target, orders=(1, 2))
-    is_unigram = context("ngram") == NO_TOKEN
-    counts = materialize(counts.filter(is_unigram | (F.col("count") >= min_count)), "ngrams")
+    docs = docs.select("text", F.coalesce(is_target, F.lit(False)).alias("marked"))
+    vocabulary, rare = split_vocabulary(docs.filter("marked"), max_broadcast_tokens, min_count)
+    n_tokens = len(vocabulary)
+    if rare is not None:
+        rare = materialize(rare, "rare")
+        n_tokens += rare.count()
+    is_unigram = F.col("before") == NO_TOKEN
+    counts = materialize(_count(docs, vocabulary, rare).filter(is_unigram | (F.col("count") >= min_count)), "ngrams")
 
     corpus_size, size = (total or 0 for total in counts.filter(is_unigram).agg(F.sum("count"), F.sum("marked")).first())
     scale = size / max(corpus_size, 1)
     counts = counts.withColumns({"target": F.col("marked"), "background": F.col("count") * scale})
     bigrams = counts.filter(~is_unigram)
 
-    stored = bigrams.groupBy(context("ngram").alias("ngram")).agg(*(F.sum(m).alias(f"{m}_stored") for m in _MODELS))
-    tokens = counts.filter(is_unigram).join(stored, "ngram", "left").fillna(0).select(
-        F.col("ngram").alias("token"),
-        *(((F.col(m) + 1) / (size + len(vocabulary) + 2)).alias(f"{m}_unigram") for m in _MODELS),
+    stored = bigrams.groupBy(F.col("before").alias("after")).agg(*(F.sum(m).alias(f"{m}_stored") for m in _MODELS))
+    tokens = counts.filter(is_unigram).join(stored, "after", "left").fillna(0).select(
+        F.col("after").alias("token"),
+        *(((F.col(m) + 1) / (size + n_tokens + 2)).alias(f"{m}_unigram") for m in _MODELS),
         *((F.col(m) + prior - F.col(f"{m}_stored")).alias(f"{m}_spare") for m in _MODELS),
         *((F.col(m) + prior).alias(f"{m}_total") for m in _MODELS),
     )
     tokens = materialize(tokens, "unigrams")
 
-    # Both sides have one row per token of the vocabulary.
     before = tokens.select(F.col("token").alias("before"), *(f"{m}_spare" for m in _MODELS))
     after = tokens.select(F.col("token").alias("after"), *(f"{m}_unigram" for m in _MODELS))
-    bigrams = bigrams.join(F.broadcast(before), context("ngram") == F.col("before"))
-    bigrams = bigrams.join(F.broadcast(after), last_tokens("ngram") == F.col("after"))
+    bigrams = bigrams.join(broadcast_if_small(before), "before").join(broadcast_if_small(after), "after")
 
     def backed_off(model: str) -> Column:
         return F.col(f"{model}_spare") * F.col(f"{model}_unigram")
 
     target_term, background_term = (F.log(backed_off(m) / F.col(f"{m}_total")) for m in _MODELS)
     target_lift, background_lift = (F.log1p(F.col(m) / backed_off(m)) for m in _MODELS)
+    ngram = ngram_key(F.col("before"), F.col("after")).alias("ngram")
     return LikelihoodRatio(
         vocabulary,
         tokens.select("token", (target_term - background_term).alias("weight")),
-        bigrams.select("ngram", "count", (target_lift - background_lift).alias("weight")),
+        materialize(bigrams.select(ngram, "count", (target_lift - background_lift).alias("weight")), "bigrams"),
+        rare,
     )
 
 
@@ -73,3 +91,14 @@ def score_cross_entropy(docs: DataFrame, models: LikelihoodRatio) -> DataFrame:
     Every row gets the score of its own text, even if its ``doc_id`` is repeated or null.
     """
     return models.per_token(docs).select("doc_id", "n_tokens", (-F.col("log_ratio") / math.log(2)).alias("score"))
+
+
+def _count(docs: DataFrame, vocabulary: pa.Array, rare: DataFrame | None) -> DataFrame:
+    """The ``count`` of each unigram and bigram ``(before, after)`` in all documents, and in the ``marked`` ones."""
+    counts = count_ngrams(docs, vocabulary, F.col("marked"), orders=(1, 2))
+    counts = counts.select(context("ngram").alias("before"), last_tokens("ngram").alias("after"), "count", "marked")
+    if rare is None:
+        return counts
+    changes = rare_token_changes(docs, vocabulary, rare)
+    counts = counts.union(changes.select("before", "after", "change", F.col("change") * F.col("marked").cast("int")))
+    return counts.groupBy("before", "after").agg(F.sum("count").alias("count"), F.sum("marked").alias("marked"))

@@ -2,6 +2,9 @@
 
 Tokens are lower-cased runs of letters and digits, and runs of other visible characters. Every text is read between
 two ``BOUNDARY`` tokens. An n-gram is one number that holds ``ID_BITS`` bits for each of its tokens.
+
+Only the broadcast part of a vocabulary has such ids. Its other, rare tokens and their bigrams are keyed by hashes,
+which are negative, and are found by joins.
 """
 
 from collections.abc import Iterator
@@ -14,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import frequency_cut, splittable
-from tidemark.llm.texts import bounds, split_words, worker_text
+from tidemark.llm.texts import bounds, hash_strings, split_words, worker_text
 from tidemark.sources.workspace import dropping_intermediates, materialize
 
 ID_BITS = 20
@@ -22,6 +25,7 @@ NO_TOKEN, BOUNDARY, UNKNOWN, _FIRST_ID = range(4)
 
 # Weights are added up as whole numbers of this unit, so a score does not depend on the order of its terms.
 _UNIT = 1e-7
+_SIGN_BIT = -(1 << 63)
 
 
 def last_tokens(ngram: Column | str, length: int = 1) -> Column:
@@ -32,11 +36,26 @@ def context(ngram: Column | str) -> Column:
     return F.shiftright(ngram, ID_BITS)
 
 
+def ngram_key(before: Column, after: Column) -> Column:
+    """The key of a bigram, or of the token ``after`` if ``before`` is ``NO_TOKEN``. Either token may be a rare one."""
+    packed, hashed = F.shiftleft(before, ID_BITS).bitwiseOR(after), F.xxhash64(before, after).bitwiseOR(_SIGN_BIT)
+    return F.when((before == NO_TOKEN) | (F.least(before, after) >= 0), packed).otherwise(hashed)
+
+
 @dropping_intermediates()
 def fit_vocabulary(docs: DataFrame, size: int, min_count: int = 2) -> pa.Array:
     """The commonest tokens that occur ``min_count`` times, at most ``size`` of them. All others become ``UNKNOWN``."""
-    if size + _FIRST_ID > 1 << ID_BITS:
-        raise ValueError(f"A vocabulary holds at most {(1 << ID_BITS) - _FIRST_ID} tokens.")
+    return split_vocabulary(docs, size, min_count)[0]
+
+
+def split_vocabulary(docs: DataFrame, max_broadcast: int, min_count: int) -> tuple[pa.Array, DataFrame | None]:
+    """All tokens that occur ``min_count`` times: the commonest, and the ``token`` keys of the rest if there are any."""
+    if max_broadcast + _FIRST_ID > 1 << ID_BITS:
+        raise ValueError(f"At most {(1 << ID_BITS) - _FIRST_ID} tokens can be broadcast.")
+
+    @F.arrow_udf("bigint")
+    def key(tokens: pa.Array) -> pa.Array:
+        return _rare_keys(tokens)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -47,8 +66,10 @@ def fit_vocabulary(docs: DataFrame, size: int, min_count: int = 2) -> pa.Array:
     partial = docs.select(worker_text(docs.sparkSession).alias("text")).mapInArrow(count, "token string, count bigint")
     counts = partial.groupBy("token").agg(F.sum("count").alias("count")).filter(F.col("count") >= min_count)
     counts = materialize(counts, "tokens")
-    chosen = counts.filter(F.col("count") > frequency_cut(counts, size)).toArrow()
-    return chosen.sort_by([("count", "descending"), ("token", "ascending")])["token"].combine_chunks()
+    is_common = F.col("count") > (cut := frequency_cut(counts, max_broadcast))
+    common = counts.filter(is_common).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
+    rare = counts.filter(~is_common).select(key("token").alias("token")) if cut else None
+    return common["token"].combine_chunks(), rare
 
 
 def count_ngrams(docs: DataFrame, vocabulary: pa.Array, marked: Column, orders: tuple[int, ...]) -> DataFrame:
@@ -70,18 +91,54 @@ def count_ngrams(docs: DataFrame, vocabulary: pa.Array, marked: Column, orders:
     return partial.groupBy("ngram").agg(F.sum("count").alias("count"), F.sum("marked").alias("marked"))
 
 
+def rare_token_changes(docs: DataFrame, vocabulary: pa.Array, rare: DataFrame) -> DataFrame:
+    """What turns the unigrams and bigrams read with ``vocabulary`` alone into those read with the ``rare`` tokens too.
+
+    Each use of a rare token takes back the three n-grams ``(before, after)`` in which it stood as ``UNKNOWN``, with a
+    ``change`` of -1, and adds its own with 1. The columns of ``docs`` other than ``text`` are carried along.
+    """
+    shared, carried = docs.sparkSession.sparkContext.broadcast(vocabulary), docs.drop("text")
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, edges = _token_ids(batch["text"], shared.value, hash_others=True)
+            places = np.flatnonzero(keys < 0)
+            owners = batch.drop_columns("text").take(np.searchsorted(edges, places, side="right") - 1)
+            around = [keys[places - 1], keys[places], np.where(keys[places + 1] < 0, UNKNOWN, keys[places + 1])]
+            yield pa.record_batch([*owners.columns, *around], [*owners.schema.names, "before", "token", "after"])
+
+    texts = docs.withColumn("text", worker_text(docs.sparkSession))
+    uses = texts.mapInArrow(scan, f"{carried.schema.toDDL()}, before bigint, token bigint, after bigint")
+    before, token, after = F.col("before"), F.col("token"), F.col("after")
+    # Tokens are put in from left to right, so a rare token before this one is in place and one after it is not yet.
+    # A common token needs no lookup and would be a hot key, so the rare one stands in for it.
+    is_earlier = F.when(before < 0, before).otherwise(token) == F.col("earlier")
+    uses = uses.join(rare, "token", "left_semi").join(rare.select(token.alias("earlier")), is_earlier, "left")
+
+    nothing, unknown = F.lit(NO_TOKEN).cast("long"), F.lit(UNKNOWN).cast("long")
+    before = F.when(before < 0, F.coalesce("earlier", unknown)).otherwise(before)
+    changes = [
+        F.struct(first.alias("before"), second.alias("after"), F.lit(change).alias("change"))
+        for own, change in ((unknown, -1), (token, 1))
+        for first, second in ((nothing, own), (before, own), (own, after))
+    ]
+    return uses.select(*carried.columns, F.inline(F.array(*changes)))
+
+
 @dataclass(frozen=True)
 class LikelihoodRatio:
     """The log-likelihood ratio of two interpolated bigram models, as a sum of weights over a text.
 
     In such a model, log P(w | v) is log P(w), plus the log backoff mass of v, plus a term for the bigram if it is
     stored. Each token is predicted once and is a context once, so ``tokens(token, weight)`` holds the first two terms.
-    ``bigrams(ngram, count, weight)`` holds the third, and grows with the corpus.
+    ``bigrams(ngram, count, weight)`` holds the third, and grows with the corpus. ``rare(token)`` has the keys of the
+    models' tokens beyond the broadcast ``vocabulary``.
     """
 
     vocabulary: pa.Array
     tokens: DataFrame
     bigrams: DataFrame
+    rare: DataFrame | None = None
 
     def per_token(self, docs: DataFrame, max_broadcast_bigrams: int = 1_000_000) -> DataFrame:
         """For each row: ``doc_id``, ``n_tokens`` (with the closing boundary) and ``log_ratio`` in nats per token.
@@ -92,7 +149,7 @@ class LikelihoodRatio:
         units = F.bround(F.col("weight") / _UNIT).cast("long").alias("units")
         is_common = F.col("count") > (cut := frequency_cut(self.bigrams, max_broadcast_bigrams))
         common = self.bigrams.filter(is_common).select("ngram", units).toArrow().combine_chunks()
-        tokens = self.tokens.select("token", units).toArrow()
+        tokens = self.tokens.filter("token >= 0").select("token", units).toArrow()
         token_units = np.zeros(len(self.vocabulary) + _FIRST_ID, np.int64)
         token_units[tokens["token"].to_numpy()] = tokens["units"].to_numpy()
         shared = docs.sparkSession.sparkContext.broadcast((self.vocabulary, token_units, common, cut > 0))
@@ -111,6 +168,12 @@ class LikelihoodRatio:
         key = F.coalesce("ngram", F.xxhash64("doc_id").bitwiseOR(F.lit(-(1 << 62)))).alias("ngram")
         others = self.bigrams.filter(~is_common & F.lit(cut > 0)).select("ngram", units.alias("more"))
         terms = opened.select(*identity, key, *once).join(others, "ngram", "left")
+        if self.rare is not None:
+            weights = self.bigrams.select("ngram", units).union(self.tokens.select("token", units))
+            changes = rare_token_changes(docs, self.vocabulary, self.rare)
+            changes = changes.select(*identity, "change", ngram_key(F.col("before"), F.col("after")).alias("ngram"))
+            more = changes.join(weights, "ngram").select(*identity, (F.col("change") * F.col("units")).alias("more"))
+            terms = terms.unionByName(more, allowMissingColumns=True)
 
         total = F.sum("units") + F.coalesce(F.sum("more"), F.lit(0))
         alike = terms.filter("units IS NOT NULL OR more IS NOT NULL").groupBy(*identity)
@@ -126,11 +189,16 @@ def _tokens(words: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
 
 
-def _token_ids(texts: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _rare_keys(tokens: pa.Array) -> pa.Array:
+    return pa.array(hash_strings(tokens).view(np.int64) | _SIGN_BIT)
+
+
+def _token_ids(texts: pa.Array, vocabulary: pa.Array, hash_others: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, each text closed by a boundary, and where the texts begin and end."""
     words = split_words(texts)
     tokens = _tokens(words.distinct)
-    ids = pc.add(pc.index_in(tokens.values, vocabulary), _FIRST_ID).fill_null(UNKNOWN)
+    ids = pc.add(pc.index_in(tokens.values, vocabulary), _FIRST_ID)
+    ids = ids.fill_null(_rare_keys(tokens.values) if hash_others else UNKNOWN)
     per_text = words.expand(pa.ListArray.from_arrays(tokens.offsets, ids))
     edges = per_text.offsets.to_numpy()
     return np.insert(per_text.values.to_numpy(), edges[1:], BOUNDARY), edges + np.arange(len(edges))
