@@ -18,10 +18,11 @@ def misspelt(text: str, chance: random.Random, n_edits: int) -> str:
     return text
 
 
+@pytest.mark.parametrize("stride", [1, 7])
 @pytest.mark.parametrize("hits_at_once", [30, 100_000])
-def test_the_filter_loses_no_window_that_full_alignment_finds(monkeypatch, hits_at_once):
+def test_the_filter_loses_no_window_that_full_alignment_finds(monkeypatch, hits_at_once, stride):
     monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", hits_at_once)
-    chance, tolerance = random.Random(hits_at_once), Tolerance(window=24, max_edits=3, q=5, stride=7)
+    chance, tolerance = random.Random(hits_at_once), Tolerance(window=24, max_edits=3, q=5, stride=stride)
 
     def letters(length: int) -> str:
         return "".join(chance.choices("abc", k=length))
@@ -38,12 +39,22 @@ def test_the_filter_loses_no_window_that_full_alignment_finds(monkeypatch, hits_
     for text, matches in zip(texts, found):
         for item_id, item in enumerate(items):
             last = max(len(item) - 24, 0)
-            best = min(fewest_edits(item[start : start + 24], text) for start in [*range(0, last, 7), last])
+            best = min(fewest_edits(item[start : start + 24], text) for start in [*range(0, last, stride), last])
             own = sorted(match["edits"] for match in matches if match["item_id"] == item_id)
             assert own[:1] == [best] * (best <= tolerance.edits_for(min(len(item), 24))), (text, item)
         assert all(0 <= match["start"] < match["end"] <= len(text) for match in matches)
 
 
+def test_an_excerpt_has_its_whole_budget_of_edits_at_every_offset():
+    item = "".join(random.Random(0).choices("abcdefghij", k=120))
+    index = BenchmarkIndex(pa.table({"item_id": [0], "text": [item]}), Tolerance())
+    for n_edits, expected in ((5, [5]), (6, [])):
+        # Made-up excerpts, corrupted for the test at every tenth character.
+        wrong = range(5, 10 * n_edits, 10)
+        texts = ["".join("x" if n in wrong else item[start + n] for n in range(64)) for start in range(57)]
+        assert [[match["edits"] for match in own] for own in index.find(texts).to_pylist()] == [expected] * 57
+
+
 @pytest.mark.parametrize("block_chars", [700, 1_000_000])
 def test_passages_are_located_whatever_their_case_and_spacing(spark, block_chars):
     items = [(n, prose(f"item {n}", 40)) for n in range(4)]

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tidemark.llm.texts import bounds, expand_ranges, portions, sorted_distinct
+from tidemark.llm.texts import bounds, expand_ranges, portions
 
 _SPACE = ord(" ")
 _SEPARATOR = "\ud800"
@@ -25,15 +25,15 @@ _ALIGNMENTS_AT_ONCE = 20_000
 class Tolerance:
     """A text is contaminated if it holds ``window`` characters of an item with at most ``max_edits`` edits.
 
-    Windows start every ``stride`` characters of an item, and one closes it. A shorter item is one window, with one
-    edit less for every ``q`` characters that it lacks, or part of them. Items left with less than none (under 19
-    characters by default) cannot be told from chance and are not looked for.
+    A window starts at every character of an item; a ``stride`` above 1 skips starts and can miss matches. A shorter
+    item is one window, with one edit less for every ``q`` characters that it lacks, or part of them. Items left with
+    less than none (under 19 characters by default) cannot be told from chance and are not looked for.
     """
 
     window: int = 64
     max_edits: int = 5
     q: int = 9
-    stride: int = 8
+    stride: int = 1
 
     def __post_init__(self):
         if min(self.q, self.stride, self.min_hits) < 1 or self.max_edits < 0:
@@ -147,9 +147,11 @@ class BenchmarkIndex:
         later = hits[needed - 1 :]
         leading = hits[: len(later)]
         bands, positions = np.divmod(leading[later - leading <= self._tolerance.window - q], size)
-        first = np.searchsorted(self._ends, positions + q)
-        owner, windows = expand_ranges(first, np.searchsorted(self._starts, positions, side="right").clip(first))
-        bands, windows = np.divmod(sorted_distinct(bands[owner] * size + windows), size)
+        first = bands * size + np.searchsorted(self._ends, positions + q)
+        last = bands * size + np.searchsorted(self._starts, positions, side="right")
+        # Neighbouring hits share most of their windows, so each lists only those that the one before it did not.
+        first[1:] = np.maximum(first[1:], last[:-1])
+        bands, windows = np.divmod(expand_ranges(first, last.clip(first))[1], size)
 
         before = np.searchsorted(hits, bands * size + self._starts[windows])
         enough = np.searchsorted(hits, bands * size + self._ends[windows] - q, side="right") - before >= needed
