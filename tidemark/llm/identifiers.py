@@ -1,12 +1,16 @@
 """Scanning one text for personal data of known formats, and for other identifiers with the words around them."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+import xxhash
+
 BASE_KINDS = ("email", "ip", "card", "phone")
+WORD_FORM = "word"
 
-# Every format and every candidate below contains one of these, so texts without them need not be scanned.
+# Every known or candidate span contains one of these, so texts without them can only hold identifiers that are words.
 CLUE = "[0-9@=:]|AKIA"
 
 # The look-behinds change no match. They keep a search from starting again at every character of a long run.
@@ -21,6 +25,10 @@ _SECRET_NAME = re.compile(r"""(?:password|passwd|secret|token|api[_-]?key)["']?
 
 _CANDIDATE = re.compile(r"(?<![\w./+-])(?:[+(]?[0-9][0-9 ().-]{4,30}[0-9](?![\w/+-])|[A-Za-z_./+-]*+[0-9][\w./+-]*+)")
 _SHORTEST_CANDIDATE = 6
+_WORD = re.compile(r"@?\w++(?:['’.+/-]\w++)*+")
+_SPELLED_DOMAIN = re.compile(r" [(\[]?at[)\]]? [\w-]++(?: [(\[]?dot[)\]]? [\w-]++)++", re.IGNORECASE)
+_LONGEST_NAME = 6
+_PIECE = re.compile(r"\w+|\S")
 _CONTEXT_TOKEN = re.compile(r"[^\W\d_]+|[=:#]")
 _CONTEXT_CHARS = 48
 _NOT_DIGITS = re.compile("[^0-9]+")
@@ -33,7 +41,7 @@ class Span(NamedTuple):
 
 
 class Mention(NamedTuple):
-    """An identifier, whether it is a "number" or "mixed" with letters, and the lexical contexts that it stands in."""
+    """An identifier, whether it is a "number", "mixed" with letters or a "word", and its lexical contexts."""
 
     span: Span
     form: str
@@ -54,9 +62,7 @@ def known_spans(text: str) -> list[Span]:
 
 def candidate_spans(text: str, known: list[Span]) -> Iterator[Span]:
     """Tokens and groups of digits that look like identifiers and do not touch a known span. They have no kind."""
-    taken = bytearray(len(text))
-    for _, start, end in known:
-        taken[start:end] = b"\1" * (end - start)
+    taken = _covered(text, known)
     for match in _CANDIDATE.finditer(text):
         start, end = match.start(), match.start() + len(match[0].rstrip("./+-"))
         if end - start >= _SHORTEST_CANDIDATE and taken.find(1, start, end) < 0:
@@ -77,6 +83,60 @@ def mentions(text: str, spans: Iterable[Span]) -> Iterator[Mention]:
         yield Mention(span, "mixed" if any(map(str.isalpha, text[span.start : span.end])) else "number", lexical)
 
 
+class Slots:
+    """Finds the words, handles, capitalised names and spelled-out addresses that stand in any of some contexts."""
+
+    def __init__(self, contexts: Iterable[str]):
+        self._contexts, self._by_anchor = set(contexts), defaultdict(list)
+        for context in self._contexts:
+            tokens = _CONTEXT_TOKEN.findall(context)
+            self._by_anchor[max(tokens, key=len, default="")].append(set(tokens))
+
+    def find(self, text: str) -> Iterator[Mention]:
+        present = set(_CONTEXT_TOKEN.findall(text.lower())) if self._contexts else set()
+        anchors = self._by_anchor.keys() & present
+        anchors = {anchor for anchor in anchors if any(map(present.issuperset, self._by_anchor[anchor]))}
+        if not anchors:
+            return
+        places = (Span(None, *match.span()) for match in _CONTEXT_TOKEN.finditer(text) if match[0].lower() in anchors)
+        anchored = _covered(text, places)
+        near = (
+            span
+            for span in _word_spans(text)
+            if anchored.find(1, max(span.start - _CONTEXT_CHARS, 0), span.end + _CONTEXT_CHARS) >= 0
+        )
+        for mention in _word_mentions(text, near):
+            if contexts := [context for context in mention.contexts if context in self._contexts]:
+                yield mention._replace(contexts=contexts)
+
+
+class Values:
+    """Finds the values with given fingerprints, of any shape, wherever they are not part of a longer word."""
+
+    def __init__(self, heads: Iterable[int], lengths: Iterable[int], hashes: Iterable[int]):
+        self._hashes, self._lengths = set(hashes), defaultdict(set)
+        for head, length in zip(heads, lengths):
+            self._lengths[head].add(length)
+
+    def find(self, text: str) -> Iterator[Mention]:
+        heads = {piece: own for piece in set(_PIECE.findall(text)) if (own := self._lengths.get(_hash(piece)))}
+        if not heads:
+            return
+        ends = {match.end() for match in _PIECE.finditer(text)}
+        spans = (
+            Span(None, match.start(), match.start() + length)
+            for match in _PIECE.finditer(text)
+            for length in heads.get(match[0], ())
+        )
+        equal = (span for span in spans if span.end in ends and _hash(text[span.start : span.end]) in self._hashes)
+        yield from _word_mentions(text, equal)
+
+
+def fingerprint(value: str) -> tuple[int, int, int]:
+    """What finds a value again without holding it: the hash of its first word or sign, its length and its hash."""
+    return _hash("".join(_PIECE.findall(value)[:1])), len(value), _hash(value)
+
+
 def mask(text: str, spans: Iterable[Span]) -> str:
     """Replace each span by its kind in brackets. Overlapping spans become one, named after the first and longest."""
     pieces, done = [], 0
@@ -87,6 +147,40 @@ def mask(text: str, spans: Iterable[Span]) -> str:
     return "".join([*pieces, text[done:]])
 
 
+def _hash(value: str) -> int:
+    return xxhash.xxh3_64_intdigest(value.encode()) - (1 << 63)
+
+
+def _covered(text: str, spans: Iterable[Span]) -> bytearray:
+    covered = bytearray(len(text))
+    for _, start, end in spans:
+        covered[start:end] = b"\1" * (end - start)
+    return covered
+
+
+def _word_spans(text: str) -> Iterator[Span]:
+    """Every word, with the rest of the spelled-out address or of the capitalised name that it begins."""
+    for match in _WORD.finditer(text):
+        start, end = match.span()
+        if domain := _SPELLED_DOMAIN.match(text, end):
+            end = domain.end()
+        elif text[start].isupper():
+            for _ in range(_LONGEST_NAME - 1):
+                following = text.startswith(" ", end) and _WORD.match(text, end + 1)
+                if not following or not following[0][0].isupper():
+                    break
+                end = following.end()
+        yield Span(None, start, end)
+
+
+def _word_mentions(text: str, spans: Iterable[Span]) -> Iterator[Mention]:
+    """The mentions of those spans that touch no known or candidate span."""
+    known = known_spans(text)
+    taken = _covered(text, [*known, *candidate_spans(text, known)])
+    free = (span for span in spans if taken.find(1, span.start, span.end) < 0)
+    return (mention._replace(form=WORD_FORM) for mention in mentions(text, free))
+
+
 def _emails(text: str) -> Iterator[re.Match]:
     done = 0
     while text.find("@", done) >= 0 and (match := _EMAIL.match(text, done) or _NEXT_EMAIL.search(text, done)):

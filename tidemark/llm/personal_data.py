@@ -4,10 +4,14 @@ Addresses, card numbers, phone numbers and secrets of known formats are the seed
 look like identifiers they form a graph of instances and the lexical patterns in which they stand. A pattern is trusted
 if most of its distinct instances are of one kind. Its other instances then become that kind too, and lend their
 confidence to further patterns. The graph holds hashes of the identifiers, never the identifiers themselves.
+
+Names, handles and other words are instances too. A pattern is trusted for words only if it stays confident when all
+the words in its slot are counted, so a context that ordinary prose fills as well masks none of them.
 """
 
+import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,13 +20,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.frames import add_finds, bounded_blocks, scratch_name, splittable
-from tidemark.llm.identifiers import CLUE, Span, candidate_spans, known_spans, mask, mentions
+from tidemark.llm.identifiers import (
+    CLUE,
+    WORD_FORM,
+    Slots,
+    Span,
+    Values,
+    candidate_spans,
+    fingerprint,
+    known_spans,
+    mask,
+    mentions,
+)
 from tidemark.llm.texts import per_worker, worker_text
 from tidemark.sources.tables import write_table
 from tidemark.sources.workspace import dropping_intermediates, intermediate_folder, materialize
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 _SPANS_DDL = "array<struct<kind: string, start: bigint, end: bigint>>"
+_FINGERPRINT = pa.struct({"head": pa.int64(), "length": pa.int64(), "hash": pa.int64()})
 _BLOCK_ROWS = 500_000
 
 
@@ -47,15 +63,22 @@ def learn_patterns(
     with dropping_intermediates():
         graph = materialize(_graph(docs), "mentions")
         given = graph.select("instance", "kind").dropna()
+        edges, words = graph.drop("kind"), _WordGraph(docs)
         if seeds is not None:
-            given = given.union(seeds.select("value", "kind").dropna().select(F.xxhash64("value"), "kind"))
+            seeds = seeds.select(F.col("value").cast("string"), "kind").dropna()
+            given = given.union(seeds.select(F.xxhash64("value"), "kind"))
+            words.add(Values, seeds.select(_fingerprint("value")).select("fingerprint.*"))
         given = given.withColumn("confidence", F.lit(1.0))
-        edges = graph.drop("kind")
 
-        patterns = _trusted_patterns(edges, given, settings)
+        def trusted(beliefs: DataFrame) -> DataFrame:
+            return _trusted_patterns(edges, beliefs, settings).union(words.trusted_patterns(edges, beliefs, settings))
+
+        patterns = trusted(given)
         for _ in range(settings.iterations - 1):
             found = edges.join(patterns, ["context", "form"]).select(*given.columns)
-            n_before, patterns = patterns.count(), _trusted_patterns(edges, given.union(found), settings)
+            found_words = words.edges.join(patterns, ["context", "form"])
+            words.add(Values, found_words.select("fingerprint.*"))
+            n_before, patterns = patterns.count(), trusted(given.union(found).union(found_words.select(*given.columns)))
             if patterns.count() == n_before:
                 break
         return write_table(patterns, result_folder)
@@ -76,56 +99,107 @@ def redact(docs: DataFrame, patterns: DataFrame, block_rows: int = _BLOCK_ROWS)
     """Replace every span in ``text`` by its kind, such as "[EMAIL]". Other texts, and null ones, stay as they are."""
     spark, blocks, name = docs.sparkSession, _pattern_blocks(patterns, block_rows), scratch_name("spans")
     # One block is applied while masking, so that a task needs a single Python worker.
-    kinds = per_worker(spark, _kinds_by_pattern, next(blocks))
+    finder = per_worker(spark, _span_finder, first := next(blocks))
     docs = add_finds(docs.withColumn(name, F.array().cast(_SPANS_DDL)), name, blocks, partial(_find_spans, spark))
 
     @F.arrow_udf("string")
     def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
         results = [
-            text and mask(text, [*_all_spans(text, kinds()), *(Span(**span) for span in earlier)])
+            text and mask(text, [*finder()(text), *(Span(**span) for span in earlier)])
             for text, earlier in zip(texts.to_pylist(), spans.to_pylist())
         ]
         return pa.array(results, pa.string())
 
-    return docs.withColumn("text", F.coalesce(masked(_suspect_text(spark), name), "text")).drop(name)
+    return docs.withColumn("text", F.coalesce(masked(_suspect_text(spark, first), name), "text")).drop(name)
+
+
+class _WordGraph:
+    """The edges of instances that are words. Any word is one, so only the edges that can matter are gathered."""
+
+    def __init__(self, docs: DataFrame):
+        self._texts = docs.select(worker_text(docs.sparkSession).alias("text"))
+        self._searched: dict[type, DataFrame] = {}
+        self.edges = self._scan(self._texts.limit(0), partial(Slots, ()))
+
+    def add(self, finder: type[Slots | Values], wanted: DataFrame) -> None:
+        """Gather the edges of the ``wanted`` contexts or fingerprints that have not been searched for yet."""
+        searched = self._searched.get(finder, wanted.limit(0))
+        new = materialize(wanted.subtract(searched), "wanted")
+        self._searched[finder] = searched.union(new)
+        for block in filter(len, bounded_blocks(new, F.lit(1), _BLOCK_ROWS)):
+            built = per_worker(new.sparkSession, finder, *block.to_pydict().values())
+            self.edges = self.edges.union(materialize(self._scan(self._texts, built).distinct(), "words"))
+
+    def trusted_patterns(self, others: DataFrame, beliefs: DataFrame, settings: Bootstrapping) -> DataFrame:
+        """The patterns that are trusted for words. Of the ``others`` edges, those with letters support them too."""
+        others = others.replace("mixed", WORD_FORM, "form")
+
+        def trusted() -> DataFrame:
+            edges = others.union(self.edges.select(*others.columns)).distinct()
+            return _trusted_patterns(edges, beliefs, settings).filter(F.col("form") == WORD_FORM)
+
+        # The words that are still missing carry no belief, so they can only lower a pattern's confidence.
+        promising, before = trusted(), self.edges
+        self.add(Slots, promising.select("context"))
+        return promising if self.edges is before else trusted()
+
+    @staticmethod
+    def _scan(texts: DataFrame, finder: Callable[[], Slots | Values]) -> DataFrame:
+        def edges(text: str) -> Iterator[tuple]:
+            for (_, start, end), form, contexts in finder().find(text):
+                yield from ((context, form, text[start:end]) for context in contexts)
+
+        found = _distinct_per_batch(texts, edges, ["context", "form", "value"])
+        return found.select("context", "form", F.xxhash64("value").alias("instance"), _fingerprint("value"))
+
+
+def _fingerprint(name: str) -> Column:
+    @F.arrow_udf("head bigint, length bigint, hash bigint")
+    def fingerprints(values: pa.Array) -> pa.Array:
+        return pa.array(map(fingerprint, values.to_pylist()), _FINGERPRINT)
+
+    return fingerprints(F.make_valid_utf8(F.coalesce(name, F.lit("")))).alias("fingerprint")
+
+
+def _distinct_per_batch(texts: DataFrame, find: Callable[[str], Iterable[tuple]], names: list[str]) -> DataFrame:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if rows := {row for text in batch["text"].to_pylist() for row in find(text)}:
+                yield pa.record_batch([pa.array(column, pa.string()) for column in zip(*rows)], names)
+
+    return texts.mapInArrow(scan, ", ".join(f"{name} string" for name in names))
 
 
 def _pattern_blocks(patterns: DataFrame, block_rows: int) -> Iterator[pa.Table]:
     return bounded_blocks(patterns.select("context", "form", "kind").distinct(), F.lit(1), block_rows)
 
 
-def _suspect_text(spark: SparkSession) -> Column:
+def _suspect_text(spark: SparkSession, patterns: pa.Table) -> Column:
+    if WORD_FORM in patterns["form"].unique().to_pylist():
+        return F.when(F.col("text").isNotNull(), worker_text(spark))
     return F.when(F.col("text").rlike(CLUE), worker_text(spark))
 
 
 def _find_spans(spark: SparkSession, patterns: pa.Table) -> Column:
-    kinds = per_worker(spark, _kinds_by_pattern, patterns)
+    finder = per_worker(spark, _span_finder, patterns)
 
     @F.arrow_udf(_SPANS_DDL)
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array([_all_spans(text, kinds()) if text else [] for text in texts.to_pylist()], _SPANS)
+        return pa.array([finder()(text) if text else [] for text in texts.to_pylist()], _SPANS)
 
-    return spans(_suspect_text(spark))
+    return spans(_suspect_text(spark, patterns))
 
 
 def _graph(docs: DataFrame) -> DataFrame:
     """The distinct edges ``(context, form, instance)``, with the ``kind`` of instances that have a known format."""
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [
-                (context, form, text[start:end], kind)
-                for text in batch["text"].to_pylist()
-                for known in [known_spans(text)]
-                for (kind, start, end), form, contexts in mentions(text, [*known, *candidate_spans(text, known)])
-                for context in contexts
-            ]
-            if rows:
-                columns = [pa.array(column, pa.string()) for column in zip(*set(rows))]
-                yield pa.record_batch(columns, ["context", "form", "value", "kind"])
+    def scan(text: str) -> Iterator[tuple]:
+        known = known_spans(text)
+        for (kind, start, end), form, contexts in mentions(text, [*known, *candidate_spans(text, known)]):
+            yield from ((context, form, text[start:end], kind) for context in contexts)
 
     texts = docs.filter(F.col("text").rlike(CLUE)).select(worker_text(docs.sparkSession).alias("text"))
-    edges = texts.mapInArrow(scan, "context string, form string, value string, kind string")
+    edges = _distinct_per_batch(texts, scan, ["context", "form", "value", "kind"])
     return edges.groupBy("context", "form", F.xxhash64("value").alias("instance")).agg(F.max("kind").alias("kind"))
 
 
@@ -142,18 +216,20 @@ def _trusted_patterns(edges: DataFrame, beliefs: DataFrame, settings: Bootstrapp
     return materialize(scored.filter(F.col("confidence") >= settings.min_confidence), "patterns")
 
 
-def _kinds_by_pattern(patterns: pa.Table) -> dict[tuple[str, str], list[str]]:
+def _span_finder(patterns: pa.Table) -> Callable[[str], list[Span]]:
     kinds = defaultdict(list)
     for context, form, kind in zip(*patterns.to_pydict().values()):
         kinds[context, form].append(f"likely_{kind}")
-    return kinds
+    return partial(_all_spans, kinds=kinds, slots=Slots(context for context, form in kinds if form == WORD_FORM))
 
 
-def _all_spans(text: str, kinds: dict[tuple[str, str], list[str]]) -> list[Span]:
-    known = known_spans(text)
+def _all_spans(text: str, kinds: dict[tuple[str, str], list[str]], slots: Slots) -> list[Span]:
+    known, candidates = [], []
+    if re.search(CLUE, text):
+        candidates = candidate_spans(text, known := known_spans(text))
     discovered = {
         span._replace(kind=kind)
-        for span, form, contexts in mentions(text, candidate_spans(text, known))
+        for span, form, contexts in [*mentions(text, candidates), *slots.find(text)]
         for context in contexts
         for kind in kinds.get((context, form), ())
     }
