@@ -73,6 +73,18 @@ def test_the_bound_limits_the_rows_fitted_on_but_not_those_scored(noisy_rule, mo
     assert tuple(scored.agg(F.count("*"), F.count("signal")).first()) == (12_000, 11_990)
 
 
+def test_a_pooled_boosting_fit_is_spread_over_several_tasks(noisy_rule, monkeypatch):
+    sizes = []
+
+    def counting(examples, *settings):
+        sizes.extend(row["count"] for row in examples.groupBy(F.spark_partition_id()).count().collect())
+        return []
+
+    monkeypatch.setattr(mllib, "_fit_stages", counting)
+    MLlibModels.fit(noisy_rule, list("abcd"), {"all": F.lit(True)}, Boosting())
+    assert len(sizes) == 4 and sum(sizes) == 5_000 and max(sizes) < 1_500
+
+
 def test_the_forest_of_a_single_series_agrees_with_that_of_mllib(noisy_rule):
     is_past, learner = F.col("ts") < 6000, Forest(n_trees=50)
     rows = noisy_rule.withColumns({"is_train": is_past, "is_test": ~is_past})
