@@ -1,11 +1,15 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, by_id, cluttered, documents, edited, prose
+from tidemark.llm import near_duplicates
 from tidemark.llm.components import connected_components
 from tidemark.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from tidemark.llm.shingles import list_keys
 from tidemark.session import small_table
 
 
@@ -34,6 +38,31 @@ def test_groups_equal_those_from_all_pairs(spark, similarity):
     assert by_id(found, "kept") == {doc_id: doc_id == component for doc_id, (_, component) in expected.items()}
 
 
+def test_unrelated_texts_of_a_small_vocabulary_are_not_compared_in_full(spark, monkeypatch):
+    chance, verified, verify = random.Random(0), set(), near_duplicates._verified_links
+
+    def recording(members, *others):
+        verified.update(row.doc_id for row in members.collect())
+        return verify(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", recording)
+    texts = {number: " | ".join(f"w{word}" for word in chance.sample(range(500), 60)) for number in range(400)}
+    texts |= {1000 + number: f"{texts[number]} | end" for number in range(390, 400)}
+    found = find_near_duplicates(documents(spark, texts), Similarity(2, tile_size=20))
+    assert by_id(found, "component_id") == {doc_id: doc_id % 1000 for doc_id in texts}
+    assert len(verified) < 100
+
+
+@pytest.mark.parametrize("overlap", [1, 2, 3, 16, 17, 18, 34, 64])
+def test_sketches_meet_even_if_they_share_only_their_commonest_values(overlap):
+    chance = random.Random(overlap)
+    for _ in range(200):
+        common = [chance.getrandbits(63) for _ in range(overlap)]
+        sketches = [[chance.getrandbits(63) for _ in range(chance.randint(0, 64 - overlap))] + common for _ in "ab"]
+        ours, theirs = list_keys(pa.array(sketches), np.array([overlap, chance.randint(1, overlap)])).to_pylist()
+        assert set(ours) & set(theirs)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
     rows = [(7, text), (3, edited(text, 0, 1)), (3, edited(text, 0, 1)), (9, text), (4, other), (None, other)]

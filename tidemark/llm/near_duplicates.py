@@ -1,8 +1,9 @@
 """Near-duplicate detection with bottom-k MinHash sketches (Broder, 1997).
 
 1. One hash function orders all shingles, and a document's sketch is its k smallest. Equal sets are merged at once.
-2. Similar documents share most of their sketches, so they meet in the inverted list of one of their rarest values.
-   Only those are posted, which keeps common phrases and boilerplate out of the lists.
+2. Similar documents share most of their sketches, so they meet in the inverted list of a pair of their rarest values.
+   Only those are posted, which keeps common phrases and boilerplate out of the lists. A single value would not do:
+   in a large corpus even a document's rarest phrases occur in thousands of unrelated ones.
 3. Lists with the same most typical member, the hub, form a block. A member stays if the sketch of its union with
    some other member estimates a high enough similarity.
 4. Blocks are verified on full sets in tiles of bounded size. A tile returns one link per document, not pairs.
@@ -22,13 +23,16 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
 from tidemark.llm.frames import broadcast_if_small, splittable
-from tidemark.llm.shingles import link_sets, shingle_sets, summarise
+from tidemark.llm.shingles import have_partner, link_sets, list_keys, shingle_sets, summarise
 from tidemark.llm.texts import worker_text
 from tidemark.session import spread
 from tidemark.sources.tables import write_table
 from tidemark.sources.workspace import dropping_intermediates, intermediate_folder, materialize
 
 _SHINGLES_PER_SEAT = 1000
+# Up to this many sketches are compared pair by pair; more are cheaper as a matrix product.
+_SMALL_BLOCK = 24
+_TILE = ("hub", "row", "column")
 
 
 @dataclass(frozen=True)
@@ -120,11 +124,16 @@ def _distinct_sets(summaries: DataFrame) -> DataFrame:
 
 
 def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that share enough of their sketch, with the ``posted`` values in whose lists linked sets must meet.
+    """The sets that share enough of their sketch, with the ``posted`` keys in whose lists linked sets must meet.
 
-    If two sketches share r values, the rarest of those is among all but the r - 1 commonest of each. ``oddity``
+    If two sketches share r values, the t rarest of those are among all but the r - t commonest of each. ``oddity``
     counts a sketch's values that no other has.
     """
+
+    @F.arrow_udf("array<bigint>")
+    def keys(shared: pa.Array, required: pa.Array) -> pa.Array:
+        return list_keys(shared, required.to_numpy())
+
     postings = sets.select("doc_id", F.explode("sketch").alias("value"))
     lengths = postings.groupBy("value").agg(F.count("*").alias("length")).filter("length > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("length", "value")))["value"]
@@ -138,7 +147,7 @@ def _candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
         (F.size("sketch") - F.size("shared")).alias("oddity"),
         # The upper halves of the values are enough to compare two sketches.
         F.transform("sketch", lambda value: F.shiftright(value, 32).cast("int")).alias("sketch"),
-        F.slice("shared", 1, F.size("shared") - required + 1).alias("posted"),
+        F.array_distinct(keys("shared", required)).alias("posted"),
     )
 
 
@@ -154,7 +163,8 @@ def _blocks(candidates: DataFrame) -> DataFrame:
 def _with_likely_partner(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The members for which the sketch of the union with some other member holds enough common values.
 
-    A large block is not brought together in one task to be filtered; the tiles deal with all of it.
+    A large block is not brought together in one task. Its members are compared with the hub, which settles a true
+    group of copies, and only the others with the whole block, tile by tile.
     """
 
     def likely(own: Column, other: Column) -> Column:
@@ -168,12 +178,40 @@ def _with_likely_partner(members: DataFrame, candidates: DataFrame, similarity:
         )
 
     sized = members.join(splittable(members.groupBy("hub").count()), "hub")
-    sketched = sized.join(candidates.select("doc_id", "n_shingles", "sketch"), "doc_id")
-    is_small, member = F.col("count") <= similarity.tile_size, F.struct("doc_id", "n_shingles", "sketch")
+    sketches, member = candidates.select("doc_id", "n_shingles", "sketch"), F.struct("doc_id", "n_shingles", "sketch")
+    sketched = materialize(sized.join(sketches, "doc_id"), "sketched-members")
+    is_small = F.col("count") <= min(_SMALL_BLOCK, similarity.tile_size)
     small = sketched.filter(is_small).groupBy("hub", "oddity").agg(F.collect_list(member).alias("block"))
     with_partner = F.filter("block", lambda own: F.exists("block", lambda other: likely(own, other)))
     kept = small.select("hub", "oddity", F.inline(with_partner)).drop("sketch")
-    return materialize(kept.union(sketched.filter(~is_small).select(*kept.columns)), "likely-members")
+
+    large, is_hub = sketched.filter(~is_small), F.col("doc_id") == F.col("hub")
+    large = large.join(large.filter(is_hub).select("hub", member.alias("centre")), "hub")
+    large = large.withColumn("settled", is_hub | likely(member, F.col("centre"))).drop("centre", "count")
+    large = materialize(large, "large-blocks")
+    followers = large.filter(F.col("settled") & ~is_hub)
+    followed = large.filter(is_hub).join(followers.select("hub").distinct(), "hub", "left_semi")
+    kept = kept.union(followers.unionByName(followed).select(*kept.columns))
+    return materialize(kept.union(_unsettled_with_partner(large, similarity)), "likely-members")
+
+
+def _unsettled_with_partner(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that are not ``settled`` but share enough of their sketch with some other member of their block."""
+    percent, columns = similarity.percent, ["hub", "oddity", "doc_id", "n_shingles"]
+
+    def sift(tile: pa.Table) -> pa.Table:
+        sizes, required = (tile[name].to_numpy() for name in ("n_shingles", "required"))
+        tile = tile.filter(have_partner(tile["sketch"].combine_chunks(), sizes, required, percent))
+        return tile.filter(pc.invert(tile["settled"])).select(columns)
+
+    members = members.withColumn("required", similarity.required_overlap(F.col("n_shingles")))
+    strays = members.filter("NOT settled")
+    shapes = _part_counts(members, "parts", similarity).join(_part_counts(strays, "stray_parts", similarity), "hub")
+    shapes = materialize(shapes, "shapes")
+    across = _seat(strays.join(shapes, "hub"), _own("stray_parts"), F.array_except(_every("parts"), _own("parts")))
+    down = _seat(members.join(shapes, "hub"), _every("stray_parts"), _own("parts"))
+    tiles = spread(across.union(down), *_TILE).groupBy(*_TILE)
+    return tiles.applyInArrow(sift, members.select(*columns).schema.toNullable()).distinct()
 
 
 def _merged_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -195,27 +233,33 @@ def _part_counts(members: DataFrame, name: str, similarity: Similarity) -> DataF
     return splittable(members.groupBy("hub").agg(parts.alias(name)))
 
 
-def _verified_links(members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pairs of ids that span every exact link inside the blocks."""
+def _own(parts: str) -> Column:
+    return F.array(F.pmod(F.xxhash64("doc_id"), F.col(parts)))
+
+
+def _every(parts: str) -> Column:
+    return F.sequence(F.lit(0), F.col(parts) - 1)
+
 
-    def own(parts: str) -> Column:
-        return F.array(F.pmod(F.xxhash64("doc_id"), F.col(parts)))
+def _seat(members: DataFrame, rows: Column, columns: Column) -> DataFrame:
+    """A copy of each member for every tile in the given ``rows`` and ``columns`` of its block."""
+    return members.withColumn("row", F.explode(rows)).withColumn("column", F.explode(columns))
 
-    def every(parts: str) -> Column:
-        return F.sequence(F.lit(0), F.col(parts) - 1)
+
+def _verified_links(members: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of ids that span every exact link inside the blocks."""
 
     def seat(chosen: DataFrame, rows: Column, columns: Column) -> DataFrame:
-        in_rows = chosen.withColumn("row", F.explode(rows))
-        return in_rows.select("hub", "doc_id", "row", F.explode(columns).alias("column"))
+        return _seat(chosen, rows, columns).select("doc_id", *_TILE)
 
-    beside_hub = F.when(F.col("doc_id") == F.col("hub"), every("parts")).otherwise(own("parts"))
+    beside_hub = F.when(F.col("doc_id") == F.col("hub"), _every("parts")).otherwise(_own("parts"))
     first = _link_tiles(seat(members, F.array(F.lit(0)), beside_hub), docs, similarity)
 
     divided = members.filter("parts > 1")
     strays = divided.join(first.filter("root = hub"), ["hub", "doc_id"], "left_anti")
     stray_parts = _part_counts(strays, "stray_parts", similarity)
-    across = seat(strays.join(stray_parts, "hub"), own("stray_parts"), every("parts"))
-    down = seat(divided.join(stray_parts, "hub"), every("stray_parts"), own("parts"))
+    across = seat(strays.join(stray_parts, "hub"), _own("stray_parts"), _every("parts"))
+    down = seat(divided.join(stray_parts, "hub"), _every("stray_parts"), _own("parts"))
     second = _link_tiles(materialize(across.union(down).distinct(), "seats"), docs, similarity)
     return first.union(second).select("doc_id", "root")
 
@@ -230,7 +274,6 @@ def _link_tiles(seats: DataFrame, docs: DataFrame, similarity: Similarity) -> Da
         first = link_sets(shingle_sets(tile["text"].combine_chunks(), width), percent)
         return pa.table({"hub": tile["hub"], "doc_id": tile["doc_id"], "root": tile["doc_id"].take(first)})
 
-    keys = ("hub", "row", "column")
     schema = seats.select("hub", "doc_id", F.col("doc_id").alias("root")).schema.toNullable()
-    tiles = spread(docs.join(broadcast_if_small(seats), "doc_id"), *keys).groupBy(*keys)
+    tiles = spread(docs.join(broadcast_if_small(seats), "doc_id"), *_TILE).groupBy(*_TILE)
     return materialize(tiles.applyInArrow(link, schema), "links")

@@ -7,8 +7,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tidemark.llm.texts import hash_strings, sorted_distinct, split_words
+from tidemark.llm.texts import bounds, expand_ranges, hash_strings, sorted_distinct, split_words
 
+_VALUE_CLASSES = 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PANEL_COLUMNS = 2048
 
@@ -43,6 +44,40 @@ def summarise(sets: list[np.ndarray], sketch_size: int) -> pa.StructArray:
     return pa.StructArray.from_arrays(columns.values(), columns.keys())
 
 
+def list_keys(sketches: pa.ListArray, required: np.ndarray) -> pa.ListArray:
+    """Keys for each sketch, one of which it shares with any other if their overlap is what both have as ``required``.
+
+    All sketches must list their values in the same order, and a key stands for two early ones. The values fall into
+    c classes, so two of the first c + 1 shared values are of one class, and only such pairs are needed. A sketch that
+    requires fewer gets all pairs that could be the first two shared values, or every single value if one is enough.
+    """
+    sizes, values = sketches.value_lengths().to_numpy(), sketches.flatten().to_numpy().view(np.uint64)
+    owners, places = expand_ranges(np.zeros_like(sizes), sizes)
+    spare, required = (sizes - required)[owners], required[owners]
+
+    def pairs(wanted: np.ndarray, n_classes: int) -> np.ndarray:
+        entries = np.flatnonzero(wanted & (places <= spare + n_classes))
+        groups = owners[entries] * n_classes + (values[entries] % np.uint64(n_classes)).astype(np.int64)
+        order = groups.argsort(kind="stable")
+        entries, groups = entries[order], groups[order]
+        return entries[np.stack(expand_ranges(np.arange(len(entries)) + 1, np.bincount(groups).cumsum()[groups]))]
+
+    singles = np.tile(np.flatnonzero(required == 1), (2, 1))
+    first, second = np.hstack([pairs(required > 0, _VALUE_CLASSES), pairs(required <= _VALUE_CLASSES, 1), singles])
+    keys = (values[first] * _MULTIPLIER + values[second]).view(np.int64)
+    offsets = bounds(np.bincount(owners[first], minlength=len(sizes)))
+    return pa.ListArray.from_arrays(offsets, keys[owners[first].argsort(kind="stable")])
+
+
+def have_partner(sketches: pa.ListArray, sizes: np.ndarray, required: np.ndarray, percent: int) -> np.ndarray:
+    """Whether each sketch has the ``required`` overlap with that of another set, whose size allows a link."""
+    lengths = sketches.value_lengths().to_numpy()
+    likely = _intersection_sizes([sketches.flatten().to_numpy()], lengths) >= required
+    likely &= 100 * sizes[:, None] >= percent * sizes
+    np.fill_diagonal(likely, False)
+    return (likely & likely.T).any(axis=1)
+
+
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set, the first one that it reaches through Jaccard similarities of at least ``percent``."""
     sizes = np.array([len(values) for values in sets])
@@ -63,13 +98,13 @@ def _intersection_sizes(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray
     _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     is_shared = holders > 1
     entries = is_shared[shingle]
-    rows = np.repeat(np.arange(len(sets)), sizes)[entries]
+    rows = np.repeat(np.arange(len(sizes)), sizes)[entries]
     panels, columns = np.divmod((np.cumsum(is_shared) - 1)[shingle[entries]], _PANEL_COLUMNS)
 
-    shared = np.zeros((len(sets), len(sets)), np.int64)
+    shared = np.zeros((len(sizes), len(sizes)), np.int64)
     for panel in range(panels.max(initial=-1) + 1):
         inside = panels == panel
-        incidence = np.zeros((len(sets), _PANEL_COLUMNS), np.float32)
+        incidence = np.zeros((len(sizes), _PANEL_COLUMNS), np.float32)
         incidence[rows[inside], columns[inside]] = 1
         shared += (incidence @ incidence.T).astype(np.int64)
     return shared
