@@ -1,8 +1,10 @@
 """Scanning one text for personal data of known formats, and for other identifiers with the words around them."""
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import accumulate, compress, count
 from typing import NamedTuple
 
 import xxhash
@@ -30,6 +32,9 @@ _SPELLED_DOMAIN = re.compile(r" [(\[]?at[)\]]? [\w-]++(?: [(\[]?dot[)\]]? [\w-]+
 _LONGEST_NAME = 6
 _PIECE = re.compile(r"\w+|\S")
 _CONTEXT_TOKEN = re.compile(r"[^\W\d_]+|[=:#]")
+_AROUND_TOKENS = re.compile(f"({_CONTEXT_TOKEN.pattern})")
+_AROUND_ASCII_TOKENS = re.compile("([a-z]+|[=:#])")
+_CONTEXT_SHAPES = ((1, 0), (2, 0), (3, 0), (0, 2), (1, 1))
 _CONTEXT_CHARS = 48
 _NOT_DIGITS = re.compile("[^0-9]+")
 
@@ -76,7 +81,7 @@ def mentions(text: str, spans: Iterable[Span]) -> Iterator[Mention]:
         after = _CONTEXT_TOKEN.findall(text[span.end : span.end + _CONTEXT_CHARS].lower())
         contexts = [
             " ".join([*before[len(before) - n_before :], "_", *after[:n_after]])
-            for n_before, n_after in ((1, 0), (2, 0), (3, 0), (0, 2), (1, 1))
+            for n_before, n_after in _CONTEXT_SHAPES
             if n_before <= len(before) and n_after <= len(after)
         ]
         lexical = [context for context in contexts if any(map(str.isalpha, context))]
@@ -89,25 +94,49 @@ class Slots:
     def __init__(self, contexts: Iterable[str]):
         self._contexts, self._by_anchor = set(contexts), defaultdict(list)
         for context in self._contexts:
-            tokens = _CONTEXT_TOKEN.findall(context)
-            self._by_anchor[max(tokens, key=len, default="")].append(set(tokens))
+            before, _, after = (tuple(side.split()) for side in context.partition("_"))
+            self._by_anchor[max(before + after, key=len, default="")].append(({*before, *after}, (before, after)))
 
     def find(self, text: str) -> Iterator[Mention]:
-        present = set(_CONTEXT_TOKEN.findall(text.lower())) if self._contexts else set()
+        if self._contexts and (spans := self._likely_spans(text)):
+            for mention in _word_mentions(text, spans):
+                if contexts := [context for context in mention.contexts if context in self._contexts]:
+                    yield mention._replace(contexts=contexts)
+
+    def _likely_spans(self, text: str) -> list[Span]:
+        """The spans next to the tokens of a context. Describing a span costs far more than looking for those."""
+        lowered = text.lower()
+        pieces = (_AROUND_ASCII_TOKENS if lowered.isascii() else _AROUND_TOKENS).split(lowered)
+        tokens = tuple(pieces[1::2])
+        present = set(tokens)
         anchors = self._by_anchor.keys() & present
-        anchors = {anchor for anchor in anchors if any(map(present.issuperset, self._by_anchor[anchor]))}
-        if not anchors:
-            return
-        places = (Span(None, *match.span()) for match in _CONTEXT_TOKEN.finditer(text) if match[0].lower() in anchors)
-        anchored = _covered(text, places)
-        near = (
-            span
-            for span in _word_spans(text)
-            if anchored.find(1, max(span.start - _CONTEXT_CHARS, 0), span.end + _CONTEXT_CHARS) >= 0
-        )
-        for mention in _word_mentions(text, near):
-            if contexts := [context for context in mention.contexts if context in self._contexts]:
-                yield mention._replace(contexts=contexts)
+        wanted = {sides for anchor in anchors for needed, sides in self._by_anchor[anchor] if needed <= present}
+        if not wanted:
+            return []
+        # Lower-casing can shift the tokens, and a spelled-out address can begin any number of words before them.
+        if len(lowered) != len(text) or ("dot" in present and _SPELLED_DOMAIN.search(text)):
+            return list(_word_spans(text, 0, len(text)))
+
+        # Gap n is what lies between token n - 1 and token n.
+        opening = {gap for _, gap in _occurrences(tokens, {before for before, _ in wanted if before})}
+        closing = {gap for gap, _ in _occurrences(tokens, {after for before, after in wanted if not before})}
+        if not (opening or closing):
+            return []
+        edges = [0, *accumulate(map(len, pieces))]
+        gap_starts, gap_ends, spans = edges[::2], edges[1::2], set()
+        for gaps, words_before in ((opening, 0), (closing, _LONGEST_NAME)):
+            places = ((gap_starts[gap], gap_ends[gap]) for gap in sorted(gaps))
+            for stretch in _between_spaces(text, places, words_before):
+                spans.update(_word_spans(text, *stretch))
+
+        def fits(span: Span) -> bool:
+            left, right = bisect_right(gap_starts, span.start) - 1, bisect_left(gap_ends, span.end)
+            return (left in opening or right in closing) and any(
+                (tokens[max(left - n_before, 0) : left], tokens[right : right + n_after]) in wanted
+                for n_before, n_after in _CONTEXT_SHAPES
+            )
+
+        return sorted(filter(fits, spans))
 
 
 class Values:
@@ -158,9 +187,27 @@ def _covered(text: str, spans: Iterable[Span]) -> bytearray:
     return covered
 
 
-def _word_spans(text: str) -> Iterator[Span]:
-    """Every word, with the rest of the spelled-out address or of the capitalised name that it begins."""
-    for match in _WORD.finditer(text):
+def _occurrences(tokens: tuple[str, ...], phrases: set[tuple[str, ...]]) -> Iterator[tuple[int, int]]:
+    """The index of the first token, and of the one after the last, wherever one of the ``phrases`` stands."""
+    for length in set(map(len, phrases)):
+        runs = zip(*(tokens[shift:] for shift in range(length)))
+        yield from ((first, first + length) for first in compress(count(), map(phrases.__contains__, runs)))
+
+
+def _between_spaces(text: str, places: Iterable[tuple[int, int]], words_before: int) -> Iterator[tuple[int, int]]:
+    """Disjoint stretches that cut no word, and cover the ascending ``places`` and some words before each."""
+    done = 0
+    for start, end in places:
+        if end >= done:
+            for _ in range(words_before + 1):
+                start = max(text.rfind(" ", done, start), done)
+            done = text.find(" ", end) + 1 or len(text) + 1
+            yield start, done
+
+
+def _word_spans(text: str, first: int, last: int) -> Iterator[Span]:
+    """Every word of a stretch, with the rest of the spelled-out address or of the capitalised name that it begins."""
+    for match in _WORD.finditer(text, first, last):
         start, end = match.span()
         if domain := _SPELLED_DOMAIN.match(text, end):
             end = domain.end()
