@@ -1,6 +1,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
 from tests.brute_force import mean_recall
@@ -85,6 +86,19 @@ def test_a_pooled_boosting_fit_is_spread_over_several_tasks(noisy_rule, monkeypa
     assert len(sizes) == 4 and sum(sizes) == 5_000 and max(sizes) < 1_500
 
 
+def test_a_fit_on_all_rows_does_not_run_a_task_for_every_few_thousand(spark, monkeypatch):
+    sizes = []
+
+    def counting(examples, *settings):
+        sizes.extend(row["count"] for row in examples.groupBy(F.spark_partition_id()).count().collect())
+        return []
+
+    monkeypatch.setattr(mllib, "_fit_stages", counting)
+    rows = spark.range(600_000).selectExpr("'A' AS symbol", "id AS ts", "id % 3 - 1 AS target", "sin(id) AS a")
+    MLlibModels.fit(rows, ["a"], {"all": F.lit(True)}, LogisticRegression())
+    assert len(sizes) == 24 and sum(sizes) == 600_000
+
+
 def test_the_forest_of_a_single_series_agrees_with_that_of_mllib(noisy_rule):
     is_past, learner = F.col("ts") < 6000, Forest(n_trees=50)
     rows = noisy_rule.withColumns({"is_train": is_past, "is_test": ~is_past})
