@@ -58,6 +58,18 @@ def test_a_pooled_model_does_not_depend_on_how_its_rows_lie(noisy_rule, learner)
     assert_same_rows(signals(noisy_rule), signals(noisy_rule.repartition(5).sortWithinPartitions("b")))
 
 
+@pytest.mark.parametrize("learner", [Forest(n_trees=20, min_leaf_rows=1), Boosting(n_stages=3, max_pooled_rows=500)])
+def test_small_trees_score_in_one_pass_exactly_as_mllib_does(noisy_rule, learner, capsys):
+    inputs, name = list("abcd"), F.when(F.col("ts") % 2 == 0, "all").otherwise("no_holds")
+    models = MLlibModels.fit(noisy_rule, inputs, {"all": F.lit(True), "no_holds": F.col("target") != 0}, learner)
+    rows = noisy_rule.withColumn("a", F.expr("CASE WHEN ts > 9 THEN a WHEN ts > 4 THEN double('nan') END"))
+    parts = [mllib._score(rows.where(name == own), inputs, model, F.lit(True)) for own, model in models.by_name.items()]
+    scored = models.add_signal(rows, inputs, name)
+    assert_same_rows(scored, parts[0].union(parts[1]))
+    scored.dropna(subset="signal").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_the_bound_limits_the_rows_fitted_on_but_not_those_scored(noisy_rule, monkeypatch):
     fit_stages, sizes = mllib._fit_stages, []
 
