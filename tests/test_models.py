@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -14,7 +16,9 @@ from tidemark.models import direction, mllib, per_series
 from tidemark.models.mllib import MLlibModels
 from tidemark.models.scaling import Scaling
 from tidemark.models.signals import SignalModel
+from tidemark.operators.features import feature_table
 from tidemark.plans import study, training, tuning
+from tidemark.plans.inputs import daily_bars
 from tidemark.sources.workspace import materialize
 
 
@@ -269,6 +273,14 @@ def test_walk_forward_signals_ignore_later_prices(spark, odd_tables, tmp_path):
     assert len(other) == len(result) > len(other.merge(result))
 
 
+def test_a_finished_trial_leaves_only_its_signals_on_disk(spark, odd_tables):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    signals, _ = tuning._run_trial(feature_table(daily_bars(spark, odd_tables)), tuning.Trial(n_trees=2, max_depth=2))
+    (left,) = set(shared.iterdir()) - before
+    assert pd.read_parquet(left).shape == (signals.count(), 7)
+
+
 def tune_and_repeat_the_best(spark, data_dir: str, out_dir: str):
     trials = tuning.tune_study_settings(spark, data_dir, out_dir, n_generations=2)
     best = tuning.Trial(**trials.where("is_best").select(*tuning.SEARCH_SPACE).first().asDict())
