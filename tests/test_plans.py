@@ -6,9 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.market import DAYS
+from tidemark.models.scaling import Scaling
 from tidemark.operators import run_configs
 from tidemark.operators.cleaning import select_period
 from tidemark.plans import books, features, inputs, labels, strategy
+from tidemark.session import spread
+from tidemark.sources.workspace import dropping_intermediates, keep
 
 
 def physical_plan(rows, capsys) -> str:
@@ -16,6 +19,12 @@ def physical_plan(rows, capsys) -> str:
     return capsys.readouterr().out
 
 
+def shuffles_of(name: str, rows, capsys) -> int:
+    """In how many distinct shuffles the column ``name`` takes part, those that filled a cache included."""
+    shuffles = re.findall(r"^\(\d+\) Exchange\nInput.*: (.*)\nArguments: (.*?\))", physical_plan(rows, capsys), re.M)
+    return len({keys for columns, keys in shuffles if re.search(rf"\b{name}#", columns)})
+
+
 @pytest.fixture
 def large_tables(spark):
     """Plan as if no table were small enough to broadcast."""
@@ -63,3 +72,13 @@ def test_the_runs_of_a_popular_ticker_spread_over_the_tasks(spark, odd_tables, l
     rows = run_configs.rows_per_run(runs, inputs.daily_bars(spark, odd_tables))
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.3 * sum(sizes)
+
+
+@dropping_intermediates()
+def test_the_scaling_of_each_fold_joins_kept_rows_where_they_lie(spark, large_tables, capsys):
+    rows = spark.range(60).selectExpr("string(id % 5) AS symbol", "int(id % 3) AS fold", "double(id) AS x")
+    rows = keep(spread(rows, "symbol"))
+    scaled = Scaling.fit(rows.where("fold > 0"), ["x"], keys=("fold", "symbol")).save().apply(rows)
+    assert shuffles_of("x", scaled, capsys) == 1
+    expected = {x: pytest.approx((x // 15 - 1.5) / 1.25**0.5) if x % 3 else None for x in range(60)}
+    assert dict(scaled.select("x", "z_x").collect()) == expected
