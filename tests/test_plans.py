@@ -9,8 +9,9 @@ from tests.market import DAYS
 from tidemark.models.scaling import Scaling
 from tidemark.operators import run_configs
 from tidemark.operators.cleaning import select_period
-from tidemark.plans import books, features, inputs, labels, strategy
+from tidemark.plans import books, features, inputs, labels, stores, strategy
 from tidemark.session import spread
+from tidemark.sources.store import Store
 from tidemark.sources.workspace import dropping_intermediates, keep
 
 
@@ -82,3 +83,15 @@ def test_the_scaling_of_each_fold_joins_kept_rows_where_they_lie(spark, large_ta
     assert shuffles_of("x", scaled, capsys) == 1
     expected = {x: pytest.approx((x // 15 - 1.5) / 1.25**0.5) if x % 3 else None for x in range(60)}
     assert dict(scaled.select("x", "z_x").collect()) == expected
+
+
+def test_stored_features_are_written_where_they_are_computed(spark, odd_tables, large_tables, capsys, monkeypatch):
+    commit, counts = Store.commit, []
+
+    def counting(store, rows, **options):
+        counts.append(shuffles_of("macd_hist", rows, capsys))
+        return commit(store, rows, **options)
+
+    monkeypatch.setattr(Store, "commit", counting)
+    stores.update_feature_store(spark, odd_tables)
+    assert counts == [0, 0]
