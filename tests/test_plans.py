@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.market import DAYS
+from tidemark import Forest
 from tidemark.models.scaling import Scaling
+from tidemark.models.signals import SignalModel
 from tidemark.operators import run_configs
 from tidemark.operators.cleaning import select_period
-from tidemark.plans import books, features, inputs, labels, stores, strategy
+from tidemark.operators.labels import add_direction
+from tidemark.plans import books, features, inputs, labels, stores, strategy, training
 from tidemark.session import spread
 from tidemark.sources.store import Store
 from tidemark.sources.workspace import dropping_intermediates, keep
@@ -95,3 +98,10 @@ def test_stored_features_are_written_where_they_are_computed(spark, odd_tables,
     monkeypatch.setattr(Store, "commit", counting)
     stores.update_feature_store(spark, odd_tables)
     assert counts == [0, 0]
+
+
+@dropping_intermediates()
+def test_bars_are_scored_where_their_indicators_are_computed(spark, odd_tables, large_tables, capsys, tmp_path):
+    bars = training._with_indicators(inputs.daily_bars(spark, odd_tables))
+    model = SignalModel.fit(add_direction(bars), str(tmp_path), Forest(n_trees=2))
+    assert shuffles_of("macd_hist", training._signals(bars, model), capsys) == 0
