@@ -90,3 +90,16 @@ def test_silhouettes_with_repeated_and_lonely_points(rows):
     scores = silhouettes(points, labels, np.ones(n_rows), np.zeros(n_rows), np.arange(n_rows))
     expected = brute_force.silhouettes(points, labels) if len(set(labels)) > 1 else np.full(n_rows, np.nan)
     np.testing.assert_allclose(scores, expected, atol=1e-12)
+
+
+def test_silhouettes_of_many_points_are_summed_in_tiles_of_bounded_width(monkeypatch):
+    points = planted(35_000)[0].repeat(2, axis=0)
+    labels, scored, shapes, root = (points[:, 0] > 0).astype(int), np.arange(0, 70_000, 2000), set(), np.sqrt
+    monkeypatch.setattr(np, "sqrt", lambda squares, out: shapes.add(squares.shape) or root(squares, out=out))
+    scores = silhouettes(points, labels, np.ones(70_000), np.zeros(70_000), scored)
+    assert max(shapes) == (16, 4096)
+
+    for score, index in zip(scores, scored):
+        distances, peers = root(np.square(points - points[index]).sum(axis=1)), labels == labels[index]
+        inside, outside = distances[peers].sum() / (peers.sum() - 1), distances[~peers].mean()
+        assert score == pytest.approx((outside - inside) / max(inside, outside), abs=1e-12)
