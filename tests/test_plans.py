@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.market import DAYS
@@ -105,3 +106,22 @@ def test_bars_are_scored_where_their_indicators_are_computed(spark, odd_tables,
     bars = training._with_indicators(inputs.daily_bars(spark, odd_tables))
     model = SignalModel.fit(add_direction(bars), str(tmp_path), Forest(n_trees=2))
     assert shuffles_of("macd_hist", training._signals(bars, model), capsys) == 0
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys) -> list[str]:
+    """The plan of every update that is written to a store."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def recording(writer, path: str) -> None:
+        if "/update-" in path:
+            plans.append(physical_plan(writer._df, capsys))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+def test_merging_revisions_takes_one_shuffle_per_store(spark, short_tables, large_tables, written_plans):
+    stores.upsert_bar_revisions(spark, short_tables)
+    assert {len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) for plan in written_plans} == {1}
