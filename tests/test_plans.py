@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.market import DAYS
+from tests.market import DAYS, market_rows
 from tidemark import Forest
 from tidemark.models.scaling import Scaling
 from tidemark.models.signals import SignalModel
@@ -17,6 +17,7 @@ from tidemark.plans import books, features, inputs, labels, stores, strategy, tr
 from tidemark.session import spread
 from tidemark.sources.store import Store
 from tidemark.sources.workspace import dropping_intermediates, keep
+from tidemark.streaming import jobs
 
 
 def physical_plan(rows, capsys) -> str:
@@ -125,3 +126,12 @@ def written_plans(monkeypatch, capsys) -> list[str]:
 def test_merging_revisions_takes_one_shuffle_per_store(spark, short_tables, large_tables, written_plans):
     stores.upsert_bar_revisions(spark, short_tables)
     assert {len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) for plan in written_plans} == {1}
+
+
+def test_a_larger_batch_of_bars_gets_more_tasks_instead_of_larger_ones(spark, odd_tables, written_plans, monkeypatch):
+    n_tasks = 3 * spark.sparkContext.defaultParallelism
+    n_rows = len(market_rows()["daily_bars"])
+    monkeypatch.setattr("tidemark.operators.versions._ROWS_PER_RANGE", (n_rows + 1) / n_tasks)
+    jobs.stream_bar_store(spark, odd_tables, n_batches=1)
+    (plan,) = written_plans
+    assert re.findall(r"Arguments: (\w+)partitioning\(.*, (\d+)\)", plan) == [("range", str(n_tasks))]

@@ -5,7 +5,6 @@ a batch reads and rewrites only the partitions that it touches. Applying a batch
 """
 
 import sys
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from tidemark.functions.scalars import all_finite
 from tidemark.functions.series import BY_BOOK
 from tidemark.operators.cleaning import adjust, roll_up_days
 from tidemark.operators.performance import equity_status
-from tidemark.operators.versions import latest_versions
+from tidemark.operators.versions import in_time_ranges, latest_versions
 from tidemark.plans.inputs import current_entries
 from tidemark.sources.store import BY_DAY, BY_MONTH, Store
 from tidemark.sources.workspace import dropping_intermediates, materialize
@@ -32,7 +31,7 @@ def maintain_clean_bars(deliveries: DataFrame, folder: str) -> DataStreamWriter:
 
     def step(batch: DataFrame, _: int) -> None:
         store = Store(batch.sparkSession, f"{folder}/bars", BY_MONTH)
-        store.merge(adjust(batch), partial(latest_versions, version="fetched_at"))
+        store.merge(adjust(batch), lambda rows: latest_versions(in_time_ranges(rows), "fetched_at"), as_laid=True)
 
     return for_each_batch(deliveries, step, folder)
 
