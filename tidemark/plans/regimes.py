@@ -78,7 +78,7 @@ def choose_regime_count(
     """Compare market-wide clusterings of different sizes by fit and silhouette. Their ``centres`` are written."""
     features = _regime_features(spark, data_dir)
     points = materialize(Scaling.fit(features, REGIME_FEATURES).apply(features).select(*_AXES), "points")
-    fitted = fit_clusters(for_each_model(points, counts), _AXES, {k: k for k in counts})
+    fitted = fit_clusters(points, _AXES, {k: k for k in counts})
     # With no more distinct points than clusters the fit is perfect, and says nothing.
     fitted = {k: last for k, last in fitted.items() if last.inertia > 1e-24 * sum(last.sizes)}
 
