@@ -90,6 +90,18 @@ def test_the_bound_limits_the_rows_fitted_on_but_not_those_scored(noisy_rule, mo
     assert tuple(scored.agg(F.count("*"), F.count("signal")).first()) == (12_000, 11_990)
 
 
+def test_rows_are_not_hashed_again_for_every_fold(noisy_rule, monkeypatch, capsys):
+    def explaining(rows, name):
+        rows.explain("formatted")
+        return materialize(rows, name)
+
+    monkeypatch.setattr(mllib, "materialize", explaining)
+    monkeypatch.setattr(mllib, "_fit_stages", lambda *_: [])
+    folds = {str(fold): F.col("ts") < 2000 * fold for fold in range(1, 7)}
+    MLlibModels.fit(materialize(noisy_rule, "rows"), list("abcd"), folds, Forest(max_pooled_rows=100))
+    assert capsys.readouterr().out.count("xxhash64(") == 2
+
+
 def test_a_pooled_boosting_fit_is_spread_over_several_tasks(noisy_rule, monkeypatch):
     sizes = []
 
