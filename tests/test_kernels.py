@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tidemark import Boosting, Forest
-from tidemark.kernels.geometry import k_means, silhouettes
+from tidemark.kernels.geometry import k_means, mean_silhouette, silhouettes
 from tidemark.kernels.growing import fit_ensemble
 from tidemark.kernels.trees import Ensemble
 
@@ -103,3 +103,13 @@ def test_silhouettes_of_many_points_are_summed_in_tiles_of_bounded_width(monkeyp
         distances, peers = root(np.square(points - points[index]).sum(axis=1)), labels == labels[index]
         inside, outside = distances[peers].sum() / (peers.sum() - 1), distances[~peers].mean()
         assert score == pytest.approx((outside - inside) / max(inside, outside), abs=1e-12)
+
+
+@pytest.mark.parametrize("n_rows", [1300, 4500])
+def test_the_mean_silhouette_measures_each_pair_about_once(monkeypatch, n_rows):
+    points = planted(n_rows // 2)[0].repeat(2, axis=0)
+    labels, sizes, root = np.digitize(points[:, 0], [-0.5, 0.5]), [], np.sqrt
+    expected = silhouettes(points, labels, np.ones(n_rows), np.zeros(n_rows), np.arange(n_rows)).mean()
+    monkeypatch.setattr(np, "sqrt", lambda squares, out: sizes.append(squares.size) or root(squares, out=out))
+    assert mean_silhouette(points, labels) == pytest.approx(expected, abs=1e-12)
+    assert sum(sizes) < 0.55 * n_rows**2

@@ -39,10 +39,9 @@ def detect_regimes(
     with persisted(feature_table(inputs.daily_bars(spark, data_dir))) as features:
         model = RegimeModel.fit_each(features, features=regime_features, n_regimes=n_regimes, with_silhouette=True)
         model = model.save(f"{folder}/regime_model")
-        regimes = model.assign(features)
-        reports = {"silhouettes": model.silhouettes(), "regime_counts": count_days(regimes)}
-        tables = write_tables(folder, regimes=regimes, **reports)
-    return tables["regimes"].select(*BAR_KEY, *model.scaling.features, "regime", "regime_label")
+        regimes = write_table(model.assign(features), f"{folder}/regimes")
+    write_tables(folder, silhouettes=model.silhouettes(), regime_counts=count_days(regimes))
+    return regimes.select(*BAR_KEY, *model.scaling.features, "regime", "regime_label")
 
 
 @dropping_intermediates()
